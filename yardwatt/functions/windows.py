@@ -2,13 +2,18 @@
 
 Use them only on tables with at most one row per terminal and hour. A window then holds 8,760 rows
 per year of history, however many readings the terminal sent, so a busy terminal is not a hot group.
+
+Frames of clock hours exist only in Spark's SQL syntax, so the helpers that look along a series take
+their ``value`` as a column name or SQL expression.
 """
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from yardwatt.functions.numbers import as_column
-from yardwatt.functions.times import hour_number
+_FORWARD = "PARTITION BY terminal_id ORDER BY ts"
+_PAST = f"({_FORWARD} ROWS UNBOUNDED PRECEDING)"
+# Walking backwards keeps this linear; Spark rescans a frame that reaches to the end for each row.
+_FUTURE = f"({_FORWARD} DESC ROWS UNBOUNDED PRECEDING)"
 
 
 def whole_series() -> WindowSpec:
@@ -21,62 +26,41 @@ def in_time_order() -> WindowSpec:
     return whole_series().orderBy("ts")
 
 
-def latest_first() -> WindowSpec:
-    """A terminal's hours, newest first."""
-    return whole_series().orderBy(F.desc("ts"))
-
-
-def _over_hours(aggregate: str, oldest: int | None, newest: int) -> Column:
-    """Apply an SQL aggregate to a frame of clock hours, which only the SQL syntax can state."""
+def _clock_frame(oldest: int | None, newest: int) -> str:
     start = "UNBOUNDED" if oldest is None else f"INTERVAL {oldest} HOURS"
-    frame = f"RANGE BETWEEN {start} PRECEDING AND INTERVAL {newest} HOURS PRECEDING"
-    return F.expr(f"{aggregate} OVER (PARTITION BY terminal_id ORDER BY ts {frame})")
+    return f"({_FORWARD} RANGE BETWEEN {start} PRECEDING AND INTERVAL {newest} HOURS PRECEDING)"
 
 
-def hours_ago(name: str, hours: int) -> Column:
+def hours_ago(value: str, hours: int) -> Column:
     """The value exactly that many clock hours earlier; null if the series lacks that hour."""
-    return _over_hours(f"first(`{name}`)", hours, hours)
+    return F.expr(f"first({value}) OVER {_clock_frame(hours, hours)}")
 
 
-def known_hours_ago(name: str, hours: int) -> Column:
+def known_hours_ago(value: str, hours: int) -> Column:
     """The latest non-null value that is at least that many clock hours old."""
-    return _over_hours(f"last(`{name}`, true)", None, hours)
+    return F.expr(f"last({value}, true) OVER {_clock_frame(None, hours)}")
 
 
-def rows_ago(value: Column | str, rows: int) -> Column:
+def rows_ago(value: str, rows: int) -> Column:
     """The value that many rows earlier. Rows are hours only on a gap-free timeline."""
-    return F.lag(value, rows).over(in_time_order())
+    return F.expr(f"lag({value}, {rows}) OVER ({_FORWARD})")
 
 
-def rolling(aggregate: str, name: str, oldest: int, newest: int, min_values: int) -> Column:
-    """Aggregate a column from ``oldest`` through ``newest`` hours ago, given enough values."""
-    enough = _over_hours(f"count(`{name}`)", oldest, newest) >= min_values
-    return F.when(enough, _over_hours(f"{aggregate}(`{name}`)", oldest, newest))
+def rolling(aggregate: str, value: str, oldest: int, newest: int, min_values: int) -> Column:
+    """Aggregate a value from ``oldest`` through ``newest`` hours ago, given enough values."""
+    frame = _clock_frame(oldest, newest)
+    enough = f"count({value}) OVER {frame} >= {min_values}"
+    return F.expr(f"if({enough}, {aggregate}({value}) OVER {frame}, NULL)")
 
 
-def previous_known(value: Column | str) -> Column:
+def previous_known(value: str) -> Column:
     """The latest non-null value up to and including this row."""
-    so_far = in_time_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.last(value, ignorenulls=True).over(so_far)
-
-
-def next_known(value: Column | str) -> Column:
-    """The earliest non-null value from this row on.
-
-    Walking backwards keeps this linear; Spark rescans a frame that reaches to the end for each row.
-    """
-    so_far = latest_first().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.last(value, ignorenulls=True).over(so_far)
+    return F.expr(f"last({value}, true) OVER {_PAST}")
 
 
-def interpolated(value: Column | str) -> Column:
-    """Bridge nulls linearly in time; beyond the first or last value, repeat that value."""
-    value = as_column(value)
-    known_at = F.when(value.isNotNull(), F.col("ts"))
-    before, after = previous_known(value), next_known(value)
-    start, end = hour_number(previous_known(known_at)), hour_number(next_known(known_at))
-    progress = F.try_divide(hour_number("ts") - start, end - start)
-    return F.coalesce(before + (after - before) * progress, before, after)
+def next_known(value: str) -> Column:
+    """The earliest non-null value from this row on."""
+    return F.expr(f"last({value}, true) OVER {_FUTURE}")
 
 
 def series_quantile(value: Column | str, quantile: float) -> Column:

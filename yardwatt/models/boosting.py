@@ -22,7 +22,7 @@ from yardwatt.functions.numbers import or_zero
 from yardwatt.models import trees
 from yardwatt.models.trees import Boosting, Tree
 from yardwatt.operators.skew import join_lookup, spread_groups
-from yardwatt.schema import require_columns
+from yardwatt.schema import HOUR_KEY, require_columns
 from yardwatt.session import checkpoint
 from yardwatt.sources import files
 from yardwatt.sources.outputs import write_table
@@ -78,14 +78,14 @@ def _fit(series: pa.Table, spec: ModelSpec) -> tuple[list[Tree], list[float], in
     """The trees grown on one series, their validation errors, and how many of them to keep."""
     series = series.sort_by("ts")
     split = series["split"].to_numpy()
-    weight = (split == "train") * np.nan_to_num(_numbers(series, spec.weight) if spec.weight else 1.0)
+    weight = (split == "train").astype(float)
+    if spec.weight is not None:
+        weight *= np.nan_to_num(_numbers(series, spec.weight))
     if not weight.any():
         return [], [], 0
     label = np.nan_to_num(_numbers(series, "power_w")).astype(float)
     features = _matrix(series, spec.features)
-    grown, errors = trees.boost(
-        features, label, weight.astype(float), split == "validation", spec.settings
-    )
+    grown, errors = trees.boost(features, label, weight, split == "validation", spec.settings)
     return grown, errors, int(np.argmin(errors)) + 1 if errors else len(grown)
 
 
@@ -96,9 +96,9 @@ def _fit_to_table(series: pa.Table, spec: ModelSpec) -> pa.Table:
     numbers = np.arange(len(grown))
     offsets = np.cumsum([0, *(len(tree.left) for tree in grown)])
     nodes = (pa.ListArray.from_arrays(offsets, np.concatenate(parts)) for parts in zip(*grown))
-    terminal, model = series["terminal_id"][0], spec.name
-    labels = (pa.repeat(terminal, len(grown)), pa.repeat(model, len(grown)), numbers, numbers < kept)
-    return pa.table([*labels, errors or pa.nulls(len(grown)), *nodes], schema=_TREE_TABLE)
+    owner = (pa.repeat(value, len(grown)) for value in (series["terminal_id"][0], spec.name))
+    columns = [*owner, numbers, numbers < kept, errors or pa.nulls(len(grown)), *nodes]
+    return pa.table(columns, schema=_TREE_TABLE)
 
 
 def _trees_from_table(table: pa.Table) -> list[Tree]:
@@ -144,16 +144,18 @@ class BoostedModels:
     def fit(cls, rows: DataFrame, specs: Sequence[ModelSpec]) -> BoostedModels:
         """Plan the fit to hourly rows. It runs when the models are saved, checkpointed or used."""
         inputs = {name for spec in specs for name in (*spec.features, spec.weight) if name}
-        series = rows.where(F.col("split").isin("train", "validation")).select(
-            "terminal_id", "ts", "split", "power_w", *sorted(inputs)
+        by_name = {spec.name: spec for spec in specs}
+        series = (
+            rows.where(F.col("split").isin("train", "validation"))
+            .selectExpr(*HOUR_KEY, "split", "power_w", *sorted(inputs))
+            .withColumn("model", F.explode(F.lit(list(by_name))))
         )
 
-        def fit_all(table: pa.Table) -> pa.Table:
-            return pa.concat_tables(_fit_to_table(table, spec) for spec in specs)
+        def fit_one(table: pa.Table) -> pa.Table:
+            return _fit_to_table(table, by_name[table["model"][0].as_py()])
 
-        grown = spread_groups(series, ["terminal_id"]).applyInArrow(
-            fit_all, from_arrow_schema(_TREE_TABLE)
-        )
+        groups = spread_groups(series, ["terminal_id", "model"])
+        grown = groups.applyInArrow(fit_one, from_arrow_schema(_TREE_TABLE))
         return cls(grown, {spec.name: tuple(spec.features) for spec in specs})
 
     def checkpoint(self) -> BoostedModels:
@@ -162,7 +164,7 @@ class BoostedModels:
 
     def save(self, path: str) -> None:
         """Write the trees and the feature lists, replacing models saved there before."""
-        write_table(self.trees.hint("rebalance", "terminal_id"), path, "trees")
+        write_table(self.trees, path, "trees")
         files.write_text(self.trees.sparkSession, _features_path(path), json.dumps(self.features))
 
     @classmethod
@@ -183,18 +185,15 @@ class BoostedModels:
     ) -> DataFrame:
         """Like ``predict`` for any number of rows per terminal, told apart by ``row_id``.
 
-        A busy terminal's rows are dealt out to as many shards as they need, and only its trees are
-        copied to each. ``rows`` are read twice.
+        Each terminal's rows are dealt out to as many shards as they need, and its trees are copied
+        to each; the trees of terminals without rows stay behind. ``rows`` are read twice.
         """
-        busy = (
-            rows.groupBy("terminal_id")
-            .agg(F.ceil(F.count("*") / rows_per_task).alias("_shards"))
-            .where(F.col("_shards") > 1)
-        )
-        shards = F.coalesce("_shards", F.lit(1))
+        sizes = rows.groupBy("terminal_id").agg(F.count("*").alias("_rows"))
+        shards = F.ceil(F.col("_rows") / rows_per_task)
 
         def sharded(table: DataFrame, shard: Column) -> DataFrame:
-            return join_lookup(table, busy, "terminal_id").select(*table.columns, shard.alias("_shard"))
+            sized = join_lookup(table, sizes, "terminal_id", "inner")
+            return sized.withColumn("_shard", shard).drop("_rows")
 
         return self._predict_groups(
             sharded(rows, F.pmod(F.xxhash64(row_id), shards)),

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from yardwatt.functions.numbers import clip, finite, or_zero
 from yardwatt.functions.times import is_full_hour
-from yardwatt.schema import READING, REQUIRED_READING_COLUMNS, require_columns
+from yardwatt.schema import (
+    MEASUREMENTS,
+    READING,
+    REQUIRED_READING_COLUMNS,
+    require_columns,
+    with_types,
+)
 
 
 def normalize(readings: DataFrame, *keep: str) -> DataFrame:
@@ -18,12 +24,8 @@ def normalize(readings: DataFrame, *keep: str) -> DataFrame:
     Optional columns that are absent become null. Telemetry without a required one is refused.
     """
     require_columns(readings, REQUIRED_READING_COLUMNS, "telemetry")
-    present = set(readings.columns)
-    columns = []
-    for name, kind in READING.items():
-        value = (F.col(name) if name in present else F.lit(None)).try_cast(kind)
-        columns.append((finite(value) if kind == "double" else value).alias(name))
-    return readings.select(*columns, *keep)
+    numbers = {name: finite(name) for name in MEASUREMENTS}
+    return with_types(readings, READING).withColumns(numbers).selectExpr(*READING, *keep)
 
 
 def timed_readings(readings: DataFrame, *keep: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """Features and comparisons by controller model. One model accounts for much of the fleet."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardwatt.functions.numbers import or_zero
 from yardwatt.functions.statistics import pearson, varies
 from yardwatt.functions.times import DAY_HOURS, plus_hours
 from yardwatt.operators.rollup import by_hour
-from yardwatt.operators.skew import join_lookup
 from yardwatt.operators.splits import HOLDOUT_DAYS
 from yardwatt.schema import HOUR_KEY
 
@@ -29,14 +28,9 @@ def hardware_hours(cleaned: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Data
 
 def hardware_mix(hours: DataFrame) -> DataFrame:
     """The summed one-hot encoding of ``hardware_hours`` in long form, with each model's share."""
-    totals = hours.groupBy(HOUR_KEY).agg(F.sum("reading_count").alias("hour_readings"))
-    return join_lookup(hours, totals, HOUR_KEY).select(
-        *HOUR_KEY,
-        "hardware_type",
-        "reading_count",
-        (F.col("reading_count") / F.col("hour_readings")).alias("reading_share"),
-        "power_w",
-    )
+    hour_readings = F.sum("reading_count").over(Window.partitionBy(HOUR_KEY))
+    share = (F.col("reading_count") / hour_readings).alias("reading_share")
+    return hours.select(*HOUR_KEY, "hardware_type", "reading_count", share, "power_w")
 
 
 def fit_hardware_codes(hours: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Exact profiles of raw telemetry."""
 
-import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from yardwatt.functions.numbers import or_zero, parse_number, plain_decimal
@@ -12,7 +11,7 @@ from yardwatt.functions.times import floor_hour
 from yardwatt.operators.cleaning import normalize
 from yardwatt.operators.skew import rank_within, running_total
 from yardwatt.operators.splits import SEED
-from yardwatt.schema import MEASUREMENTS
+from yardwatt.schema import HOUR_KEY, MEASUREMENTS
 
 NUMERIC_COLUMNS = (*MEASUREMENTS, "container_size")
 CATEGORY_COLUMNS = ("hardware_type", "container_size", "stack_tier")
@@ -20,26 +19,40 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def numeric_view(readings: DataFrame) -> DataFrame:
-    """The terminal and the numeric columns of uncleaned telemetry, with only finite values."""
+    """Terminal, time and the numeric columns of uncleaned telemetry, with only finite values."""
     size = parse_number("container_size").alias("container_size")
-    return normalize(readings).select("terminal_id", *MEASUREMENTS, size)
+    return normalize(readings).select(*HOUR_KEY, *MEASUREMENTS, size)
+
+
+def row_per_column(
+    groups: GroupedData, columns: Iterable[str], figures: Callable[[str], Mapping[str, Column]]
+) -> DataFrame:
+    """Aggregate the same figures for several columns in one pass, and give each column a row."""
+    entries = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            *(figure.alias(name) for name, figure in figures(column).items()),
+        )
+        for column in columns
+    ]
+    wide = groups.agg(F.array(entries).alias("_entries"))
+    return wide.select("*", F.inline("_entries")).drop("_entries")
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Position, type and missing values of every column, from a single scan. NaN is missing."""
-    entries = []
-    for position, (name, kind) in enumerate(table.dtypes, start=1):
-        missing = F.isnull(name) | F.isnan(name) if kind in ("double", "float") else F.isnull(name)
-        entries.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(position).alias("column_position"),
-                F.lit(kind.removesuffix("_ntz")).alias("data_type"),
-                F.count("*").alias("row_count"),
-                F.count_if(missing).alias("missing_count"),
-            )
-        )
-    return table.agg(F.array(entries).alias("entries")).select(F.inline("entries"))
+    kinds = dict(table.dtypes)
+
+    def figures(name: str) -> dict[str, Column]:
+        missing = F.isnull(name) | F.isnan(name) if kinds[name] == "double" else F.isnull(name)
+        return {
+            "column_position": F.lit(list(kinds).index(name) + 1),
+            "data_type": F.lit(kinds[name].removesuffix("_ntz")),
+            "row_count": F.count("*"),
+            "missing_count": F.count_if(missing),
+        }
+
+    return row_per_column(table.groupBy(), kinds, figures)
 
 
 def _quantile_from_ranks(quantile: float) -> Column:
@@ -53,6 +66,10 @@ def _quantile_from_ranks(quantile: float) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
+def _moments(name: str) -> dict[str, Column]:
+    return {"value_count": F.count(name), "mean_value": F.avg(name), "std_value": F.stddev(name)}
+
+
 def profile_numeric(readings: DataFrame) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of each numeric column.
 
@@ -60,16 +77,6 @@ def profile_numeric(readings: DataFrame) -> DataFrame:
     counted first and a distributed running total finds the positions of the quartiles.
     """
     numbers = numeric_view(readings)
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.avg(name).alias("mean_value"),
-            F.stddev_samp(name).alias("std_value"),
-        )
-        for name in NUMERIC_COLUMNS
-    ]
-    moments = numbers.agg(F.array(summaries).alias("summaries")).select(F.inline("summaries"))
     frequencies = (
         numbers.unpivot([], list(NUMERIC_COLUMNS), "column_name", "value")
         .where(F.col("value").isNotNull())
@@ -88,6 +95,7 @@ def profile_numeric(readings: DataFrame) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
+    moments = row_per_column(numbers.groupBy(), NUMERIC_COLUMNS, _moments)
     return moments.join(order_statistics, "column_name", "left")
 
 
@@ -108,17 +116,27 @@ def value_counts(readings: DataFrame) -> DataFrame:
 def correlation_matrix(readings: DataFrame) -> DataFrame:
     """Pearson's coefficient for every ordered pair of numeric columns, from a single scan.
 
-    Missing values are dropped pair by pair, so a null in a third column costs no row.
+    Missing values are dropped pair by pair, so a null in a third column costs no row. Each task
+    keeps one set of running moments per cell of the upper triangle, which is then mirrored.
     """
-    cells = []
-    for first, second in itertools.combinations_with_replacement(NUMERIC_COLUMNS, 2):
-        figures = (
-            F.regr_count(first, second).alias("pair_count"),
-            pearson(first, second).alias("correlation"),
-        )
-        for a, b in sorted({(first, second), (second, first)}):
-            cells.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), *figures))
-    return numeric_view(readings).agg(F.array(cells).alias("cells")).select(F.inline("cells"))
+    size = len(NUMERIC_COLUMNS)
+    matrix = [
+        (name_a, name_b, min(a, b) * size + max(a, b))
+        for a, name_a in enumerate(NUMERIC_COLUMNS)
+        for b, name_b in enumerate(NUMERIC_COLUMNS)
+    ]
+    triangle = (
+        numeric_view(readings)
+        .select(F.array(*NUMERIC_COLUMNS).alias("numbers"))
+        .withColumn("cell", F.explode(F.lit(sorted({cell for _, _, cell in matrix}))))
+        .selectExpr("cell", f"numbers[cell div {size}] AS x", f"numbers[cell % {size}] AS y")
+        .groupBy("cell")
+        .agg(F.regr_count("x", "y").alias("pair_count"), pearson("x", "y").alias("correlation"))
+    )
+    labels = readings.sparkSession.sql(
+        f"VALUES {', '.join(map(repr, matrix))} AS labels(column_a, column_b, cell)"
+    )
+    return labels.join(triangle, "cell", "left").drop("cell").fillna({"pair_count": 0})
 
 
 def terminal_summary(readings: DataFrame) -> DataFrame:
@@ -148,8 +166,9 @@ def terminal_summary(readings: DataFrame) -> DataFrame:
 def sample_rows(parquet_table: DataFrame, size: int = 10, seed: int = SEED) -> DataFrame:
     """Draw rows of a Parquet table without replacement.
 
-    A row's lot is a hash of its place in its file, so equal rows are separate candidates and the
-    draw does not depend on the cluster. Each task keeps only its own best lots.
+    A row's lot is a hash of its values and its place in its file, so equal rows are separate
+    candidates and the draw does not depend on the cluster. Each task keeps only its best lots.
     """
-    lot = F.xxhash64(F.lit(seed), "_metadata.file_path", "_metadata.row_index")
+    place = ("_metadata.file_name", "_metadata.row_index")
+    lot = F.xxhash64(F.lit(seed), *place, *parquet_table.columns)
     return parquet_table.withColumn("_lot", lot).orderBy("_lot").limit(size).drop("_lot")

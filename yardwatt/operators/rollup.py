@@ -31,26 +31,24 @@ def by_hour(readings: DataFrame, *keys: Column | str) -> GroupedData:
 def hourly_measures(readings: DataFrame, **extra: Column) -> DataFrame:
     """Aggregate timed readings, as they are, to the hourly measures and any ``extra`` aggregates.
 
-    The distinct counts are separate aggregations: in a single one, Spark would triple the rows and
-    shuffle the buffers of all other measures with each copy. Spark also drops either join when its
-    count is not selected.
+    The distinct counts are an aggregation of their own: in a single one, Spark would triple the
+    rows and shuffle the buffers of all other measures with each copy. Spark also drops the join
+    when neither count is selected.
     """
     hours = by_hour(readings)
     measures = hours.agg(
         or_zero(F.sum("power_w")).alias("power_w"),
         F.count("container_id").alias("container_count"),
-        *(F.avg(name).alias(name) for name in TEMPERATURES),
-        *(F.stddev_samp(name).alias(f"{name}_std") for name in TEMPERATURES),
+        *(F.expr(f"avg({name}) AS {name}") for name in TEMPERATURES),
+        *(F.expr(f"stddev_samp({name}) AS {name}_std") for name in TEMPERATURES),
         F.avg("power_w").alias("power_per_container"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
-    visits = hours.agg(F.count_distinct("visit_id").alias("visit_count"))
-    customers = hours.agg(F.count_distinct("customer_id").alias("customer_count"))
-    return (
-        measures.join(visits, HOUR_KEY, "left")
-        .join(customers, HOUR_KEY, "left")
-        .select(*HOUR_KEY, *HOURLY_MEASURES, *extra)
+    ids = hours.agg(
+        F.count_distinct("visit_id").alias("visit_count"),
+        F.count_distinct("customer_id").alias("customer_count"),
     )
+    return measures.join(ids, HOUR_KEY, "left").selectExpr(*HOUR_KEY, *HOURLY_MEASURES, *extra)
 
 
 def hourly_rollup(readings: DataFrame) -> DataFrame:

@@ -1,38 +1,56 @@
-"""Estimates from mergeable sketches, for tables on which exact profiles cost too much."""
+"""Estimates from mergeable sketches, for tables on which exact profiles cost too much.
 
-from pyspark.sql import DataFrame
+Readings are sketched once per terminal and day, and every wider figure merges those sketches. So
+the readings are scanned once, and a busy terminal is split over as many groups as it has days.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from yardwatt.functions.numbers import clip
-from yardwatt.operators.profiling import NUMERIC_COLUMNS, QUARTILES, numeric_view
+from yardwatt.operators.profiling import NUMERIC_COLUMNS, QUARTILES, numeric_view, row_per_column
 from yardwatt.operators.timeline import GLITCH_QUANTILES
 from yardwatt.schema import TEMPERATURES
 
 ID_COUNTS = {"containers": "container_id", "visits": "visit_id", "customers": "customer_id"}
 
 
-def approx_quartiles(readings: DataFrame, accuracy: int = 2000) -> DataFrame:
+def _by_day(readings: DataFrame) -> GroupedData:
+    return readings.groupBy("terminal_id", F.col("ts").cast("date").alias("load_date"))
+
+
+def _daily_quantile_sketches(readings: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
+    return _by_day(readings).agg(*(F.kll_sketch_agg_double(n, size).alias(n) for n in columns))
+
+
+def _merged_quantile_sketches(days: GroupedData, columns: Sequence[str], size: int) -> DataFrame:
+    return days.agg(*(F.kll_merge_agg_double(name, size).alias(name) for name in columns))
+
+
+def _quantiles(sketch: str, quantiles: Mapping[str, float]) -> list[Column]:
+    """Read named quantiles off a sketch; null if it saw no value."""
+    has_values = F.kll_sketch_get_n_double(sketch) > 0
+    return [
+        F.when(has_values, F.kll_sketch_get_quantile_double(sketch, F.lit(quantile))).alias(name)
+        for name, quantile in quantiles.items()
+    ]
+
+
+def approx_quartiles(readings: DataFrame, sketch_size: int = 10_000) -> DataFrame:
     """Quartiles of each numeric column per terminal, and overall under a null terminal.
 
-    An estimate's rank is off by at most ``1 / accuracy`` of the values.
+    Counts and extremes are exact. At the default size, a quartile's rank is within 0.03% of the
+    values in 99 of 100 cases (Karnin, Lang and Liberty, 2016).
     """
-    summaries = []
-    for name in NUMERIC_COLUMNS:
-        estimates = F.percentile_approx(name, list(QUARTILES.values()), accuracy)
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(name).alias("value_count"),
-                F.min(name).alias("min_value"),
-                *(estimates[index].alias(label) for index, label in enumerate(QUARTILES)),
-                F.max(name).alias("max_value"),
-            )
-        )
+    days = _daily_quantile_sketches(numeric_view(readings), NUMERIC_COLUMNS, sketch_size)
+    merged = _merged_quantile_sketches(days.rollup("terminal_id"), NUMERIC_COLUMNS, sketch_size)
+    count = F.kll_sketch_get_n_double("sketch").alias("value_count")
+    figures = _quantiles("sketch", {"min_value": 0.0, **QUARTILES, "max_value": 1.0})
     return (
-        numeric_view(readings)
-        .rollup("terminal_id")
-        .agg(F.array(summaries).alias("summaries"))
-        .select("terminal_id", F.inline("summaries"))
+        merged.unpivot("terminal_id", list(NUMERIC_COLUMNS), "column_name", "sketch")
+        .select("terminal_id", "column_name", count, *figures)
         .where(F.col("value_count") > 0)
     )
 
@@ -40,65 +58,55 @@ def approx_quartiles(readings: DataFrame, accuracy: int = 2000) -> DataFrame:
 def approx_distinct_counts(readings: DataFrame, precision: int = 14) -> DataFrame:
     """Distinct containers, visits and customers per terminal and day; null keys are totals.
 
-    The readings are sketched once, and the totals merge those sketches. With ``2 ** precision``
-    registers the standard error is 0.8% by default.
+    With ``2 ** precision`` registers the standard error is 0.8% by default.
     """
-    keys = ["terminal_id", "load_date"]
     sketches = []
     for name, column in ID_COUNTS.items():
         # The sketch would skip empty text, which is an id like any other, so it is fed hashes.
         hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
         sketches.append(F.hll_sketch_agg(hashed, precision).alias(name))
-    days = (
-        readings.where(F.col("ts").isNotNull())
-        .withColumn("load_date", F.col("ts").cast("date"))
-        .groupBy(keys)
-        .agg(F.count("*").alias("row_count"), *sketches)
-    )
-    return days.cube(keys).agg(
+    timed = readings.where(F.col("ts").isNotNull())
+    days = _by_day(timed).agg(F.count("*").alias("row_count"), *sketches)
+    return days.cube("terminal_id", "load_date").agg(
         F.sum("row_count").alias("row_count"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ID_COUNTS),
     )
 
 
-def spike_bounds(cleaned: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per terminal, the estimated extreme quantiles of each temperature as ``<name>_bounds``."""
-    return cleaned.groupBy("terminal_id").agg(
-        *(
-            F.percentile_approx(name, list(GLITCH_QUANTILES), accuracy).alias(f"{name}_bounds")
-            for name in TEMPERATURES
-        )
-    )
+def spike_bounds(cleaned: DataFrame, sketch_size: int = 50_000) -> DataFrame:
+    """Per terminal, the estimated extreme quantiles of each temperature as ``<name>_bounds``.
+
+    The tails need a finer sketch than quartiles do: its rank error is below 0.01% by default.
+    """
+    days = _daily_quantile_sketches(cleaned, TEMPERATURES, sketch_size)
+    merged = _merged_quantile_sketches(days.groupBy("terminal_id"), TEMPERATURES, sketch_size)
+    tails = dict(zip(("lower_c", "upper_c"), GLITCH_QUANTILES))
+    bounds = (F.struct(_quantiles(name, tails)).alias(f"{name}_bounds") for name in TEMPERATURES)
+    return merged.select("terminal_id", *bounds)
+
+
+def _bounds_of(name: str) -> tuple[Column, Column]:
+    return F.col(f"{name}_bounds.lower_c"), F.col(f"{name}_bounds.upper_c")
 
 
 def clip_spikes(cleaned: DataFrame, bounds: DataFrame) -> DataFrame:
     """Move single temperature readings inside their terminal's stored ``spike_bounds``."""
-    clipped = {
-        name: clip(name, F.col(f"{name}_bounds")[0], F.col(f"{name}_bounds")[1])
-        for name in TEMPERATURES
-    }
+    clipped = {name: clip(name, *_bounds_of(name)) for name in TEMPERATURES}
     return cleaned.join(bounds, "terminal_id", "left").withColumns(clipped).select(cleaned.columns)
 
 
 def spike_report(cleaned: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Per terminal and temperature, the bounds and exactly how many readings they move."""
-    entries = []
-    for name in TEMPERATURES:
-        lower, upper = F.col(f"{name}_bounds")[0], F.col(f"{name}_bounds")[1]
-        entries.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(name).alias("value_count"),
-                F.max(lower).alias("lower_c"),
-                F.max(upper).alias("upper_c"),
-                F.count_if(F.col(name) < lower).alias("raised_rows"),
-                F.count_if(F.col(name) > upper).alias("lowered_rows"),
-            )
-        )
-    return (
-        cleaned.join(bounds, "terminal_id")
-        .groupBy("terminal_id")
-        .agg(F.array(entries).alias("entries"))
-        .select("terminal_id", F.inline("entries"))
-        .where(F.col("value_count") > 0)
-    )
+    """Per terminal and temperature, the stored bounds and exactly how many readings they move."""
+
+    def figures(name: str) -> dict[str, Column]:
+        lower, upper = _bounds_of(name)
+        return {
+            "value_count": F.count(name),
+            "lower_c": F.max(lower),
+            "upper_c": F.max(upper),
+            "raised_rows": F.count_if(F.col(name) < lower),
+            "lowered_rows": F.count_if(F.col(name) > upper),
+        }
+
+    terminals = cleaned.join(bounds, "terminal_id").groupBy("terminal_id")
+    return row_per_column(terminals, TEMPERATURES, figures).where(F.col("value_count") > 0)

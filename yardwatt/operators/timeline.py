@@ -9,8 +9,6 @@ from yardwatt.functions.numbers import clip
 from yardwatt.functions.times import hour_number, plus_hours
 from yardwatt.functions.windows import (
     in_time_order,
-    interpolated,
-    latest_first,
     next_known,
     previous_known,
     rows_ago,
@@ -92,9 +90,18 @@ def fill_both_ways(
     timeline: DataFrame, linear: Sequence[str] = (), stepwise: Sequence[str] = ()
 ) -> DataFrame:
     """Interpolate the ``linear`` columns in time; fill ``stepwise`` forward, then backward."""
-    lines = {name: interpolated(name) for name in linear}
-    steps = {name: F.coalesce(previous_known(name), next_known(name)) for name in stepwise}
-    return timeline.withColumns(lines | steps)
+    neighbours, filled = {}, {}
+    for name in (*linear, *stepwise):
+        before, after, start, end = (f"_{name}_{part}" for part in ("v0", "v1", "t0", "t1"))
+        neighbours |= {before: previous_known(name), after: next_known(name)}
+        filled[name] = F.coalesce(before, after)
+        if name in linear:
+            known_at = f"if({name} IS NULL, NULL, ts)"
+            neighbours |= {start: previous_known(known_at), end: next_known(known_at)}
+            progress = f"try_divide(bigint(ts - {start}), bigint({end} - {start}))"
+            on_line = F.expr(f"{before} + ({after} - {before}) * {progress}")
+            filled[name] = F.coalesce(name, on_line, filled[name])
+    return timeline.withColumns(neighbours).withColumns(filled).drop(*neighbours)
 
 
 def filled_timeline(hourly: DataFrame, targets: DataFrame | None = None) -> DataFrame:
@@ -123,5 +130,5 @@ def gaps(hourly: DataFrame) -> DataFrame:
 
 def latest_rows(hourly: DataFrame, count: int) -> DataFrame:
     """Each terminal's ``count`` most recent rows."""
-    numbered = hourly.withColumn("_age", F.row_number().over(latest_first()))
+    numbered = hourly.withColumn("_age", F.row_number().over(whole_series().orderBy(F.desc("ts"))))
     return numbered.where(F.col("_age") <= count).drop("_age")

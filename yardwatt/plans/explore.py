@@ -1,10 +1,12 @@
 """Jobs that give a first look at telemetry."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yardwatt.operators import profiling, rollup, timeline
 from yardwatt.schema import HOUR_KEY
-from yardwatt.session import checkpoint
+from yardwatt.session import checkpoint, run_together
 from yardwatt.sources import files
 from yardwatt.sources.inputs import read_telemetry
 from yardwatt.sources.outputs import write_csv
@@ -22,8 +24,11 @@ def explore_telemetry(spark: SparkSession, telemetry: str, output: str) -> DataF
     readings = read_telemetry(spark, telemetry)
     status = f"{output}/status.txt"
     files.write_text(spark, status, "Profiling has not finished.\n")
-    for name, report in REPORTS.items():
-        write_csv(report(readings), output, name)
+
+    def write_report(name: str) -> None:
+        write_csv(REPORTS[name](readings), output, name)
+
+    run_together(spark, *(partial(write_report, name) for name in REPORTS))
     summary = checkpoint(profiling.terminal_summary(readings))
     write_csv(summary, output, "terminal_summary", order=["terminal_id"])
     files.write_text(spark, status, "Profiling is complete.\n")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardwatt.operators import cleaning, features, hardware, rollup, splits
 from yardwatt.schema import HOUR_KEY
-from yardwatt.session import checkpoint
+from yardwatt.session import checkpoint, run_together
 from yardwatt.sources.inputs import read_targets, read_telemetry
 from yardwatt.sources.outputs import write_csv, write_table
 
@@ -26,8 +26,12 @@ def prepare_training_data(
     Given targets, the frame reaches to each terminal's last one, so it can also feed predictions.
     """
     frame = checkpoint(_feature_frame(spark, telemetry, targets))
-    write_csv(frame, frame_output, "feature_frame", order=HOUR_KEY)
-    write_csv(features.training_table(frame), training_output, "training_table", order=HOUR_KEY)
+    table = features.training_table(frame)
+    run_together(
+        spark,
+        lambda: write_csv(frame, frame_output, "feature_frame", order=HOUR_KEY),
+        lambda: write_csv(table, training_output, "training_table", order=HOUR_KEY),
+    )
     return frame
 
 
@@ -41,10 +45,15 @@ def export_training_split(
     """Split the trainable rows by time into ``train`` and ``validation``, with ``split_metadata``."""
     trainable = _feature_frame(spark, telemetry, targets).where(features.is_trainable())
     rows = checkpoint(splits.time_split(trainable, validation_days))
-    for name, wanted in (("train", splits.is_train()), ("validation", splits.is_validation())):
-        write_csv(rows.where(wanted).drop("split"), output, name, order=HOUR_KEY)
+    train = rows.where(splits.is_train()).drop("split")
+    validation = rows.where(splits.is_validation()).drop("split")
     metadata = splits.split_summary(rows, validation_days)
-    write_csv(metadata, output, "split_metadata")
+    run_together(
+        spark,
+        lambda: write_csv(train, output, "train", order=HOUR_KEY),
+        lambda: write_csv(validation, output, "validation", order=HOUR_KEY),
+        lambda: write_csv(metadata, output, "split_metadata"),
+    )
     return metadata
 
 

@@ -6,6 +6,9 @@ Every terminal is one time series. All times are UTC and stored without a zone.
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from yardwatt.functions.times import instant_to_utc
 
 HOUR_COLUMNS = {"terminal_id": "bigint", "ts": "timestamp_ntz"}
 HOUR_KEY = list(HOUR_COLUMNS)
@@ -96,6 +99,19 @@ def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> None
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+def with_types(rows: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+    """Convert columns to their declared types, adding absent ones as nulls."""
+    found, converted = dict(rows.dtypes), {}
+    for name, kind in declared.items():
+        if name not in found:
+            converted[name] = F.lit(None).cast(kind)
+        elif found[name] == "timestamp":
+            converted[name] = instant_to_utc(name).cast(kind)
+        elif found[name] != kind:
+            converted[name] = F.col(name).try_cast(kind)
+    return rows.withColumns(converted) if converted else rows
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """Spell a name-to-type mapping as a Spark schema string."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())

@@ -8,8 +8,9 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from yardwatt.functions.delimited import BYTE_ORDER_MARK
 from yardwatt.sources.releases import Releases, file_identity
@@ -32,10 +33,12 @@ _DAMAGE = (
 )
 
 
-def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
-    """ZIP files as rows like those of the ``release_archives`` table."""
-    files = spark.read.load(
-        path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{zip,ZIP}"
+def read_archive_folder(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """ZIP files as a batch or stream of rows like those of the ``release_archives`` table."""
+    files = (
+        reader.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .load(path, recursiveFileLookup=True, pathGlobFilter="*.{zip,ZIP}")
     )
     return files.select(*file_identity("archive_id"), "content")
 

@@ -29,15 +29,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 def walk(spark: SparkSession, pattern: str) -> Iterator[str]:
     """Lazily, the names of all files at or below the paths that match a glob pattern."""
     storage, location = _locate(spark, pattern)
-    for match in storage.globStatus(location) or ():
-        found = storage.listStatusIterator(match.getPath())
+    pending = [match.getPath() for match in storage.globStatus(location) or ()]
+    while pending:
+        found = storage.listStatusIterator(pending.pop())
         while found.hasNext():
             entry = found.next()
             name = entry.getPath().getName()
             if name.startswith(("_", ".")):
                 continue
             if entry.isDirectory():
-                yield from walk(spark, entry.getPath().toString())
+                pending.append(entry.getPath())
             else:
                 yield name
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardwatt.functions import delimited
-from yardwatt.session import checkpoint
+from yardwatt.session import materialize
 from yardwatt.sources import files
 from yardwatt.sources.archives import archive_readings, read_archive_folder
 from yardwatt.sources.releases import Releases, terminal_of_file
@@ -32,7 +32,7 @@ def read_releases(spark: SparkSession, path: str) -> Releases:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """ZIP archives, from a ``release_archives`` table, a folder or a single file."""
     if _format_of(spark, path, "zip") == "zip":
-        return read_archive_folder(spark, path)
+        return read_archive_folder(spark.read, path)
     return conform(spark.read.parquet(path), "release_archives")
 
 
@@ -54,7 +54,7 @@ def read_telemetry(spark: SparkSession, path: str) -> DataFrame:
         releases.require_usable_file()
         readings = releases.readings("received_at")
     # Jobs read telemetry several times, and parsing is the costly part.
-    return checkpoint(conform(readings, "container_readings"))
+    return materialize(conform(readings, "container_readings"))
 
 
 def read_targets(spark: SparkSession, path: str) -> DataFrame:

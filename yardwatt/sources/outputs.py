@@ -33,8 +33,8 @@ def write_csv(rows: DataFrame, folder: str, name: str, order: Sequence[str] = ()
     _replacing(rows.orderBy(*order) if order else rows, path).options(**CSV_OPTIONS).csv(path)
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a Parquet table and return it as stored."""
+def write_table(rows: DataFrame, folder: str, name: str, **options: int | str) -> DataFrame:
+    """Write a Parquet table, with any writer options, and return it as stored."""
     path = f"{folder}/{name}"
-    _replacing(rows, path).parquet(path)
+    _replacing(rows, path).options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

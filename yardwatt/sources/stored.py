@@ -35,24 +35,16 @@ class StoredTable:
 
     def read(self, days: Days = None) -> DataFrame:
         """The stored rows, or those of the periods that hold the given days."""
-        present = {n for n in files.names_in(self.spark, self.path) if n.startswith("period=")}
-        if days is not None:
-            present &= {f"period={day // self.period_days}" for day in days}
-        if not present:
-            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items())
-            return self.spark.range(1).select(*nulls).limit(0)
-        folders = (f"{self.path}/{name}" for name in sorted(present))
-        return self.spark.read.schema(ddl(self.columns)).parquet(*folders)
+        return self._read_periods(self._periods(self.path, days))
 
     def insert_new(self, rows: DataFrame, identity: Sequence[str], days: Days = None) -> None:
         """Append the rows whose ``identity`` is not stored yet; it must be distinct in ``rows``.
 
         A rerun, even after a write that stopped halfway, adds exactly what is still missing.
         """
-        stored = self.read(days).select([F.col(n).alias(f"stored_{n}") for n in identity])
-        same = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in identity]
-        missing = self._by_period(rows.join(stored, same, "left_anti"))
-        missing.write.mode("append").partitionBy("period").parquet(self.path)
+        same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in identity))
+        missing = rows.alias("new").join(self.read(days).alias("old"), same, "left_anti")
+        self._by_period(missing).write.mode("append").partitionBy("period").parquet(self.path)
 
     def is_applied(self, batch: str) -> bool:
         """Whether ``revise`` has finished the batch of that name."""
@@ -64,19 +56,22 @@ class StoredTable:
         """Replace the rows of the touched periods by ``revision(rows)``, once per batch name.
 
         The revised rows are staged before any period is replaced. A run that stops while replacing
-        them is finished from that copy, so no row is lost and no revision is applied twice. A
-        revision must leave at least one row in every period that had one.
+        them is finished from that copy, so no row is lost and no revision is applied twice.
         """
         if self.is_applied(batch):
             return
         staging = f"{self.path}/_staged/{batch}"
-        attempts = (f"{staging}/{name}" for name in files.names_in(self.spark, staging))
-        complete = [path for path in attempts if files.exists(self.spark, f"{path}/_SUCCESS")]
-        if complete:
-            self._publish(batch, complete[0])
-            return
-        attempt = files.OwnFolder(self.spark, staging)
-        self._by_period(revision(self.read(days))).write.parquet(attempt.path)
+        for name in files.names_in(self.spark, staging):
+            if files.exists(self.spark, f"{staging}/{name}/complete"):
+                self._publish(batch, f"{staging}/{name}")
+                return
+        attempt, touched = files.OwnFolder(self.spark, staging), self._periods(self.path, days)
+        revised = self._by_period(revision(self._read_periods(touched)))
+        revised.write.partitionBy("period").parquet(f"{attempt.path}/rows")
+        emptied = touched - self._periods(f"{attempt.path}/rows")
+        for period in emptied:
+            files.write_text(self.spark, f"{attempt.path}/emptied/{period}")
+        files.write_text(self.spark, f"{attempt.path}/complete")
         self._publish(batch, attempt.path)
         attempt.remove()
 
@@ -84,18 +79,37 @@ class StoredTable:
         """Store ``rows`` in place of the stored rows with the same keys."""
 
         def merged(stored: DataFrame) -> DataFrame:
-            return stored.join(rows, keys, "left_anti").unionByName(rows.select(*self.columns))
+            new = rows.select(*keys, F.struct(*self.columns).alias("new"))
+            old = stored.select(*keys, F.struct(*self.columns).alias("old"))
+            newest = F.coalesce("new", "old").alias("row")
+            return new.join(old, keys, "full").select(newest).select("row.*")
 
         self.revise(batch, merged, days)
 
+    def _periods(self, folder: str, days: Days = None) -> set[str]:
+        found = {name for name in files.names_in(self.spark, folder) if name.startswith("period=")}
+        if days is None:
+            return found
+        return found & {f"period={day // self.period_days}" for day in days}
+
+    def _read_periods(self, periods: Collection[str]) -> DataFrame:
+        if not periods:
+            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()]
+            return self.spark.range(1).selectExpr(nulls).limit(0)
+        folders = (f"{self.path}/{name}" for name in sorted(periods))
+        return self.spark.read.schema(ddl(self.columns)).parquet(*folders)
+
     def _by_period(self, rows: DataFrame) -> DataFrame:
         """Group rows for writing. Rebalancing splits a large period over many tasks."""
         day = F.lit(0) if self.time_column is None else day_number(self.time_column)
         period = F.floor(day / self.period_days).alias("period")
         return rows.select(*self.columns, period).hint("rebalance", "period")
 
-    def _publish(self, batch: str, staged_path: str) -> None:
+    def _publish(self, batch: str, staged: str) -> None:
         schema = ddl({**self.columns, "period": "bigint"})
-        writer = self.spark.read.schema(schema).parquet(staged_path).write.partitionBy("period")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        rows = self.spark.read.schema(schema).parquet(f"{staged}/rows")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("period").parquet(self.path)
+        for period in self._periods(f"{staged}/emptied"):
+            self._read_periods(()).write.mode("overwrite").parquet(f"{self.path}/{period}")
         files.write_text(self.spark, f"{self.path}/_applied/{batch}")

@@ -1,12 +1,8 @@
 """Reading the Parquet input tables with their declared types."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from yardwatt.functions.times import instant_to_utc
-from yardwatt.schema import REQUIRED_READING_COLUMNS, TABLES, require_columns
+from yardwatt.schema import REQUIRED_READING_COLUMNS, TABLES, require_columns, with_types
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,19 +15,10 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 
     Telemetry may lack its optional columns, which become null; other tables must be complete.
     """
-    declared: Mapping[str, str] = TABLES[name]
+    declared = TABLES[name]
     required = REQUIRED_READING_COLUMNS if name == "container_readings" else declared
     require_columns(rows, required, name)
-    found = dict(rows.dtypes)
-    if list(found.items()) == list(declared.items()):
-        return rows
-    columns = []
-    for column, kind in declared.items():
-        value = F.col(column) if column in found else F.lit(None)
-        if found.get(column) == "timestamp":
-            value = instant_to_utc(value)
-        columns.append(value.try_cast(kind).alias(column))
-    return rows.select(columns)
+    return with_types(rows, declared).selectExpr(*declared)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -12,9 +12,9 @@ from yardwatt.operators.requests import validate_requests
 from yardwatt.operators.targets import target_times
 from yardwatt.plans.requests import ANSWER, answer, invalid_requests
 from yardwatt.schema import HOUR_COLUMNS, HOUR_KEY
-from yardwatt.session import checkpoint
+from yardwatt.session import cached, checkpoint
 from yardwatt.sources.stored import StoredTable, days_of
-from yardwatt.streaming.job import StreamJob, cached
+from yardwatt.streaming.job import StreamJob, add_up
 
 
 class NaiveForecastStream(StreamJob):
@@ -40,11 +40,7 @@ class NaiveForecastStream(StreamJob):
     def apply(self, name: str, batch: DataFrame) -> None:
         def keep_last_week(stored: DataFrame) -> DataFrame:
             return (
-                rollup.hourly_power(batch)
-                .select(stored.columns)
-                .union(stored)
-                .groupBy(HOUR_KEY)
-                .agg(F.sum("power_w").alias("power_w"))
+                add_up(stored, rollup.hourly_power(batch).drop("reading_count"), HOUR_KEY)
                 .withColumn("latest", F.max("ts").over(whole_series()))
                 .where(F.col("ts") > plus_hours("latest", -WEEK_HOURS))
             )
@@ -75,33 +71,29 @@ class BandAlertStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, targets: DataFrame) -> None:
         super().__init__(spark, folder)
         self.targets = checkpoint(target_times(targets))
-        figures = (*self._SUMS, "pred_power_kw", "lower_kw", "upper_kw", "actual_kw")
-        columns = {**HOUR_COLUMNS, **dict.fromkeys(figures, "double"), "status": "string"}
-        self.watched = StoredTable(spark, f"{folder}/band_status", columns)
+        sums = dict.fromkeys(self._SUMS, "double")
+        self.watched = StoredTable(spark, f"{folder}/watched_hours", {**HOUR_COLUMNS, **sums})
+        figures = dict.fromkeys(("pred_power_kw", "lower_kw", "upper_kw", "actual_kw"), "double")
+        alert = {**HOUR_COLUMNS, **figures, "status": "string"}
+        self.alerts = StoredTable(spark, f"{folder}/alerts", alert)
 
     def apply(self, name: str, batch: DataFrame) -> None:
         increments = (
             naive.send_forward(rollup.hourly_power(batch))
             .groupBy(HOUR_KEY)
-            .agg(*(naive.of_age("power_w", age).alias(name) for name, age in self._SUMS.items()))
+            .agg(*(naive.of_age("power_w", age).alias(total) for total, age in self._SUMS.items()))
             .join(self.targets, HOUR_KEY, "left_semi")
         )
-
-        def revision(stored: DataFrame) -> DataFrame:
-            sums = (
-                increments.unionByName(stored.select(increments.columns))
-                .groupBy(HOUR_KEY)
-                .agg(*(F.sum(name).alias(name) for name in self._SUMS))
-            )
-            loads = sums.withColumns(dict(zip(naive.LOAD_AGES, map(kilowatts, self._SUMS))))
-            return insights.add_tolerance_band(naive.add_forecast(loads))
-
         with cached(increments):
-            self.watched.revise(name, revision, days_of(increments))
+            days = days_of(increments)
+            self.watched.revise(name, lambda stored: add_up(stored, increments, HOUR_KEY), days)
+        loads = dict(zip(naive.LOAD_AGES, map(kilowatts, self._SUMS)))
+        forecast = naive.add_forecast(self.watched.read(days).withColumns(loads))
+        standing = insights.add_tolerance_band(forecast).where("status IN ('above', 'below')")
+        self.alerts.revise(name, lambda _: standing, days)
 
     def result(self) -> DataFrame:
-        standing = self.watched.read().where(F.col("status").isin("above", "below"))
-        return insights.band_report(standing)
+        return self.alerts.read()
 
 
 class RequestStream(StreamJob):

@@ -2,24 +2,24 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from yardwatt.schema import TABLES, ddl
 from yardwatt.sources import files
+from yardwatt.sources.outputs import write_table
 
+# Spark would otherwise skip files that are a week older than the newest one it has seen.
+_MAX_FILE_AGE = "36500d"
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the length of one micro-batch. Unlike a checkpoint, this leaves no files."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+
+def add_up(stored: DataFrame, increments: DataFrame, keys: list[str]) -> DataFrame:
+    """Add a batch's partial sums to the stored ones with the same keys."""
+    sums = (F.sum(name).alias(name) for name in increments.columns if name not in keys)
+    return increments.union(stored.select(increments.columns)).groupBy(keys).agg(*sums)
 
 
 class StreamJob(ABC):
@@ -43,17 +43,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as it is stored now."""
 
+    def read(self, reader: DataStreamReader, source: str) -> DataFrame:
+        """The stream of Parquet files in a folder, with the source table's declared schema."""
+        return reader.schema(ddl(TABLES[self.source_table])).parquet(source)
+
     def start(
         self, source: str, files_per_batch: int | None = None, interval: str | None = None
     ) -> StreamingQuery:
-        """Follow a folder of Parquet files: every ``interval``, or else until it is caught up."""
-        reader = self.spark.readStream.schema(ddl(TABLES[self.source_table]))
+        """Follow a folder of files: every ``interval``, or else until it is caught up."""
+        reader = self.spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         return (
-            reader.option("maxFileAge", "36500d")
-            .parquet(source)
+            self.read(reader, source)
             .writeStream.foreachBatch(lambda batch, number: self.apply(f"batch-{number}", batch))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
@@ -66,7 +69,7 @@ class StreamJob(ABC):
         if not files.exists(self.spark, f"{landing}/_SUCCESS"):
             file_count = batches * self.spark.sparkContext.defaultParallelism
             rows_per_file = math.ceil(table.count() / file_count)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
+            write_table(table, self.folder, "replayed", maxRecordsPerFile=rows_per_file)
         written = len(self.spark.read.schema(table.schema).parquet(landing).inputFiles())
         self.start(landing, files_per_batch=math.ceil(written / batches)).awaitTermination()
         return self.result()

@@ -2,27 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from yardwatt.functions.numbers import kilowatts, or_zero
 from yardwatt.functions.times import floor_hour
 from yardwatt.operators import cleaning, rollup
 from yardwatt.operators.skew import join_lookup
-from yardwatt.plans.incremental import HourlyStore
+from yardwatt.plans.incremental import Delivery, HourlyStore
 from yardwatt.schema import HOUR_COLUMNS, HOUR_KEY, READING
-from yardwatt.sources.archives import archive_readings, unusable_archives
+from yardwatt.session import cached
+from yardwatt.sources.archives import archive_readings, read_archive_folder, unusable_archives
 from yardwatt.sources.outputs import write_table
 from yardwatt.sources.stored import StoredTable, days_of
-from yardwatt.streaming.job import StreamJob, cached
+from yardwatt.streaming.job import StreamJob, add_up
 
 _LOAD_SUMS = {"power_w": "double", "reading_count": "bigint"}
 
 
-def _add_up(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge partial sums that share their keys."""
-    sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
-    return rows.groupBy(keys).agg(*sums)
-
-
 class CleanReadingsStream(StreamJob):
     """Appends each distinct reading once; readings without a time go to ``quarantine``."""
 
@@ -50,7 +46,7 @@ class HourlyRollupStream(StreamJob):
         self.store = HourlyStore(spark, folder)
 
     def apply(self, name: str, batch: DataFrame) -> None:
-        self.store.apply(name, batch)
+        self.store.apply(Delivery(name, batch))
 
     def result(self) -> DataFrame:
         return self.store.table.read().drop("change_kind")
@@ -65,17 +61,13 @@ class HourlyLoadStream(StreamJob):
         self.loads = StoredTable(spark, f"{folder}/hourly_load", columns)
 
     def apply(self, name: str, batch: DataFrame) -> None:
-        with cached(rollup.hourly_power(batch)) as hours:
-            self.add_hours(name, hours)
-
-    def add_hours(self, name: str, hours: DataFrame) -> None:
-        """Add one batch's hourly sums to the stored loads."""
+        hours = rollup.hourly_power(batch)
 
         def revision(stored: DataFrame) -> DataFrame:
-            totals = _add_up(hours.unionByName(stored.drop("load_kw")), HOUR_KEY)
-            return totals.withColumn("load_kw", kilowatts("power_w"))
+            return add_up(stored, hours, HOUR_KEY).withColumn("load_kw", kilowatts("power_w"))
 
-        self.loads.revise(name, revision, days_of(hours))
+        with cached(hours):
+            self.loads.revise(name, revision, days_of(hours))
 
     def result(self) -> DataFrame:
         return self.loads.read().drop("power_w")
@@ -85,20 +77,28 @@ class ArchiveLoadStream(StreamJob):
     """Keeps the hourly load current from ZIP archives, and lists the ``unusable_archives``.
 
     What each archive adds to each hour is stored, so an archive that is sent again counts once.
+    With ``zip_files``, the source folder holds the archives themselves rather than Parquet files.
     """
 
     source_table = "release_archives"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, zip_files: bool = False) -> None:
         super().__init__(spark, folder)
+        self.zip_files = zip_files
         share = {**HOUR_COLUMNS, "archive_id": "bigint", **_LOAD_SUMS}
         self.shares = StoredTable(spark, f"{folder}/archive_hours", share)
         totals = {"load_kw": "double", "reading_count": "bigint", "archive_count": "bigint"}
         self.loads = StoredTable(spark, f"{folder}/hourly_load", {**HOUR_COLUMNS, **totals})
 
+    def read(self, reader: DataStreamReader, source: str) -> DataFrame:
+        if self.zip_files:
+            return read_archive_folder(reader, source)
+        return super().read(reader, source)
+
     def apply(self, name: str, batch: DataFrame) -> None:
         archives = batch.dropDuplicates(["archive_id"])
-        write_table(unusable_archives(archives), f"{self.folder}/unusable_archives", f"batch={name}")
+        listing = f"{self.folder}/unusable_archives"
+        write_table(unusable_archives(archives), listing, f"batch={name}")
         readings = archive_readings(archives, "archive_id")
         with cached(rollup.hourly_power(readings, "archive_id")) as shares:
             days = days_of(shares)
@@ -140,10 +140,9 @@ class LatestStateStream(StreamJob):
         )
 
         def keep_latest_hour(stored: DataFrame) -> DataFrame:
-            known = arrived.unionByName(stored)
-            latest = known.groupBy("terminal_id").agg(F.max("ts").alias("ts"))
-            current = join_lookup(known, latest, HOUR_KEY, "left_semi")
-            return _add_up(current, [*HOUR_KEY, "visit_id"])
+            latest = arrived.unionByName(stored).groupBy("terminal_id").agg(F.max("ts").alias("ts"))
+            kept, new = (join_lookup(rows, latest, HOUR_KEY, "semi") for rows in (stored, arrived))
+            return add_up(kept, new, [*HOUR_KEY, "visit_id"])
 
         self.visits.revise(name, keep_latest_hour)
         state = (
