@@ -6,11 +6,13 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from yardwatt.queries import sql
 from yardwatt.schema import HOUR_COLUMNS, TABLES, ddl
 
 ARROW_TYPES = {
@@ -95,6 +97,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def stated(name: str, data_dir: str) -> pd.DataFrame:
+    """The rows that the library's SQL statement of that name gives."""
+    return run_sql(sql.statement(name), data_dir).to_pandas()
+
+
 def _in_canonical_order(table: pa.Table) -> pa.Table:
     inexact = [field.name for field in table.schema if pa.types.is_floating(field.type)]
     keys = table.drop_columns(inexact)

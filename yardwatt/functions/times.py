@@ -13,7 +13,7 @@ DAY_HOURS = 24
 WEEK_HOURS = 168
 
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_LOCAL_TIME = rf"\d{{4}}-\d\d-\d\d(?:\z|[T ]{_CLOCK}(?::[0-5]\d(?:\.\d++)?)?)"
+_LOCAL_TIME = rf"(?!0000)\d{{4}}-\d\d-\d\d(?:\z|[T ]{_CLOCK}(?::[0-5]\d(?:\.\d++)?)?)"
 _TIME_TEXT = rf"^({_LOCAL_TIME})(?:Z|[+-]{_CLOCK})?\z"
 _OFFSET = r"^[+-]\d\d:\d\d"
 

@@ -129,7 +129,7 @@ def _leaf_values(
 ) -> np.ndarray:
     """The weighted mean, or weighted quantile, of the residuals in each leaf."""
     totals = np.bincount(leaf, weight, nodes)
-    if quantile is None:
+    if quantile is None or not totals.any():
         return np.bincount(leaf, weight * residual, nodes) / np.where(totals > 0, totals, 1)
     order = weight.nonzero()[0]
     order = order[residual[order].argsort()]

@@ -37,6 +37,12 @@ def time_split(rows: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
     return rows.withColumn("split", F.when(held_out, "validation").otherwise("train"))
 
 
+def trainable_series(rows: DataFrame, keys: Sequence[str] = ("terminal_id",)) -> DataFrame:
+    """Keep the series that have train rows, and add their number as ``train_rows``."""
+    counted = rows.withColumn("train_rows", F.count_if(is_train()).over(Window.partitionBy(*keys)))
+    return counted.where(F.col("train_rows") > 0)
+
+
 def split_summary(rows: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
     """Where ``time_split`` cut each terminal's rows, and how many lie on either side."""
     return rows.groupBy("terminal_id").agg(

@@ -26,7 +26,7 @@ def fit_compact(
     compact_hourly: DataFrame, settings: Boosting = load.COMPACT
 ) -> tuple[BoostedModels, DataFrame]:
     """Fit the compact model once; also return the validation rows that stopped it."""
-    rows = checkpoint(features.compact_features(compact_hourly))
+    rows = checkpoint(splits.trainable_series(features.compact_features(compact_hourly)))
     spec = ModelSpec(PREDICTION, features.COMPACT_FEATURES, settings)
     return BoostedModels.fit(rows, [spec]).checkpoint(), rows.where(splits.is_validation())
 

@@ -27,7 +27,9 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings. The library accepts any other session too."""
+    """The running session, or a new one with the recommended settings. Any session will do."""
+    if (running := SparkSession.getActiveSession()) is not None:
+        return running
     builder = SparkSession.builder.appName("yardwatt")
     if master is not None:
         builder = builder.master(master)

@@ -37,6 +37,11 @@ HEADER_NAMES = {
 # Files do not name their terminal. Those outside a ``terminal_id=N`` folder belong to this one.
 DEFAULT_TERMINAL = 0
 
+# A larger file is never held in memory whole.
+LARGE_FILE_BYTES = 16 << 20
+
+_LAYOUT = ("status", "width", "places")
+
 
 def terminal_of_file() -> Column:
     """The terminal that the file being read belongs to, going by its folder."""
@@ -106,34 +111,58 @@ class Releases:
         texts = table.select(*identity, delimited.split_lines("content").alias("text"))
         files = _with_layout(texts.withColumn("header", F.get("text", 0)))
         body = F.explode(F.slice("text", 2, F.array_size("text"))).alias("line")
-        return cls(identity, files, files.select(*identity, "status", "width", "places", body))
+        described = (*identity, *_LAYOUT)
+        return cls(identity, files.select(*described, "missing"), files.select(*described, body))
+
+    @classmethod
+    def from_folder(
+        cls, spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES
+    ) -> Releases:
+        """From CSV files of any size. Small ones are read whole; large ones by many tasks each."""
+        options = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,CSV}"}
+        is_large = F.col("_metadata.file_size") > large_file_bytes
+        texts = spark.read.text(path, wholetext=True, **options).where(~is_large)
+        small = cls.from_table(texts.select(*file_identity("file_id"), texts.value.alias("content")))
+        large_lines = spark.read.text(path, lineSep="\n", **options).where(is_large)
+        if large_lines.isEmpty():
+            return small
+        large = cls._from_lines(large_lines, small.identity)
+        return cls(small.identity, small.files.union(large.files), small.lines.union(large.lines))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, path: str) -> Releases:
-        """From CSV files of any size. They are read by line, so one large file uses many tasks."""
-        identity = ("file_id", "terminal_id", "received_at", "path")
-        raw = spark.read.text(
-            path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV}"
-        ).select(
+    def _from_lines(cls, text: DataFrame, identity: tuple[str, ...]) -> Releases:
+        """From the unnumbered lines of files that were read in blocks.
+
+        Every line that equals its file's header is left out, and all but one are then put back.
+        """
+        line = F.col("line")
+        raw = text.select(
             *file_identity("file_id"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("offset"),
+            F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
+            F.col("_metadata.file_block_start").alias("block"),
+        ).where(~line.isin("", delimited.BYTE_ORDER_MARK))
+        first_lines = (
+            raw.where(F.col("block") == 0)
+            .withColumn("order", F.monotonically_increasing_id())
+            .groupBy(*identity)
+            .agg(F.min_by(line, "order").alias("first_line"))
+            .withColumn("header", delimited.without_byte_order_mark("first_line"))
         )
-        line = F.col("line")
-        has_text = ~line.isin("", delimited.BYTE_ORDER_MARK)
-        first_lines = raw.groupBy(*identity).agg(
-            F.min_by(line, F.when(has_text, F.col("offset"))).alias("first_line")
+        # Stored, the layouts have a known size, so the lines need no shuffle to meet them.
+        files = materialize(_with_layout(first_lines))
+        lines = raw.join(files.select("file_id", "first_line", *_LAYOUT), "file_id")
+        repeated_headers = (
+            lines.where(line == F.col("first_line"))
+            .groupBy(*identity, *_LAYOUT, "first_line")
+            .agg(F.array_repeat("first_line", F.count("*").cast("int") - 1).alias("repeats"))
+            .select(*identity, *_LAYOUT, F.explode("repeats").alias("line"))
         )
-        files = _with_layout(
-            first_lines.withColumn("header", delimited.without_byte_order_mark("first_line"))
+        others = lines.where(line != F.col("first_line")).select(repeated_headers.columns)
+        return cls(
+            identity,
+            files.select(*identity, *_LAYOUT, "missing"),
+            others.union(materialize(repeated_headers)),
         )
-        layouts = files.select("file_id", "first_line", "status", "width", "places")
-        lines = join_lookup(raw.where(has_text).drop("offset"), layouts, "file_id", "inner")
-        # Lines have no numbers, so the header goes by removing one of the lines that equal it.
-        like_header = line == F.col("first_line")
-        headers = files.withColumn("line", F.col("first_line")).select(lines.columns)
-        repeated_headers = lines.where(like_header).exceptAll(headers)
-        return cls(identity, files, lines.where(~like_header).union(repeated_headers))
 
     def _split_lines(self) -> DataFrame:
         """The lines with their ``fields``, and a ``fault`` where they cannot be trusted."""

@@ -24,6 +24,8 @@ class NaiveForecastStream(StreamJob):
     hourly sums per terminal however long the stream runs.
     """
 
+    name = "naive_forecast"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         recent = {**HOUR_COLUMNS, "power_w": "double"}
@@ -35,9 +37,9 @@ class NaiveForecastStream(StreamJob):
             "pred_power_kw": "double",
             "pred_p90_kw": "double",
         }
-        self.forecast = StoredTable(spark, f"{folder}/forecast", forecast, time_column=None)
+        self.forecast = StoredTable(spark, f"{folder}/naive_forecast", forecast, time_column=None)
 
-    def apply(self, name: str, batch: DataFrame) -> None:
+    def apply(self, batch_name: str, batch: DataFrame) -> None:
         def keep_last_week(stored: DataFrame) -> DataFrame:
             return (
                 add_up(stored, rollup.hourly_power(batch).drop("reading_count"), HOUR_KEY)
@@ -45,7 +47,7 @@ class NaiveForecastStream(StreamJob):
                 .where(F.col("ts") > plus_hours("latest", -WEEK_HOURS))
             )
 
-        self.recent.revise(name, keep_last_week)
+        self.recent.revise(batch_name, keep_last_week)
         load = self.recent.read().select(*HOUR_KEY, kilowatts("power_w").alias("load_kw"))
         ahead = (
             load.groupBy("terminal_id")
@@ -53,7 +55,7 @@ class NaiveForecastStream(StreamJob):
             .withColumn("lead_hours", F.explode(F.sequence(F.lit(1), F.lit(DAY_HOURS))))
             .withColumn("ts", plus_hours("latest", F.col("lead_hours")))
         )
-        self.forecast.revise(name, lambda _: naive.seasonal_naive(load, ahead))
+        self.forecast.revise(batch_name, lambda _: naive.seasonal_naive(load, ahead))
 
     def result(self) -> DataFrame:
         return self.forecast.read()
@@ -66,6 +68,8 @@ class BandAlertStream(StreamJob):
     any of the three moves its status, which raises, changes or withdraws the alert.
     """
 
+    name = "alerts"
+
     _SUMS = {name.replace("_kw", "_w"): age for name, age in naive.LOAD_AGES.items()}
 
     def __init__(self, spark: SparkSession, folder: str, targets: DataFrame) -> None:
@@ -77,7 +81,7 @@ class BandAlertStream(StreamJob):
         alert = {**HOUR_COLUMNS, **figures, "status": "string"}
         self.alerts = StoredTable(spark, f"{folder}/alerts", alert)
 
-    def apply(self, name: str, batch: DataFrame) -> None:
+    def apply(self, batch_name: str, batch: DataFrame) -> None:
         increments = (
             naive.send_forward(rollup.hourly_power(batch))
             .groupBy(HOUR_KEY)
@@ -86,11 +90,11 @@ class BandAlertStream(StreamJob):
         )
         with cached(increments):
             days = days_of(increments)
-            self.watched.revise(name, lambda stored: add_up(stored, increments, HOUR_KEY), days)
+            self.watched.revise(batch_name, lambda stored: add_up(stored, increments, HOUR_KEY), days)
         loads = dict(zip(naive.LOAD_AGES, map(kilowatts, self._SUMS)))
         forecast = naive.add_forecast(self.watched.read(days).withColumns(loads))
         standing = insights.add_tolerance_band(forecast).where("status IN ('above', 'below')")
-        self.alerts.revise(name, lambda _: standing, days)
+        self.alerts.revise(batch_name, lambda _: standing, days)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -102,6 +106,7 @@ class RequestStream(StreamJob):
     A repeat carries its original's ``requested_at``, so only that day's answers are searched for it.
     """
 
+    name = "answers"
     source_table = "scoring_requests"
 
     def __init__(self, spark: SparkSession, folder: str, model: str) -> None:
@@ -112,7 +117,7 @@ class RequestStream(StreamJob):
             spark, f"{folder}/answers", columns, time_column="requested_at", period_days=1
         )
 
-    def apply(self, name: str, batch: DataFrame) -> None:
+    def apply(self, batch_name: str, batch: DataFrame) -> None:
         with cached(validate_requests(batch, "requested_at")) as checked:
             days = days_of(checked, "requested_at")
             self.answers.insert_new(answer(checked, self.model), ["request_id"], days)

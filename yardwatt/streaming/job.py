@@ -29,6 +29,7 @@ class StreamJob(ABC):
     and the stored tables recognise what they already hold. So nothing is lost or counted twice.
     """
 
+    name: ClassVar[str]
     source_table: ClassVar[str] = "container_readings"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -36,7 +37,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def apply(self, name: str, batch: DataFrame) -> None:
+    def apply(self, batch_name: str, batch: DataFrame) -> None:
         """Merge one micro-batch into the stored tables."""
 
     @abstractmethod
@@ -58,7 +59,7 @@ class StreamJob(ABC):
         return (
             self.read(reader, source)
             .writeStream.foreachBatch(lambda batch, number: self.apply(f"batch-{number}", batch))
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", f"{self.folder}/checkpoints/{self.name}")
             .trigger(**trigger)
             .start()
         )

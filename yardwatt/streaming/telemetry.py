@@ -22,14 +22,16 @@ _LOAD_SUMS = {"power_w": "double", "reading_count": "bigint"}
 class CleanReadingsStream(StreamJob):
     """Appends each distinct reading once; readings without a time go to ``quarantine``."""
 
+    name = "clean_readings"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         # Repeats are judged on the power as reported, so it is stored beside the clipped power.
         columns = {**READING, "reported_power_w": "double"}
         self.table = StoredTable(spark, f"{folder}/clean_readings", columns, period_days=1)
 
-    def apply(self, name: str, batch: DataFrame) -> None:
-        write_table(batch.where(F.isnull("ts")), f"{self.folder}/quarantine", f"batch={name}")
+    def apply(self, batch_name: str, batch: DataFrame) -> None:
+        write_table(batch.where(F.isnull("ts")), f"{self.folder}/quarantine", f"batch={batch_name}")
         distinct = cleaning.distinct_readings(batch)
         cleaned = cleaning.clip_power(distinct.withColumn("reported_power_w", F.col("power_w")))
         self.table.insert_new(cleaned, list(self.table.columns), days_of(batch))
@@ -41,12 +43,14 @@ class CleanReadingsStream(StreamJob):
 class HourlyRollupStream(StreamJob):
     """Keeps the cleaned hourly measures exact despite late and re-sent readings."""
 
+    name = "hourly_rollup"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.store = HourlyStore(spark, folder)
 
-    def apply(self, name: str, batch: DataFrame) -> None:
-        self.store.apply(Delivery(name, batch))
+    def apply(self, batch_name: str, batch: DataFrame) -> None:
+        self.store.apply(Delivery(batch_name, batch))
 
     def result(self) -> DataFrame:
         return self.store.table.read().drop("change_kind")
@@ -55,19 +59,21 @@ class HourlyRollupStream(StreamJob):
 class HourlyLoadStream(StreamJob):
     """Keeps each terminal's hourly load current by adding every batch's sums to the stored ones."""
 
+    name = "hourly_load"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         columns = {**HOUR_COLUMNS, "load_kw": "double", **_LOAD_SUMS}
         self.loads = StoredTable(spark, f"{folder}/hourly_load", columns)
 
-    def apply(self, name: str, batch: DataFrame) -> None:
+    def apply(self, batch_name: str, batch: DataFrame) -> None:
         hours = rollup.hourly_power(batch)
 
         def revision(stored: DataFrame) -> DataFrame:
             return add_up(stored, hours, HOUR_KEY).withColumn("load_kw", kilowatts("power_w"))
 
         with cached(hours):
-            self.loads.revise(name, revision, days_of(hours))
+            self.loads.revise(batch_name, revision, days_of(hours))
 
     def result(self) -> DataFrame:
         return self.loads.read().drop("power_w")
@@ -80,6 +86,7 @@ class ArchiveLoadStream(StreamJob):
     With ``zip_files``, the source folder holds the archives themselves rather than Parquet files.
     """
 
+    name = "archive_load"
     source_table = "release_archives"
 
     def __init__(self, spark: SparkSession, folder: str, zip_files: bool = False) -> None:
@@ -88,17 +95,17 @@ class ArchiveLoadStream(StreamJob):
         share = {**HOUR_COLUMNS, "archive_id": "bigint", **_LOAD_SUMS}
         self.shares = StoredTable(spark, f"{folder}/archive_hours", share)
         totals = {"load_kw": "double", "reading_count": "bigint", "archive_count": "bigint"}
-        self.loads = StoredTable(spark, f"{folder}/hourly_load", {**HOUR_COLUMNS, **totals})
+        self.loads = StoredTable(spark, f"{folder}/archive_load", {**HOUR_COLUMNS, **totals})
 
     def read(self, reader: DataStreamReader, source: str) -> DataFrame:
         if self.zip_files:
             return read_archive_folder(reader, source)
         return super().read(reader, source)
 
-    def apply(self, name: str, batch: DataFrame) -> None:
+    def apply(self, batch_name: str, batch: DataFrame) -> None:
         archives = batch.dropDuplicates(["archive_id"])
         listing = f"{self.folder}/unusable_archives"
-        write_table(unusable_archives(archives), listing, f"batch={name}")
+        write_table(unusable_archives(archives), listing, f"batch={batch_name}")
         readings = archive_readings(archives, "archive_id")
         with cached(rollup.hourly_power(readings, "archive_id")) as shares:
             days = days_of(shares)
@@ -109,7 +116,7 @@ class ArchiveLoadStream(StreamJob):
                 F.sum("reading_count").alias("reading_count"),
                 F.count("*").alias("archive_count"),
             )
-            self.loads.upsert(name, hours, HOUR_KEY, days)
+            self.loads.upsert(batch_name, hours, HOUR_KEY, days)
 
     def result(self) -> DataFrame:
         return self.loads.read()
@@ -121,6 +128,8 @@ class LatestStateStream(StreamJob):
     Distinct visits do not add up across batches, so sums are kept per visit, for that hour only.
     """
 
+    name = "latest_state"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         sums = {"power_w": "double", "ambient_total": "double", "ambient_count": "bigint"}
@@ -129,7 +138,7 @@ class LatestStateStream(StreamJob):
         state = {**HOUR_COLUMNS, "power_w": "double", "visit_count": "bigint", "ambient_c": "double"}
         self.state = StoredTable(spark, f"{folder}/latest_state", state, time_column=None)
 
-    def apply(self, name: str, batch: DataFrame) -> None:
+    def apply(self, batch_name: str, batch: DataFrame) -> None:
         arrived = cleaning.timed_readings(batch).select(
             "terminal_id",
             floor_hour("ts").alias("ts"),
@@ -144,7 +153,7 @@ class LatestStateStream(StreamJob):
             kept, new = (join_lookup(rows, latest, HOUR_KEY, "semi") for rows in (stored, arrived))
             return add_up(kept, new, [*HOUR_KEY, "visit_id"])
 
-        self.visits.revise(name, keep_latest_hour)
+        self.visits.revise(batch_name, keep_latest_hour)
         state = (
             self.visits.read()
             .groupBy(HOUR_KEY)
@@ -154,7 +163,7 @@ class LatestStateStream(StreamJob):
                 F.try_divide(F.sum("ambient_total"), F.sum("ambient_count")).alias("ambient_c"),
             )
         )
-        self.state.revise(name, lambda _: state)
+        self.state.revise(batch_name, lambda _: state)
 
     def result(self) -> DataFrame:
         return self.state.read()
