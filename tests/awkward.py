@@ -1,8 +1,7 @@
-"""Input tables made of edge cases. Everything here, the corrupted text too, is made up for tests."""
+"""Input tables of edge cases. Everything here, the corrupted text too, is made up for tests."""
 
 import datetime
 import io
-import json
 import math
 import random
 import zipfile
@@ -18,10 +17,14 @@ HEADER = (
     "RemperatureSupply;ContainerSize;stack_tier"
 )
 
-GOOD_PAYLOAD = json.dumps(
-    {"TempAmbient": 11.5, "TempSetPoint": -20, "YardVolume": 2, "Hour": 5, "DayOfWeek": 0, "Month": 3}
+GOOD_PAYLOAD = (
+    '{"TempAmbient": 11.5, "TempSetPoint": -20, "YardVolume": 2, '
+    '"Hour": 5, "DayOfWeek": 0, "Month": 3}'
 )
 
+# Names that differ only in case or Unicode form, or sort differently by code point and in UTF-16.
+MODELS = ("Model-A", "model-a", "\xe9", "e\N{COMBINING ACUTE ACCENT}", "", "\N{ICE CUBE}", "ﬁ")
+
 ODD_TIMES = (
     *(None, "", "   ", "\t", "soon", "2024-02-30", "2024-03-09T24:00", "2024-03-09T10:60"),
     *("2024-03-09t10:00", "2024-03-09  10:00", "2024-03-09Z", "2024-3-9", "2024-03-09T10"),
@@ -48,7 +51,7 @@ def _busy_terminal(chance: random.Random) -> list[dict]:
                 visit_id=f"v{unit}-{hour // 100}",
                 customer_id=chance.choice(["u1", "U1", "u1 ", ""]),
                 container_id=f"c{unit}",
-                hardware_type=chance.choice(["Model-A", "model-a", "\u00e9", "e\u0301", "", "😀", "ﬁ"]),
+                hardware_type=chance.choice(MODELS),
                 power_w=round(1500 + 40 * ambient + chance.gauss(0, 50)) / 2,
                 ambient_c=ambient + unit / 10,
                 return_c=chance.gauss(-19, 1),
@@ -125,7 +128,9 @@ def line(hour: float, power: str = "1000", hardware: str = "Model-A", time: str
 def release_texts() -> list[str | None]:
     """Release files with every kind of odd header and line."""
     reverse = [";".join(reversed(text.split(";"))) for text in (HEADER, line(3), line(4, "7,25"))]
-    quoted = ('"a;b"', '"say ""hi"""', '""', '""""', 'mid"quote', '"x"tail', ' "a"', '"open', '"a""')
+    quoted = ['"a;b"', '"say ""hi"""', '""', '""""', 'mid"quote', '"x"tail', ' "a"']
+    quoted += ['"never closed', '"a""']
+    numbers, times = ([t for t in odd if t and "\n" not in t] for odd in (ODD_NUMBERS, ODD_TIMES))
     return [
         None,
         "",
@@ -137,10 +142,10 @@ def release_texts() -> list[str | None]:
         "\ufeff\n\n" + "\n".join([HEADER, line(0, "1e3", time="2024-01-01T01:00+01:00"), HEADER]),
         "\n".join([HEADER, line(2) + ";", line(2) + ";x;y", "v1;u1;c1;;2024-01-01 02:30", ";;"]),
         "\n".join([HEADER, *(line(5, hardware=text) for text in quoted), line(5, hardware="a\rb")]),
-        "\n".join([HEADER, *(line(6, text) for text in ODD_NUMBERS if text and "\n" not in text)]),
-        "\n".join([HEADER, *(line(7, time=text) for text in ODD_TIMES if text and "\n" not in text)]),
+        "\n".join([HEADER, *(line(6, text) for text in numbers)]),
+        "\n".join([HEADER, *(line(7, time=text) for text in times)]),
         "\n".join([f'{HEADER}; TemperatureSupply ;"AvPowerCons";Rack', line(8) + ';-2;5;"R;1"']),
-        "\n".join([HEADER.removesuffix(";ContainerSize;stack_tier"), line(9).removesuffix(";40;1")]),
+        "\n".join(text.rsplit(";", 2)[0] for text in (HEADER, line(9))),
         "\n".join([HEADER, line(FIRST_HOUR), line(FIRST_HOUR + 400, "-5"), line(FIRST_HOUR, "1")]),
         "\n".join(reverse),
     ]
@@ -213,7 +218,8 @@ def payloads() -> list[str | None]:
         *(None, "", " ", "null", "3", '"text"', "{}", "[]", f"[{good}]", good[:-1], f"\n {good}\t"),
         *(good, good + " x", good + good, f"{good},{good}", good + "]", good.replace('"', "'")),
         *(good.replace("Hour", "hour"), good[:-1] + ",}", good[:-1] + ', "Note": {"a": [1, 2]}}'),
-        *(good[:-1] + f', "{name}": {text}}}' for name in ("Hour", "TempAmbient") for text in members),
+        *(good[:-1] + f', "Hour": {text}}}' for text in members),
+        *(good[:-1] + f', "TempAmbient": {text}}}' for text in members),
     ]
 
 

@@ -71,7 +71,8 @@ def test_spikes_are_clipped_at_the_reported_bounds(spark, data_dir, tmp_path):
     report = ingest.clip_temperatures(spark, telemetry, str(tmp_path)).collect()
     cleaned = run_sql(sql.statement("clean_readings"), data_dir)
     expected = cleaned.to_pandas()
-    assert len(report) == (expected.groupby("terminal_id")[list(TEMPERATURES)].count() > 0).values.sum()
+    has_values = expected.groupby("terminal_id")[list(TEMPERATURES)].count() > 0
+    assert len(report) == has_values.values.sum()
     for row in report:
         own = expected.terminal_id == row.terminal_id
         values = expected.loc[own, row.column_name].dropna()

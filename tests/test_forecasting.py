@@ -33,6 +33,21 @@ def error_against_typical(rows, predicted_w):
     return (rows.power_w - predicted_w).abs().mean() / (rows.power_w - rows.typical_w).abs().mean()
 
 
+def pinball(actual, upper):
+    return np.maximum(0.9 * (actual - upper), -0.1 * (actual - upper)).mean()
+
+
+def scores_of(actual, point, upper):
+    """The peak threshold, the three parts of the score, and the combined score."""
+    error, threshold = (actual - point).abs(), actual.quantile(0.8)
+    parts = [error.mean(), error[actual >= threshold].mean(), pinball(actual, upper)]
+    return [threshold, *parts, np.dot(parts, [0.5, 0.3, 0.2])]
+
+
+def by_target(rows):
+    return rows.sort_values(["terminal_id", "timestamp_utc"], ignore_index=True)
+
+
 def assert_floored(forecast):
     assert (forecast.pred_power_kw >= 0).all()
     assert (forecast.pred_p90_kw >= 1.05 * forecast.pred_power_kw).all()
@@ -60,14 +75,10 @@ def test_holdout_scores_follow_from_the_predictions(frame_of, data_dir):
     all_rows = stated("backtest_features", data_dir).terminal_id.value_counts()
     assert set(scores.index) == set(rows.terminal_id)
     for terminal, hours in rows.groupby("terminal_id"):
-        error, threshold = (hours.actual_kw - hours.pred_power_kw).abs(), hours.actual_kw.quantile(0.8)
-        shortfall = hours.actual_kw - hours.pred_p90_kw
-        pinball = np.maximum(0.9 * shortfall, -0.1 * shortfall).mean()
-        parts = [error.mean(), error[hours.actual_kw >= threshold].mean(), pinball]
+        figures = scores_of(hours.actual_kw, hours.pred_power_kw, hours.pred_p90_kw)
         baseline = (hours.power_w - hours.typical_w).abs().mean() / 1000
         sizes = [all_rows[terminal] - len(hours), len(hours)]
-        expected = [*sizes, threshold, *parts, np.dot(parts, [0.5, 0.3, 0.2]), baseline]
-        assert list(scores.loc[terminal]) == approx(expected)
+        assert list(scores.loc[terminal]) == approx([*sizes, *figures, baseline])
 
 
 def test_forward_folds_train_on_the_past_and_beat_the_median(frame_of, data_dir):
@@ -89,7 +100,8 @@ def test_the_weather_trial_is_compared_with_the_plain_backtest(frame_of, data_di
     plain = frame_of(forecasting.holdout_backtest, data_dir).sort_values("terminal_id")
     rows = held_out_rows("backtest_features", data_dir)
     weather = rows.merge(stated("weather_lag_features", data_dir), on=HOUR_KEY)
-    assert list(trial.weather_rows) == list(weather.groupby("terminal_id").air_temp_c_lag_24.count())
+    terminals = weather.groupby("terminal_id")
+    assert list(trial.weather_rows) == list(terminals.air_temp_c_lag_24.count())
     assert list(trial.plain_score) == approx(list(plain.combined_score))
     assert list(trial.score_gain) == approx(list(trial.plain_score - trial.weather_score))
     assert (trial.score_gain != 0).any()
@@ -97,6 +109,40 @@ def test_the_weather_trial_is_compared_with_the_plain_backtest(frame_of, data_di
     assert (trial.weather_mae * hours).sum() < 0.8 * (trial.baseline_mae * hours).sum()
 
 
+def test_the_models_beat_the_naive_forecast_on_the_same_hours(frame_of, sample_dir):
+    rivals = frame_of(forecasting.model_versus_naive, sample_dir).set_index("terminal_id")
+    alone = frame_of(forecasting.holdout_backtest, sample_dir).set_index("terminal_id")
+    assert rivals.model_score.to_dict() == approx(alone.combined_score.to_dict())
+    for terminal, hours in held_out_rows("backtest_features", sample_dir).groupby("terminal_id"):
+        week = hours.power_w_lag_168
+        point = (0.7 * hours.power_w_lag_24 + 0.3 * week).fillna(week) / 1000
+        *_, combined = scores_of(hours.power_w / 1000, point, 1.1 * point)
+        assert rivals.naive_score[terminal] == approx(combined)
+    assert rivals.skill_pct.mean() > 0
+
+
+def test_calibration_learns_its_margin_before_the_hours_it_is_tested_on(frame_of, sample_dir):
+    report = frame_of(forecasting.upper_estimate_calibration, sample_dir).set_index("terminal_id")
+    predicted = frame_of(forecasting.backtest_predictions, sample_dir)
+    for terminal, hours in predicted.groupby("terminal_id"):
+        is_tested = hours.ts >= hours.ts.max() - pd.Timedelta(days=10)
+        margin = (hours.actual_kw - hours.pred_p90_kw)[~is_tested].quantile(0.9)
+        test, expected = hours[is_tested], [margin, is_tested.sum()]
+        calibrated = (test.pred_p90_kw + margin).clip(1.05 * test.pred_power_kw)
+        for upper in (test.pred_p90_kw, calibrated):
+            expected += [(test.actual_kw <= upper).mean(), pinball(test.actual_kw, upper)]
+        assert list(report.loc[terminal]) == approx(expected)
+
+
+def test_the_fleet_model_also_serves_a_young_terminal(frame_of, sample_dir):
+    fleet = frame_of(forecasting.fleet_backtest, sample_dir).set_index("terminal_id")
+    own = frame_of(forecasting.holdout_backtest, sample_dir).set_index("terminal_id")
+    naive = stated("naive_backtest", sample_dir).set_index("terminal_id")
+    assert set(fleet.index) > set(own.index)
+    assert fleet.notna().all(axis=None)
+    assert fleet.mae_all[own.index].sum() < 0.8 * naive.mae_all[own.index].sum()
+
+
 def test_saved_models_score_every_row_and_fit_their_train_rows(frame_of, data_dir):
     scored = frame_of(forecasting.saved_model_scoring, data_dir)
     rows = row_for_row(scored, day_ahead_rows(data_dir))
@@ -114,16 +160,13 @@ def test_the_upper_estimate_covers_about_nine_in_ten_train_hours(frame_of, sampl
 def test_the_forecast_answers_the_target_list_row_for_row(frame_of, data_dir):
     scored = frame_of(forecasting.saved_model_scoring, data_dir)
     expected = stated("parse_targets", data_dir).merge(scored, on=HOUR_KEY, how="left")
-    forecast, order = frame_of(forecasting.model_forecast, data_dir), ["terminal_id", "timestamp_utc"]
-    pd.testing.assert_frame_equal(
-        forecast.sort_values(order, ignore_index=True),
-        expected[forecast.columns].sort_values(order, ignore_index=True),
-        check_exact=True,
-    )
+    forecast = frame_of(forecasting.model_forecast, data_dir)
+    assert by_target(forecast).equals(by_target(expected[forecast.columns]))
 
 
 def test_the_forecast_beats_the_median_on_target_hours(frame_of, data_dir):
-    rows = row_for_row(frame_of(forecasting.saved_model_scoring, data_dir), day_ahead_rows(data_dir))
+    scored = frame_of(forecasting.saved_model_scoring, data_dir)
+    rows = row_for_row(scored, day_ahead_rows(data_dir))
     targets = rows[rows.row_role == "target"]
     assert error_against_typical(targets, 1000 * targets.pred_power_kw) < 0.8
 
@@ -161,17 +204,26 @@ def test_the_compact_model_beats_the_mean(frame_of, data_dir):
 
 
 def test_the_compact_forecast_is_null_only_without_a_time_or_a_model(frame_of, data_dir):
-    order = ["terminal_id", "timestamp_utc"]
-    forecast = frame_of(forecasting.compact_forecast, data_dir).sort_values(order, ignore_index=True)
-    targets = stated("parse_targets", data_dir).sort_values(order, ignore_index=True)
+    forecast = by_target(frame_of(forecasting.compact_forecast, data_dir))
+    targets = by_target(stated("parse_targets", data_dir))
     train = stated("compact_features", data_dir).query("split == 'train'")
     answerable = targets.ts.notna() & targets.terminal_id.isin(train.terminal_id)
-    assert forecast[order].equals(targets[order])
+    assert forecast.iloc[:, :2].equals(targets.iloc[:, :2])
     assert (forecast.total_power_w.notna() == answerable).all()
     assert train.power_w.min() < forecast.total_power_w.mean() < train.power_w.max()
     assert forecast.total_power_w.groupby([targets.terminal_id, targets.ts]).nunique().max() == 1
 
 
+def test_the_outlook_prices_the_compact_forecast(frame_of, sample_dir):
+    outlook = frame_of(forecasting.compact_outlook, sample_dir)
+    totals = outlook[outlook.forecast_date.isna()].set_index("terminal_id")
+    watts = by_target(frame_of(forecasting.compact_forecast, sample_dir)).total_power_w
+    hours = by_target(stated("parse_targets", sample_dir)).assign(kwh=watts / 1000).dropna()
+    energy = hours.query("status == 'ok'").drop_duplicates(HOUR_KEY).groupby("terminal_id").kwh
+    assert totals.cost_eur.to_dict() == approx((0.2 * energy.sum()).to_dict())
+    assert (totals.scale_ratio * totals.recent_mean_kw).to_dict() == approx(energy.mean().to_dict())
+
+
 def test_a_heatwave_raises_the_load(frame_of, data_dir):
     scenario = frame_of(forecasting.heatwave_what_if, data_dir).sort_values("terminal_id")
     base = frame_of(forecasting.compact_validation, data_dir).groupby("terminal_id")

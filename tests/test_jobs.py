@@ -52,7 +52,8 @@ def test_ingesting_again_adds_nothing(spark, paths, tmp_path):
     ingest.ingest_files(spark, paths["release_files"], str(tmp_path))
     assert_same_rows(pq.read_table(tmp_path / "readings"), first)
     assert pq.read_table(tmp_path / "rejected_files").num_rows == 5
-    assert sorted(pq.read_table(tmp_path / "quarantined_lines")["file_id"].to_pylist()) == [8, 8, 9, 9]
+    quarantined = pq.read_table(tmp_path / "quarantined_lines")
+    assert sorted(quarantined["file_id"].to_pylist()) == [8, 8, 9, 9]
 
 
 def test_clean_readings_are_stored_in_order(spark, paths, tmp_path):
@@ -87,14 +88,15 @@ def test_split_tables_match_their_metadata(spark, paths, tmp_path):
 
 def test_exploring_writes_every_report_and_then_says_so(spark, paths, tmp_path):
     explore.explore_telemetry(spark, paths["container_readings"], str(tmp_path))
-    sizes = {name: len(read_csv(tmp_path / name)) for name in (*explore.REPORTS, "terminal_summary")}
-    assert list(sizes.values()) == [16, 9, 21, 81, 6]
+    sizes = [len(read_csv(tmp_path / name)) for name in (*explore.REPORTS, "terminal_summary")]
+    assert sizes == [16, 9, 21, 81, 6]
     newest = max(tmp_path.rglob("[!.]*"), key=lambda path: path.stat().st_mtime_ns)
     assert newest.read_text() == "Profiling is complete.\n"
 
 
 def test_the_naive_forecast_blends_the_archived_loads(result_of, data_dir):
-    rows = result_of(ingestion.ingest_release_archives, data_dir).to_pandas().dropna(subset="power_w")
+    rows = result_of(ingestion.ingest_release_archives, data_dir).to_pandas()
+    rows = rows.dropna(subset="power_w")
     loads = (rows.groupby(["terminal_id", rows.ts.dt.floor("h")]).power_w.sum() / 1000).to_dict()
     expected = []
     for terminal, ts in stated("parse_targets", data_dir)[HOUR_KEY].dropna().values:
@@ -171,7 +173,8 @@ def test_the_leaderboard_names_the_rules_that_rejected_files_break(spark, paths,
 
 
 def test_the_command_line_runs_a_job(spark, paths, tmp_path, capsys):
-    cli.main(["export-occupancy", "--telemetry", paths["container_readings"], "--output", str(tmp_path)])
+    options = ["--telemetry", paths["container_readings"], "--output", str(tmp_path)]
+    cli.main(["export-occupancy", *options])
     assert is_sorted(read_csv(tmp_path / "occupancy"), HOUR_KEY)
     assert "container_count" in capsys.readouterr().out
 

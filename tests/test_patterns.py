@@ -24,12 +24,12 @@ def least_squares(rows, names):
 
 
 def silhouettes(points, labels):
-    scores = []
+    scores, clusters = [], set(labels)
     for point, label in zip(points, labels):
         distance = np.linalg.norm(points - point, axis=1)
         own = labels == label
         within = distance[own].sum() / max(own.sum() - 1, 1)
-        between = min(distance[labels == other].mean() for other in set(range(3)) & set(labels) - {label})
+        between = min(distance[labels == other].mean() for other in clusters - {label})
         scores.append((between - within) / max(within, between) if own.sum() > 1 else 0.0)
     return np.array(scores)
 
@@ -127,6 +127,8 @@ def test_the_estimate_survives_a_coarse_grid_on_overlapping_heavy_tailed_cluster
         assert estimate == approx(own.mean(), abs=0.02)
 
 
-@pytest.mark.parametrize("cluster", [clustering.cluster_each_terminal, clustering.cluster_all_terminals])
+@pytest.mark.parametrize(
+    "cluster", [clustering.cluster_each_terminal, clustering.cluster_all_terminals]
+)
 def test_two_distinct_points_make_two_clusters(spark, cluster):
     assert column(cluster(series(spark, x=[5, 1, 5, 5]), ["x"]), "cluster_id") == [1, 0, 1, 1]

@@ -10,11 +10,15 @@ from tests.support import assert_same_rows, run_sql
 from yardwatt import queries
 from yardwatt.queries import evaluation, sql
 
+MODULES = [
+    importlib.import_module(found.name)
+    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+]
 STATED = [
     function
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-    if function.__module__ == found.name and name in sql.names()
+    for module in MODULES
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and name in sql.names()
 ]
 
 # These round to six decimals, where a half may go either way.

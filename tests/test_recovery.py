@@ -112,14 +112,14 @@ def test_a_half_written_merge_is_completed_and_a_repeated_one_changes_nothing(sp
 
 
 def test_upserting_resumes_with_the_first_unfinished_delivery(spark, monkeypatch, tmp_path):
-    late = {"visit_id": "late", "received_at": at(330)}
-    rows = [reading(0), reading(1), reading(300), reading(0, **late), reading(1, received_at=at(330))]
+    late, resent = reading(0, visit_id="v2", received_at=at(330)), reading(1, received_at=at(330))
+    rows = [reading(0), reading(1), reading(300), late, resent]
     source = table_path(write_tables(tmp_path, container_readings=rows), "container_readings")
     output = tmp_path / "store"
     stop_before_marker(monkeypatch, "_applied/until-2024-01-14")
     with pytest.raises(Stopped):
         incremental.upsert_hourly(spark, source, str(output))
-    finished = {path: path.stat().st_mtime_ns for path in output.glob("hourly/_applied/until-*")}
+    finished = {path: path.stat().st_mtime_ns for path in output.glob("hourly/_applied/[!.]*")}
     stored = incremental.upsert_hourly(spark, source, str(output))
     assert len(finished) == 2
     assert all(path.stat().st_mtime_ns == written for path, written in finished.items())
@@ -177,7 +177,7 @@ def test_readings_without_a_time_are_quarantined(spark, tmp_path):
 def test_the_latest_state_follows_reading_time_not_arrival(spark, tmp_path):
     def state_after(*rows):
         source = deliver(tmp_path / "in", rows)
-        return tuple(follow.follow_readings(spark, source, "latest_state", str(tmp_path)).first())[2:]
+        return follow.follow_readings(spark, source, "latest_state", str(tmp_path)).first()[2:]
 
     assert state_after(reading(5), reading(4, visit_id="v9")) == (1000, 1, 10)
     assert state_after(reading(3, visit_id="v8"), reading(5.5, ambient_c=20.0)) == (2000, 1, 15)

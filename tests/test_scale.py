@@ -77,7 +77,7 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregated_lookup(spark, configure
 
 
 def test_ranks_are_exact_when_a_group_spans_many_ranges(spark, configured):
-    rows = spark.range(3000).select("id", (F.col("id") % 50 > 0).alias("hot"), F.hash("id").alias("v"))
+    rows = spark.range(3000).selectExpr("id", "id % 50 > 0 AS hot", "hash(id) AS v")
     order = [(F.col("v") % 7).desc(), "id"]
     with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = rank_within(rows, ["hot"], order, "place").toArrow()
@@ -89,7 +89,7 @@ def test_a_busy_terminal_is_scored_by_many_tasks(spark):
     hours = series(spark, x=list(range(400)), power_w=list(range(400)))
     spec = ModelSpec("predicted_w", ["x"], replace(load.BACKTEST, trees=5))
     model = BoostedModels.fit(hours.withColumn("split", F.lit("train")), [spec]).checkpoint()
-    scored = model.predict_many(hours, row_id="ts", rows_per_task=25)
+    scored = model.predict(hours, rows_per_task=25)
     task_sizes = [row[1] for row in scored.groupBy(F.spark_partition_id()).count().collect()]
     assert max(task_sizes) < 400 / 3
     assert_same_rows(scored, model.predict(hours))

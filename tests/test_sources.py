@@ -97,8 +97,8 @@ def test_telemetry_without_a_required_column_is_refused(spark, tmp_path):
 def test_tables_are_converted_to_the_declared_types(spark, tmp_path):
     table = arrow_table("container_readings", [reading(5)]).drop_columns("energy_wh")
     other = {"ts": pa.timestamp("us", "UTC"), "power_w": pa.int32(), "terminal_id": pa.int32()}
-    retyped = {name: table[name].cast(other.get(name, table[name].type)) for name in table.schema.names}
-    pq.write_table(pa.table(retyped), tmp_path / "table.parquet")
+    schema = pa.schema({field.name: other.get(field.name, field.type) for field in table.schema})
+    pq.write_table(table.cast(schema), tmp_path / "table.parquet")
     expected = arrow_table("container_readings", [reading(5, energy_wh=None)])
     assert_same_rows(inputs.read_telemetry(spark, str(tmp_path)), expected)
 

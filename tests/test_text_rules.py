@@ -47,7 +47,7 @@ def test_offsets_are_converted_to_utc(spark):
 
 
 TIME_PARTS = (
-    ["2024-02-29", "2023-02-29", "2024-03-10", "1582-10-10", "0001-01-01", "0000-12-31", "9999-12-31"],
+    "2024-02-29 2023-02-29 2024-03-10 1582-10-10 0001-01-01 0000-12-31 9999-12-31".split(),
     ["T02:30", " 00:00", "T23:59:59", " 23:00:00.9999999", "T24:00", "T1:00", ""],
     ["", "Z", "+00:00", "-01:30", "+23:59", "+24:00", "-05:60", "z"],
 )

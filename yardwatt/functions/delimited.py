@@ -7,9 +7,9 @@ per-file headers nor tell short lines from long ones.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yardwatt.functions.numbers import as_column
+from yardwatt.functions.columns import as_column
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 

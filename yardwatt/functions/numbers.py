@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from yardwatt.functions.columns import as_column
+
 WATTS_PER_KW = 1000.0
 
 # Scores and forecasts are exported, and compared when ranking, at this many decimals.
@@ -13,11 +15,6 @@ DECIMALS = 6
 _DECIMAL_NUMBER = r"^ *+[+-]?(?:\d++[.,]?\d*+|[.,]\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
-def as_column(value: Column | str) -> Column:
-    """Accept a column name wherever a column is expected."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def is_finite(value: Column | str) -> Column:
     """True for ordinary numbers. Spark orders NaN above infinity, so one comparison covers both."""
     return F.abs(value) < math.inf
@@ -31,8 +28,8 @@ def finite(value: Column | str) -> Column:
 def parse_number(text: Column | str) -> Column:
     """Read a number with a decimal comma or point; anything else, units included, is null."""
     text = as_column(text)
-    number = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER), finite(number))
+    pointed = F.when(text.rlike(_DECIMAL_NUMBER), F.replace(text, F.lit(","), F.lit(".")))
+    return F.nullif(F.nullif(pointed.try_cast("double"), F.lit(math.inf)), F.lit(-math.inf))
 
 
 def plain_decimal(value: Column | str) -> Column:
@@ -67,5 +64,8 @@ def kilowatts(watts: Column | str) -> Column:
 
 
 def rounded(value: Column | str) -> Column:
-    """Drop the floating-point noise that would otherwise decide ties and clutter exports."""
-    return F.round(value, DECIMALS)
+    """Drop the floating-point noise that would otherwise decide ties and clutter exports.
+
+    The first rounding keeps that noise from tipping an exact half one way or the other.
+    """
+    return F.round(F.round(value, DECIMALS + 5), DECIMALS)

@@ -5,7 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yardwatt.functions.numbers import as_column, finite
+from yardwatt.functions.columns import as_column
+from yardwatt.functions.numbers import finite
 
 _JSON_NUMBER = r"^-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -23,8 +24,13 @@ def json_object(text: Column | str, names: Iterable[str]) -> Column:
     members = ", ".join(f"`{name}` string" for name in (*names, "_checksum"))
     framed = F.concat(F.lit("["), text, F.lit(',{"_checksum":"'), checksum, F.lit('"}]'))
     parsed = F.from_json(framed, f"array<struct<{members}>>", _STANDARD_JSON)
-    complete = (F.array_size(parsed) == 2) & (F.get(parsed, 1)["_checksum"] == checksum)
-    return F.when(complete, F.get(parsed, 0))
+
+    def first_if_complete(values: Column) -> Column:
+        complete = (F.array_size(values) == 2) & (F.get(values, 1)["_checksum"] == checksum)
+        return F.when(complete, F.get(values, 0))
+
+    # As the argument of a lambda, the text is parsed once rather than at each mention.
+    return F.transform(F.array(parsed), first_if_complete)[0]
 
 
 def json_number(member: Column) -> Column:

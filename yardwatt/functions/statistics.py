@@ -5,7 +5,7 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yardwatt.functions.numbers import as_column
+from yardwatt.functions.columns import as_column
 
 
 def varies(value: Column | str) -> Column:

@@ -7,7 +7,7 @@ so move the hour that daylight saving skips. The expressions here avoid them.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yardwatt.functions.numbers import as_column
+from yardwatt.functions.columns import as_column
 
 DAY_HOURS = 24
 WEEK_HOURS = 168
@@ -20,7 +20,9 @@ _OFFSET = r"^[+-]\d\d:\d\d"
 
 def plus_hours(ts: Column | str, hours: Column | int) -> Column:
     """Shift a time by a whole number of hours."""
-    return F.timestamp_add("HOUR", F.lit(hours), ts)
+    if isinstance(hours, int):
+        return as_column(ts) + F.expr(f"INTERVAL {hours} HOURS")
+    return F.timestamp_add("HOUR", hours, ts)
 
 
 def day_number(ts: Column | str) -> Column:
@@ -38,6 +40,14 @@ def floor_hour(ts: Column | str) -> Column:
     return plus_hours(as_column(ts).cast("date").cast("timestamp_ntz"), F.hour(ts))
 
 
+def hour_bucket(ts: Column | str) -> Column:
+    """``floor_hour`` as a tumbling window, which is several times faster on every reading.
+
+    Spark allows one such window per step, and drops the rows without a time there.
+    """
+    return F.window(ts, "1 hour")["start"]
+
+
 def is_full_hour(ts: Column | str) -> Column:
     """Whether a time is exactly the start of an hour."""
     return as_column(ts) == floor_hour(ts)
@@ -52,9 +62,8 @@ def parse_time(text: Column | str) -> Column:
     text = F.trim(text)
     local = F.regexp_extract(text, _TIME_TEXT, 1).try_cast("timestamp_ntz")
     ending = F.substring(text, -6, 6)
-    offset = F.when(ending.rlike(_OFFSET), ending.try_cast("interval hour to minute"))
-    utc = local - F.coalesce(offset, F.expr("INTERVAL '0:00' HOUR TO MINUTE"))
-    return F.when(F.year(utc).between(1, 9999), utc)
+    shifted = local - ending.try_cast("interval hour to minute")
+    return F.when(~ending.rlike(_OFFSET), local).when(F.year(shifted).between(1, 9999), shifted)
 
 
 def iso_utc(ts: Column | str) -> Column:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -121,8 +121,8 @@ def predict_holdout(
     """
 
     def forecast(series: pa.Table) -> pa.Table:
-        has_train = bool((series["split"].to_numpy() == "train").any())
-        held_out = series.filter((pc.field("split") == "validation") & pc.scalar(has_train))
+        split = series["split"].to_numpy()
+        held_out = series.filter((split == "validation") & (split == "train").any())
         for spec in specs:
             grown, _, kept = _fit(series, spec)
             watts = trees.predict(grown[:kept], _matrix(held_out, spec.features))
@@ -176,47 +176,37 @@ class BoostedModels:
         stored = spark.read.schema(from_arrow_schema(_TREE_TABLE)).parquet(f"{path}/trees")
         return cls(stored, features)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add each model's prediction to hourly rows; null where the terminal has no such model."""
-        return self._predict_groups(rows, self.trees, ["terminal_id"])
-
-    def predict_many(
-        self, rows: DataFrame, row_id: str, rows_per_task: int = ROWS_PER_TASK
+    def predict(
+        self, rows: DataFrame, row_id: str = "ts", rows_per_task: int = ROWS_PER_TASK
     ) -> DataFrame:
-        """Like ``predict`` for any number of rows per terminal, told apart by ``row_id``.
+        """Add each model's prediction to the rows; null where the terminal has no such model.
 
-        Each terminal's rows are dealt out to as many shards as they need, and its trees are copied
-        to each; the trees of terminals without rows stay behind. ``rows`` are read twice.
+        A terminal's rows, told apart by ``row_id``, are dealt out to as many shards as they need,
+        and its trees are copied to each. ``rows`` are read twice.
         """
+        features = dict(self.features)
+        for names in features.values():
+            require_columns(rows, names, "the feature table")
         sizes = rows.groupBy("terminal_id").agg(F.count("*").alias("_rows"))
         shards = F.ceil(F.col("_rows") / rows_per_task)
 
-        def sharded(table: DataFrame, shard: Column) -> DataFrame:
+        def sharded(table: DataFrame, shard: Column) -> GroupedData:
             sized = join_lookup(table, sizes, "terminal_id", "inner")
-            return sized.withColumn("_shard", shard).drop("_rows")
-
-        return self._predict_groups(
-            sharded(rows, F.pmod(F.xxhash64(row_id), shards)),
-            sharded(self.trees, F.explode(F.sequence(F.lit(0), shards - 1))),
-            ["terminal_id", "_shard"],
-        ).drop("_shard")
-
-    def _predict_groups(self, rows: DataFrame, grown: DataFrame, keys: list[str]) -> DataFrame:
-        features = dict(self.features)
-        for names in features.values():
-            require_columns(rows, names, "the feature table")
+            dealt = sized.withColumn("_shard", shard).drop("_rows")
+            return spread_groups(dealt, ["terminal_id", "_shard"], tasks_per_core=1)
 
         def score(table: pa.Table, forest: pa.Table) -> pa.Table:
             for model, names in features.items():
-                own = forest.filter(pc.field("model") == model)
+                own = forest.filter(pc.equal(forest["model"], model))
                 watts = pa.nulls(len(table), pa.float64())
                 if len(own) and len(table):
                     watts = pa.array(trees.predict(_trees_from_table(own), _matrix(table, names)))
                 table = table.append_column(model, watts)
-            return table
+            return table.drop_columns("_shard")
 
-        kept = grown.where("in_model").select(*keys, "model", "tree_no", *Tree._fields)
-        pairs = spread_groups(rows, keys).cogroup(spread_groups(kept, keys))
+        row_shards = sharded(rows, F.pmod(F.xxhash64(row_id), shards))
+        every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+        pairs = row_shards.cogroup(sharded(self.trees.where("in_model"), every_shard))
         return pairs.applyInArrow(score, _with_predictions(rows, list(features)).schema)
 
     def validation_curve(self) -> DataFrame:

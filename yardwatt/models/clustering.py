@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardwatt.functions.windows import whole_series
-from yardwatt.operators.skew import spread_groups
+from yardwatt.operators.skew import fixed_layout, spread_groups
 from yardwatt.operators.splits import SEED
 from yardwatt.schema import HOUR_KEY
 from yardwatt.session import checkpoint
@@ -23,7 +23,9 @@ CLUSTERS = 3
 
 _STARTS = 5
 _MAX_STEPS = 300
-_ROWS_PER_PARTITION = 500_000
+
+# Centres have settled once they move by less than this share of the spread of the points.
+_SETTLED = 1e-5
 
 
 def _k_means(points: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
@@ -60,28 +62,29 @@ def cluster_each_terminal(
         return series.append_column("cluster_id", pa.array(labels, pa.int32()))
 
     schema = rows.withColumn("cluster_id", F.lit(0)).schema
-    labelled = spread_groups(rows, ["terminal_id"]).applyInArrow(label, schema)
+    labelled = spread_groups(rows, ["terminal_id"], tasks_per_core=1).applyInArrow(label, schema)
     cluster = Window.partitionBy("terminal_id", "cluster_id")
     centres = {f"centre_{name}": F.avg(name).over(cluster) for name in features}
     number = F.dense_rank().over(whole_series().orderBy(*centres)) - 1
     return labelled.withColumns(centres).withColumn("cluster_id", number)
 
 
+def _label_with_mllib(rows: DataFrame, features: Sequence[str], k: int, seed: int) -> DataFrame:
+    spread = F.sqrt(sum(F.var_pop(name) for name in features))
+    (tolerance,) = rows.agg(_SETTLED * spread).first()
+    if tolerance is None:
+        return rows.withColumn("label", F.lit(0))
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    estimator = KMeans(k=k, seed=seed, maxIter=_MAX_STEPS, tol=tolerance, predictionCol="label")
+    return estimator.fit(fixed_layout(vectors, HOUR_KEY)).transform(vectors).drop("features")
+
+
 def cluster_all_terminals(
     hourly: DataFrame, features: Sequence[str], k: int = CLUSTERS, seed: int = SEED
 ) -> DataFrame:
     """Like ``cluster_each_terminal``, with one set of clusters fitted by MLlib to all hours."""
     rows = checkpoint(hourly.select(*HOUR_KEY, *features).dropna())
-    row_count = rows.count()
-    if row_count == 0:
-        labelled = rows.withColumn("label", F.lit(0))
-    else:
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-        # The seeded start depends on where rows lie, so lay them out by the data alone.
-        partitions = 1 + row_count // _ROWS_PER_PARTITION
-        settled = vectors.repartition(partitions, *HOUR_KEY).sortWithinPartitions(HOUR_KEY)
-        model = KMeans(k=k, seed=seed, maxIter=_MAX_STEPS, predictionCol="label").fit(settled)
-        labelled = model.transform(vectors).drop("features")
+    labelled = _label_with_mllib(rows, features, k, seed)
     centres = [f"centre_{name}" for name in features]
     clusters = (
         labelled.groupBy("label")

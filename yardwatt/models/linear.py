@@ -20,7 +20,7 @@ def _cell(row: int, column: int) -> str:
 
 
 def _eliminate(system: DataFrame, pivot: int, size: int) -> DataFrame:
-    """One Gauss-Jordan step. A vanishing pivot becomes null, which spreads to the whole solution."""
+    """One Gauss-Jordan step. A vanishing pivot becomes null, and so does the whole solution."""
     diagonal = F.col(_cell(pivot, pivot))
     divisor = F.when(diagonal > _COLLINEAR * F.col(f"_variance_{pivot}"), diagonal)
     cells = {}

@@ -9,6 +9,7 @@ from yardwatt.functions.numbers import kilowatts
 from yardwatt.models.boosting import ModelSpec
 from yardwatt.models.trees import Boosting
 from yardwatt.operators.scoring import UPPER_QUANTILE, apply_floors
+from yardwatt.schema import with_types
 
 MAIN = Boosting(trees=400, learning_rate=0.05, max_leaves=63, max_depth=6)
 BACKTEST = Boosting(trees=300, learning_rate=0.05, max_leaves=31, max_depth=5)
@@ -29,8 +30,10 @@ def point_and_upper_models(features: Sequence[str], settings: Boosting) -> list[
 
 
 def to_forecast(predicted: DataFrame) -> DataFrame:
-    """Turn the two models' watts into a floored forecast in kW, beside the actual load if known."""
+    """Turn predicted watts into a floored forecast in kW, beside the actual load if known.
+
+    Without an upper model, the upper estimate is the fixed uplift.
+    """
     sources = {"pred_power_kw": "point_w", "pred_p90_kw": "upper_w", "actual_kw": "power_w"}
-    present = set(predicted.columns)
-    converted = {name: kilowatts(watts) for name, watts in sources.items() if watts in present}
-    return apply_floors(predicted.withColumns(converted))
+    complete = with_types(predicted, dict.fromkeys(sources.values(), "double"))
+    return apply_floors(complete.withColumns({kw: kilowatts(w) for kw, w in sources.items()}))

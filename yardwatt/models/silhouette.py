@@ -57,7 +57,8 @@ def silhouette_per_terminal(clustered: DataFrame, features: Sequence[str]) -> Da
     Distances are summed block by block inside the task, so pairs of hours never become rows.
     """
     points = clustered.select("terminal_id", "cluster_id", *features, F.lit(1).alias("rows"))
-    scored = _score_points(points, spread_groups(points, ["terminal_id"]), features)
+    terminals = spread_groups(points, ["terminal_id"], tasks_per_core=1)
+    scored = _score_points(points, terminals, features)
     rows, clusters = F.count("*"), F.count_distinct("cluster_id")
     return scored.groupBy("terminal_id").agg(
         rows.alias("row_count"),

@@ -14,7 +14,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to boost. The loss is that of ``quantile`` (0.5 is absolute error), else squared error."""
+    """How to boost: for a ``quantile`` (0.5 gives least absolute error), else least squares."""
 
     trees: int
     learning_rate: float
@@ -40,7 +40,7 @@ class Tree(NamedTuple):
 
 
 class _Candidates(NamedTuple):
-    """The splits worth trying, in groups of ``bins``, and the first one that sends each row left."""
+    """The splits worth trying, in groups of ``bins``, and the first that sends each row left."""
 
     feature: np.ndarray
     threshold: np.ndarray

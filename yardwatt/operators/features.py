@@ -62,7 +62,7 @@ COMPACT_FEATURES = (
 
 
 def add_calendar(rows: DataFrame) -> DataFrame:
-    """Add the calendar fields of ``ts`` (Monday is 0) and its place on the daily and yearly cycle."""
+    """Add the calendar fields of ``ts`` (Monday is 0) and its angle within the day and year."""
     day_angle = F.hour("ts") * math.tau / DAY_HOURS
     year_angle = F.dayofyear("ts") * math.tau / 365.25
     return rows.withColumns(

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from yardwatt.functions.numbers import clip, kilowatts, or_zero, rounded
-from yardwatt.functions.times import DAY_HOURS, WEEK_HOURS, floor_hour, plus_hours
+from yardwatt.functions.times import DAY_HOURS, WEEK_HOURS, plus_hours
 from yardwatt.functions.windows import hours_ago
 from yardwatt.operators.rollup import by_hour, metered
 from yardwatt.operators.scoring import P90_UPLIFT, SCORES, UPPER_QUANTILE, peak_aware_scores
 from yardwatt.operators.skew import join_lookup
 from yardwatt.operators.splits import HOLDOUT_DAYS, holdout_start
-from yardwatt.schema import HOUR_KEY
+from yardwatt.schema import HOUR_KEY, PREDICTIONS
 
 # Yesterday's share of the blend; last week has the rest.
 DAY_WEIGHT_PCT = 70
@@ -21,19 +21,24 @@ DAY_WEIGHT_PCT = 70
 LOAD_AGES = {"actual_kw": 0, "day_ago_kw": DAY_HOURS, "week_ago_kw": WEEK_HOURS}
 
 
-def send_forward(hourly: DataFrame) -> DataFrame:
-    """Copy each row to the hours it matters to: its own, a day on and a week on.
+def of_age(name: str, hours: int) -> Column:
+    """Pick, from the rows gathered for one time, the value of the hour that is that much older."""
+    return F.max(F.when(F.col("age") == hours, F.col(name)))
 
-    ``age`` tells how far a copy has moved. Regrouping the copies replaces three joins, and three
-    passes over the readings, by one aggregation.
-    """
-    ages = F.explode(F.lit(list(LOAD_AGES.values())))
-    return hourly.withColumn("age", ages).withColumn("ts", plus_hours("ts", F.col("age")))
 
+def look_back(times: DataFrame, hourly: DataFrame, how: str = "left") -> GroupedData:
+    """Gather, for each of the distinct times, the hourly rows of every age in ``LOAD_AGES``.
 
-def of_age(name: str, hours: int) -> Column:
-    """Pick, from the copies that ``send_forward`` sent to an hour, the value of one age."""
-    return F.max(F.when(F.col("age") == hours, F.col(name)))
+    The few times travel to the many hours, not the reverse, and one join serves all ages. So the
+    readings are aggregated once and their hours are not shuffled again.
+    """
+    wanted = (
+        times.withColumnRenamed("ts", "target")
+        .withColumn("age", F.explode(F.lit(list(LOAD_AGES.values()))))
+        .withColumn("ts", plus_hours("target", -F.col("age")))
+    )
+    found = wanted.join(hourly, HOUR_KEY, how).withColumn("ts", F.col("target"))
+    return found.groupBy(times.columns)
 
 
 def blend(day: Column, week: Column, day_weight_pct: Column | int = DAY_WEIGHT_PCT) -> Column:
@@ -60,13 +65,9 @@ def add_forecast(rows: DataFrame, day_weight_pct: Column | int = DAY_WEIGHT_PCT)
 def seasonal_naive(
     load: DataFrame, times: DataFrame, day_weight_pct: int = DAY_WEIGHT_PCT
 ) -> DataFrame:
-    """Forecast the given terminals and times, next to the actual load where it is known."""
-    loads = (
-        send_forward(load)
-        .groupBy(HOUR_KEY)
-        .agg(*(of_age("load_kw", age).alias(name) for name, age in LOAD_AGES.items()))
-    )
-    return add_forecast(times.join(loads, HOUR_KEY, "left"), day_weight_pct)
+    """Forecast distinct terminals and times, next to the actual load where it is known."""
+    loads = (of_age("load_kw", age).alias(name) for name, age in LOAD_AGES.items())
+    return add_forecast(look_back(times, load).agg(*loads), day_weight_pct)
 
 
 def as_received(readings: DataFrame, times: DataFrame) -> DataFrame:
@@ -77,27 +78,19 @@ def as_received(readings: DataFrame, times: DataFrame) -> DataFrame:
     """
     sums = [kilowatts(F.sum("power_w")).alias("load_kw")]
     for age in (DAY_HOURS, WEEK_HOURS):
-        in_time = F.col("received_at") < plus_hours(floor_hour("ts"), age)
+        in_time = F.col("received_at") < plus_hours("ts", age)
         sums.append(kilowatts(F.sum(F.when(in_time, F.col("power_w")))).alias(f"known_{age}"))
         sums.append(F.count_if(~in_time).alias(f"late_{age}"))
     hindsight = blend(of_age("load_kw", DAY_HOURS), of_age("load_kw", WEEK_HOURS))
     late = sum(or_zero(of_age(f"late_{age}", age)) for age in (DAY_HOURS, WEEK_HOURS))
-    loads = (
-        send_forward(by_hour(metered(readings)).agg(*sums))
-        .groupBy(HOUR_KEY)
-        .agg(
-            of_age(f"known_{DAY_HOURS}", DAY_HOURS).alias("day_ago_kw"),
-            of_age(f"known_{WEEK_HOURS}", WEEK_HOURS).alias("week_ago_kw"),
-            hindsight.alias("hindsight_power_kw"),
-            late.alias("late_readings"),
-        )
+    loads = look_back(times, by_hour(metered(readings)).agg(*sums)).agg(
+        of_age(f"known_{DAY_HOURS}", DAY_HOURS).alias("day_ago_kw"),
+        of_age(f"known_{WEEK_HOURS}", WEEK_HOURS).alias("week_ago_kw"),
+        hindsight.alias("hindsight_power_kw"),
+        late.alias("late_readings"),
     )
-    return add_forecast(times.join(loads, HOUR_KEY, "left")).select(
-        *HOUR_KEY,
-        "basis",
-        "pred_power_kw",
-        "pred_p90_kw",
-        *(or_zero(name).alias(name) for name in ("hindsight_power_kw", "late_readings")),
+    return add_forecast(loads).select(
+        *HOUR_KEY, "basis", *PREDICTIONS, "hindsight_power_kw", "late_readings"
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardwatt.functions.columns import computed_once
 from yardwatt.functions.payloads import json_integer, json_number, json_object
 
 # The members of a request in the order they are checked, with the column each one fills.
@@ -24,8 +25,7 @@ def validate_requests(requests: DataFrame, *keep: str) -> DataFrame:
     are shuffled instead of the payloads.
     """
     identity = ["request_id", "terminal_id", *keep]
-    # Producing the object from a generator stops Spark from parsing it again for every member.
-    parsed = F.explode(F.array(json_object("payload", REQUEST_FIELDS))).alias("body")
+    parsed = computed_once(json_object("payload", REQUEST_FIELDS)).alias("body")
     body = F.col("body")
     typed = requests.select(*identity, parsed).select(
         *identity,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from yardwatt.functions.numbers import is_finite, kilowatts, or_zero
-from yardwatt.functions.times import floor_hour
+from yardwatt.functions.times import hour_bucket
 from yardwatt.operators.cleaning import clean, timed_readings
 from yardwatt.schema import HOUR_KEY, TEMPERATURES
 
@@ -25,7 +25,7 @@ COMPACT_MEASURES = ("power_w", "container_count", "visit_count", "ambient_c", "s
 
 def by_hour(readings: DataFrame, *keys: Column | str) -> GroupedData:
     """Group readings by terminal, the hour they fall in, and any further keys."""
-    return readings.groupBy("terminal_id", floor_hour("ts").alias("ts"), *keys)
+    return readings.withColumn("ts", hour_bucket("ts")).groupBy(*HOUR_KEY, *keys)
 
 
 def hourly_measures(readings: DataFrame, **extra: Column) -> DataFrame:

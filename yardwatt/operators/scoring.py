@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardwatt.functions import statistics
-from yardwatt.functions.numbers import clip
-from yardwatt.operators.splits import PEAK_QUANTILE
+from yardwatt.functions.numbers import clip, or_zero
+from yardwatt.functions.times import DAY_HOURS
+from yardwatt.functions.windows import series_quantile
+from yardwatt.operators.skew import join_lookup
+from yardwatt.operators.splits import PEAK_QUANTILE, is_train
+from yardwatt.operators.timeline import latest_rows
 
 UPPER_QUANTILE = 0.9
 
@@ -57,6 +61,28 @@ def peak_aware_scores(
     return parts.withColumn("combined_score", combined)
 
 
+def calibration_report(hours: DataFrame) -> DataFrame:
+    """Shift each terminal's upper estimate to cover nine in ten hours, and test that shift.
+
+    The margin is learnt on the forecast hours whose ``split`` is 'train'. Coverage and loss, as
+    forecast and as calibrated, are measured on the others. A margin below 0 narrows the estimate.
+    """
+    actual, upper = F.col("actual_kw"), F.col("pred_p90_kw")
+    margin = series_quantile(F.when(is_train(), actual - upper), UPPER_QUANTILE)
+    calibrated = clip(upper + or_zero("margin_kw"), P90_FLOOR * F.col("pred_power_kw"))
+    figures = []
+    for label, estimate in (("raw", upper), ("calibrated", calibrated)):
+        loss = statistics.pinball_loss(actual, estimate, UPPER_QUANTILE)
+        coverage = F.avg((actual <= estimate).cast("double"))
+        figures += [coverage.alias(f"{label}_coverage"), loss.alias(f"{label}_pinball")]
+    return (
+        hours.withColumn("margin_kw", margin)
+        .where(~is_train())
+        .groupBy("terminal_id", "margin_kw")
+        .agg(F.count("*").alias("hours"), *figures)
+    )
+
+
 def regression_report(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The usual regression errors of ``pred_power_kw`` against ``actual_kw``, per group."""
     pair = ("actual_kw", "pred_power_kw")
@@ -70,3 +96,14 @@ def regression_report(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
         mape.alias("mape_pct"),
         (100 - mape).alias("precision_pct"),
     )
+
+
+def add_scale_ratio(means: DataFrame, load: DataFrame, recent_rows: int = DAY_HOURS) -> DataFrame:
+    """Compare ``forecast_mean_kw`` with the latest loads. A ratio near 1000 means watts for kW."""
+    recent = (
+        latest_rows(load, recent_rows)
+        .groupBy("terminal_id")
+        .agg(F.avg("load_kw").alias("recent_mean_kw"))
+    )
+    ratio = F.try_divide("forecast_mean_kw", "recent_mean_kw")
+    return join_lookup(means, recent, "terminal_id").withColumn("scale_ratio", ratio)

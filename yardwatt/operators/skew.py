@@ -1,4 +1,4 @@
-"""Joins, running totals and ranks that stay parallel when one key holds most of the rows."""
+"""Spreading work evenly: joins, groups, running totals and ranks that withstand hot keys."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from yardwatt.session import checkpoint
 
-_TASKS_PER_CORE = 6
+_MIN_PARTITIONS = 4
+_ROWS_PER_PARTITION = 500_000
 
 
 def join_lookup(
@@ -22,7 +23,7 @@ def join_lookup(
     return rows.join(lookup.hint("rebalance"), keys, how)
 
 
-def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+def spread_groups(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 6) -> GroupedData:
     """Group rows for work that is heavy on the processor but light in bytes.
 
     Adaptive execution sizes tasks by bytes and would pack many such groups into one. Several tasks
@@ -30,10 +31,19 @@ def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(configured, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    tasks = max(configured, tasks_per_core * spark.sparkContext.defaultParallelism)
     return rows.repartition(tasks, *keys).groupBy(*keys)
 
 
+def fixed_layout(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Partition and order rows by their unique key, in a way that depends on nothing but the data.
+
+    MLlib draws its seeded samples per partition, so only this gives the same model on any cluster.
+    """
+    partitions = max(_MIN_PARTITIONS, rows.count() // _ROWS_PER_PARTITION)
+    return rows.repartition(partitions, *key).sortWithinPartitions(*key)
+
+
 def running_total(
     rows: DataFrame,
     keys: Sequence[str],

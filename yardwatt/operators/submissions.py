@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from yardwatt.functions.columns import computed_once
 from yardwatt.functions.numbers import or_zero, parse_number, rounded
-from yardwatt.functions.times import DAY_HOURS, iso_utc, parse_time
-from yardwatt.operators.scoring import SCORES, apply_floors, peak_aware_scores
+from yardwatt.functions.times import iso_utc, parse_time
+from yardwatt.operators.scoring import SCORES, add_scale_ratio, apply_floors, peak_aware_scores
 from yardwatt.operators.skew import join_lookup, rank_within
-from yardwatt.operators.timeline import latest_rows
-from yardwatt.schema import HOUR_KEY
+from yardwatt.schema import HOUR_KEY, PREDICTIONS
 
 FILES_PER_TEAM = 5
-PREDICTIONS = ("pred_power_kw", "pred_p90_kw")
 _VALUE_RULES = ("non_numeric_lines", "negative_lines", "crossed_lines")
 RULES = ("missing_targets", "extra_lines", "duplicate_lines", *_VALUE_RULES)
 
@@ -21,7 +20,7 @@ def parse_lines(raw_lines: DataFrame) -> DataFrame:
     return raw_lines.select(
         "submission_id",
         "line_no",
-        parse_time("timestamp_utc").alias("ts"),
+        computed_once(parse_time("timestamp_utc")).alias("ts"),
         *(parse_number(name).alias(name) for name in PREDICTIONS),
     )
 
@@ -120,24 +119,12 @@ def leaderboard(
     return ranked.select(*team, "team_rank", "submission_id", *SCORES, "files_sent")
 
 
-def scale_check(
-    submissions: DataFrame, lines: DataFrame, load: DataFrame, recent_rows: int = DAY_HOURS
-) -> DataFrame:
-    """Compare each forecast's mean with recent load. A ratio near 1000 means watts for kW."""
-    forecast = lines.groupBy("submission_id").agg(F.avg("pred_power_kw").alias("forecast_mean_kw"))
-    recent = (
-        latest_rows(load, recent_rows)
-        .groupBy("terminal_id")
-        .agg(F.avg("load_kw").alias("recent_mean_kw"))
-    )
-    means = join_lookup(submissions.join(forecast, "submission_id", "left"), recent, "terminal_id")
-    return means.select(
-        "submission_id",
-        "terminal_id",
-        "forecast_mean_kw",
-        "recent_mean_kw",
-        F.try_divide("forecast_mean_kw", "recent_mean_kw").alias("scale_ratio"),
-    )
+def scale_check(submissions: DataFrame, lines: DataFrame, load: DataFrame) -> DataFrame:
+    """Compare the mean of all of a submission's lines with its terminal's recent load."""
+    means = lines.groupBy("submission_id").agg(F.avg("pred_power_kw").alias("forecast_mean_kw"))
+    register = submissions.select("submission_id", "terminal_id")
+    checked = add_scale_ratio(register.join(means, "submission_id", "left"), load)
+    return checked.select(*register.columns, "forecast_mean_kw", "recent_mean_kw", "scale_ratio")
 
 
 def finalize(submissions: DataFrame, lines: DataFrame, times: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardwatt.functions.columns import computed_once
 from yardwatt.functions.times import is_full_hour, parse_time
 from yardwatt.operators.skew import join_lookup
 from yardwatt.schema import HOUR_KEY
@@ -17,7 +18,7 @@ def parse_targets(targets: DataFrame) -> DataFrame:
         .when(is_full_hour("ts"), "ok")
         .otherwise("off_hour")
     )
-    parsed = targets.select("terminal_id", text, parse_time(text).alias("ts"))
+    parsed = targets.select("terminal_id", text, computed_once(parse_time(text)).alias("ts"))
     return parsed.withColumn("status", status)
 
 

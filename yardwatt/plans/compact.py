@@ -7,12 +7,14 @@ moves the load, but its validation error flatters it as a forecaster; quote the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardwatt.functions.numbers import kilowatts
 from yardwatt.functions.statistics import mean_absolute_error
 from yardwatt.models import load
 from yardwatt.models.boosting import BoostedModels, ModelSpec
 from yardwatt.models.trees import Boosting
-from yardwatt.operators import features, rollup, splits
+from yardwatt.operators import features, insights, rollup, scoring, splits
 from yardwatt.operators.targets import attach_forecast
+from yardwatt.plans.forecasts import publish_forecast
 from yardwatt.schema import HOUR_KEY
 from yardwatt.session import checkpoint
 from yardwatt.sources.inputs import read_targets, read_telemetry
@@ -31,6 +33,15 @@ def fit_compact(
     return BoostedModels.fit(rows, [spec]).checkpoint(), rows.where(splits.is_validation())
 
 
+def predict_targets(
+    model: BoostedModels, compact_hourly: DataFrame, targets: DataFrame
+) -> DataFrame:
+    """The compact model's ``total_power_w`` for each distinct target time that it can answer."""
+    inputs = checkpoint(features.compact_target_features(compact_hourly, targets))
+    total = F.col(PREDICTION).alias("total_power_w")
+    return model.predict(inputs).select(*HOUR_KEY, total).dropna()
+
+
 def compact_forecast(
     spark: SparkSession,
     telemetry: str,
@@ -43,12 +54,23 @@ def compact_forecast(
     hourly = checkpoint(rollup.compact_rollup(read_telemetry(spark, telemetry)))
     model, _ = fit_compact(hourly, settings)
     write_csv(model.validation_curve().where("is_best"), output, "best_iteration")
-    inputs = checkpoint(features.compact_target_features(hourly, wanted))
-    predicted = model.predict_many(inputs, row_id="ts")
-    totals = predicted.select(*HOUR_KEY, F.col(PREDICTION).alias("total_power_w"))
-    forecast = checkpoint(attach_forecast(wanted, totals))
-    write_csv(forecast, output, "forecast", order=["terminal_id", "timestamp_utc"])
-    return forecast
+    return publish_forecast(attach_forecast(wanted, predict_targets(model, hourly, wanted)), output)
+
+
+def compact_outlook(
+    readings: DataFrame, targets: DataFrame, settings: Boosting = load.COMPACT
+) -> DataFrame:
+    """The energy and cost of the compact model's forecast, with a check of its scale.
+
+    One row per terminal and day, and a total under a null day. ``scale_ratio`` compares the mean
+    forecast with the terminal's latest 24 observed hours.
+    """
+    hourly = checkpoint(rollup.compact_rollup(readings))
+    model, _ = fit_compact(hourly, settings)
+    predicted = predict_targets(model, hourly, targets)
+    costs = insights.energy_cost(predicted.withColumn("pred_power_kw", kilowatts("total_power_w")))
+    means = costs.withColumn("forecast_mean_kw", F.col("energy_kwh") / F.col("hours"))
+    return scoring.add_scale_ratio(means, hourly.withColumn("load_kw", kilowatts("power_w")))
 
 
 def validate_compact(

@@ -20,7 +20,7 @@ REPORTS = {
 
 
 def explore_telemetry(spark: SparkSession, telemetry: str, output: str) -> DataFrame:
-    """Write the profile reports and a summary per terminal; ``status.txt`` says when all is done."""
+    """Write the profile reports and a summary per terminal; ``status.txt`` tells when done."""
     readings = read_telemetry(spark, telemetry)
     status = f"{output}/status.txt"
     files.write_text(spark, status, "Profiling has not finished.\n")

@@ -45,6 +45,7 @@ def finalize_forecasts(
     """Write raw forecasts as ``final_forecasts``: one floored, rounded row per target."""
     register = conform(spark.read.parquet(submissions), "submissions")
     lines = handed_in.parse_lines(read_submission_rows(spark, forecasts))
-    final = checkpoint(handed_in.finalize(register, lines, target_times(read_targets(spark, targets))))
+    times = target_times(read_targets(spark, targets))
+    final = checkpoint(handed_in.finalize(register, lines, times))
     write_csv(final.drop("ts"), output, "final_forecasts", order=["submission_id", "ts"])
     return final

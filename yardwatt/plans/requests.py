@@ -34,7 +34,7 @@ def train_request_model(
 def answer(checked: DataFrame, model: BoostedModels) -> DataFrame:
     """Give each validated request a ``status`` and, if that is 'ok', a prediction in watts."""
     is_valid, watts = F.col("error").isNull(), F.col("point_w")
-    predicted = model.predict_many(checked.where(is_valid), row_id="request_id")
+    predicted = model.predict(checked.where(is_valid), row_id="request_id")
     status = F.when(~is_valid, "invalid").when(watts.isNull(), "no_model").otherwise("ok")
     everything = predicted.unionByName(checked.where(~is_valid), allowMissingColumns=True)
     return everything.withColumns({"status": status, "predicted_power_load": watts})
@@ -46,7 +46,7 @@ def invalid_requests(checked: DataFrame) -> DataFrame:
 
 
 def score_requests(spark: SparkSession, requests: str, model: str, output: str) -> DataFrame:
-    """Write ``answers`` to a table of requests from a saved model, and list ``invalid_requests``."""
+    """Write ``answers`` to logged requests from a saved model, and list ``invalid_requests``."""
     saved = BoostedModels.load(spark, model)
     log = conform(spark.read.parquet(requests), "scoring_requests")
     checked = checkpoint(validate_requests(log))

@@ -42,7 +42,7 @@ def export_training_split(
     targets: str | None = None,
     validation_days: int = splits.HOLDOUT_DAYS,
 ) -> DataFrame:
-    """Split the trainable rows by time into ``train`` and ``validation``, with ``split_metadata``."""
+    """Split trainable rows by time into ``train`` and ``validation``, with ``split_metadata``."""
     trainable = _feature_frame(spark, telemetry, targets).where(features.is_trainable())
     rows = checkpoint(splits.time_split(trainable, validation_days))
     train = rows.where(splits.is_train()).drop("split")

@@ -6,7 +6,7 @@ from yardwatt.operators import insights, naive
 from yardwatt.operators.targets import target_times
 from yardwatt.plans import forecasts
 from yardwatt.queries.series import hourly_load_kw
-from yardwatt.session import scratch_folder
+from yardwatt.session import checkpoint, scratch_folder
 from yardwatt.sources.tables import read_table, table_path
 
 
@@ -78,5 +78,5 @@ def tolerance_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week of observed load beside the forecast, ready to chart."""
-    load = hourly_load_kw(spark, data_dir)
+    load = checkpoint(hourly_load_kw(spark, data_dir))
     return insights.history_with_forecast(load, naive.seasonal_naive(load, _times(spark, data_dir)))

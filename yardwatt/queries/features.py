@@ -74,7 +74,7 @@ def row_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station weather on the hourly timeline, and as it was known one, two and seven days before."""
+    """Station weather on the hourly timeline, and as known one, two and seven days before."""
     # Cleaning never removes an hour, so the cheaper uncleaned rollup spans the same timeline.
     observed = hourly_rollup_compact(spark, data_dir).select(HOUR_KEY)
     hours = timeline.extend_to_targets(observed, read_table(spark, data_dir, "forecast_targets"))

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardwatt.models.peaks import add_peak_probability
 from yardwatt.operators.splits import is_validation
-from yardwatt.operators.submissions import PREDICTIONS
 from yardwatt.plans import backtests, compact, forecasts, requests
 from yardwatt.queries.features import backtest_features
-from yardwatt.schema import HOUR_KEY
+from yardwatt.schema import HOUR_KEY, PREDICTIONS
 from yardwatt.session import scratch_folder
 from yardwatt.sources.tables import read_table, table_path
 
@@ -70,6 +69,21 @@ def weather_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.weather_backtest(_readings(spark, data_dir), observations)
 
 
+def model_versus_naive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which terminals the models beat the naive forecast, and by how much."""
+    return backtests.model_versus_naive(_readings(spark, data_dir))
+
+
+def upper_estimate_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the upper model covers unseen load, before and after calibrating it."""
+    return backtests.upper_estimate_calibration(_readings(spark, data_dir))
+
+
+def fleet_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores of one model for all terminals, including those too young for their own."""
+    return backtests.fleet_backtest(_readings(spark, data_dir))
+
+
 def compact_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact model's forecast in watts for every row of the target list."""
     return compact.compact_forecast(
@@ -80,6 +94,12 @@ def compact_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The energy and cost of the compact model's forecast per day, with a check of its scale."""
+    targets = read_table(spark, data_dir, "forecast_targets")
+    return compact.compact_outlook(_readings(spark, data_dir), targets)
+
+
 def compact_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact model's residuals over its 7-day holdout."""
     telemetry = table_path(data_dir, "container_readings")

@@ -33,7 +33,7 @@ def linear_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     Each terminal's percentage error on those hours is written as ``test_error``.
     """
     hours = compact_features(spark, data_dir).select(*HOUR_KEY, "power_w", *CONDITIONS)
-    predicted = checkpoint(linear.predict_test_rows(checkpoint(splits.random_split(hours)), CONDITIONS))
+    predicted = linear.predict_test_rows(checkpoint(splits.random_split(hours)), CONDITIONS)
     tested = predicted.where(F.col("subset") == "test")
     write_csv(linear.fit_quality(tested), scratch_folder(spark, "linear-holdout"), "test_error")
     return predicted.select(*HOUR_KEY, "subset", "power_w", "pred_power_w", "residual_w")

@@ -2,8 +2,9 @@
 -- uses: naive_residuals
 SELECT
     *,
-    row_number() OVER (PARTITION BY terminal_id ORDER BY round(mae_kw, 6) DESC, hour)::INT
-        AS difficulty_rank
+    row_number() OVER (
+        PARTITION BY terminal_id ORDER BY round(mae_kw::DECIMAL(38, 11), 6) DESC, hour
+    )::INT AS difficulty_rank
 FROM (
     SELECT
         terminal_id,

@@ -2,7 +2,10 @@
 -- uses: naive_residuals
 WITH holdout AS (
     SELECT *, unnest(generate_series(0, 100, 10))::INT AS day_weight_pct
-    FROM (FROM naive_residuals QUALIFY ts >= max(ts) OVER (PARTITION BY terminal_id) - INTERVAL 30 DAY)
+    FROM (
+        FROM naive_residuals
+        QUALIFY ts >= max(ts) OVER (PARTITION BY terminal_id) - INTERVAL 30 DAY
+    )
 ),
 trials AS (
     SELECT

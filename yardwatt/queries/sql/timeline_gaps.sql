@@ -8,5 +8,6 @@ SELECT
     earlier.power_w AS power_before_w,
     later.power_w AS power_after_w
 FROM hourly_rollup AS earlier
-ASOF JOIN hourly_rollup AS later ON earlier.terminal_id = later.terminal_id AND earlier.ts < later.ts
+ASOF JOIN hourly_rollup AS later
+    ON earlier.terminal_id = later.terminal_id AND earlier.ts < later.ts
 WHERE missing_hours > 0

@@ -13,6 +13,9 @@ from yardwatt.functions.times import instant_to_utc
 HOUR_COLUMNS = {"terminal_id": "bigint", "ts": "timestamp_ntz"}
 HOUR_KEY = list(HOUR_COLUMNS)
 
+# A forecast is a point estimate and a cautious upper estimate, meant as the 90th percentile.
+PREDICTIONS = ("pred_power_kw", "pred_p90_kw")
+
 READING = {
     "terminal_id": "bigint",
     "visit_id": "string",

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardwatt.functions import delimited
+from yardwatt.schema import PREDICTIONS
 from yardwatt.session import materialize
 from yardwatt.sources import files
 from yardwatt.sources.archives import archive_readings, read_archive_folder
 from yardwatt.sources.releases import Releases, terminal_of_file
 from yardwatt.sources.tables import conform
 
-FORECAST_COLUMNS = ("timestamp_utc", "pred_power_kw", "pred_p90_kw")
+FORECAST_COLUMNS = ("timestamp_utc", *PREDICTIONS)
 
 
 def _format_of(spark: SparkSession, path: str, *raw_formats: str) -> str:

@@ -6,7 +6,7 @@ those results and leaves everything else in the folder alone.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 
 from yardwatt.sources import files
 
@@ -27,7 +27,7 @@ def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite")
 
 
-def write_csv(rows: DataFrame, folder: str, name: str, order: Sequence[str] = ()) -> None:
+def write_csv(rows: DataFrame, folder: str, name: str, order: Sequence[Column | str] = ()) -> None:
     """Write CSV files with a header. Given an order, the files follow it when sorted by name."""
     path = f"{folder}/{name}"
     _replacing(rows.orderBy(*order) if order else rows, path).options(**CSV_OPTIONS).csv(path)

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardwatt.functions import delimited
+from yardwatt.functions.columns import computed_once
 from yardwatt.functions.numbers import parse_number
 from yardwatt.functions.times import instant_to_utc, parse_time
-from yardwatt.operators.skew import join_lookup
 from yardwatt.schema import READING, REQUIRED_READING_COLUMNS, MissingColumnsError
+from yardwatt.session import materialize
 
 SEPARATOR = ";"
 
@@ -75,8 +76,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
         .when(F.col("missing") != "", "missing_columns")
         .otherwise("ok")
     )
-    # Coming from a generator, the names are split once; a filter would repeat that per column.
-    names = F.explode(F.array(delimited.header_names("header", SEPARATOR)))
+    names = computed_once(delimited.header_names("header", SEPARATOR))
     layout = {
         "width": F.array_size("names"),
         "places": F.struct([place.alias(column) for column, place in places.items()]),
@@ -122,7 +122,8 @@ class Releases:
         options = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,CSV}"}
         is_large = F.col("_metadata.file_size") > large_file_bytes
         texts = spark.read.text(path, wholetext=True, **options).where(~is_large)
-        small = cls.from_table(texts.select(*file_identity("file_id"), texts.value.alias("content")))
+        content = F.col("value").alias("content")
+        small = cls.from_table(texts.select(*file_identity("file_id"), content))
         large_lines = spark.read.text(path, lineSep="\n", **options).where(is_large)
         if large_lines.isEmpty():
             return small
@@ -140,17 +141,18 @@ class Releases:
             *file_identity("file_id"),
             F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
             F.col("_metadata.file_block_start").alias("block"),
-        ).where(~line.isin("", delimited.BYTE_ORDER_MARK))
+        )
+        has_text = ~line.isin("", delimited.BYTE_ORDER_MARK)
         first_lines = (
             raw.where(F.col("block") == 0)
-            .withColumn("order", F.monotonically_increasing_id())
+            .withColumn("order", F.when(has_text, F.monotonically_increasing_id()))
             .groupBy(*identity)
             .agg(F.min_by(line, "order").alias("first_line"))
             .withColumn("header", delimited.without_byte_order_mark("first_line"))
         )
         # Stored, the layouts have a known size, so the lines need no shuffle to meet them.
         files = materialize(_with_layout(first_lines))
-        lines = raw.join(files.select("file_id", "first_line", *_LAYOUT), "file_id")
+        lines = raw.where(has_text).join(files.select("file_id", "first_line", *_LAYOUT), "file_id")
         repeated_headers = (
             lines.where(line == F.col("first_line"))
             .groupBy(*identity, *_LAYOUT, "first_line")
@@ -166,7 +168,7 @@ class Releases:
 
     def _split_lines(self) -> DataFrame:
         """The lines with their ``fields``, and a ``fault`` where they cannot be trusted."""
-        fields = F.explode(F.array(delimited.split_fields("line", SEPARATOR)))
+        fields = computed_once(delimited.split_fields("line", SEPARATOR))
         fault = F.when(F.col("fields").isNull(), "unclosed_quote").when(
             F.array_size("fields") > F.col("width"), "too_many_fields"
         )

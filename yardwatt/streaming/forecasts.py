@@ -82,15 +82,11 @@ class BandAlertStream(StreamJob):
         self.alerts = StoredTable(spark, f"{folder}/alerts", alert)
 
     def apply(self, batch_name: str, batch: DataFrame) -> None:
-        increments = (
-            naive.send_forward(rollup.hourly_power(batch))
-            .groupBy(HOUR_KEY)
-            .agg(*(naive.of_age("power_w", age).alias(total) for total, age in self._SUMS.items()))
-            .join(self.targets, HOUR_KEY, "left_semi")
-        )
+        sums = (naive.of_age("power_w", age).alias(name) for name, age in self._SUMS.items())
+        increments = naive.look_back(self.targets, rollup.hourly_power(batch), "inner").agg(*sums)
         with cached(increments):
             days = days_of(increments)
-            self.watched.revise(batch_name, lambda stored: add_up(stored, increments, HOUR_KEY), days)
+            self.watched.revise(batch_name, lambda old: add_up(old, increments, HOUR_KEY), days)
         loads = dict(zip(naive.LOAD_AGES, map(kilowatts, self._SUMS)))
         forecast = naive.add_forecast(self.watched.read(days).withColumns(loads))
         standing = insights.add_tolerance_band(forecast).where("status IN ('above', 'below')")
@@ -103,7 +99,7 @@ class BandAlertStream(StreamJob):
 class RequestStream(StreamJob):
     """Answers each prediction request once, with a model that is loaded at the start.
 
-    A repeat carries its original's ``requested_at``, so only that day's answers are searched for it.
+    A repeat carries its original's ``requested_at``, so only that day's answers are searched.
     """
 
     name = "answers"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from yardwatt.functions.numbers import kilowatts, or_zero
-from yardwatt.functions.times import floor_hour
+from yardwatt.functions.times import hour_bucket
 from yardwatt.operators import cleaning, rollup
 from yardwatt.operators.skew import join_lookup
 from yardwatt.plans.incremental import Delivery, HourlyStore
@@ -135,13 +135,13 @@ class LatestStateStream(StreamJob):
         sums = {"power_w": "double", "ambient_total": "double", "ambient_count": "bigint"}
         visit = {**HOUR_COLUMNS, "visit_id": "string", **sums}
         self.visits = StoredTable(spark, f"{folder}/latest_visits", visit, time_column=None)
-        state = {**HOUR_COLUMNS, "power_w": "double", "visit_count": "bigint", "ambient_c": "double"}
+        state = HOUR_COLUMNS | {"power_w": "double", "visit_count": "bigint", "ambient_c": "double"}
         self.state = StoredTable(spark, f"{folder}/latest_state", state, time_column=None)
 
     def apply(self, batch_name: str, batch: DataFrame) -> None:
         arrived = cleaning.timed_readings(batch).select(
             "terminal_id",
-            floor_hour("ts").alias("ts"),
+            hour_bucket("ts").alias("ts"),
             "visit_id",
             "power_w",
             F.col("ambient_c").alias("ambient_total"),
