@@ -16,9 +16,9 @@ def spark():
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.ui.showConsoleProgress": "false",
             # A zone that skips an hour within the test data: results must not depend on it.
             "spark.sql.session.timeZone": "America/New_York",

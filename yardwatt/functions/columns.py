@@ -1,5 +1,7 @@
 """Small helpers for building column expressions."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +18,8 @@ def computed_once(costly: Column) -> Column:
     parsing. Nothing is pushed through a generator, so the value is made the output of one.
     """
     return F.explode(F.array(costly))
+
+
+def all_computed_once(columns: Mapping[str, Column]) -> Column:
+    """Several named columns for one ``select``, shielded like ``computed_once``."""
+    return F.inline(F.array(F.struct([value.alias(name) for name, value in columns.items()])))

@@ -8,7 +8,7 @@ a quiet one and a fleet of any size needs a single shuffle.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from yardwatt.functions.numbers import or_zero
 from yardwatt.models import trees
@@ -83,9 +84,12 @@ def _fit(series: pa.Table, spec: ModelSpec) -> tuple[list[Tree], list[float], in
         weight *= np.nan_to_num(_numbers(series, spec.weight))
     if not weight.any():
         return [], [], 0
-    label = np.nan_to_num(_numbers(series, "power_w")).astype(float)
-    features = _matrix(series, spec.features)
-    grown, errors = trees.boost(features, label, weight, split == "validation", spec.settings)
+    watched = (split == "validation") & (spec.settings.patience is not None)
+    used = watched | (weight > 0)
+    features, label = _matrix(series, spec.features), _numbers(series, "power_w").astype(float)
+    grown, errors = trees.boost(
+        features[used], label[used], weight[used], watched[used], spec.settings
+    )
     return grown, errors, int(np.argmin(errors)) + 1 if errors else len(grown)
 
 
@@ -108,8 +112,27 @@ def _trees_from_table(table: pa.Table) -> list[Tree]:
     return [Tree(*tree) for tree in zip(*parts)]
 
 
-def _with_predictions(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    return rows.withColumns({name: F.lit(None).cast("double") for name in names})
+def _with_doubles(schema: StructType, names: Iterable[str]) -> StructType:
+    return StructType([*schema, *(StructField(name, DoubleType()) for name in names)])
+
+
+def _for_each_fit(
+    rows: DataFrame,
+    specs: Sequence[ModelSpec],
+    keys: Sequence[str],
+    work: Callable[[pa.Table, ModelSpec], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Do ``work`` for every series and model. A series is the hourly rows that share ``keys``."""
+    by_name = {spec.name: spec for spec in specs}
+    copies = rows.where(F.col("split").isin("train", "validation")).withColumn(
+        "model", F.explode(F.lit(list(by_name)))
+    )
+
+    def run(series: pa.Table) -> pa.Table:
+        return work(series.drop_columns("model"), by_name[series["model"][0].as_py()])
+
+    return spread_groups(copies, [*keys, "model"]).applyInArrow(run, schema)
 
 
 def predict_holdout(
@@ -117,20 +140,23 @@ def predict_holdout(
 ) -> DataFrame:
     """Fit each series and return its validation rows with the predictions; keep no model.
 
-    A series is the hourly rows that share ``keys``. Those without train rows give no rows.
+    Series without train rows give no rows.
     """
-
-    def forecast(series: pa.Table) -> pa.Table:
-        split = series["split"].to_numpy()
-        held_out = series.filter((split == "validation") & (split == "train").any())
-        for spec in specs:
-            grown, _, kept = _fit(series, spec)
-            watts = trees.predict(grown[:kept], _matrix(held_out, spec.features))
-            held_out = held_out.append_column(spec.name, pa.array(watts))
+    names = [spec.name for spec in specs]
+
+    def forecast(series: pa.Table, spec: ModelSpec) -> pa.Table:
+        grown, _, kept = _fit(series, spec)
+        held_out = series.filter((series["split"].to_numpy() == "validation") & bool(grown))
+        watts = trees.predict(grown[:kept], _matrix(held_out, spec.features))
+        for name in names:
+            is_other_model = np.full(len(watts), name != spec.name)
+            held_out = held_out.append_column(name, pa.array(watts, mask=is_other_model))
         return held_out
 
-    schema = _with_predictions(rows, [spec.name for spec in specs]).schema
-    return spread_groups(rows, keys).applyInArrow(forecast, schema)
+    by_model = _for_each_fit(rows, specs, keys, forecast, _with_doubles(rows.schema, names))
+    # Partitioned by series, the rows are also ready for the windows that score them.
+    together = by_model.repartition(*keys).groupBy(rows.columns)
+    return together.agg(*(F.max(name).alias(name) for name in names))
 
 
 @dataclass(frozen=True)
@@ -144,18 +170,9 @@ class BoostedModels:
     def fit(cls, rows: DataFrame, specs: Sequence[ModelSpec]) -> BoostedModels:
         """Plan the fit to hourly rows. It runs when the models are saved, checkpointed or used."""
         inputs = {name for spec in specs for name in (*spec.features, spec.weight) if name}
-        by_name = {spec.name: spec for spec in specs}
-        series = (
-            rows.where(F.col("split").isin("train", "validation"))
-            .selectExpr(*HOUR_KEY, "split", "power_w", *sorted(inputs))
-            .withColumn("model", F.explode(F.lit(list(by_name))))
-        )
-
-        def fit_one(table: pa.Table) -> pa.Table:
-            return _fit_to_table(table, by_name[table["model"][0].as_py()])
-
-        groups = spread_groups(series, ["terminal_id", "model"])
-        grown = groups.applyInArrow(fit_one, from_arrow_schema(_TREE_TABLE))
+        series = rows.selectExpr(*HOUR_KEY, "split", "power_w", *sorted(inputs))
+        schema = from_arrow_schema(_TREE_TABLE)
+        grown = _for_each_fit(series, specs, ["terminal_id"], _fit_to_table, schema)
         return cls(grown, {spec.name: tuple(spec.features) for spec in specs})
 
     def checkpoint(self) -> BoostedModels:
@@ -207,7 +224,7 @@ class BoostedModels:
         row_shards = sharded(rows, F.pmod(F.xxhash64(row_id), shards))
         every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
         pairs = row_shards.cogroup(sharded(self.trees.where("in_model"), every_shard))
-        return pairs.applyInArrow(score, _with_predictions(rows, list(features)).schema)
+        return pairs.applyInArrow(score, _with_doubles(rows.schema, features))
 
     def validation_curve(self) -> DataFrame:
         """The validation error after every tree of early-stopped models, marking the best one."""

@@ -71,55 +71,57 @@ def _candidates(features: np.ndarray, train: np.ndarray, bins: int) -> _Candidat
     )
 
 
-def _best_splits(
-    row_bins: np.ndarray, node: np.ndarray, nodes: int, pull: np.ndarray, settings: Boosting
-) -> tuple[np.ndarray, np.ndarray]:
-    """The best candidate of each node of a level, and its gain.
-
-    ``pull`` is each row's weighted gradient plus its weight as the imaginary part, so that one
-    histogram sums both.
-    """
+def _left_sums(
+    row_bins: np.ndarray, node: np.ndarray, nodes: int, pull: np.ndarray, bins: int
+) -> np.ndarray:
+    """For each node and candidate split, the total ``pull`` of the rows that it sends left."""
     groups = row_bins.shape[1]
-    histogram = np.zeros(nodes * groups * settings.bins, complex)
-    cells = row_bins + (node * groups * settings.bins)[:, None]
-    np.add.at(histogram, cells.ravel(), pull.repeat(groups))
-    left = histogram.reshape(nodes, groups, -1).cumsum(axis=2).reshape(nodes, -1)
-    total = left[:, -1:]
-    balance = left.imag * (total.imag - left.imag)
-    least = settings.min_leaf_weight
-    allowed = balance >= least * np.maximum(total.imag - least, least)
-    surplus = left.real - left.imag * (total.real / total.imag)
-    gain = surplus * surplus * allowed / np.maximum(balance, 1e-12)
+    histogram = np.zeros(nodes * groups * bins, complex)
+    np.add.at(histogram, (row_bins + (node * groups * bins)[:, None]).ravel(), pull.repeat(groups))
+    return histogram.reshape(nodes, groups, bins).cumsum(axis=2).reshape(nodes, -1)
+
+
+def _best_splits(sums: np.ndarray, min_weight: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best candidate, and by how much it lowers the squared error of the gradient."""
+    gradient, weight = sums.real.copy(), sums.imag.copy()
+    total_gradient, total_weight = gradient[:, -1:], weight[:, -1:]
+    balance = weight * (total_weight - weight)
+    # The product of both sides' weights is this low exactly when one side is too light.
+    balance[balance < min_weight * np.maximum(total_weight - min_weight, min_weight)] = np.inf
+    gain = (gradient - weight * (total_gradient / total_weight)) ** 2 / balance
     best = gain.argmax(axis=1)
-    return best, gain[np.arange(nodes), best] * total.imag[:, 0]
+    return best, gain[np.arange(len(best)), best] * total_weight[:, 0]
 
 
 def _grow(
     candidates: _Candidates, gradient: np.ndarray, weight: np.ndarray, settings: Boosting
 ) -> tuple[Tree, np.ndarray]:
     """Grow a tree level by level; also return each row's leaf. Weightless rows have no say."""
-    size = 2 * settings.max_leaves - 1
+    size, row_bins, bins = 2 * settings.max_leaves - 1, candidates.row_bins, settings.bins
     split, left, gain = np.zeros(size, int), np.zeros(size, int), np.zeros(size)
-    node, everyone = np.zeros(len(weight), int), np.arange(len(weight))
-    pull, weighted = weight * (gradient + 1j), weight > 0
-    level_start, count = 0, 1
-    for _ in range(settings.max_depth):
-        is_open = np.bincount(node, weight, count) >= 2 * settings.min_leaf_weight
-        is_open[:level_start] = False
-        level, rows = is_open.nonzero()[0], (is_open[node] & weighted).nonzero()[0]
-        if len(level) == 0 or count == size:
-            break
-        place = (is_open.cumsum() - 1)[node[rows]]
-        row_bins = candidates.row_bins.take(rows, axis=0)
-        best, gains = _best_splits(row_bins, place, len(level), pull[rows], settings)
+    node, row_start = np.zeros(len(weight), int), np.arange(0, row_bins.size, row_bins.shape[1])
+    # With the weight as the imaginary part, one histogram sums both gradient and weight.
+    pull = weight * (gradient + 1j)
+    level, count, sums = np.zeros(1, int), 1, _left_sums(row_bins, node, 1, pull, bins)
+    for depth in range(1, settings.max_depth + 1):
+        heavy_enough = sums[:, -1].imag >= 2 * settings.min_leaf_weight
+        level, sums = level[heavy_enough], sums[heavy_enough]
+        best, gains = _best_splits(sums, settings.min_leaf_weight)
         chosen = (-gains).argsort(kind="stable")[: min((size - count) // 2, (gains > 1e-9).sum())]
-        parents = level[chosen]
-        split[parents], gain[parents] = best[chosen], gains[chosen]
-        level_start, count = count, count + 2 * len(parents)
-        left[parents] = np.arange(level_start, count, 2)
-        cut, child = split[node], left[node]
-        goes_right = candidates.row_bins[everyone, cut // settings.bins] > cut
-        node = np.where(child > 0, child + goes_right, node)
+        parents, children = level[chosen], count + 2 * np.arange(len(chosen))
+        split[parents], gain[parents], left[parents] = best[chosen], gains[chosen], children
+        count += 2 * len(chosen)
+        goes_right = row_bins.take(row_start + (split // bins)[node]) > split[node]
+        node = np.where((child := left[node]) > 0, child + goes_right, node)
+        if len(chosen) == 0 or depth == settings.max_depth:
+            break
+        # Only the lighter child of each parent is summed; its sibling has the rest.
+        left_is_heavier = 2 * sums[chosen, best[chosen]].imag > sums[chosen, -1].imag
+        level = np.concatenate([children + left_is_heavier, children + ~left_is_heavier])
+        rows = np.bincount(level[: len(chosen)], minlength=count)[node].nonzero()[0]
+        family = (node[rows] - children[0]) // 2
+        lighter = _left_sums(row_bins.take(rows, axis=0), family, len(chosen), pull[rows], bins)
+        sums = np.concatenate([lighter, sums[chosen] - lighter])
     tests = (column[split[:count]] for column in candidates[:3])
     return Tree(*tests, left[:count], gain[:count], np.zeros(count)), node
 
@@ -163,7 +165,8 @@ def boost(
         if len(trees) > settings.trees:
             return trees, errors
         drawn = weight.copy()
-        drawn[weight > 0] *= random.random(np.count_nonzero(weight)) < settings.row_fraction
+        if settings.row_fraction < 1:
+            drawn[weight > 0] *= random.random(np.count_nonzero(weight)) < settings.row_fraction
         gradient = residual if settings.quantile is None else settings.quantile - (residual <= 0)
         tree, leaf = _grow(candidates, gradient, drawn, settings)
         values = _leaf_values(leaf, len(tree.left), residual, drawn, settings.quantile)

@@ -22,6 +22,10 @@ HOURLY_MEASURES = {
 }
 COMPACT_MEASURES = ("power_w", "container_count", "visit_count", "ambient_c", "setpoint_c")
 
+# The columns of a reading that the uncleaned rollups look at. Cleaning compares all of them.
+LOAD_INPUTS = ("ts", "power_w")
+COMPACT_INPUTS = (*LOAD_INPUTS, "container_id", "visit_id", "ambient_c", "setpoint_c")
+
 
 def by_hour(readings: DataFrame, *keys: Column | str) -> GroupedData:
     """Group readings by terminal, the hour they fall in, and any further keys."""

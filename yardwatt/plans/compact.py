@@ -51,7 +51,8 @@ def compact_forecast(
 ) -> DataFrame:
     """Write the compact model's ``forecast`` in watts, and its ``best_iteration`` per terminal."""
     wanted = read_targets(spark, targets)
-    hourly = checkpoint(rollup.compact_rollup(read_telemetry(spark, telemetry)))
+    readings = read_telemetry(spark, telemetry, rollup.COMPACT_INPUTS)
+    hourly = checkpoint(rollup.compact_rollup(readings))
     model, _ = fit_compact(hourly, settings)
     write_csv(model.validation_curve().where("is_best"), output, "best_iteration")
     return publish_forecast(attach_forecast(wanted, predict_targets(model, hourly, wanted)), output)
@@ -77,7 +78,8 @@ def validate_compact(
     spark: SparkSession, telemetry: str, output: str, settings: Boosting = load.COMPACT
 ) -> DataFrame:
     """Return the holdout residuals; write the ``validation_curve`` and ``validation_error``."""
-    model, held_out = fit_compact(rollup.compact_rollup(read_telemetry(spark, telemetry)), settings)
+    readings = read_telemetry(spark, telemetry, rollup.COMPACT_INPUTS)
+    model, held_out = fit_compact(rollup.compact_rollup(readings), settings)
     write_csv(model.validation_curve(), output, "validation_curve", ["terminal_id", "tree_no"])
     residual = (F.col("power_w") - F.col(PREDICTION)).alias("residual_w")
     hours = checkpoint(model.predict(held_out).select(*HOUR_KEY, "power_w", PREDICTION, residual))

@@ -5,7 +5,7 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from yardwatt.functions.delimited import BYTE_ORDER_MARK
-from yardwatt.sources.releases import Releases, file_identity
+from yardwatt.sources.releases import HEADER_NAMES, Releases, file_identity
 
 MEMBER = "release.csv"
 
@@ -98,6 +98,11 @@ def unpack(archives: DataFrame, member: str = MEMBER, piece_size: int = PIECE_SI
     return Releases.from_table(archives.mapInArrow(inflate, texts.schema))
 
 
-def archive_readings(archives: DataFrame, *keep: str, member: str = MEMBER) -> DataFrame:
+def archive_readings(
+    archives: DataFrame,
+    *keep: str,
+    columns: Collection[str] = tuple(HEADER_NAMES),
+    member: str = MEMBER,
+) -> DataFrame:
     """The typed readings in the archives. Unlike loose files, they keep lines that are too long."""
-    return unpack(archives, member).readings(*keep, ignore_surplus_fields=True)
+    return unpack(archives, member).readings(*keep, columns=columns, ignore_surplus_fields=True)

@@ -1,10 +1,12 @@
 """Job inputs by path. Each reader takes a Parquet table or the raw files that it is made from."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardwatt.functions import delimited
-from yardwatt.schema import PREDICTIONS
+from yardwatt.schema import PREDICTIONS, READING, with_types
 from yardwatt.session import materialize
 from yardwatt.sources import files
 from yardwatt.sources.archives import archive_readings, read_archive_folder
@@ -37,10 +39,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.parquet(path), "release_archives")
 
 
-def read_telemetry(spark: SparkSession, path: str) -> DataFrame:
+def read_telemetry(
+    spark: SparkSession, path: str, needed: Collection[str] = tuple(READING)
+) -> DataFrame:
     """Typed, uncleaned readings from a readings table, release CSV files or ZIP archives.
 
     A table that lacks a required column is refused, and so are CSV files if none of them has all.
+    From raw files only the ``needed`` columns are parsed; the others are null.
     """
     kind = _format_of(spark, path, "csv", "zip")
     if kind == "parquet":
@@ -49,13 +54,13 @@ def read_telemetry(spark: SparkSession, path: str) -> DataFrame:
         if kind is None:
             return conform(table, "container_readings")
     if kind == "zip":
-        readings = archive_readings(read_archives(spark, path), "received_at")
+        readings = archive_readings(read_archives(spark, path), "received_at", columns=needed)
     else:
         releases = read_releases(spark, path)
         releases.require_usable_file()
-        readings = releases.readings("received_at")
+        readings = releases.readings("received_at", columns=needed)
     # Jobs read telemetry several times, and parsing is the costly part.
-    return materialize(conform(readings, "container_readings"))
+    return conform(with_types(materialize(readings), READING), "container_readings")
 
 
 def read_targets(spark: SparkSession, path: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardwatt.functions import delimited
-from yardwatt.functions.columns import computed_once
+from yardwatt.functions.columns import all_computed_once, computed_once
 from yardwatt.functions.numbers import parse_number
 from yardwatt.functions.times import instant_to_utc, parse_time
 from yardwatt.schema import READING, REQUIRED_READING_COLUMNS, MissingColumnsError
@@ -46,8 +47,8 @@ _LAYOUT = ("status", "width", "places")
 
 def terminal_of_file() -> Column:
     """The terminal that the file being read belongs to, going by its folder."""
-    named = F.regexp_extract("_metadata.file_path", r"/terminal_id=(-?\d+)/", 1).try_cast("bigint")
-    return F.coalesce(named, F.lit(DEFAULT_TERMINAL))
+    named = F.regexp_substr("_metadata.file_path", F.lit(r"(?<=/terminal_id=)-?\d+(?=/)"))
+    return F.coalesce(named.cast("bigint"), F.lit(DEFAULT_TERMINAL))
 
 
 def file_identity(id_column: str) -> list[Column]:
@@ -85,12 +86,12 @@ def _with_layout(files: DataFrame) -> DataFrame:
     return files.withColumn("names", names).withColumns(layout).withColumn("status", status)
 
 
-def _typed(text: Column, kind: str) -> Column:
-    if kind == "double":
-        return parse_number(text)
-    if kind == "timestamp_ntz":
-        return parse_time(text)
-    return F.when(text != "", text)
+def _typed(name: str) -> Column:
+    if READING[name] == "double":
+        return parse_number(name)
+    if READING[name] == "timestamp_ntz":
+        return parse_time(name)
+    return F.nullif(name, F.lit(""))
 
 
 @dataclass(frozen=True)
@@ -152,7 +153,7 @@ class Releases:
         )
         # Stored, the layouts have a known size, so the lines need no shuffle to meet them.
         files = materialize(_with_layout(first_lines))
-        lines = raw.where(has_text).join(files.select("file_id", "first_line", *_LAYOUT), "file_id")
+        lines = raw.where(has_text).select("file_id", line).join(files, "file_id")
         repeated_headers = (
             lines.where(line == F.col("first_line"))
             .groupBy(*identity, *_LAYOUT, "first_line")
@@ -202,13 +203,22 @@ class Releases:
         bad = self._split_lines().where((F.col("status") == "ok") & F.col("fault").isNotNull())
         return bad.select(*self.identity, "fault", "line")
 
-    def readings(self, *keep: str, ignore_surplus_fields: bool = False) -> DataFrame:
+    def readings(
+        self,
+        *keep: str,
+        columns: Collection[str] = tuple(HEADER_NAMES),
+        ignore_surplus_fields: bool = False,
+    ) -> DataFrame:
         """The typed, uncleaned readings of accepted files, after the identity columns in ``keep``.
 
-        Short lines are padded with nulls, and a bad value nulls only itself.
+        Short lines are padded with nulls, and a bad value nulls only itself. Only the given
+        ``columns`` are parsed.
         """
         usable = F.col("fields").isNotNull() if ignore_surplus_fields else F.col("fault").isNull()
         lines = self._split_lines().where((F.col("status") == "ok") & usable)
-        texts = (F.get("fields", F.col("places")[name]).alias(name) for name in HEADER_NAMES)
-        typed = {name: _typed(F.col(name), READING[name]) for name in HEADER_NAMES}
-        return lines.select(*keep, "terminal_id", *texts).withColumns(typed)
+        names, carried = [name for name in HEADER_NAMES if name in columns], [*keep, "terminal_id"]
+        texts = {name: F.expr(f"get(fields, places.{name})") for name in names}
+        typed = {name: _typed(name) for name in names}
+        # As two steps, the generated code of each stays small enough for the JVM to compile it.
+        picked = lines.select(*carried, all_computed_once(texts))
+        return picked.select(*carried, all_computed_once(typed))

@@ -106,7 +106,7 @@ class ArchiveLoadStream(StreamJob):
         archives = batch.dropDuplicates(["archive_id"])
         listing = f"{self.folder}/unusable_archives"
         write_table(unusable_archives(archives), listing, f"batch={batch_name}")
-        readings = archive_readings(archives, "archive_id")
+        readings = archive_readings(archives, "archive_id", columns=rollup.LOAD_INPUTS)
         with cached(rollup.hourly_power(readings, "archive_id")) as shares:
             days = days_of(shares)
             self.shares.insert_new(shares, ["archive_id", "ts"], days)
