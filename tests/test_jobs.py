@@ -115,7 +115,7 @@ def test_the_naive_forecast_reports_what_it_skipped(spark, awkward_dir, paths, t
     has_time = stated("parse_targets", awkward_dir).ts.notna()
     assert len(read_csv(tmp_path / "forecast")) == has_time.sum()
     assert len(read_csv(tmp_path / "bad_targets")) == (~has_time).sum()
-    assert pq.read_table(tmp_path / "unusable_archives").num_rows == 5
+    assert pq.read_table(tmp_path / "unusable_archives").num_rows == 9
 
 
 def test_one_csv_export_and_a_target_list_are_enough_for_a_forecast(spark, tmp_path):
@@ -130,6 +130,8 @@ def test_one_csv_export_and_a_target_list_are_enough_for_a_forecast(spark, tmp_p
     assert list(forecast.pred_power_kw) == approx([2.4005, 1.2005], rel=0.02)
     saved = BoostedModels.load(spark, str(tmp_path / "out" / "models"))
     assert saved.trees.count() == 2 * (1 + load.MAIN.trees)
+    forecasts.saved_model_forecast(spark, *inputs[:2], f"{inputs[2]}/models", str(tmp_path))
+    assert read_csv(tmp_path / "forecast").equals(forecast)
 
 
 def test_loaded_models_predict_as_before_and_insist_on_their_features(spark, awkward_dir, tmp_path):

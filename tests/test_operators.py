@@ -76,7 +76,7 @@ def test_a_gap_of_years_is_expanded_hour_for_hour(spark):
 
 
 def test_rolling_statistics_start_when_they_have_enough_values(ramp):
-    rolled = ramp.withColumns(features.rolling_power()).toArrow().sort_by("ts").to_pydict()
+    rolled = features.add_rolling_power(ramp).toArrow().sort_by("ts").to_pydict()
     day, spread, week = (rolled[name] for name in features.ROLLING_POWER)
     assert (day[28], day[29], day[199]) == (None, 2.5, 163.5)
     assert (spread[28], spread[29], spread[199]) == (None, approx(3.5**0.5), approx(50**0.5))

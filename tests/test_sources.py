@@ -43,7 +43,8 @@ def test_cutting_members_into_pieces_changes_nothing(spark, result_of, awkward_d
 def test_unusable_archives_are_listed_with_a_reason(spark, awkward_dir):
     listed = archives.unusable_archives(read_table(spark, awkward_dir, "release_archives"))
     reasons = [reason.partition(":")[0] for reason in column(listed, "reason", "archive_id")]
-    assert reasons == ["no content", *["unreadable"] * 3, "no member release.csv"]
+    assert reasons[:4] == ["empty member"] * 2 + ["missing columns"] * 2
+    assert reasons[4:] == ["no content", *["unreadable"] * 3, "no member release.csv"]
 
 
 def test_a_folder_of_archives_reads_like_the_table(spark, result_of, awkward_dir, tmp_path):
@@ -94,6 +95,13 @@ def test_telemetry_without_a_required_column_is_refused(spark, tmp_path):
         inputs.read_telemetry(spark, str(tmp_path / "file.csv"))
 
 
+def test_a_job_warns_about_the_files_that_it_skips(spark, awkward_dir, caplog):
+    releases = table_path(awkward_dir, "release_files")
+    readings = inputs.read_telemetry(spark, releases, needed=["power_w"]).toPandas()
+    assert "Skipping 5 files" in caplog.text
+    assert list(readings.dropna(axis=1, how="all")) == ["terminal_id", "power_w", "received_at"]
+
+
 def test_tables_are_converted_to_the_declared_types(spark, tmp_path):
     table = arrow_table("container_readings", [reading(5)]).drop_columns("energy_wh")
     other = {"ts": pa.timestamp("us", "UTC"), "power_w": pa.int32(), "terminal_id": pa.int32()}

@@ -13,6 +13,7 @@ from yardwatt.plans import (
     incremental,
     ingest,
     leaderboard,
+    regression,
     requests,
     training_data,
 )
@@ -36,11 +37,14 @@ JOBS = (
     training_data.encode_hardware,
     forecasts.naive_forecast,
     forecasts.model_forecast,
+    forecasts.saved_model_forecast,
     compact.compact_forecast,
     compact.validate_compact,
     backtests.holdout_backtest,
+    regression.linear_holdout,
     requests.train_request_model,
     requests.score_requests,
+    leaderboard.check_submissions,
     leaderboard.rank_submissions,
     leaderboard.finalize_forecasts,
     follow.follow_readings,

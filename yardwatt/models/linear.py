@@ -82,11 +82,12 @@ def predict_test_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def fit_quality(predicted: DataFrame, *keys: str) -> DataFrame:
-    """Per terminal, the explained variance and the percentage error of ``pred_power_w``."""
+def fit_quality(predicted: DataFrame, *carry: str) -> DataFrame:
+    """Per terminal, any constants to ``carry`` along, then how well ``pred_power_w`` fits."""
     mape = statistics.mean_percentage_error("power_w", "pred_power_w")
-    return predicted.groupBy("terminal_id", *keys).agg(
+    return predicted.groupBy("terminal_id").agg(
         F.count("*").alias("row_count"),
+        *(F.first(name).alias(name) for name in carry),
         (100 * statistics.r_squared("power_w", "pred_power_w")).alias("r2_pct"),
         mape.alias("mape_pct"),
         (100 - mape).alias("precision_pct"),

@@ -17,6 +17,9 @@ COMPACT = Boosting(
     trees=1000, learning_rate=0.03, max_leaves=128, max_depth=7, row_fraction=0.8, patience=50
 )
 
+# A leaf of the upper model needs this many hours, so that ten of them lie above its value.
+UPPER_LEAF_HOURS = 100.0
+
 
 def point_model(features: Sequence[str], settings: Boosting) -> ModelSpec:
     """The point forecast: least absolute error, with peak hours weighted up."""
@@ -25,8 +28,8 @@ def point_model(features: Sequence[str], settings: Boosting) -> ModelSpec:
 
 def point_and_upper_models(features: Sequence[str], settings: Boosting) -> list[ModelSpec]:
     """The point forecast, and an unweighted model of the load's 90th percentile."""
-    upper = ModelSpec("upper_w", features, replace(settings, quantile=UPPER_QUANTILE))
-    return [point_model(features, settings), upper]
+    upper = replace(settings, quantile=UPPER_QUANTILE, min_leaf_weight=UPPER_LEAF_HOURS)
+    return [point_model(features, settings), ModelSpec("upper_w", features, upper)]
 
 
 def to_forecast(predicted: DataFrame) -> DataFrame:

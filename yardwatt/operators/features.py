@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yardwatt.functions.numbers import or_zero
 from yardwatt.functions.times import DAY_HOURS, WEEK_HOURS, hour_number, plus_hours
 from yardwatt.functions.windows import hours_ago, in_time_order, rolling, rows_ago
 from yardwatt.operators import splits, timeline
@@ -18,13 +19,11 @@ LAG_HOURS = (24, 48, 168)
 CONDITIONS = (*TEMPERATURES, *COUNTS)
 COMPACT_HOLDOUT_DAYS = 7
 
-# Rolling statistics of power as (aggregate, hours covered, fewest values). Each ends 24 hours ago,
-# the newest hour that a day-ahead forecast can know.
-ROLLING_POWER = {
-    "power_roll_mean_24": ("avg", 24, 6),
-    "power_roll_std_24": ("stddev_samp", 24, 6),
-    "power_roll_mean_168": ("avg", 168, 24),
-}
+# Rolling statistics end 24 hours ago, the newest hour that a day-ahead forecast can know. They are
+# null unless their day, or their week, has this many hours of power.
+ROLLING_POWER = ("power_roll_mean_24", "power_roll_std_24", "power_roll_mean_168")
+MIN_HOURS_PER_DAY = 6
+MIN_HOURS_PER_WEEK = 24
 LOOKBACK_HOURS = DAY_HOURS + WEEK_HOURS - 1
 
 CALENDAR = ("hour", "day_of_week", "month", "day_of_year")
@@ -85,12 +84,29 @@ def lags(columns: Sequence[str], hours: Sequence[int] = LAG_HOURS) -> dict[str,
     return {f"{name}_lag_{lag}": rows_ago(name, lag) for name in columns for lag in hours}
 
 
-def rolling_power() -> dict[str, Column]:
-    """The rolling statistics of power that are known a day ahead."""
-    return {
-        name: rolling(aggregate, "power_w", DAY_HOURS + hours - 1, DAY_HOURS, min_values)
-        for name, (aggregate, hours, min_values) in ROLLING_POWER.items()
+def _over_yesterday(aggregate: str, min_values: int = 0) -> Column:
+    return rolling(aggregate, "power_w", 2 * DAY_HOURS - 1, DAY_HOURS, min_values)
+
+
+def add_rolling_power(dense: DataFrame) -> DataFrame:
+    """Add the rolling statistics of power to a gap-free timeline.
+
+    Spark aggregates a sliding frame anew for every row, so the week adds up its seven days.
+    """
+
+    def over_week(daily: str) -> Column:
+        return sum(or_zero(rows_ago(daily, hours)) for hours in range(0, WEEK_HOURS, DAY_HOURS))
+
+    days = {
+        "power_roll_mean_24": _over_yesterday("avg", MIN_HOURS_PER_DAY),
+        "power_roll_std_24": _over_yesterday("stddev_samp", MIN_HOURS_PER_DAY),
+        "_day_power_w": _over_yesterday("sum"),
+        "_day_hours": _over_yesterday("count"),
     }
+    hours = over_week("_day_hours")
+    week = F.when(hours >= MIN_HOURS_PER_WEEK, over_week("_day_power_w") / hours)
+    rolled = dense.withColumns(days).withColumn("power_roll_mean_168", week)
+    return rolled.drop("_day_power_w", "_day_hours")
 
 
 def add_differences(rows: DataFrame) -> DataFrame:
@@ -105,8 +121,8 @@ def add_differences(rows: DataFrame) -> DataFrame:
 
 def add_all_features(filled: DataFrame) -> DataFrame:
     """Add every calendar, lag, rolling and difference feature to a filled timeline."""
-    history = lags(("power_w", *CONDITIONS)) | rolling_power()
-    return add_differences(add_calendar(filled).withColumns(history))
+    lagged = add_calendar(filled).withColumns(lags(("power_w", *CONDITIONS)))
+    return add_differences(add_rolling_power(lagged))
 
 
 def feature_frame(hourly: DataFrame, targets: DataFrame | None = None) -> DataFrame:
@@ -153,7 +169,7 @@ def day_ahead_features(hourly: DataFrame, targets: DataFrame) -> DataFrame:
 def backtest_features(compact_hourly: DataFrame, days: int = splits.HOLDOUT_DAYS) -> DataFrame:
     """The backtest's twelve features, with each terminal's last days held out and peak weights."""
     filled = timeline.forward_fill(timeline.densify(compact_hourly), BACKTEST_CONDITIONS)
-    full_day = rolling("avg", "power_w", 2 * DAY_HOURS - 1, DAY_HOURS, min_values=DAY_HOURS)
+    full_day = _over_yesterday("avg", min_values=DAY_HOURS)
     history = lags(["power_w"]) | lags(BACKTEST_CONDITIONS, [DAY_HOURS])
     frame = add_calendar(filled).withColumns(history | {"power_roll_mean_24": full_day})
     rows = add_differences(frame).select(*HOUR_KEY, "power_w", *BACKTEST_FEATURES)

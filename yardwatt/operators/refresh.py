@@ -46,7 +46,8 @@ def recompute(stored: DataFrame, hours: DataFrame, reach: DataFrame) -> DataFram
     )
     return (
         timeline.densify(series, carry=["start"])
-        .withColumns(features.lags(["power_w"]) | features.rolling_power())
+        .withColumns(features.lags(["power_w"]))
+        .transform(features.add_rolling_power)
         .where(F.col("ts") >= F.col("start"))
         .select(*HOUR_KEY, *POWER_FEATURES)
     )

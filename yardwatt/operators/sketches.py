@@ -1,11 +1,9 @@
 """Estimates from mergeable sketches, for tables on which exact profiles cost too much.
 
-Readings are sketched once per terminal and day, and every wider figure merges those sketches. So
+Figures with totals are sketched once per terminal and day, and the totals merge those sketches. So
 the readings are scanned once, and a busy terminal is split over as many groups as it has days.
 """
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -21,72 +19,67 @@ def _by_day(readings: DataFrame) -> GroupedData:
     return readings.groupBy("terminal_id", F.col("ts").cast("date").alias("load_date"))
 
 
-def _daily_quantile_sketches(readings: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
-    return _by_day(readings).agg(*(F.kll_sketch_agg_double(n, size).alias(n) for n in columns))
-
-
-def _merged_quantile_sketches(days: GroupedData, columns: Sequence[str], size: int) -> DataFrame:
-    return days.agg(*(F.kll_merge_agg_double(name, size).alias(name) for name in columns))
-
-
-def _quantiles(sketch: str, quantiles: Mapping[str, float]) -> list[Column]:
-    """Read named quantiles off a sketch; null if it saw no value."""
-    has_values = F.kll_sketch_get_n_double(sketch) > 0
-    return [
-        F.when(has_values, F.kll_sketch_get_quantile_double(sketch, F.lit(quantile))).alias(name)
-        for name, quantile in quantiles.items()
-    ]
-
-
 def approx_quartiles(readings: DataFrame, sketch_size: int = 10_000) -> DataFrame:
     """Quartiles of each numeric column per terminal, and overall under a null terminal.
 
     Counts and extremes are exact. At the default size, a quartile's rank is within 0.03% of the
     values in 99 of 100 cases (Karnin, Lang and Liberty, 2016).
     """
-    days = _daily_quantile_sketches(numeric_view(readings), NUMERIC_COLUMNS, sketch_size)
-    merged = _merged_quantile_sketches(days.rollup("terminal_id"), NUMERIC_COLUMNS, sketch_size)
-    count = F.kll_sketch_get_n_double("sketch").alias("value_count")
-    figures = _quantiles("sketch", {"min_value": 0.0, **QUARTILES, "max_value": 1.0})
+    days = _by_day(numeric_view(readings)).agg(
+        *(F.kll_sketch_agg_double(name, sketch_size).alias(name) for name in NUMERIC_COLUMNS)
+    )
+    estimates = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(quantile)).alias(name)
+        for name, quantile in {"min_value": 0.0, **QUARTILES, "max_value": 1.0}.items()
+    )
     return (
-        merged.unpivot("terminal_id", list(NUMERIC_COLUMNS), "column_name", "sketch")
-        .select("terminal_id", "column_name", count, *figures)
+        days.rollup("terminal_id")
+        .agg(*(F.kll_merge_agg_double(name, sketch_size).alias(name) for name in NUMERIC_COLUMNS))
+        .unpivot("terminal_id", list(NUMERIC_COLUMNS), "column_name", "sketch")
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
         .where(F.col("value_count") > 0)
+        .select("terminal_id", "column_name", "value_count", *estimates)
     )
 
 
 def approx_distinct_counts(readings: DataFrame, precision: int = 14) -> DataFrame:
     """Distinct containers, visits and customers per terminal and day; null keys are totals.
 
-    With ``2 ** precision`` registers the standard error is 0.8% by default.
+    A sketch keeps the ``2 ** precision`` lowest hashes of the ids, whatever their order. Smaller
+    counts are exact, and larger ones have a standard error of 0.8% by default.
     """
     sketches = []
     for name, column in ID_COUNTS.items():
         # The sketch would skip empty text, which is an id like any other, so it is fed hashes.
         hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-        sketches.append(F.hll_sketch_agg(hashed, precision).alias(name))
+        sketches.append(F.theta_sketch_agg(hashed, precision).alias(name))
     timed = readings.where(F.col("ts").isNotNull())
     days = _by_day(timed).agg(F.count("*").alias("row_count"), *sketches)
-    return days.cube("terminal_id", "load_date").agg(
+    merged = days.cube("terminal_id", "load_date").agg(
         F.sum("row_count").alias("row_count"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ID_COUNTS),
+        *(F.theta_union_agg(name, precision).alias(name) for name in ID_COUNTS),
     )
+    estimates = {name: F.theta_sketch_estimate(name).cast("bigint") for name in ID_COUNTS}
+    return merged.withColumns(estimates)
 
 
-def spike_bounds(cleaned: DataFrame, sketch_size: int = 50_000) -> DataFrame:
+def spike_bounds(cleaned: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per terminal, the estimated extreme quantiles of each temperature as ``<name>_bounds``.
 
-    The tails need a finer sketch than quartiles do: its rank error is below 0.01% by default.
+    These bounds change data, so they come from a sketch whose rank error is certain to stay below
+    ``1 / accuracy`` (Greenwald and Khanna, 2001).
     """
-    days = _daily_quantile_sketches(cleaned, TEMPERATURES, sketch_size)
-    merged = _merged_quantile_sketches(days.groupBy("terminal_id"), TEMPERATURES, sketch_size)
-    tails = dict(zip(("lower_c", "upper_c"), GLITCH_QUANTILES))
-    bounds = (F.struct(_quantiles(name, tails)).alias(f"{name}_bounds") for name in TEMPERATURES)
-    return merged.select("terminal_id", *bounds)
+    return cleaned.groupBy("terminal_id").agg(
+        *(
+            F.percentile_approx(name, list(GLITCH_QUANTILES), accuracy).alias(f"{name}_bounds")
+            for name in TEMPERATURES
+        )
+    )
 
 
 def _bounds_of(name: str) -> tuple[Column, Column]:
-    return F.col(f"{name}_bounds.lower_c"), F.col(f"{name}_bounds.upper_c")
+    bounds = F.col(f"{name}_bounds")
+    return bounds[0], bounds[1]
 
 
 def clip_spikes(cleaned: DataFrame, bounds: DataFrame) -> DataFrame:

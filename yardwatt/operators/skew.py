@@ -23,6 +23,16 @@ def join_lookup(
     return rows.join(lookup.hint("rebalance"), keys, how)
 
 
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Use every core on text that comes from fewer files than there are cores.
+
+    Compressed text is small on disk, so Spark would parse it all in a task or two. Inputs of many
+    files, as any large one is, are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+
+
 def spread_groups(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 6) -> GroupedData:
     """Group rows for work that is heavy on the processor but light in bytes.
 

@@ -8,7 +8,7 @@ from yardwatt.operators.targets import target_times
 from yardwatt.session import checkpoint
 from yardwatt.sources.inputs import read_submission_rows, read_targets, read_telemetry
 from yardwatt.sources.outputs import write_csv
-from yardwatt.sources.tables import conform
+from yardwatt.sources.tables import read_parquet
 
 
 def check_and_score(
@@ -22,16 +22,26 @@ def check_and_score(
     return checks, handed_in.score(register, checks, residuals)
 
 
+def check_submissions(
+    spark: SparkSession, submissions: str, forecasts: str, targets: str
+) -> DataFrame:
+    """Count how often each registered forecast file breaks each rule."""
+    register = read_parquet(spark, submissions, "submissions")
+    lines = handed_in.parse_lines(read_submission_rows(spark, forecasts))
+    times = target_times(read_targets(spark, targets))
+    return handed_in.validate(register, handed_in.match_targets(register, lines, times), times)
+
+
 def rank_submissions(
     spark: SparkSession, submissions: str, forecasts: str, targets: str, telemetry: str, output: str
 ) -> DataFrame:
     """Write each terminal's ``leaderboard``, and the ``rejected_submissions`` with their faults."""
-    register = conform(spark.read.parquet(submissions), "submissions")
+    register = read_parquet(spark, submissions, "submissions")
     checks, scores = check_and_score(
         register,
         read_submission_rows(spark, forecasts),
         read_targets(spark, targets),
-        read_telemetry(spark, telemetry),
+        read_telemetry(spark, telemetry, rollup.LOAD_INPUTS),
     )
     write_csv(handed_in.rejections(checks), output, "rejected_submissions")
     board = handed_in.leaderboard(register, scores)
@@ -43,7 +53,7 @@ def finalize_forecasts(
     spark: SparkSession, submissions: str, forecasts: str, targets: str, output: str
 ) -> DataFrame:
     """Write raw forecasts as ``final_forecasts``: one floored, rounded row per target."""
-    register = conform(spark.read.parquet(submissions), "submissions")
+    register = read_parquet(spark, submissions, "submissions")
     lines = handed_in.parse_lines(read_submission_rows(spark, forecasts))
     times = target_times(read_targets(spark, targets))
     final = checkpoint(handed_in.finalize(register, lines, times))

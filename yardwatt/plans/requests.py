@@ -11,7 +11,7 @@ from yardwatt.operators.requests import REQUEST_FEATURES, validate_requests
 from yardwatt.session import checkpoint
 from yardwatt.sources.inputs import read_telemetry
 from yardwatt.sources.outputs import write_table
-from yardwatt.sources.tables import conform
+from yardwatt.sources.tables import read_parquet
 
 ANSWER = {
     "request_id": "bigint",
@@ -48,7 +48,7 @@ def invalid_requests(checked: DataFrame) -> DataFrame:
 def score_requests(spark: SparkSession, requests: str, model: str, output: str) -> DataFrame:
     """Write ``answers`` to logged requests from a saved model, and list ``invalid_requests``."""
     saved = BoostedModels.load(spark, model)
-    log = conform(spark.read.parquet(requests), "scoring_requests")
+    log = read_parquet(spark, requests, "scoring_requests")
     checked = checkpoint(validate_requests(log))
     write_table(invalid_requests(checked), output, "invalid_requests")
     return write_table(answer(checked, saved).select(*ANSWER), output, "answers")

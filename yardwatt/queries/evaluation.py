@@ -15,10 +15,8 @@ _HANDED_IN = ("submissions", "submission_rows", "forecast_targets")
 
 def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each submission breaks each rule, and whether it is valid."""
-    register = read_table(spark, data_dir, "submissions")
-    times = target_times(read_table(spark, data_dir, "forecast_targets"))
-    answers = submissions.match_targets(register, parse_submission_rows(spark, data_dir), times)
-    return submissions.validate(register, answers, times)
+    paths = (table_path(data_dir, name) for name in _HANDED_IN)
+    return leaderboard.check_submissions(spark, *paths)
 
 
 def forecast_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

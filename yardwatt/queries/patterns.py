@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardwatt.models import clustering, linear, silhouette
-from yardwatt.operators import splits
+from yardwatt.models import clustering, silhouette
+from yardwatt.plans import regression
 from yardwatt.queries.features import compact_features
 from yardwatt.queries.series import hourly_rollup_compact
 from yardwatt.schema import HOUR_KEY
-from yardwatt.session import checkpoint, scratch_folder
-from yardwatt.sources.outputs import write_csv
+from yardwatt.session import scratch_folder
+from yardwatt.sources.tables import read_table, table_path
 
 CONDITIONS = ("ambient_c", "visit_count")
 REGIME = ("power_w_lag_168", "visit_count", "ambient_c")
@@ -17,26 +17,13 @@ REGIME = ("power_w_lag_168", "visit_count", "ambient_c")
 
 def linear_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each terminal's load as a linear function of temperature, occupancy and last week's load."""
-    features = (*CONDITIONS, "power_w_lag_168")
-    terms = ("intercept_w", "coef_ambient", "coef_visits", "coef_lag_168")
-    rows = checkpoint(compact_features(spark, data_dir).select("terminal_id", "power_w", *features))
-    fitted = linear.predict_linear(rows, linear.fit_linear(rows, features))
-    renamed = fitted.withColumnsRenamed({f"coef_{f}": term for f, term in zip(features, terms[1:])})
-    return linear.fit_quality(renamed, *terms).select(
-        "terminal_id", "row_count", *terms, "r2_pct", "mape_pct", "precision_pct"
-    )
+    return regression.linear_load_model(read_table(spark, data_dir, "container_readings"))
 
 
 def linear_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A random fifth of the hours, predicted from temperature and occupancy by the other hours.
-
-    Each terminal's percentage error on those hours is written as ``test_error``.
-    """
-    hours = compact_features(spark, data_dir).select(*HOUR_KEY, "power_w", *CONDITIONS)
-    predicted = linear.predict_test_rows(checkpoint(splits.random_split(hours)), CONDITIONS)
-    tested = predicted.where(F.col("subset") == "test")
-    write_csv(linear.fit_quality(tested), scratch_folder(spark, "linear-holdout"), "test_error")
-    return predicted.select(*HOUR_KEY, "subset", "power_w", "pred_power_w", "residual_w")
+    """A random fifth of the hours, predicted from temperature and occupancy by the other hours."""
+    telemetry = table_path(data_dir, "container_readings")
+    return regression.linear_holdout(spark, telemetry, scratch_folder(spark, "linear-holdout"))
 
 
 def cluster_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

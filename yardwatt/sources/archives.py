@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from yardwatt.functions.delimited import BYTE_ORDER_MARK
+from yardwatt.schema import with_types
 from yardwatt.sources.releases import HEADER_NAMES, Releases, file_identity
 
 MEMBER = "release.csv"
@@ -59,45 +60,45 @@ def _why_unusable(content: bytes | None, member: str) -> str | None:
 
 
 def _pieces(content: bytes, member: str, piece_size: int) -> Iterator[str]:
-    """Cut the member at line ends into smaller CSV files that each start with its header."""
+    """Cut the member at line ends into smaller CSV files that each start with its header.
+
+    The first piece is the header alone, and with a ``piece_size`` of 0 it is the only one.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(member) as stream:
         text = io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline="\n")
         header = text.readline()
         while header.removeprefix(BYTE_ORDER_MARK) in ("\n", "\r\n"):
             header = text.readline()
+        yield header
         while piece := text.read(piece_size):
             yield header + piece + text.readline()
 
 
-def unusable_archives(archives: DataFrame, member: str = MEMBER) -> DataFrame:
-    """The archives whose member cannot be read, each with the ``reason``."""
-
-    @F.arrow_udf("string")
-    def reason(contents: pa.Array) -> pa.Array:
-        return pa.array([_why_unusable(item.as_py(), member) for item in contents], pa.string())
-
-    # Marked as nondeterministic so that the filter does not run the check a second time.
-    checked = archives.withColumn("reason", reason.asNondeterministic()("content"))
-    return checked.drop("content").where(F.col("reason").isNotNull())
-
-
 def unpack(archives: DataFrame, member: str = MEMBER, piece_size: int = PIECE_SIZE) -> Releases:
-    """The CSV text inside the usable archives. A large member counts as several files."""
-    identity = archives.drop("content")
+    """The CSV text inside archives. One that cannot be read is an empty file with a ``reason``."""
 
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            identities = batch.drop_columns("content")
             for row, item in enumerate(batch["content"]):
                 content = item.as_py()
-                if _why_unusable(content, member) is None:
-                    for piece in _pieces(content, member, piece_size):
-                        yield identities.slice(row, 1).append_column("content", pa.array([piece]))
+                reason = _why_unusable(content, member)
+                identity = batch.slice(row, 1).drop_columns("content")
+                checked = identity.append_column("reason", pa.array([reason], pa.string()))
+                for piece in [""] if reason else _pieces(content, member, piece_size):
+                    yield checked.append_column("content", pa.array([piece]))
 
-    texts = identity.withColumn("content", F.lit(None).cast("string"))
+    texts = with_types(archives.drop("content"), {"reason": "string", "content": "string"})
     return Releases.from_table(archives.mapInArrow(inflate, texts.schema))
 
 
+def unusable_archives(archives: DataFrame, member: str = MEMBER) -> DataFrame:
+    """The archives that are damaged or whose member is not telemetry, each with the ``reason``."""
+    rejected = unpack(archives, member, piece_size=0).rejected_files()
+    lacks_columns = F.concat(F.lit("missing columns: "), "missing")
+    unfit = F.when(F.col("status") == "empty", "empty member").otherwise(lacks_columns)
+    return rejected.withColumn("reason", F.coalesce("reason", unfit)).drop("status", "missing")
+
+
 def archive_readings(
     archives: DataFrame,
     *keep: str,

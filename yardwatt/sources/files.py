@@ -1,14 +1,14 @@
 """The few file-system calls that jobs need, on whatever storage Spark itself can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> set[str]:
+    """Those of the names that are in a folder, found without listing it."""
+    storage, location = _locate(spark, folder)
+    return {name for name in names if storage.exists(location.suffix(f"/{name}"))}
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is absent."""
     storage, location = _locate(spark, folder)

@@ -11,7 +11,7 @@ from yardwatt.session import materialize
 from yardwatt.sources import files
 from yardwatt.sources.archives import archive_readings, read_archive_folder
 from yardwatt.sources.releases import Releases, terminal_of_file
-from yardwatt.sources.tables import conform
+from yardwatt.sources.tables import conform, read_parquet
 
 FORECAST_COLUMNS = ("timestamp_utc", *PREDICTIONS)
 
@@ -29,14 +29,14 @@ def read_releases(spark: SparkSession, path: str) -> Releases:
     """Release CSV files, from a ``release_files`` table, a folder or a single file."""
     if _format_of(spark, path, "csv") == "csv":
         return Releases.from_folder(spark, path)
-    return Releases.from_table(conform(spark.read.parquet(path), "release_files"))
+    return Releases.from_table(read_parquet(spark, path, "release_files"))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """ZIP archives, from a ``release_archives`` table, a folder or a single file."""
     if _format_of(spark, path, "zip") == "zip":
         return read_archive_folder(spark.read, path)
-    return conform(spark.read.parquet(path), "release_archives")
+    return read_parquet(spark, path, "release_archives")
 
 
 def read_telemetry(
@@ -66,7 +66,7 @@ def read_telemetry(
 def read_targets(spark: SparkSession, path: str) -> DataFrame:
     """The target list, from a table or from CSV with a ``timestamp_utc`` column."""
     if _format_of(spark, path, "csv") == "parquet":
-        return conform(spark.read.parquet(path), "forecast_targets")
+        return read_parquet(spark, path, "forecast_targets")
     rows = spark.read.csv(
         path, header=True, escape='"', enforceSchema=False, recursiveFileLookup=True
     )
@@ -82,7 +82,7 @@ def read_submission_rows(spark: SparkSession, path: str) -> DataFrame:
     fails validation without stopping the other teams' files.
     """
     if _format_of(spark, path, "csv") == "parquet":
-        return conform(spark.read.parquet(path), "submission_rows")
+        return read_parquet(spark, path, "submission_rows")
     texts = spark.read.text(
         path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV}"
     ).select(

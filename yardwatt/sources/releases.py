@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -12,9 +13,12 @@ from yardwatt.functions import delimited
 from yardwatt.functions.columns import all_computed_once, computed_once
 from yardwatt.functions.numbers import parse_number
 from yardwatt.functions.times import instant_to_utc, parse_time
+from yardwatt.operators.skew import spread_for_parsing
 from yardwatt.schema import READING, REQUIRED_READING_COLUMNS, MissingColumnsError
 from yardwatt.session import materialize
 
+_LOG = logging.getLogger(__name__)
+
 SEPARATOR = ";"
 
 # The header names of the export format for each column, preferred spelling first. Most exports
@@ -113,7 +117,8 @@ class Releases:
         files = _with_layout(texts.withColumn("header", F.get("text", 0)))
         body = F.explode(F.slice("text", 2, F.array_size("text"))).alias("line")
         described = (*identity, *_LAYOUT)
-        return cls(identity, files.select(*described, "missing"), files.select(*described, body))
+        lines = spread_for_parsing(files.select(*described, body))
+        return cls(identity, files.select(*described, "missing"), lines)
 
     @classmethod
     def from_folder(
@@ -192,11 +197,16 @@ class Releases:
         return rejected.select(*self.identity, "status", "missing")
 
     def require_usable_file(self) -> None:
-        """Refuse a delivery in which no file has all the required columns."""
-        if self.files.where(F.col("status") == "ok").isEmpty():
-            example = self.files.select("missing").first()
-            missing = "all of them" if example is None else example.missing
+        """Refuse a delivery in which no file has the required columns; warn if only some have."""
+        is_ok = F.col("status") == "ok"
+        lacking = F.min(F.when(F.col("status") == "missing_columns", F.col("missing")))
+        usable, rejected, missing = self.files.agg(
+            F.count_if(is_ok), F.count_if(~is_ok), F.coalesce(lacking, F.lit("all of them"))
+        ).first()
+        if not usable:
             raise MissingColumnsError(f"telemetry lacks required columns: {missing}")
+        if rejected:
+            _LOG.warning("Skipping %d files that lack required columns: %s", rejected, missing)
 
     def bad_lines(self) -> DataFrame:
         """The malformed lines of accepted files, with what is wrong with each."""

@@ -79,18 +79,17 @@ class StoredTable:
         """Store ``rows`` in place of the stored rows with the same keys."""
 
         def merged(stored: DataFrame) -> DataFrame:
-            new = rows.select(*keys, F.struct(*self.columns).alias("new"))
-            old = stored.select(*keys, F.struct(*self.columns).alias("old"))
-            newest = F.coalesce("new", "old").alias("row")
-            return new.join(old, keys, "full").select(newest).select("row.*")
+            new = rows.selectExpr(*keys, f"struct({', '.join(self.columns)}) AS new")
+            both = new.join(stored.selectExpr(*keys, "struct(*) AS old"), keys, "full")
+            return both.selectExpr("coalesce(new, old) AS newest").select("newest.*")
 
         self.revise(batch, merged, days)
 
     def _periods(self, folder: str, days: Days = None) -> set[str]:
-        found = {name for name in files.names_in(self.spark, folder) if name.startswith("period=")}
         if days is None:
-            return found
-        return found & {f"period={day // self.period_days}" for day in days}
+            return {n for n in files.names_in(self.spark, folder) if n.startswith("period=")}
+        wanted = {f"period={day // self.period_days}" for day in days}
+        return files.existing(self.spark, folder, wanted)
 
     def _read_periods(self, periods: Collection[str]) -> DataFrame:
         if not periods:
@@ -102,8 +101,9 @@ class StoredTable:
     def _by_period(self, rows: DataFrame) -> DataFrame:
         """Group rows for writing. Rebalancing splits a large period over many tasks."""
         day = F.lit(0) if self.time_column is None else day_number(self.time_column)
-        period = F.floor(day / self.period_days).alias("period")
-        return rows.select(*self.columns, period).hint("rebalance", "period")
+        period = F.floor(day / self.period_days)
+        stored = rows.selectExpr(*self.columns).withColumn("period", period)
+        return stored.hint("rebalance", "period")
 
     def _publish(self, batch: str, staged: str) -> None:
         schema = ddl({**self.columns, "period": "bigint"})

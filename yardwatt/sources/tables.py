@@ -21,6 +21,11 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return with_types(rows, declared).selectExpr(*declared)
 
 
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the Parquet files at a path as the input table of that name."""
+    return conform(spark.read.parquet(path), name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables from a data folder."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), name)
+    return read_parquet(spark, table_path(data_dir, name), name)
