@@ -5,13 +5,15 @@ from dataclasses import replace
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import ArithmeticException
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tests import awkward
-from tests.support import assert_same_rows, at, stated
+from tests.support import assert_same_rows, at, column, series, stated
 from yardwatt import cli
 from yardwatt.models import load
-from yardwatt.models.boosting import BoostedModels, ModelNotFoundError
+from yardwatt.models.boosting import BoostedModels, ModelNotFoundError, ModelSpec
 from yardwatt.operators.features import DAY_AHEAD_FEATURES
 from yardwatt.plans import compact, explore, forecasts, ingest, leaderboard, requests, training_data
 from yardwatt.queries import baselines, ingestion
@@ -56,10 +58,12 @@ def test_ingesting_again_adds_nothing(spark, paths, tmp_path):
     assert sorted(quarantined["file_id"].to_pylist()) == [8, 8, 9, 9]
 
 
-def test_clean_readings_are_stored_in_order(spark, paths, tmp_path):
+def test_clean_readings_are_stored_in_order_and_never_over_their_input(spark, paths, tmp_path):
     ingest.clean_telemetry(spark, paths["container_readings"], str(tmp_path))
     stored = pq.read_table(sorted((tmp_path / "clean_readings").glob("part-*"))).to_pandas()
     assert is_sorted(stored, [*HOUR_KEY, "container_id", "visit_id"])
+    with pytest.raises(FileExistsError, match="is an input"):
+        ingest.clean_telemetry(spark, str(tmp_path / "clean_readings"), str(tmp_path))
 
 
 def test_training_data_goes_to_two_places_and_needs_no_targets(spark, awkward_dir, paths, tmp_path):
@@ -145,6 +149,15 @@ def test_loaded_models_predict_as_before_and_insist_on_their_features(spark, awk
         loaded.predict(rows.drop("power_w_lag_48"))
 
 
+def test_a_failed_fit_leaves_the_saved_models_in_place(spark, tmp_path):
+    rows = series(spark, x=[1, 2], power_w=[5, 5]).withColumn("split", F.lit("train"))
+    specs = [ModelSpec("predicted_w", ["x"], FEW_TREES)]
+    BoostedModels.fit(rows, specs).save(str(tmp_path))
+    with pytest.raises(ArithmeticException):
+        BoostedModels.fit(rows.withColumn("x", F.rand() / 0), specs).save(str(tmp_path))
+    assert column(BoostedModels.load(spark, str(tmp_path)).predict(rows), "predicted_w") == [5, 5]
+
+
 def test_requests_are_not_answered_without_a_saved_model(spark, paths, tmp_path):
     with pytest.raises(ModelNotFoundError, match="No saved model"):
         requests.score_requests(spark, paths["scoring_requests"], str(tmp_path), str(tmp_path))

@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -25,6 +26,16 @@ STATED = [
 ROUNDED = {evaluation.finalize_forecasts: 1.1e-6}
 
 
+@pytest.fixture(scope="module", autouse=True)
+def run_selected_queries_together(request, result_of):
+    """Small queries leave most cores idle. One that fails here is run again by its own test."""
+    with ThreadPoolExecutor(4) as pool:
+        for test in request.session.items:
+            if test.module is request.module:
+                chosen = test.callspec.params
+                pool.submit(result_of, chosen["query"], request.getfixturevalue(chosen["data_dir"]))
+
+
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(result_of, data_dir, query):
     expected = run_sql(sql.statement(query.__name__), data_dir)

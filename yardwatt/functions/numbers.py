@@ -45,9 +45,7 @@ def plain_decimal(value: Column | str) -> Column:
     return F.concat(sign, F.regexp_replace(pointed, r"\.?0*\z", ""))
 
 
-def clip(
-    value: Column | str, lower: Column | float, upper: Column | float = math.inf
-) -> Column:
+def clip(value: Column | str, lower: Column | float, upper: Column | float = math.inf) -> Column:
     """Move a value inside its bounds. A null value stays null, and a null bound does not bind."""
     value = as_column(value)
     return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)

@@ -154,9 +154,10 @@ def predict_holdout(
         return held_out
 
     by_model = _for_each_fit(rows, specs, keys, forecast, _with_doubles(rows.schema, names))
+    hour = [*keys, "ts"]
+    values = (F.expr(f"max({name}) AS {name}") for name in by_model.columns if name not in hour)
     # Partitioned by series, the rows are also ready for the windows that score them.
-    together = by_model.repartition(*keys).groupBy(rows.columns)
-    return together.agg(*(F.max(name).alias(name) for name in names))
+    return by_model.repartition(*keys).groupBy(hour).agg(*values)
 
 
 @dataclass(frozen=True)
@@ -180,8 +181,9 @@ class BoostedModels:
         return BoostedModels(checkpoint(self.trees), self.features)
 
     def save(self, path: str) -> None:
-        """Write the trees and the feature lists, replacing models saved there before."""
-        write_table(self.trees, path, "trees")
+        """Write the trees and the feature lists. Older models stay until the fit has succeeded."""
+        replaces_models = files.exists(self.trees.sparkSession, _features_path(path))
+        write_table(checkpoint(self.trees) if replaces_models else self.trees, path, "trees")
         files.write_text(self.trees.sparkSession, _features_path(path), json.dumps(self.features))
 
     @classmethod

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from yardwatt.session import checkpoint
+from yardwatt.session import checkpoint, count_input_files
 
 _MIN_PARTITIONS = 4
 _ROWS_PER_PARTITION = 500_000
@@ -30,7 +30,7 @@ def spread_for_parsing(rows: DataFrame) -> DataFrame:
     files, as any large one is, are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if 0 < count_input_files(rows) < cores else rows
 
 
 def spread_groups(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 6) -> GroupedData:

@@ -57,6 +57,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """How many files are behind ``rows``, without fetching their names one by one from the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -20,10 +20,14 @@ CSV_OPTIONS = {
 
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier result, but nothing that someone else put in its place."""
-    for name in files.names_in(rows.sparkSession, path):
-        if not name.startswith(("part-", "_", ".")):
+    """A writer that replaces an earlier result, but neither foreign files nor its own input."""
+    earlier = {n for n in files.names_in(rows.sparkSession, path) if not n.startswith(("_", "."))}
+    for name in earlier:
+        if not name.startswith("part-"):
             raise FileExistsError(f"{path} holds {name}, which is not part of an earlier result")
+    # Spark gives every file that it writes a unique name.
+    if earlier and earlier & {source.rpartition("/")[2] for source in rows.inputFiles()}:
+        raise FileExistsError(f"{path} is an input of this job; choose another output folder")
     return rows.write.mode("overwrite")
 
 

@@ -183,7 +183,8 @@ class Releases:
     def report(self) -> DataFrame:
         """Per file, its status and how many of its lines are bad or short."""
         file_id = self.identity[0]
-        counts = self._split_lines().groupBy(file_id).agg(
+        lines_by_file = self._split_lines().groupBy(file_id)
+        counts = lines_by_file.agg(
             F.count("*").alias("data_lines"),
             F.count("fault").alias("bad_lines"),
             F.count_if(F.array_size("fields") < F.col("width")).alias("short_lines"),

@@ -107,7 +107,8 @@ class RequestStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: str) -> None:
         super().__init__(spark, folder)
-        self.model = BoostedModels.load(spark, model)
+        # The stream keeps its own copy, so retraining cannot change the model under it.
+        self.model = BoostedModels.load(spark, model).checkpoint()
         columns = {**ANSWER, "requested_at": "timestamp_ntz", "error": "string"}
         self.answers = StoredTable(
             spark, f"{folder}/answers", columns, time_column="requested_at", period_days=1

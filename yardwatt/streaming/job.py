@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from yardwatt.schema import TABLES, ddl
+from yardwatt.session import count_input_files
 from yardwatt.sources import files
 from yardwatt.sources.outputs import write_table
 
@@ -71,6 +72,6 @@ class StreamJob(ABC):
             file_count = batches * self.spark.sparkContext.defaultParallelism
             rows_per_file = math.ceil(table.count() / file_count)
             write_table(table, self.folder, "replayed", maxRecordsPerFile=rows_per_file)
-        written = len(self.spark.read.schema(table.schema).parquet(landing).inputFiles())
+        written = count_input_files(self.spark.read.schema(table.schema).parquet(landing))
         self.start(landing, files_per_batch=math.ceil(written / batches)).awaitTermination()
         return self.result()
