@@ -168,6 +168,14 @@ def test_a_stream_stopped_after_writing_a_batch_does_not_count_it_twice(
     assert_same_rows(resumed.result(), expected)
 
 
+def test_a_replay_takes_several_batches_and_a_second_one_adds_nothing(spark, tmp_path):
+    table = spark_table(spark, "container_readings", [reading(hour % 4) for hour in range(48)])
+    for _ in range(2):
+        loads = telemetry.HourlyLoadStream(spark, str(tmp_path)).replay(table.coalesce(1))
+        assert column(loads, "reading_count") == [12] * 4
+    assert len(list(tmp_path.glob("hourly_load/_applied/batch-*"))) == 3
+
+
 def test_readings_without_a_time_are_quarantined(spark, tmp_path):
     source = deliver(tmp_path / "in", [reading(0), reading(None, visit_id="lost")])
     assert follow.follow_readings(spark, source, "clean_readings", str(tmp_path)).count() == 1

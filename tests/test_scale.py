@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, series
 from yardwatt import session
 from yardwatt.models import load
 from yardwatt.models.boosting import BoostedModels, ModelSpec
-from yardwatt.operators.skew import join_lookup, rank_within
+from yardwatt.operators.skew import join_lookup, rank_within, salted_join
 from yardwatt.queries import baselines, features, forecasting, profiles
 from yardwatt.queries import series as hourly
 
@@ -38,7 +38,9 @@ def test_the_load_reads_three_columns_and_pushes_its_filter_down(spark, configur
     [
         baselines.seasonal_naive_forecast,
         baselines.as_received_forecast,
+        baselines.calibrated_p90,
         baselines.compare_naive_blends,
+        baselines.daily_peak_hours,
         features.backtest_features,
         features.hardware_mix_features,
         forecasting.holdout_backtest,
@@ -64,16 +66,34 @@ def test_all_windows_of_the_feature_frame_share_one_shuffle(spark, configured, a
     assert "Exchange" not in between_windows
 
 
-def test_a_hot_key_is_split_when_joined_to_an_aggregated_lookup(spark, configured):
+@pytest.fixture
+def hot_rows(spark, configured):
+    """Rows of which a third share a key, in a session that takes them for large data."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 997).alias("key")
-    rows = spark.range(0, 60_000, numPartitions=8).select("id", key)
     tiny_thresholds = {
         "spark.sql.shuffle.partitions": "40",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with configured(NO_BROADCAST | tiny_thresholds):
-        assert "skew=true" in final_plan(join_lookup(rows, rows.groupBy("key").count(), "key"))
+        yield spark.range(0, 60_000, numPartitions=8).select("id", key)
+
+
+def largest_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_a_hot_key_is_split_when_joined_to_an_aggregated_lookup(hot_rows):
+    assert "skew=true" in final_plan(join_lookup(hot_rows, hot_rows.groupBy("key").count(), "key"))
+
+
+def test_salting_spreads_a_hot_key_and_changes_no_row(hot_rows):
+    lookup = hot_rows.where("key < 900").groupBy("key").agg(F.min("id").alias("first_id"))
+    joined = salted_join(hot_rows, lookup, "key", salt_by=["id"])
+    assert largest_task(joined) < 10_000
+    assert_same_rows(joined, hot_rows.join(lookup, "key", "left"))
 
 
 def test_ranks_are_exact_when_a_group_spans_many_ranges(spark, configured):
@@ -90,8 +110,7 @@ def test_a_busy_terminal_is_scored_by_many_tasks(spark):
     spec = ModelSpec("predicted_w", ["x"], replace(load.BACKTEST, trees=5))
     model = BoostedModels.fit(hours.withColumn("split", F.lit("train")), [spec]).checkpoint()
     scored = model.predict(hours, rows_per_task=25)
-    task_sizes = [row[1] for row in scored.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(task_sizes) < 400 / 3
+    assert largest_task(scored) < 400 / 3
     assert_same_rows(scored, model.predict(hours))
 
 

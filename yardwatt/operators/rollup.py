@@ -28,7 +28,7 @@ COMPACT_INPUTS = (*LOAD_INPUTS, "container_id", "visit_id", "ambient_c", "setpoi
 
 
 def by_hour(readings: DataFrame, *keys: Column | str) -> GroupedData:
-    """Group readings by terminal, the hour they fall in, and any further keys."""
+    """Group the timed readings by terminal, the hour they fall in, and any further keys."""
     return readings.withColumn("ts", hour_bucket("ts")).groupBy(*HOUR_KEY, *keys)
 
 

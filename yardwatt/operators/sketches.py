@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from yardwatt.functions.numbers import clip
 from yardwatt.operators.profiling import NUMERIC_COLUMNS, QUARTILES, numeric_view, row_per_column
+from yardwatt.operators.skew import salted_join
 from yardwatt.operators.timeline import GLITCH_QUANTILES
-from yardwatt.schema import TEMPERATURES
+from yardwatt.schema import READING, TEMPERATURES
 
 ID_COUNTS = {"containers": "container_id", "visits": "visit_id", "customers": "customer_id"}
 
@@ -82,14 +83,19 @@ def _bounds_of(name: str) -> tuple[Column, Column]:
     return bounds[0], bounds[1]
 
 
-def clip_spikes(cleaned: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Move single temperature readings inside their terminal's stored ``spike_bounds``."""
+def with_bounds(cleaned: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Put each reading beside its terminal's ``spike_bounds``."""
+    return salted_join(cleaned, bounds, "terminal_id", salt_by=["ts", *TEMPERATURES])
+
+
+def clip_spikes(bounded: DataFrame) -> DataFrame:
+    """The readings of ``with_bounds``, with their temperatures moved inside the bounds."""
     clipped = {name: clip(name, *_bounds_of(name)) for name in TEMPERATURES}
-    return cleaned.join(bounds, "terminal_id", "left").withColumns(clipped).select(cleaned.columns)
+    return bounded.withColumns(clipped).select(*READING)
 
 
-def spike_report(cleaned: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Per terminal and temperature, the stored bounds and exactly how many readings they move."""
+def spike_report(bounded: DataFrame) -> DataFrame:
+    """Per terminal and temperature, the bounds and exactly how many readings they move."""
 
     def figures(name: str) -> dict[str, Column]:
         lower, upper = _bounds_of(name)
@@ -101,5 +107,5 @@ def spike_report(cleaned: DataFrame, bounds: DataFrame) -> DataFrame:
             "lowered_rows": F.count_if(F.col(name) > upper),
         }
 
-    terminals = cleaned.join(bounds, "terminal_id").groupBy("terminal_id")
-    return row_per_column(terminals, TEMPERATURES, figures).where(F.col("value_count") > 0)
+    report = row_per_column(bounded.groupBy("terminal_id"), TEMPERATURES, figures)
+    return report.where(F.col("value_count") > 0)

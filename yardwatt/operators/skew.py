@@ -23,6 +23,19 @@ def join_lookup(
     return rows.join(lookup.hint("rebalance"), keys, how)
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, salt_by: Sequence[str], salts: int = 8
+) -> DataFrame:
+    """Left-join with each key's rows dealt over ``salts`` copies of its lookup row.
+
+    Use this before aggregating by the same key. Adaptive execution would leave a hot key whole
+    there, to save the next shuffle; once salted, it is free to split the parts further.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def spread_for_parsing(rows: DataFrame) -> DataFrame:
     """Use every core on text that comes from fewer files than there are cores.
 

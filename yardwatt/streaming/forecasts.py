@@ -25,6 +25,7 @@ class NaiveForecastStream(StreamJob):
     """
 
     name = "naive_forecast"
+    source_columns = ("terminal_id", *rollup.LOAD_INPUTS)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -69,6 +70,7 @@ class BandAlertStream(StreamJob):
     """
 
     name = "alerts"
+    source_columns = ("terminal_id", *rollup.LOAD_INPUTS)
 
     _SUMS = {name.replace("_kw", "_w"): age for name, age in naive.LOAD_AGES.items()}
 

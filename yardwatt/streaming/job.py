@@ -2,6 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     source_table: ClassVar[str] = "container_readings"
+    # Spark cannot see which columns a micro-batch will need, so a job that needs few names them.
+    source_columns: ClassVar[Sequence[str]] = ()
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -47,7 +50,9 @@ class StreamJob(ABC):
 
     def read(self, reader: DataStreamReader, source: str) -> DataFrame:
         """The stream of Parquet files in a folder, with the source table's declared schema."""
-        return reader.schema(ddl(TABLES[self.source_table])).parquet(source)
+        declared = TABLES[self.source_table]
+        needed = {name: declared[name] for name in self.source_columns or declared}
+        return reader.schema(ddl(needed)).parquet(source)
 
     def start(
         self, source: str, files_per_batch: int | None = None, interval: str | None = None
@@ -67,11 +72,12 @@ class StreamJob(ABC):
 
     def replay(self, table: DataFrame, batches: int = 3) -> DataFrame:
         """Backfill from a stored table by streaming all its rows in about that many batches."""
-        landing = f"{self.folder}/replayed"
+        landing = f"{self.folder}/replayed/{self.name}"
         if not files.exists(self.spark, f"{landing}/_SUCCESS"):
             file_count = batches * self.spark.sparkContext.defaultParallelism
             rows_per_file = math.ceil(table.count() / file_count)
-            write_table(table, self.folder, "replayed", maxRecordsPerFile=rows_per_file)
+            rows = table.select(*(self.source_columns or table.columns))
+            write_table(rows, f"{self.folder}/replayed", self.name, maxRecordsPerFile=rows_per_file)
         written = count_input_files(self.spark.read.schema(table.schema).parquet(landing))
         self.start(landing, files_per_batch=math.ceil(written / batches)).awaitTermination()
         return self.result()

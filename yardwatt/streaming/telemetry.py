@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from yardwatt.functions.numbers import kilowatts, or_zero
-from yardwatt.functions.times import hour_bucket
+from yardwatt.functions.numbers import finite, kilowatts, or_zero
+from yardwatt.functions.times import floor_hour
 from yardwatt.operators import cleaning, rollup
 from yardwatt.operators.skew import join_lookup
 from yardwatt.plans.incremental import Delivery, HourlyStore
 from yardwatt.schema import HOUR_COLUMNS, HOUR_KEY, READING
-from yardwatt.session import cached
+from yardwatt.session import cached, run_together
 from yardwatt.sources.archives import archive_readings, read_archive_folder, unusable_archives
 from yardwatt.sources.outputs import write_table
 from yardwatt.sources.stored import StoredTable, days_of
@@ -31,10 +31,13 @@ class CleanReadingsStream(StreamJob):
         self.table = StoredTable(spark, f"{folder}/clean_readings", columns, period_days=1)
 
     def apply(self, batch_name: str, batch: DataFrame) -> None:
-        write_table(batch.where(F.isnull("ts")), f"{self.folder}/quarantine", f"batch={batch_name}")
-        distinct = cleaning.distinct_readings(batch)
+        distinct, timeless = cleaning.distinct_readings(batch), batch.where(F.isnull("ts"))
         cleaned = cleaning.clip_power(distinct.withColumn("reported_power_w", F.col("power_w")))
-        self.table.insert_new(cleaned, list(self.table.columns), days_of(batch))
+        run_together(
+            self.spark,
+            lambda: self.table.insert_new(cleaned, list(self.table.columns), days_of(batch)),
+            lambda: write_table(timeless, f"{self.folder}/quarantine", f"batch={batch_name}"),
+        )
 
     def result(self) -> DataFrame:
         return self.table.read().select(*READING)
@@ -60,6 +63,7 @@ class HourlyLoadStream(StreamJob):
     """Keeps each terminal's hourly load current by adding every batch's sums to the stored ones."""
 
     name = "hourly_load"
+    source_columns = ("terminal_id", *rollup.LOAD_INPUTS)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -105,7 +109,13 @@ class ArchiveLoadStream(StreamJob):
     def apply(self, batch_name: str, batch: DataFrame) -> None:
         archives = batch.dropDuplicates(["archive_id"])
         listing = f"{self.folder}/unusable_archives"
-        write_table(unusable_archives(archives), listing, f"batch={batch_name}")
+        run_together(
+            self.spark,
+            lambda: self._add_archives(batch_name, archives),
+            lambda: write_table(unusable_archives(archives), listing, f"batch={batch_name}"),
+        )
+
+    def _add_archives(self, batch_name: str, archives: DataFrame) -> None:
         readings = archive_readings(archives, "archive_id", columns=rollup.LOAD_INPUTS)
         with cached(rollup.hourly_power(readings, "archive_id")) as shares:
             days = days_of(shares)
@@ -129,6 +139,7 @@ class LatestStateStream(StreamJob):
     """
 
     name = "latest_state"
+    source_columns = ("terminal_id", *rollup.LOAD_INPUTS, "visit_id", "ambient_c")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -139,19 +150,17 @@ class LatestStateStream(StreamJob):
         self.state = StoredTable(spark, f"{folder}/latest_state", state, time_column=None)
 
     def apply(self, batch_name: str, batch: DataFrame) -> None:
-        arrived = cleaning.timed_readings(batch).select(
-            "terminal_id",
-            hour_bucket("ts").alias("ts"),
-            "visit_id",
-            "power_w",
-            F.col("ambient_c").alias("ambient_total"),
-            F.isnotnull("ambient_c").cast("bigint").alias("ambient_count"),
+        arrived = rollup.by_hour(batch, "visit_id").agg(
+            F.sum(finite("power_w")).alias("power_w"),
+            F.sum(finite("ambient_c")).alias("ambient_total"),
+            F.count(finite("ambient_c")).alias("ambient_count"),
         )
 
         def keep_latest_hour(stored: DataFrame) -> DataFrame:
-            latest = arrived.unionByName(stored).groupBy("terminal_id").agg(F.max("ts").alias("ts"))
-            kept, new = (join_lookup(rows, latest, HOUR_KEY, "semi") for rows in (stored, arrived))
-            return add_up(kept, new, [*HOUR_KEY, "visit_id"])
+            times = batch.select(HOUR_KEY).union(stored.select(HOUR_KEY))
+            latest = times.groupBy("terminal_id").agg(floor_hour(F.max("ts")).alias("ts"))
+            visits = add_up(stored, arrived, [*HOUR_KEY, "visit_id"])
+            return join_lookup(visits, latest, HOUR_KEY, "left_semi")
 
         self.visits.revise(batch_name, keep_latest_hour)
         state = (
