@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, reading, stated, write_tables
 from yardwatt.operators.features import COMPACT_FEATURES
 from yardwatt.queries import forecasting, ingestion, streams
 from yardwatt.schema import HOUR_KEY
@@ -196,6 +196,12 @@ def test_peak_probability_ranks_peaks_above_other_hours(frame_of, sample_dir):
     assert (peaks[:, None] > others).mean() > 0.7
 
 
+def test_a_flat_load_is_always_at_its_peak(spark, tmp_path):
+    flat = write_tables(tmp_path, container_readings=[reading(hour) for hour in range(1000)])
+    hours = forecasting.peak_hour_probability(spark, flat).select("is_peak", "peak_probability")
+    assert list(map(tuple, hours.distinct().collect())) == [(True, 1.0)]
+
+
 def test_the_compact_model_beats_the_mean(frame_of, data_dir):
     predicted = frame_of(forecasting.compact_validation, data_dir)
     rows = row_for_row(predicted, held_out_rows("compact_features", data_dir, "mean"))

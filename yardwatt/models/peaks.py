@@ -4,13 +4,14 @@ A single terminal has seen few peaks. Measuring every input against the terminal
 period puts large and small terminals on one scale, so they can share what they have seen.
 """
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardwatt.functions.numbers import or_zero, rounded
+from yardwatt.functions.numbers import DECIMALS, or_zero
 from yardwatt.operators.features import POWER_LAGS
 from yardwatt.operators.splits import PEAK_QUANTILE, is_train, train_quantile
 from yardwatt.session import checkpoint
@@ -22,7 +23,7 @@ _CONDITIONS = ("container_count_lag_24", "ambient_c_lag_24", "temp_delta_lag_24"
 _MAX_DEVIATIONS = 6.0
 
 
-def _over_train(aggregate, name: str, *keys: str) -> Column:
+def _over_train(aggregate: Callable[[Column], Column], name: str, *keys: str) -> Column:
     return aggregate(F.when(is_train(), F.col(name))).over(Window.partitionBy("terminal_id", *keys))
 
 
@@ -41,6 +42,17 @@ def _signals() -> dict[str, Column]:
     return {f"_signal_{name}": signal for name, signal in signals.items()}
 
 
+def _fit_log_odds(train: DataFrame, signals: list[str]) -> Column:
+    """The fitted log-odds of a peak. Rounded coefficients do not depend on the order of tasks."""
+    if train.isEmpty():
+        return F.lit(0.0)
+    vectors = VectorAssembler(inputCols=signals, outputCol="features").transform(train)
+    examples = vectors.withColumn("label", F.col("is_peak").cast("double"))
+    model = LogisticRegression(regParam=0.01, family="binomial").fit(examples)
+    intercept, *slopes = (round(float(c), DECIMALS) for c in (model.intercept, *model.coefficients))
+    return intercept + sum(slope * F.col(name) for slope, name in zip(slopes, signals))
+
+
 def add_peak_probability(rows: DataFrame, peak_quantile: float = PEAK_QUANTILE) -> DataFrame:
     """Add ``is_peak`` and ``peak_probability`` to feature rows, learning from the train rows only.
 
@@ -57,10 +69,6 @@ def add_peak_probability(rows: DataFrame, peak_quantile: float = PEAK_QUANTILE)
         .where(F.col("_peak_w").isNotNull())
         .withColumns(signals | {"is_peak": F.col("power_w") >= F.col("_peak_w")})
     )
-    if labelled.isEmpty():
-        return labelled.select(*rows.columns, "is_peak", F.lit(0.0).alias("peak_probability"))
-    vectors = VectorAssembler(inputCols=list(signals), outputCol="features").transform(labelled)
-    examples = vectors.where(is_train()).withColumn("label", F.col("is_peak").cast("double"))
-    model = LogisticRegression(regParam=0.01, family="binomial").fit(examples)
-    probability = rounded(vector_to_array(F.col("probability"))[1]).alias("peak_probability")
-    return model.transform(vectors).select(*rows.columns, "is_peak", probability)
+    log_odds = _fit_log_odds(labelled.where(is_train()), list(signals))
+    probability = (1 / (1 + F.exp(-log_odds))).alias("peak_probability")
+    return labelled.select(*rows.columns, "is_peak", probability)

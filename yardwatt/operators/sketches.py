@@ -1,10 +1,9 @@
 """Estimates from mergeable sketches, for tables on which exact profiles cost too much.
 
-Figures with totals are sketched once per terminal and day, and the totals merge those sketches. So
-the readings are scanned once, and a busy terminal is split over as many groups as it has days.
+Each task sketches its own rows, so only sketches of bounded size are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardwatt.functions.numbers import clip
@@ -16,31 +15,24 @@ from yardwatt.schema import READING, TEMPERATURES
 ID_COUNTS = {"containers": "container_id", "visits": "visit_id", "customers": "customer_id"}
 
 
-def _by_day(readings: DataFrame) -> GroupedData:
-    return readings.groupBy("terminal_id", F.col("ts").cast("date").alias("load_date"))
-
-
-def approx_quartiles(readings: DataFrame, sketch_size: int = 10_000) -> DataFrame:
+def approx_quartiles(readings: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Quartiles of each numeric column per terminal, and overall under a null terminal.
 
-    Counts and extremes are exact. At the default size, a quartile's rank is within 0.03% of the
-    values in 99 of 100 cases (Karnin, Lang and Liberty, 2016).
+    Counts and extremes are exact. A quartile's rank is off by at most ``1 / accuracy`` of the
+    values (Greenwald and Khanna, 2001).
     """
-    days = _by_day(numeric_view(readings)).agg(
-        *(F.kll_sketch_agg_double(name, sketch_size).alias(name) for name in NUMERIC_COLUMNS)
-    )
-    estimates = (
-        F.kll_sketch_get_quantile_double("sketch", F.lit(quantile)).alias(name)
-        for name, quantile in {"min_value": 0.0, **QUARTILES, "max_value": 1.0}.items()
-    )
-    return (
-        days.rollup("terminal_id")
-        .agg(*(F.kll_merge_agg_double(name, sketch_size).alias(name) for name in NUMERIC_COLUMNS))
-        .unpivot("terminal_id", list(NUMERIC_COLUMNS), "column_name", "sketch")
-        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
-        .where(F.col("value_count") > 0)
-        .select("terminal_id", "column_name", "value_count", *estimates)
-    )
+
+    def figures(name: str) -> dict[str, Column]:
+        estimates = F.percentile_approx(name, list(QUARTILES.values()), accuracy)
+        return {
+            "value_count": F.count(name),
+            "min_value": F.min(name),
+            **{label: estimates[index] for index, label in enumerate(QUARTILES)},
+            "max_value": F.max(name),
+        }
+
+    terminals = numeric_view(readings).rollup("terminal_id")
+    return row_per_column(terminals, NUMERIC_COLUMNS, figures).where(F.col("value_count") > 0)
 
 
 def approx_distinct_counts(readings: DataFrame, precision: int = 14) -> DataFrame:
@@ -54,11 +46,13 @@ def approx_distinct_counts(readings: DataFrame, precision: int = 14) -> DataFram
         # The sketch would skip empty text, which is an id like any other, so it is fed hashes.
         hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
         sketches.append(F.theta_sketch_agg(hashed, precision).alias(name))
-    timed = readings.where(F.col("ts").isNotNull())
-    days = _by_day(timed).agg(F.count("*").alias("row_count"), *sketches)
-    merged = days.cube("terminal_id", "load_date").agg(
-        F.sum("row_count").alias("row_count"),
-        *(F.theta_union_agg(name, precision).alias(name) for name in ID_COUNTS),
+    unions = (F.theta_union_agg(name, precision).alias(name) for name in ID_COUNTS)
+    merged = (
+        readings.where(F.col("ts").isNotNull())
+        .groupBy("terminal_id", F.col("ts").cast("date").alias("load_date"))
+        .agg(F.count("*").alias("row_count"), *sketches)
+        .cube("terminal_id", "load_date")
+        .agg(F.sum("row_count").alias("row_count"), *unions)
     )
     estimates = {name: F.theta_sketch_estimate(name).cast("bigint") for name in ID_COUNTS}
     return merged.withColumns(estimates)
@@ -67,8 +61,7 @@ def approx_distinct_counts(readings: DataFrame, precision: int = 14) -> DataFram
 def spike_bounds(cleaned: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per terminal, the estimated extreme quantiles of each temperature as ``<name>_bounds``.
 
-    These bounds change data, so they come from a sketch whose rank error is certain to stay below
-    ``1 / accuracy`` (Greenwald and Khanna, 2001).
+    The tails need a finer sketch than quartiles do.
     """
     return cleaned.groupBy("terminal_id").agg(
         *(
