@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import DataFrame, SparkSession
 
 from yardwatt.queries import sql
@@ -23,6 +24,15 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+# Every example is a Spark job, so they are few and large, and failures are not shrunk.
+few_large_examples = settings(
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=[HealthCheck.too_slow],
+)
+
 # A Monday.
 START = datetime.datetime(2024, 1, 1)
 

@@ -6,7 +6,16 @@ from pytest import approx
 
 from tests.support import at, column, reading, series, spark_table
 from yardwatt.functions.statistics import pearson
-from yardwatt.operators import cleaning, features, naive, rollup, scoring, splits, timeline
+from yardwatt.operators import (
+    cleaning,
+    features,
+    insights,
+    naive,
+    rollup,
+    scoring,
+    splits,
+    timeline,
+)
 from yardwatt.schema import MissingColumnsError
 
 GAPPY = [None, 10, None, None, 40, None]
@@ -134,6 +143,20 @@ def test_scores_of_a_floored_forecast(spark):
     assert tuple(report) == approx((1, 5, 24, 8, 800**0.5, 0.96, 8, 92))
 
 
+def test_business_answers_apply_to_any_forecast(spark):
+    forecast = series(
+        spark,
+        pred_power_kw=[100, 100, 100, 200, None],
+        pred_p90_kw=[110, 160, 110, 220, None],
+        actual_kw=[115, 116, 84, None, 50],
+    )
+    statuses = column(insights.add_tolerance_band(forecast), "status")
+    assert statuses == ["inside", "above", "below", "unknown", "unknown"]
+    peaks = insights.daily_peak_hours(forecast, history=series(spark, load_kw=[150, 150]))
+    assert column(peaks, "risk", order="day_rank") == ["likely", "possible"]
+    assert column(insights.energy_cost(forecast), "cost_eur", order="forecast_date") == [100, 100]
+
+
 def test_day_ahead_features_ignore_the_last_day_and_other_terminals(spark):
     def history(hour, **changes):
         return reading(hour, power_w=float(hour), ambient_c=hour % 7.0) | changes

@@ -4,20 +4,16 @@ import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from hypothesis import Phase, example, given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from tests import awkward, plain
+from tests.support import few_large_examples
 from yardwatt.functions.delimited import split_fields
 from yardwatt.functions.numbers import parse_number, plain_decimal
 from yardwatt.functions.times import floor_hour, iso_utc, parse_time
 from yardwatt.queries import ingestion
 
-# Every example is a Spark job, so they are few and large, and failures are not shrunk.
-few_large_batches = settings(
-    max_examples=8, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate]
-)
-
 
 def batches(values):
     return st.lists(values, min_size=60, max_size=60)
@@ -33,7 +29,7 @@ def test_numbers_take_a_comma_or_a_point_but_no_unit(spark):
     assert evaluate(spark, parse_number("value"), texts) == [1.5, None, None, None, 1000, None]
 
 
-@few_large_batches
+@few_large_examples
 @given(batches(st.text("019 +-.,eEdf", max_size=6)))
 @example(list(awkward.ODD_NUMBERS))
 def test_numbers_agree_with_python(spark, texts):
@@ -53,7 +49,7 @@ TIME_PARTS = (
 )
 
 
-@few_large_batches
+@few_large_examples
 @given(batches(st.tuples(*map(st.sampled_from, TIME_PARTS)).map("".join)))
 @example(list(awkward.ODD_TIMES))
 def test_times_agree_with_python(spark, texts):
@@ -72,7 +68,7 @@ def test_decimals_are_written_without_exponent_or_trailing_zeros(spark):
     assert evaluate(spark, plain_decimal("value"), values, "double") == texts
 
 
-@few_large_batches
+@few_large_examples
 @given(batches(st.text('ab;" ', max_size=9)))
 def test_fields_agree_with_reading_character_by_character(spark, lines):
     assert evaluate(spark, split_fields("value", ";"), lines) == [plain.fields(t) for t in lines]

@@ -1,6 +1,6 @@
 """Business answers drawn from loads and forecasts: peaks, cost, warnings and patterns."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardwatt.functions.numbers import kilowatts, or_zero, rounded
@@ -23,6 +23,13 @@ _NOISE_KW = 1e-9
 LOAD_FACTORS = (*COUNTS, *TEMPERATURES, "temp_delta_c", *WEATHER_MEASURES)
 
 
+def _is_informed(forecast: DataFrame) -> Column:
+    """Whether a row predicts anything. The naive forecast's 0 for lack of data does not."""
+    if "basis" in forecast.columns:
+        return F.col("basis") != "none"
+    return F.col("pred_power_kw").isNotNull()
+
+
 def daily_peak_hours(
     forecast: DataFrame, history: DataFrame, peak_quantile: float = PEAK_QUANTILE
 ) -> DataFrame:
@@ -36,7 +43,7 @@ def daily_peak_hours(
     point, threshold = rounded("pred_power_kw"), rounded("peak_threshold_kw")
     day = Window.partitionBy("terminal_id", F.col("ts").cast("date")).orderBy(point.desc(), "ts")
     return (
-        forecast.where(F.col("basis") != "none")
+        forecast.where(_is_informed(forecast))
         .join(thresholds, "terminal_id")
         .where(rounded("pred_p90_kw") >= threshold)
         .select(
@@ -83,7 +90,7 @@ def add_tolerance_band(
     lower, upper = (factor * F.col("pred_power_kw") for factor in normal_range)
     actual = F.col("actual_kw")
     status = (
-        F.when(actual.isNull() | (F.col("basis") == "none"), "unknown")
+        F.when(actual.isNull() | ~_is_informed(forecast), "unknown")
         .when(actual - upper > _NOISE_KW, "above")
         .when(lower - actual > _NOISE_KW, "below")
         .otherwise("inside")
