@@ -55,6 +55,14 @@ def test_weights_move_the_median(inputs):
     assert predict(boost(inputs, label, label, NOBODY, median)[0], inputs[:1]) == [2.0]
 
 
+@pytest.mark.parametrize("share_on", [0.3, 0.7])
+def test_a_load_that_is_either_on_or_off_is_learnt(share_on):
+    is_on = np.arange(ROWS) < share_on * ROWS
+    inputs, label = is_on[:, None].astype(np.float32), 1000.0 * is_on
+    trees, _ = boost(inputs, label, EVERYONE, NOBODY, replace(SETTINGS, quantile=0.5))
+    assert predict(trees, inputs) == approx(label, abs=1)
+
+
 @pytest.mark.parametrize("label_when_missing", [0.0, 10.0])
 def test_missing_values_join_the_side_they_resemble(random, label_when_missing):
     inputs = random.choice([0, 1, np.nan], (ROWS, 1)).astype(np.float32)

@@ -11,6 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# A split that gains less is rounding noise.
+_MIN_GAIN = 1e-9
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -40,7 +43,10 @@ class Tree(NamedTuple):
 
 
 class _Candidates(NamedTuple):
-    """The splits worth trying, in groups of ``bins``, and the first that sends each row left."""
+    """The splits worth trying, in groups of ``bins`` rising thresholds on one feature.
+
+    ``row_bins`` holds, for each row and group, the first candidate that sends the row left.
+    """
 
     feature: np.ndarray
     threshold: np.ndarray
@@ -48,26 +54,29 @@ class _Candidates(NamedTuple):
     row_bins: np.ndarray
 
 
-def _candidates(features: np.ndarray, train: np.ndarray, bins: int) -> _Candidates:
-    """Cut each feature at its train quantiles.
+def _thresholds(known: np.ndarray, bins: int) -> np.ndarray:
+    """Cuts between a feature's values, or at its quantiles; padded with ones that pass all."""
+    cuts = np.unique(known)[:-1]
+    if len(cuts) > bins - 2:
+        cuts = np.quantile(known, np.linspace(0, 1, bins)[1:-1], method="lower")
+    return np.pad(cuts, (0, bins - len(cuts)), constant_values=np.finfo(np.float32).max)
 
-    Missing values are tried on both sides if training saw any; otherwise they follow the median.
-    """
-    groups = []
+
+def _candidates(features: np.ndarray, train: np.ndarray, bins: int) -> _Candidates:
+    """Missing values are tried on both sides if training saw any, and else follow the median."""
+    feature, threshold, missing_left, row_bins = [], [], [], []
     for index, column in enumerate(features.T):
         missing = np.isnan(column)
         known = column[train & ~missing]
-        cuts = np.unique(known)[:-1]
-        if len(cuts) > bins - 2:
-            cuts = np.quantile(known, np.linspace(0, 1, bins)[1:-1], method="lower")
-        cuts = np.pad(cuts, (0, bins - len(cuts)), constant_values=np.finfo(np.float32).max)
+        cuts = _thresholds(known, bins)
         for stand_in in (-np.inf, np.inf) if missing[train].any() else (np.median(known),):
-            row_bin = np.searchsorted(cuts[:-1], np.where(missing, stand_in, column))
-            offset = len(groups) * bins
-            groups.append((np.full(bins, index), cuts, stand_in <= cuts, row_bin + offset))
-    feature, threshold, missing_left, row_bins = zip(*groups)
+            filled = np.where(missing, stand_in, column)
+            row_bins.append(len(feature) + np.searchsorted(cuts[:-1], filled))
+            feature.extend([index] * bins)
+            threshold.extend(cuts)
+            missing_left.extend(stand_in <= cuts)
     return _Candidates(
-        *map(np.concatenate, (feature, threshold, missing_left)), np.column_stack(row_bins)
+        np.array(feature), np.array(threshold), np.array(missing_left), np.column_stack(row_bins)
     )
 
 
@@ -93,37 +102,66 @@ def _best_splits(sums: np.ndarray, min_weight: float) -> tuple[np.ndarray, np.nd
     return best, gain[np.arange(len(best)), best] * total_weight[:, 0]
 
 
+def _children_sums(
+    parent_sums: np.ndarray,
+    left_weight: np.ndarray,
+    child_of_row: np.ndarray,
+    row_bins: np.ndarray,
+    pull: np.ndarray,
+) -> np.ndarray:
+    """The ``_left_sums`` of the next level, whose nodes ``child_of_row`` numbers from 0.
+
+    Only the lighter child of each parent is summed; its sibling has the rest.
+    """
+    parents, bins = len(parent_sums), parent_sums.shape[1] // row_bins.shape[1]
+    lighter = 2 * np.arange(parents) + (2 * left_weight > parent_sums[:, -1].imag)
+    rows = (lighter.take(child_of_row >> 1, mode="clip") == child_of_row).nonzero()[0]
+    summed = _left_sums(row_bins[rows], child_of_row[rows] >> 1, parents, pull[rows], bins)
+    sums = (parent_sums - summed).repeat(2, axis=0)
+    sums[lighter] = summed
+    return sums
+
+
 def _grow(
     candidates: _Candidates, gradient: np.ndarray, weight: np.ndarray, settings: Boosting
 ) -> tuple[Tree, np.ndarray]:
     """Grow a tree level by level; also return each row's leaf. Weightless rows have no say."""
-    size, row_bins, bins = 2 * settings.max_leaves - 1, candidates.row_bins, settings.bins
-    split, left, gain = np.zeros(size, int), np.zeros(size, int), np.zeros(size)
-    node, row_start = np.zeros(len(weight), int), np.arange(0, row_bins.size, row_bins.shape[1])
+    row_bins, max_nodes = candidates.row_bins, 2 * settings.max_leaves - 1
+    split, left, gain = np.zeros(max_nodes, int), np.zeros(max_nodes, int), np.zeros(max_nodes)
+    row_start = np.arange(0, row_bins.size, row_bins.shape[1])
+    node, nodes = np.zeros(len(weight), int), 1
     # With the weight as the imaginary part, one histogram sums both gradient and weight.
     pull = weight * (gradient + 1j)
-    level, count, sums = np.zeros(1, int), 1, _left_sums(row_bins, node, 1, pull, bins)
+    sums = _left_sums(row_bins, node, nodes, pull, settings.bins)
     for depth in range(1, settings.max_depth + 1):
-        heavy_enough = sums[:, -1].imag >= 2 * settings.min_leaf_weight
-        level, sums = level[heavy_enough], sums[heavy_enough]
-        best, gains = _best_splits(sums, settings.min_leaf_weight)
-        chosen = (-gains).argsort(kind="stable")[: min((size - count) // 2, (gains > 1e-9).sum())]
-        parents, children = level[chosen], count + 2 * np.arange(len(chosen))
-        split[parents], gain[parents], left[parents] = best[chosen], gains[chosen], children
-        count += 2 * len(chosen)
-        goes_right = row_bins.take(row_start + (split // bins)[node]) > split[node]
-        node = np.where((child := left[node]) > 0, child + goes_right, node)
-        if len(chosen) == 0 or depth == settings.max_depth:
+        splittable = (sums[:, -1].imag >= 2 * settings.min_leaf_weight).nonzero()[0]
+        best, gains = _best_splits(sums[splittable], settings.min_leaf_weight)
+        count = min((max_nodes - nodes) // 2, (gains > _MIN_GAIN).sum())
+        if count == 0:
             break
-        # Only the lighter child of each parent is summed; its sibling has the rest.
-        left_is_heavier = 2 * sums[chosen, best[chosen]].imag > sums[chosen, -1].imag
-        level = np.concatenate([children + left_is_heavier, children + ~left_is_heavier])
-        rows = np.bincount(level[: len(chosen)], minlength=count)[node].nonzero()[0]
-        family = (node[rows] - children[0]) // 2
-        lighter = _left_sums(row_bins.take(rows, axis=0), family, len(chosen), pull[rows], bins)
-        sums = np.concatenate([lighter, sums[chosen] - lighter])
-    tests = (column[split[:count]] for column in candidates[:3])
-    return Tree(*tests, left[:count], gain[:count], np.zeros(count)), node
+        chosen = (-gains).argsort(kind="stable")[:count]
+        parents, first_child = nodes - len(sums) + splittable[chosen], nodes
+        nodes += 2 * count
+        split[parents], gain[parents] = best[chosen], gains[chosen]
+        left[parents] = np.arange(first_child, nodes, 2)
+
+        goes_right = row_bins.take(row_start + (split // settings.bins)[node]) > split[node]
+        child = left[node]
+        node = np.where(child > 0, child + goes_right, node)
+        if depth < settings.max_depth:
+            sums = sums[splittable[chosen]]
+            left_weight = sums[np.arange(count), best[chosen]].imag
+            sums = _children_sums(sums, left_weight, node - first_child, row_bins, pull)
+    used = split[:nodes]
+    tests = candidates.feature[used], candidates.threshold[used], candidates.missing_left[used]
+    return Tree(*tests, left[:nodes], gain[:nodes], value=np.zeros(nodes)), node
+
+
+def _gradient(residual: np.ndarray, quantile: float | None) -> np.ndarray:
+    """Which way, and how hard, each row pulls on its prediction. An exact fit does not pull."""
+    if quantile is None:
+        return residual
+    return quantile * (residual > 0) - (1 - quantile) * (residual < 0)
 
 
 def _leaf_values(
@@ -167,8 +205,7 @@ def boost(
         drawn = weight.copy()
         if settings.row_fraction < 1:
             drawn[weight > 0] *= random.random(np.count_nonzero(weight)) < settings.row_fraction
-        gradient = residual if settings.quantile is None else settings.quantile - (residual <= 0)
-        tree, leaf = _grow(candidates, gradient, drawn, settings)
+        tree, leaf = _grow(candidates, _gradient(residual, settings.quantile), drawn, settings)
         values = _leaf_values(leaf, len(tree.left), residual, drawn, settings.quantile)
         trees.append(tree._replace(value=settings.learning_rate * values))
         residual -= trees[-1].value[leaf]

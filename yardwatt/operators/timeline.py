@@ -92,15 +92,17 @@ def fill_both_ways(
     """Interpolate the ``linear`` columns in time; fill ``stepwise`` forward, then backward."""
     neighbours, filled = {}, {}
     for name in (*linear, *stepwise):
-        before, after, start, end = (f"_{name}_{part}" for part in ("v0", "v1", "t0", "t1"))
+        before, after = f"_{name}_before", f"_{name}_after"
         neighbours |= {before: previous_known(name), after: next_known(name)}
         filled[name] = F.coalesce(before, after)
         if name in linear:
+            start, end = f"{before}_ts", f"{after}_ts"
             known_at = f"if({name} IS NULL, NULL, ts)"
             neighbours |= {start: previous_known(known_at), end: next_known(known_at)}
             progress = f"try_divide(bigint(ts - {start}), bigint({end} - {start}))"
             on_line = F.expr(f"{before} + ({after} - {before}) * {progress}")
             filled[name] = F.coalesce(name, on_line, filled[name])
+    # Finding all neighbours in one step takes a single sort in each direction.
     return timeline.withColumns(neighbours).withColumns(filled).drop(*neighbours)
 
 
