@@ -67,6 +67,15 @@ def test_only_touched_periods_are_rewritten(spark, table, tmp_path):
     assert not list(tmp_path.glob("_staged/*/*"))
 
 
+def test_compacting_merges_files_and_keeps_rows(spark, table, tmp_path):
+    for hour in (2, 3):
+        table.insert_new(series(spark, [1, hour], total=[7, 7]), HOUR_KEY)
+    assert len(list(tmp_path.glob("period=*/part-*"))) == 5
+    table.compact("tidy")
+    assert len(list(tmp_path.glob("period=*/part-*"))) == 3
+    assert column(table.read(), "total") == [1, 1, 7, 7, 1, 1]
+
+
 def test_a_revision_may_empty_a_period(spark, table):
     days = days_of(series(spark, [0, 24], total=[0, 0]))
     table.revise("second", lambda stored: stored.where("day(ts) = 2"), days)

@@ -19,7 +19,11 @@ def _forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every target forecast from the same hour yesterday and last week."""
+    """Every target forecast from the same hour yesterday and last week.
+
+    Yesterday weighs 70% and last week 30%. ``basis`` tells which of the two loads existed; with
+    neither, the forecast is 0. The upper estimate is 10% above the point.
+    """
     return _forecast(spark, data_dir).drop("actual_kw")
 
 
@@ -34,7 +38,10 @@ def naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def as_received_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The naive forecast without the readings that came too late, beside the one with them."""
+    """The naive forecast without the readings that came too late, beside the one with them.
+
+    The difference between the two is what slow telemetry costs in accuracy.
+    """
     readings = read_table(spark, data_dir, "container_readings")
     return naive.as_received(readings, _times(spark, data_dir))
 
@@ -50,29 +57,45 @@ def compare_naive_blends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hardest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours of the day ranked by how far the naive forecast misses them."""
+    """The hours of the day ranked by how far the naive forecast misses them.
+
+    A positive ``bias_kw`` means that the forecast tends to be too low at that hour.
+    """
     return naive.hardest_hours(hourly_load_kw(spark, data_dir))
 
 
 def calibrated_p90(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The naive forecast with an upper estimate learnt from its own recent misses."""
+    """The naive forecast with an upper estimate learnt from its own recent misses.
+
+    The margin would have covered nine in ten hours of the 30 days before the first target.
+    """
     return naive.calibrated_forecast(hourly_load_kw(spark, data_dir), _times(spark, data_dir))
 
 
 def daily_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours of each forecast day that are likely, or possible, to bring high load."""
+    """The hours of each forecast day that are likely, or possible, to bring high load.
+
+    High load is the top fifth of the terminal's hours before its first target. Calm days have no
+    rows.
+    """
     load, times = hourly_load_kw(spark, data_dir), _times(spark, data_dir)
     history = naive.load_before_targets(load, times)
     return insights.daily_peak_hours(naive.seasonal_naive(load, times), history)
 
 
 def energy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast's energy and cost per day and in total."""
+    """The forecast's energy and cost per day and in total.
+
+    The row with a null date is the terminal's total. Energy is priced at 0.20 EUR per kWh.
+    """
     return insights.energy_cost(_forecast(spark, data_dir))
 
 
 def tolerance_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The normal range around the forecast, and where the actual load left it."""
+    """The normal range around the forecast, and where the actual load left it.
+
+    The range is 15% to either side. The status is 'unknown' where a load or a forecast is lacking.
+    """
     return insights.band_report(insights.add_tolerance_band(_forecast(spark, data_dir)))
 
 

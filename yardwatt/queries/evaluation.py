@@ -14,13 +14,20 @@ _HANDED_IN = ("submissions", "submission_rows", "forecast_targets")
 
 
 def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each submission breaks each rule, and whether it is valid."""
+    """How often each submission breaks each rule, and whether it is valid.
+
+    A valid file has exactly one line per target, with two non-negative numbers of which the upper
+    estimate is not the smaller.
+    """
     paths = (table_path(data_dir, name) for name in _HANDED_IN)
     return leaderboard.check_submissions(spark, *paths)
 
 
 def forecast_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every submission's predictions beside the actual load, hour by hour."""
+    """Every submission's predictions beside the actual load, hour by hour.
+
+    Invalid submissions are included. Where a file repeats an hour, its first usable line counts.
+    """
     register = read_table(spark, data_dir, "submissions")
     times = target_times(read_table(spark, data_dir, "forecast_targets"))
     answers = submissions.match_targets(register, parse_submission_rows(spark, data_dir), times)
@@ -28,7 +35,11 @@ def forecast_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The peak-aware score of each valid submission."""
+    """The peak-aware score of each valid submission.
+
+    Half of the score is the overall error, 30% the error in peak hours and 20% the loss of the
+    upper estimate. Lower is better.
+    """
     tables = (read_table(spark, data_dir, name) for name in (*_HANDED_IN, "container_readings"))
     _, scores = leaderboard.check_and_score(*tables)
     return scores
@@ -47,12 +58,18 @@ def scale_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finalize_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The submissions in export form: one non-negative, floored row per target."""
+    """The submissions in export form: one non-negative, floored row per target.
+
+    A target that the file does not answer keeps its row, with null predictions.
+    """
     paths = (table_path(data_dir, name) for name in _HANDED_IN)
     return leaderboard.finalize_forecasts(spark, *paths, scratch_folder(spark, "final-forecasts"))
 
 
 def submission_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The teams of each terminal, ranked by their best valid submission."""
+    """The teams of each terminal, ranked by their best valid submission.
+
+    Only a team's first five files compete, and an invalid one uses up its place.
+    """
     paths = (table_path(data_dir, name) for name in (*_HANDED_IN, "container_readings"))
     return leaderboard.rank_submissions(spark, *paths, scratch_folder(spark, "leaderboard"))

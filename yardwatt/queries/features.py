@@ -23,7 +23,10 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label and the 24 default features of every hour with enough history."""
+    """The label and the 24 default features of every hour with enough history.
+
+    ``power_diff_24`` is computed from the label, so a forecasting model must leave it out.
+    """
     targets = read_table(spark, data_dir, "forecast_targets")
     return features.training_table(features.feature_frame(hourly_rollup(spark, data_dir), targets))
 
@@ -39,14 +42,20 @@ def export_training_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_power_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored power features after the last week's arrivals, and what those changed."""
+    """The stored power features after the last week's arrivals, and what those changed.
+
+    A late reading changes its own hour, and the lags and rolling figures of the 191 hours after it.
+    """
     telemetry = table_path(data_dir, "container_readings")
     output = scratch_folder(spark, "feature-store")
     return incremental.refresh_power_features(spark, telemetry, output)
 
 
 def day_ahead_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main model's features, free of look-ahead, with each row's role and weight."""
+    """The main model's features, free of look-ahead, with each row's role and weight.
+
+    ``row_role`` is 'train' before the terminal's first target, 'target' at a target, or 'unused'.
+    """
     targets = read_table(spark, data_dir, "forecast_targets")
     rows = features.day_ahead_features(hourly_rollup(spark, data_dir), targets)
     return rows.withColumnRenamed("split", "row_role")
@@ -63,7 +72,10 @@ def compact_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_target_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The compact model's inputs for each target, from the latest state and exact lags."""
+    """The compact model's inputs for each target, from the latest state and exact lags.
+
+    A lag that was never observed takes the terminal's mean power.
+    """
     hourly = checkpoint(hourly_rollup_compact(spark, data_dir))
     return features.compact_target_features(hourly, read_table(spark, data_dir, "forecast_targets"))
 
@@ -89,7 +101,10 @@ def hardware_mix_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hardware_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load expected from each hour's mix of controller models."""
+    """The load expected from each hour's mix of controller models.
+
+    Each model stands for its mean power before the last 30 days, so those days can be held out.
+    """
     telemetry = table_path(data_dir, "container_readings")
     return training_data.encode_hardware(spark, telemetry, scratch_folder(spark, "hardware"))
 

@@ -16,7 +16,11 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main models' point and upper forecast for every row of the target list."""
+    """The main models' point and upper forecast for every row of the target list.
+
+    Both are null for a target that is not a full hour of the terminal's timeline, and for a
+    terminal with too little history to train on.
+    """
     return forecasts.model_forecast(
         spark,
         table_path(data_dir, "container_readings"),
@@ -54,12 +58,18 @@ def backtest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The peak-aware score of the models on each terminal's held-out last 30 days."""
+    """The peak-aware score of the models on each terminal's held-out last 30 days.
+
+    ``baseline_mae`` is the error of always predicting the median, which any model must beat.
+    """
     return backtests.holdout_backtest(spark, table_path(data_dir, "container_readings"))
 
 
 def forward_fold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models' scores on each of the last four weeks, refitted on what came before it."""
+    """The models' scores on each of the last four weeks, refitted on what came before it.
+
+    Unlike one holdout, four weeks show whether a good score was luck.
+    """
     return backtests.forward_fold_backtest(_readings(spark, data_dir))
 
 
@@ -117,7 +127,10 @@ def heatwave_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An answer to each logged prediction request, from a model that is trained and saved first."""
+    """An answer to each logged prediction request, from a model that is trained and saved first.
+
+    The status is 'invalid' for a faulty request and 'no_model' for a terminal without telemetry.
+    """
     output = scratch_folder(spark, "answers")
     model = f"{output}/model"
     requests.train_request_model(spark, table_path(data_dir, "container_readings"), model)

@@ -10,7 +10,10 @@ from yardwatt.sources.tables import read_table, table_path
 
 
 def parse_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target list with each time in UTC, flagging blank, bad and off-hour entries."""
+    """The target list with each time in UTC, flagging blank, bad and off-hour entries.
+
+    Every input row is kept. The other queries use a target only if it has a time.
+    """
     return targets.parse_targets(read_table(spark, data_dir, "forecast_targets"))
 
 
@@ -20,23 +23,37 @@ def parse_submission_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each prediction request once, with its six typed fields and its first fault."""
+    """Each prediction request once, with its six typed fields and its first fault.
+
+    ``error`` is 'bad_json', the name of the first unfit field, or null. Ranges are not checked.
+    """
     return requests.validate_requests(read_table(spark, data_dir, "scoring_requests"))
 
 
 def validate_release_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each delivered CSV file can be loaded, and how many of its lines are malformed."""
+    """Whether each delivered CSV file can be loaded, and how many of its lines are malformed.
+
+    A line is bad if a quote stays open or it has more fields than the header. A short line has
+    fewer, and can still be loaded.
+    """
     return read_releases(spark, table_path(data_dir, "release_files")).report()
 
 
 def ingest_release_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed readings in the delivered CSV files."""
+    """The typed readings in the delivered CSV files.
+
+    Nothing is cleaned yet. Rejected files and bad lines are set aside so that they can be sent
+    back.
+    """
     releases = table_path(data_dir, "release_files")
     return ingest.ingest_files(spark, releases, scratch_folder(spark, "ingested-files"))
 
 
 def ingest_release_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed readings in the uploaded ZIP archives."""
+    """The typed readings in the uploaded ZIP archives.
+
+    A damaged archive gives no rows at all, and invalid bytes become the replacement character.
+    """
     archives = table_path(data_dir, "release_archives")
     return ingest.ingest_archives(spark, archives, scratch_folder(spark, "ingested-archives"))
 
@@ -48,12 +65,18 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per terminal, how many rows cleaning drops or changes, and why."""
+    """Per terminal, how many rows cleaning drops or changes, and why.
+
+    The timeless, repeated and clean rows add up to the raw rows, so no loss goes unexplained.
+    """
     return cleaning.audit(read_table(spark, data_dir, "container_readings"))
 
 
 def merge_release_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored telemetry after inserting the readings that only the release files have."""
+    """The stored telemetry after inserting the readings that only the release files have.
+
+    ``file_id`` names the file that brought a reading first, and is null for one already stored.
+    """
     return incremental.merge_releases(
         spark,
         table_path(data_dir, "container_readings"),

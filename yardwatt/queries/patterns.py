@@ -16,7 +16,10 @@ REGIME = ("power_w_lag_168", "visit_count", "ambient_c")
 
 
 def linear_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each terminal's load as a linear function of temperature, occupancy and last week's load."""
+    """Each terminal's load as a linear function of temperature, occupancy and last week's load.
+
+    The coefficients are in watts per unit. They are null where the fit is not unique.
+    """
     return regression.linear_load_model(read_table(spark, data_dir, "container_readings"))
 
 
@@ -32,7 +35,10 @@ def cluster_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well separated each terminal's operating conditions are."""
+    """How well separated each terminal's operating conditions are.
+
+    The silhouette runs from -1 to 1; near 0, the clusters are arbitrary cuts through one cloud.
+    """
     return silhouette.silhouette_per_terminal(cluster_conditions(spark, data_dir), CONDITIONS)
 
 
@@ -41,7 +47,11 @@ def _regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_load_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours of all terminals together in three load regimes."""
+    """The hours of all terminals together in three load regimes.
+
+    Regime 0 has the lowest load. The features are not scaled, so last week's load in watts
+    dominates.
+    """
     return _regimes(spark, data_dir).select(
         *HOUR_KEY,
         "cluster_id",

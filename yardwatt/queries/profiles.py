@@ -29,7 +29,10 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact count, mean, spread, extremes and quartiles of every numeric column."""
+    """Exact count, mean, spread, extremes and quartiles of every numeric column.
+
+    The readings are not cleaned, but NaN and infinite values are left out.
+    """
     return profiling.profile_numeric(_readings(spark, data_dir))
 
 
@@ -44,7 +47,10 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten raw readings drawn at random, the same ones on every run."""
+    """Ten raw readings drawn at random, the same ones on every run.
+
+    Use it for a first look at the data; nothing is cleaned.
+    """
     return profiling.sample_rows(_readings(spark, data_dir))
 
 
@@ -70,7 +76,10 @@ def weekly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely hourly power follows occupancy, temperatures and weather."""
+    """How closely hourly power follows occupancy, temperatures and weather.
+
+    One row per terminal and factor, with Pearson's coefficient over the hours that have the factor.
+    """
     return insights.load_factors(hourly_rollup(spark, data_dir), _hourly_weather(spark, data_dir))
 
 
@@ -86,5 +95,8 @@ def ambient_sensor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_energy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consumed energy and its cost per customer and month."""
+    """Consumed energy and its cost per customer and month.
+
+    Customers are summed over all terminals, and readings without a customer form their own group.
+    """
     return insights.customer_energy_cost(cleaning.clean(_readings(spark, data_dir)))

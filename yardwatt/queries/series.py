@@ -10,7 +10,11 @@ from yardwatt.sources.tables import read_table, table_path
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thirteen measures of power, occupancy and temperature per hour, from cleaned readings."""
+    """Thirteen measures of power, occupancy and temperature per hour, from cleaned readings.
+
+    ``container_count`` counts readings that name a container; visits and customers are distinct. An
+    hour whose readings all lack power has 0 W.
+    """
     return rollup.hourly_rollup(read_table(spark, data_dir, "container_readings"))
 
 
@@ -20,12 +24,18 @@ def hourly_rollup_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_load_kw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The actual load per hour in kW, which forecasts are judged against."""
+    """The actual load per hour in kW, which forecasts are judged against.
+
+    Readings count as reported, repeats included. An hour without any power reading has no row.
+    """
     return rollup.hourly_load(read_table(spark, data_dir, "container_readings"))
 
 
 def release_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly rollup of the delivered CSV files."""
+    """The hourly rollup of the delivered CSV files.
+
+    Files overlap, so a reading counts once however many files hold it and however they spell it.
+    """
     releases = table_path(data_dir, "release_files")
     return ingest.roll_up_releases(spark, releases, scratch_folder(spark, "release-hours"))
 
@@ -37,7 +47,10 @@ def winsorize_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filled_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour up to the last target, with temperatures and counts filled in but never power."""
+    """Every hour up to the last target, with temperatures and counts filled in but never power.
+
+    Only on such a timeline is the row 24 places back also the hour 24 hours back.
+    """
     targets = read_table(spark, data_dir, "forecast_targets")
     return timeline.filled_timeline(hourly_rollup(spark, data_dir), targets)
 
@@ -48,12 +61,18 @@ def timeline_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def occupancy_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gap-free hourly number of plugged-in containers."""
+    """The gap-free hourly number of plugged-in containers.
+
+    During an outage ``observed`` is false and the last known count is repeated.
+    """
     telemetry = table_path(data_dir, "container_readings")
     return explore.export_occupancy(spark, telemetry, scratch_folder(spark, "occupancy"))
 
 
 def upsert_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored hourly rollup after the last week's daily deliveries, and what they changed."""
+    """The stored hourly rollup after the last week's daily deliveries, and what they changed.
+
+    An hour is 'inserted' if the first load lacked it and 'updated' if it has gained readings since.
+    """
     telemetry = table_path(data_dir, "container_readings")
     return incremental.upsert_hourly(spark, telemetry, scratch_folder(spark, "hourly-store"))

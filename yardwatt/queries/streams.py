@@ -45,7 +45,10 @@ def stream_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standing alerts: target hours whose load is outside the forecast's normal range."""
+    """The standing alerts: target hours whose load is outside the forecast's normal range.
+
+    An alert that later readings disprove is withdrawn.
+    """
     targets = read_table(spark, data_dir, "forecast_targets")
     return _replay(spark, data_dir, forecasts.BandAlertStream, targets)
 

@@ -85,6 +85,10 @@ class StoredTable:
 
         self.revise(batch, merged, days)
 
+    def compact(self, batch: str, days: Days = None) -> None:
+        """Rewrite periods into few files, after many small inserts."""
+        self.revise(batch, lambda stored: stored, days)
+
     def _periods(self, folder: str, days: Days = None) -> set[str]:
         if days is None:
             return {n for n in files.names_in(self.spark, folder) if n.startswith("period=")}
