@@ -5,9 +5,9 @@ Abuse often names a group, so a plain classifier learns that the name itself is
 sentence with an identity term is rewritten with other terms of its kind, and any change of score
 between the versions is penalised.
 
-The model is a logistic regression on which words occur in a text, and on the word pairs around
-identity terms. Its weights are sparse and never negative, so that no amount of harmless text
-hides an insult, and a long clean text does not drift upwards.
+The model is a logistic regression on which words and word stems occur in a text, and on the word
+pairs around identity terms. Its weights are sparse and never negative, so that no amount of
+harmless text hides an insult, and a long clean text does not drift upwards.
 """
 
 import functools
@@ -42,6 +42,7 @@ _SWAPS = max(map(len, _KIND_OF.values())) - 1
 
 _WORD = re.compile(r"\w+")
 _SENTENCE_END = re.compile(r"[.!?\n]+")
+_STEM_LETTERS = (5, 7)
 _PORTION_BYTES = 2**23
 _STEPS = 600
 _OBSERVATION = pa.schema(
@@ -54,9 +55,13 @@ def _words(text: str) -> list[str]:
 
 
 def _terms(words: Sequence[str]) -> set[str]:
-    """The words, and each pair of neighbours that includes an identity term."""
+    """The words, the neighbouring pairs with an identity term, and the stems of other words."""
     terms = set(words)
-    if not terms.isdisjoint(_KIND_OF):
+    others = terms.difference(_KIND_OF)
+    mentions_identity = len(others) < len(terms)
+    for letters in _STEM_LETTERS:
+        terms.update([word[:letters] + "*" for word in others if len(word) > letters])
+    if mentions_identity:
         pairs = itertools.pairwise(words)
         terms.update(f"{a} {b}" for a, b in pairs if a in _KIND_OF or b in _KIND_OF)
     return terms
@@ -231,7 +236,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 50_000,
     vocabulary_size: int = 4096,
-    sparsity: float = 0.5,
+    sparsity: float = 0.05,
     fairness: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that ``labels`` (``doc_id``, ``toxic``) covers.
