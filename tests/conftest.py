@@ -12,13 +12,14 @@ from yardwatt.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # A zone that skips an hour within the test data: results must not depend on it.
             "spark.sql.session.timeZone": "America/New_York",
@@ -30,9 +31,17 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_root():
+    """The folder of the sample tables at all scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
     """Twelve weeks of realistic tables for a handful of terminals."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
