@@ -5,6 +5,7 @@ legal keyword are normalised and mapped to identifiers of known licence sentence
 identifiers is then matched against ordered rules.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -80,15 +81,16 @@ def _apply_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
         return F.replace(F.replace(sequence, with_lead, rule[1]), rule[0], rule[1])
 
     table = [[f"[{rule.sentences.replace(' ', '][')}]", f"<{rule.license}>"] for rule in rules]
+    listed = F.from_json(F.lit(json.dumps(table)), "array<array<string>>")
     sequence = F.format_string("[%s]", F.array_join(identifiers, "]["))
-    matched = F.when(F.size(identifiers) > 0, F.aggregate(F.lit(table), sequence, apply))
+    matched = F.when(F.size(identifiers) > 0, F.aggregate(listed, sequence, apply))
     return F.array_distinct(F.regexp_extract_all(matched.otherwise(""), F.lit("<([^>]++)>")))
 
 
 def _strictest(licenses: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(
         *(
-            F.when(F.arrays_overlap(licenses, F.lit(names)), category)
+            F.when(F.arrays_overlap(licenses, F.split(F.lit("\n".join(names)), "\n")), category)
             for category in reversed(CATEGORIES)
             if (names := [rule.license for rule in rules if rule.category == category])
         )
