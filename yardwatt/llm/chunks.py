@@ -49,6 +49,16 @@ def join_chunks(chunk_ids: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(chunk_ids.offsets.take(offsets), chunk_ids.values)
 
 
+def framed(ids: pa.ListArray, start_id: int | None, end_id: int | None) -> pa.ListArray:
+    """Each text's ids between the start and the end id, as far as these are given."""
+    offsets, values = ids.offsets.to_numpy(), ids.values.to_numpy()
+    for added, side in ((start_id, slice(-1)), (end_id, slice(1, None))):
+        if added is not None:
+            values = np.insert(values, offsets[side], added)
+            offsets = offsets + np.arange(len(offsets))
+    return pa.ListArray.from_arrays(offsets, values)
+
+
 class ChunkTable:
     """The ids of every distinct chunk seen so far. It starts afresh beyond ``max_chunks``."""
 
@@ -69,7 +79,7 @@ class ChunkTable:
             self._clear()
         known = len(self._chunks)
         numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        self._chunks = numbered.dictionary
-        if len(self._chunks) > known:
-            self._ids = pa.concat_arrays([self._ids, self._segment(self._chunks[known:])])
+        if len(new := numbered.dictionary[known:]):
+            self._ids = pa.concat_arrays([self._ids, self._segment(new)])
+            self._chunks = numbered.dictionary
         return self._ids.take(numbered.indices[known:])

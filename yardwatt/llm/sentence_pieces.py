@@ -34,6 +34,7 @@ from yardwatt.llm.chunks import (
     TOKEN_IDS,
     ChunkTable,
     bytes_of,
+    framed,
     join_chunks,
     split_chunks,
     strings_of,
@@ -42,7 +43,8 @@ from yardwatt.session import scratch_folder
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 BLOCK_BYTES = 2**24
-_REQUEST_BYTES = 2**22
+_PORTION_BYTES = 2**21
+_ROWS_AT_ONCE = 256
 _CHUNKS_PER_CALL = 2**14
 _MAX_BUCKETS = 100_000
 _REQUEST = pa.struct({"shard": pa.int32(), "lengths": pa.binary(), "chunks": pa.binary()})
@@ -56,6 +58,7 @@ _BLOCK = pa.schema(
     }
 )
 _ANSWERS = "block long, shard int, lengths binary, ids binary"
+_ENCODED = "doc_id long, ids array<int>"
 
 
 def _compress(numbers: np.ndarray) -> bytes:
@@ -85,11 +88,22 @@ def _require_separable(model: SentencePieceProcessor) -> None:
         raise ValueError("The model must start every word with a marker that no piece crosses.")
 
 
+def _number_chunks(
+    model: SentencePieceProcessor, documents: pa.RecordBatch
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All chunks of the documents as numbers into their distinct ones, and each text's offset."""
+    parts, counts = [], []
+    for some in portions([documents], "text", _PORTION_BYTES):
+        # Normalised text has no spaces left, so one byte can stand for the marker.
+        marked = [model.normalize(text).replace(MARKER, " ") for text in some["text"].to_pylist()]
+        chunks, offsets = split_chunks(pa.array(marked, pa.large_string()), _cuts_in)
+        parts.append(chunks.dictionary_encode())
+        counts.append(np.diff(offsets))
+    return pa.concat_arrays(parts), offsets_of(np.concatenate(counts))
+
+
 def _block(model: SentencePieceProcessor, shards: int, documents: pa.RecordBatch) -> dict:
-    # Normalised text has no spaces left, so one byte can stand for the marker.
-    marked = [model.normalize(text.as_py()).replace(MARKER, " ") for text in documents["text"]]
-    chunks, offsets = split_chunks(pa.array(marked, pa.large_string()), _cuts_in)
-    numbered = chunks.dictionary_encode()
+    numbered, offsets = _number_chunks(model, documents)
     numbers = numbered.indices.to_numpy()
     words = numbered.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     shard_of = np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64) % shards
@@ -141,16 +155,26 @@ def _answer(table: ChunkTable, requests: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _lay_out(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-    (block,) = blocks.to_pylist()
+def _lay_out(block: dict, start_id: int | None, end_id: int | None) -> Iterator[pa.RecordBatch]:
+    """The ids of a block's documents, a few at a time, from the ``answers`` to its requests."""
     parts = [
         pa.ListArray.from_arrays(offsets_of(_expand(answer["lengths"])), _expand(answer["ids"]))
-        for answer in answers.sort_by("shard").to_pylist()
+        for answer in sorted(block["answers"] or (), key=lambda answer: answer["shard"])
     ]
     answered = pa.chunked_array(parts, TOKEN_IDS).combine_chunks()
-    place_of = np.argsort(np.argsort(_expand(block["shards"]), kind="stable")).astype(np.int32)
-    ids = join_chunks(answered.take(place_of[_expand(block["numbers"])]), block["offsets"])
-    return pa.table({"doc_id": pa.array(block["doc_ids"], pa.int64()), "ids": ids})
+    place_of = np.argsort(np.argsort(_expand(block["shards"]), kind="stable"))
+    numbers, doc_ids = _expand(block["numbers"]), pa.array(block["doc_ids"], pa.int64())
+    for first in range(0, len(doc_ids), _ROWS_AT_ONCE):
+        bounds = np.array(block["offsets"][first : first + _ROWS_AT_ONCE + 1])
+        chunk_ids = answered.take(place_of[numbers[bounds[0] : bounds[-1]]])
+        ids = framed(join_chunks(chunk_ids, bounds - bounds[0]), start_id, end_id)
+        yield pa.record_batch({"doc_id": doc_ids.slice(first, len(ids)), "ids": ids})
+
+
+def _with_text(model: SentencePieceProcessor, encoded: pa.RecordBatch) -> pa.RecordBatch:
+    rows = (row.values.drop_null().to_numpy().tolist() for row in encoded["ids"].fill_null([]))
+    texts = [model.decode(ids) if ids else "" for ids in rows]
+    return encoded.append_column("text", pa.array(texts, pa.string()))
 
 
 def _store_in_buckets(blocks: DataFrame, buckets: int) -> DataFrame:
@@ -165,10 +189,16 @@ def _store_in_buckets(blocks: DataFrame, buckets: int) -> DataFrame:
 
 
 def encode(
-    documents: DataFrame, model_path: str | Path, add_start: bool = False, add_end: bool = False
+    documents: DataFrame,
+    model_path: str | Path,
+    add_start: bool = False,
+    add_end: bool = False,
+    decoded: bool = False,
 ) -> DataFrame:
     """``doc_id`` and the ``ids`` that the sentencepiece library gives for each whole text.
 
+    ``decoded`` applies ``decode`` in the same task, which spares the ids two trips through Spark.
+
     Every row is encoded, also a repeated one or one without an id. A null text is an empty one,
     and has only the start and end ids that were asked for. The chunk table has one shard per
     shuffle partition. The model file is read once, here, and need not be on the executors.
@@ -185,24 +215,29 @@ def encode(
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ChunkTable(functools.partial(_segment, _load(shipped)))
-        for requests in portions(batches, "chunks", _REQUEST_BYTES):
+        for requests in portions(batches, "chunks", _PORTION_BYTES):
             yield _answer(table, requests)
 
+    start_id, end_id = model.bos_id() if add_start else None, model.eos_id() if add_end else None
+
+    def lay_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                rows = _lay_out(batch.slice(row, 1).to_pylist()[0], start_id, end_id)
+                decode_rows = functools.partial(_with_text, _load(shipped))
+                yield from map(decode_rows, rows) if decoded else rows
+
     blocks = texts_of(documents).mapInArrow(gather, from_arrow_schema(_BLOCK))
     blocks = _store_in_buckets(blocks.withColumn("block", F.monotonically_increasing_id()), shards)
     answers = (
         blocks.select("block", F.inline("requests"))
         .repartitionById(shards, F.col("shard"))
         .mapInArrow(look_up, _ANSWERS)
-    )
-    encoded = (
-        blocks.drop("requests")
         .groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInArrow(_lay_out, "doc_id long, ids array<int>")
+        .agg(F.collect_list(F.struct("shard", "lengths", "ids")).alias("answers"))
     )
-    ids = F.array_prepend("ids", model.bos_id()) if add_start else F.col("ids")
-    return encoded.withColumn("ids", F.array_append(ids, model.eos_id()) if add_end else ids)
+    answered = blocks.drop("requests").join(answers.hint("merge"), "block", "left")
+    return answered.mapInArrow(lay_out, _ENCODED + (", text string" if decoded else ""))
 
 
 def decode(encoded: DataFrame, model_path: str | Path) -> DataFrame:
@@ -216,9 +251,7 @@ def decode(encoded: DataFrame, model_path: str | Path) -> DataFrame:
     def decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             model = _load(shipped)
-            lists = batch["ids"].fill_null([])
-            rows = (row.values.drop_null().to_numpy().tolist() for row in lists)
-            texts = [model.decode(ids) if ids else "" for ids in rows]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
+            for first in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                yield _with_text(model, batch.slice(first, _ROWS_AT_ONCE))
 
     return encoded.mapInArrow(decoded, StructType([*encoded.schema]).add("text", "string"))
