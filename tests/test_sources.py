@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward, plain
-from tests.support import arrow_table, assert_same_rows, at, column, reading
+from tests.support import arrow_table, assert_same_rows, at, column, reading, spark_table
+from yardwatt.operators.requests import validate_requests
 from yardwatt.queries import ingestion
-from yardwatt.schema import MissingColumnsError
+from yardwatt.schema import MissingColumnsError, UnusableInputError
 from yardwatt.sources import archives, inputs
 from yardwatt.sources.releases import Releases
 from yardwatt.sources.tables import read_table, table_path
@@ -36,12 +37,12 @@ def test_archives_agree_with_reading_them_in_python(result_of, data_dir):
 
 def test_cutting_members_into_pieces_changes_nothing(spark, result_of, awkward_dir):
     pieces = archives.unpack(read_table(spark, awkward_dir, "release_archives"), piece_size=61)
-    rows = pieces.readings("archive_id", ignore_surplus_fields=True)
+    rows = pieces.readings("archive_id")
     assert_same_rows(rows, result_of(ingestion.ingest_release_archives, awkward_dir))
 
 
 def test_unusable_archives_are_listed_with_a_reason(spark, awkward_dir):
-    listed = archives.unusable_archives(read_table(spark, awkward_dir, "release_archives"))
+    listed = archives.unpack(read_table(spark, awkward_dir, "release_archives")).unusable
     reasons = [reason.partition(":")[0] for reason in column(listed, "reason", "archive_id")]
     assert reasons[:4] == ["empty member"] * 2 + ["missing columns"] * 2
     assert reasons[4:] == ["no content", *["unreadable"] * 3, "no member release.csv"]
@@ -54,34 +55,61 @@ def test_a_folder_of_archives_reads_like_the_table(spark, result_of, awkward_dir
     assert_same_rows(from_folder.drop("received_at"), from_table.drop_columns("archive_id"))
 
 
-@pytest.mark.parametrize("large_file_bytes", [0, 600, 10**9])
-def test_a_folder_of_csv_files_reads_like_the_table(
-    spark, result_of, awkward_dir, tmp_path, large_file_bytes
-):
+def test_a_folder_of_csv_files_reads_like_the_table(spark, result_of, awkward_dir, tmp_path):
     write_files(tmp_path / "terminal_id=6", "csv", awkward.release_texts())
-    releases = Releases.from_folder(spark, str(tmp_path), large_file_bytes)
+    releases = Releases.from_folder(spark, str(tmp_path))
     from_table = result_of(ingestion.ingest_release_files, awkward_dir)
     assert_same_rows(releases.readings(), from_table.drop_columns("file_id"))
     with_content = result_of(ingestion.validate_release_files, awkward_dir).sort_by("file_id")[2:]
     assert_same_rows(releases.report().drop("file_id"), with_content.drop_columns("file_id"))
 
 
+def test_line_ends_and_marks_mean_the_same_in_files_and_tables(spark, configured, tmp_path):
+    mark, head = "\N{BYTE ORDER MARK}", awkward.HEADER.replace("AvPowerCons", "x") + ";AvPowerCons"
+    row = f"{awkward.line(0)};7"
+    bodies = [f"{row}\r", f"{row}\r\n{row}\r", f"{row}\r\r\n\r", f"{mark}\n{row}\r\n{mark}\r\n"]
+    texts = [f"{start}{head}\r\n{body}" for start in ("", mark, 2 * mark) for body in bodies]
+    texts += [f"\n{mark}{head}\n{row}", "\n" * 999 + f"{head}\n{row}", f"{head}\r", "\r", mark]
+    write_files(tmp_path / "terminal_id=1", "csv", texts)
+    rows = [(number, 1, at(0), text) for number, text in enumerate(texts)]
+    table = Releases.from_table(spark_table(spark, "release_files", rows))
+    with configured({"spark.sql.files.maxPartitionBytes": "300"}):
+        folder = Releases.from_folder(spark, str(tmp_path))
+    assert_same_rows(folder.load().readings, table.readings())
+    assert_same_rows(folder.report().drop("file_id"), table.report().drop("file_id"))
+    assert set(column(table.readings(), "power_w")) == {7.0, None}
+
+
+def test_a_mixed_folder_is_read_whole_or_refused(spark, tmp_path):
+    loose, packed = (f"{awkward.HEADER}\n{awkward.line(hour)}" for hour in (1, 2))
+    (tmp_path / "loose.Csv").write_text(loose)
+    (tmp_path / "packed.zip").write_bytes(awkward.zipped({"release.csv": packed}))
+    assert column(inputs.read_telemetry(spark, str(tmp_path)), "ts") == [at(1), at(2)]
+    with pytest.raises(UnusableInputError, match="csv and zip"):
+        inputs.read_releases(spark, str(tmp_path))
+    assert inputs.read_archives(spark, f"{tmp_path}/*.zip").count() == 1
+    pq.write_table(arrow_table("container_readings", [reading(0)]), tmp_path / "table.parquet")
+    with pytest.raises(UnusableInputError, match="parquet"):
+        inputs.read_telemetry(spark, str(tmp_path))
+
+
 def test_one_large_csv_file_is_read_by_many_tasks(spark, configured, tmp_path):
     path = tmp_path / "release.csv"
     path.write_text("\n".join([awkward.HEADER, *(awkward.line(hour) for hour in range(500))]))
     with configured({"spark.sql.files.maxPartitionBytes": "4k"}):
-        readings = Releases.from_folder(spark, str(path), large_file_bytes=4096).readings()
+        readings = Releases.from_folder(spark, str(path)).readings()
         rows = readings.select("ts", F.spark_partition_id().alias("task")).toArrow().sort_by("ts")
     assert len(rows["task"].unique()) > 5
     assert rows["ts"].to_pylist() == [at(hour) for hour in range(500)]
 
 
 def test_faults_are_kept_with_their_file(spark, awkward_dir):
-    releases = inputs.read_releases(spark, table_path(awkward_dir, "release_files"))
-    rejected = {row.file_id: row for row in releases.rejected_files().collect()}
+    loaded = inputs.read_releases(spark, table_path(awkward_dir, "release_files")).load()
+    assert not any("release_files" in name for part in loaded for name in part.inputFiles())
+    rejected = {row.file_id: row for row in loaded.rejected_files.collect()}
     assert sorted(rejected) == [0, 1, 2, 4, 5]
     assert (rejected[4].status, rejected[4].missing) == ("missing_columns", "AvPowerCons")
-    faults = Counter((row.file_id, row.fault) for row in releases.bad_lines().collect())
+    faults = Counter((row.file_id, row.fault) for row in loaded.bad_lines.collect())
     assert faults == {(8, "too_many_fields"): 2, (9, "unclosed_quote"): 2}
 
 
@@ -124,3 +152,15 @@ def test_forecast_files_are_read_by_their_own_headers(spark, tmp_path):
     (tmp_path / "8.csv").write_text("timestamp_utc,total_power\nc,9\n")
     rows = sorted(map(tuple, inputs.read_submission_rows(spark, str(tmp_path)).collect()))
     assert rows == [(7, 1, "a", "1,5", "2"), (7, 2, "b", "3", "4"), (8, 1, "c", None, None)]
+    (tmp_path / "predictions.csv").write_text("timestamp_utc\n")
+    with pytest.raises(UnusableInputError, match="predictions.csv"):
+        inputs.read_submission_rows(spark, str(tmp_path))
+
+
+def test_requests_may_have_huge_extra_fields(spark):
+    extras = [f'"n": {"9" * 1500}', f'"d": {"[" * 1200}{"]" * 1200}', f'"{"k" * 60_000}" : "\\""']
+    extras += [f'"{"k" * 60_000}\\x": 1', f'"{"k" * 60_000}: 1']
+    payloads = [f"{{{extra}, {awkward.GOOD_PAYLOAD[1:]}" for extra in extras]
+    log = [(number, 1, at(0), payload) for number, payload in enumerate(payloads)]
+    checked = validate_requests(spark_table(spark, "scoring_requests", log))
+    assert column(checked, "error", "request_id") == [None] * 3 + ["bad_json"] * 2

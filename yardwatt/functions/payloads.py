@@ -9,7 +9,18 @@ from yardwatt.functions.columns import as_column
 from yardwatt.functions.numbers import finite
 
 _JSON_NUMBER = r"^-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNumLen", "maxNestingDepth", "maxStringLen"), str(2**31 - 1)),
+}
+
+# No option lifts the parser's limit on names, so well-formed names this long are emptied first.
+_LONG_NAME = 10_000
+_CHARACTER = r'[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4}'
+_LONG_NAME_OR_OTHER_STRING = (
+    rf'(?s)"(?:(?:{_CHARACTER}){{{_LONG_NAME},}}+(?="\s*+:)|((?:[^"\\]++|\\.)*+))("?)'
+)
 
 
 def json_object(text: Column | str, names: Iterable[str]) -> Column:
@@ -21,6 +32,8 @@ def json_object(text: Column | str, names: Iterable[str]) -> Column:
     """
     text = as_column(text)
     checksum = F.xxhash64(text).cast("string")
+    shortened = F.regexp_replace(text, _LONG_NAME_OR_OTHER_STRING, '"$1$2')
+    text = F.when(F.octet_length(text) > _LONG_NAME, shortened).otherwise(text)
     members = ", ".join(f"`{name}` string" for name in (*names, "_checksum"))
     framed = F.concat(F.lit("["), text, F.lit(',{"_checksum":"'), checksum, F.lit('"}]'))
     parsed = F.from_json(framed, f"array<struct<{members}>>", _STANDARD_JSON)

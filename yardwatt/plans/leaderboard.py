@@ -17,7 +17,7 @@ def check_and_score(
     """The rule checks of all submissions and the scores of the valid ones, parsing lines once."""
     times = target_times(targets)
     answers = checkpoint(handed_in.match_targets(register, handed_in.parse_lines(raw_lines), times))
-    checks = handed_in.validate(register, answers, times)
+    checks = checkpoint(handed_in.validate(register, answers, times))
     residuals = handed_in.residuals(answers, rollup.hourly_load(readings))
     return checks, handed_in.score(register, checks, residuals)
 

@@ -90,7 +90,11 @@ TABLES = {
 }
 
 
-class MissingColumnsError(ValueError):
+class UnusableInputError(ValueError):
+    """An input is refused, because reading it would silently lose some of it."""
+
+
+class MissingColumnsError(UnusableInputError):
     """An input lacks columns that the job cannot do without."""
 
 

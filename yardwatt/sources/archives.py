@@ -1,25 +1,31 @@
 """Telemetry uploaded as ZIP archives. Python only inflates them; Spark parses the text."""
 
 import io
+import itertools
 import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from yardwatt.functions.delimited import BYTE_ORDER_MARK
+from yardwatt.functions import delimited
+from yardwatt.operators.skew import spread_for_parsing
 from yardwatt.schema import with_types
-from yardwatt.sources.releases import HEADER_NAMES, Releases, file_identity
+from yardwatt.session import materialize
+from yardwatt.sources import releases
 
 MEMBER = "release.csv"
 
 # A member is passed on in pieces of about this many characters, however large it is.
-PIECE_SIZE = 1 << 22
+PIECE_SIZE = 1 << 18
+_PIECES_PER_BATCH = 64
+_UNPACKED = ("content", "header", "reason")
 
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -36,74 +42,80 @@ _DAMAGE = (
 
 def read_archive_folder(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """ZIP files as a batch or stream of rows like those of the ``release_archives`` table."""
-    files = (
-        reader.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .load(path, recursiveFileLookup=True, pathGlobFilter="*.{zip,ZIP}")
-    )
-    return files.select(*file_identity("archive_id"), "content")
+    files = releases.whole_files(reader, path, "zip")
+    return files.select(*releases.file_identity("archive_id"), "content")
+
 
+def _inflate(content: bytes | None, member: str, piece_size: int) -> Iterator[dict[str, str]]:
+    """Cut the member at line ends into smaller CSV files that each start with its header.
 
-def _why_unusable(content: bytes | None, member: str) -> str | None:
-    """Inflate the member to its end, because damage may show only in the final checksum."""
+    A last row has the header or, as damage may show only in the final checksum, the reason why the
+    pieces are worthless.
+    """
     if content is None:
-        return "no content"
+        yield {"reason": "no content"}
+        return
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(member) as stream:
-            while stream.read(PIECE_SIZE):
-                pass
+            text = io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline="\n")
+            header = text.readline()
+            line = header.removeprefix(delimited.BYTE_ORDER_MARK)
+            while line in ("\n", "\r\n"):
+                line = text.readline()
+                header = f"\n{line}"
+            while piece := text.read(piece_size):
+                yield {"content": header + piece + text.readline()}
+        yield {"header": header}
     except KeyError:
-        return f"no member {member}"
+        yield {"reason": f"no member {member}"}
     except _DAMAGE as error:
-        return f"unreadable: {error!r}"
-    return None
+        yield {"reason": f"unreadable: {error!r}"}
 
 
-def _pieces(content: bytes, member: str, piece_size: int) -> Iterator[str]:
-    """Cut the member at line ends into smaller CSV files that each start with its header.
+@dataclass(frozen=True)
+class Unpacked:
+    """The CSV text of intact archives, and the ``unusable`` archives, each with its ``reason``."""
 
-    The first piece is the header alone, and with a ``piece_size`` of 0 it is the only one.
-    """
-    with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(member) as stream:
-        text = io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline="\n")
-        header = text.readline()
-        while header.removeprefix(BYTE_ORDER_MARK) in ("\n", "\r\n"):
-            header = text.readline()
-        yield header
-        while piece := text.read(piece_size):
-            yield header + piece + text.readline()
+    texts: releases.Releases
+    unusable: DataFrame
 
+    def readings(
+        self, *keep: str, columns: Collection[str] = tuple(releases.HEADER_NAMES)
+    ) -> DataFrame:
+        """The typed readings. Unlike loose files, archives keep lines that are too long."""
+        return self.texts.readings(*keep, columns=columns, ignore_surplus_fields=True)
 
-def unpack(archives: DataFrame, member: str = MEMBER, piece_size: int = PIECE_SIZE) -> Releases:
-    """The CSV text inside archives. One that cannot be read is an empty file with a ``reason``."""
 
-    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, item in enumerate(batch["content"]):
-                content = item.as_py()
-                reason = _why_unusable(content, member)
-                identity = batch.slice(row, 1).drop_columns("content")
-                checked = identity.append_column("reason", pa.array([reason], pa.string()))
-                for piece in [""] if reason else _pieces(content, member, piece_size):
-                    yield checked.append_column("content", pa.array([piece]))
-
-    texts = with_types(archives.drop("content"), {"reason": "string", "content": "string"})
-    return Releases.from_table(archives.mapInArrow(inflate, texts.schema))
+def unpack(archives: DataFrame, member: str = MEMBER, piece_size: int = PIECE_SIZE) -> Unpacked:
+    """Inflate each archive once into a stored table. A damaged archive gives no text at all."""
 
-
-def unusable_archives(archives: DataFrame, member: str = MEMBER) -> DataFrame:
-    """The archives that are damaged or whose member is not telemetry, each with the ``reason``."""
-    rejected = unpack(archives, member, piece_size=0).rejected_files()
+    def inflate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = (
+                {"row": row} | piece
+                for row, content in enumerate(batch["content"])
+                for piece in _inflate(content.as_py(), member, piece_size)
+            )
+            while some := list(itertools.islice(pieces, _PIECES_PER_BATCH)):
+                rows = batch.drop_columns("content").take([piece["row"] for piece in some])
+                for name in _UNPACKED:
+                    texts = pa.array([piece.get(name) for piece in some], pa.string())
+                    rows = rows.append_column(name, texts)
+                yield rows
+
+    identity = archives.drop("content")
+    schema = with_types(identity, dict.fromkeys(_UNPACKED, "string")).schema
+    stored = materialize(spread_for_parsing(archives).mapInArrow(inflate, schema))
+    damaged = stored.where(F.isnotnull("reason")).select("archive_id")
+    intact = stored.where(F.isnotnull("content")).join(materialize(damaged), "archive_id", "anti")
+
+    header = F.get(delimited.split_lines("header"), 0)
+    verdicts = stored.where(F.isnotnull("header") | F.isnotnull("reason"))
+    judged = releases.with_layout(verdicts.withColumn("header", header))
     lacks_columns = F.concat(F.lit("missing columns: "), "missing")
     unfit = F.when(F.col("status") == "empty", "empty member").otherwise(lacks_columns)
-    return rejected.withColumn("reason", F.coalesce("reason", unfit)).drop("status", "missing")
-
-
-def archive_readings(
-    archives: DataFrame,
-    *keep: str,
-    columns: Collection[str] = tuple(HEADER_NAMES),
-    member: str = MEMBER,
-) -> DataFrame:
-    """The typed readings in the archives. Unlike loose files, they keep lines that are too long."""
-    return unpack(archives, member).readings(*keep, columns=columns, ignore_surplus_fields=True)
+    reason = F.coalesce("reason", unfit).alias("reason")
+    return Unpacked(
+        releases.Releases.from_table(intact.select(*identity.columns, "content")),
+        judged.where(F.col("status") != "ok").select(*identity.columns, reason),
+    )

@@ -1,7 +1,7 @@
 """The few file-system calls that jobs need, on whatever storage Spark itself can reach."""
 
+import re
 import uuid
-from collections.abc import Iterable, Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -18,12 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
-def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> set[str]:
-    """Those of the names that are in a folder, found without listing it."""
-    storage, location = _locate(spark, folder)
-    return {name for name in names if storage.exists(location.suffix(f"/{name}"))}
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is absent."""
     storage, location = _locate(spark, folder)
@@ -32,21 +26,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
-def walk(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """Lazily, the names of all files at or below the paths that match a glob pattern."""
-    storage, location = _locate(spark, pattern)
-    pending = [match.getPath() for match in storage.globStatus(location) or ()]
-    while pending:
-        found = storage.listStatusIterator(pending.pop())
-        while found.hasNext():
-            entry = found.next()
-            name = entry.getPath().getName()
-            if name.startswith(("_", ".")):
-                continue
-            if entry.isDirectory():
-                pending.append(entry.getPath())
-            else:
-                yield name
+def matching(spark: SparkSession, folder: str, pattern: str) -> set[str]:
+    """The paths below a folder that match a glob pattern, relative to that folder."""
+    storage, location = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder))
+    found = storage.globStatus(location.suffix(f"/{pattern}"))
+    if not found:
+        return set()
+    # One text for all of them saves several calls to the JVM for each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    depth = pattern.count("/") + 1
+    return {"/".join(path.split("/")[-depth:]) for path in listed.split("\n")}
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:

@@ -1,74 +1,112 @@
 """Job inputs by path. Each reader takes a Parquet table or the raw files that it is made from."""
 
+import logging
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardwatt.functions import delimited
-from yardwatt.schema import PREDICTIONS, READING, with_types
-from yardwatt.session import materialize
-from yardwatt.sources import files
-from yardwatt.sources.archives import archive_readings, read_archive_folder
-from yardwatt.sources.releases import Releases, terminal_of_file
+from yardwatt.schema import (
+    PREDICTIONS,
+    READING,
+    MissingColumnsError,
+    UnusableInputError,
+    with_types,
+)
+from yardwatt.session import count_input_files, materialize
+from yardwatt.sources.archives import read_archive_folder, unpack
+from yardwatt.sources.releases import Releases, terminal_of_file, whole_files, with_extension
 from yardwatt.sources.tables import conform, read_parquet
 
+_LOG = logging.getLogger(__name__)
+
 FORECAST_COLUMNS = ("timestamp_utc", *PREDICTIONS)
 
 
-def _format_of(spark: SparkSession, path: str, *raw_formats: str) -> str:
-    """Go by the first file with a known extension. Tables need not have one."""
-    for name in files.walk(spark, path):
-        extension = name.rpartition(".")[2].lower()
-        if extension in ("parquet", *raw_formats):
-            return extension
-    return "parquet"
+def _formats_at(spark: SparkSession, path: str, *raw_formats: str) -> set[str]:
+    """Which of the raw formats are at a path; none for a table. Any other mixture is refused."""
+    found = {
+        extension
+        for extension in ("parquet", "csv", "zip")
+        if count_input_files(whole_files(spark.read, path, extension))
+    }
+    if found == {"parquet"}:
+        return set()
+    if not found <= set(raw_formats):
+        raise UnusableInputError(
+            f"{path} holds {' and '.join(sorted(found))} files, where either a table or "
+            f"{' and '.join(raw_formats)} files are expected; select them by a glob pattern"
+        )
+    return found
 
 
 def read_releases(spark: SparkSession, path: str) -> Releases:
     """Release CSV files, from a ``release_files`` table, a folder or a single file."""
-    if _format_of(spark, path, "csv") == "csv":
+    if _formats_at(spark, path, "csv"):
         return Releases.from_folder(spark, path)
     return Releases.from_table(read_parquet(spark, path, "release_files"))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """ZIP archives, from a ``release_archives`` table, a folder or a single file."""
-    if _format_of(spark, path, "zip") == "zip":
+    if _formats_at(spark, path, "zip"):
         return read_archive_folder(spark.read, path)
     return read_parquet(spark, path, "release_archives")
 
 
+def _parse_telemetry(
+    releases: Releases | None, archives: DataFrame | None, needed: Collection[str]
+) -> DataFrame:
+    """The readings of both kinds of files, stored: jobs read them often, and parsing is costly."""
+    parts, faults = [], []
+    if releases is not None:
+        loaded = releases.load("received_at", columns=needed)
+        parts.append(loaded.readings)
+        lacking = F.concat(F.lit("missing columns: "), "missing")
+        reason = F.when(F.col("status") == "empty", "empty file").otherwise(lacking)
+        faults.append(loaded.rejected_files.select(reason.alias("reason")))
+    if archives is not None:
+        unpacked = unpack(archives)
+        parts.append(materialize(unpacked.readings("received_at", columns=needed)))
+        faults.append(unpacked.unusable.select("reason"))
+    readings = reduce(DataFrame.unionByName, parts)
+    skipped, example = reduce(DataFrame.union, faults).agg(F.count("*"), F.max("reason")).first()
+    if skipped and readings.isEmpty():
+        raise MissingColumnsError(f"no telemetry file has the required columns ({example})")
+    if skipped:
+        _LOG.warning("Skipping %d files that hold no telemetry (%s)", skipped, example)
+    return conform(with_types(readings, READING), "container_readings")
+
+
 def read_telemetry(
     spark: SparkSession, path: str, needed: Collection[str] = tuple(READING)
 ) -> DataFrame:
-    """Typed, uncleaned readings from a readings table, release CSV files or ZIP archives.
+    """Typed, uncleaned readings from a table, or from all release CSV files and ZIP archives.
 
-    A table that lacks a required column is refused, and so are CSV files if none of them has all.
-    From raw files only the ``needed`` columns are parsed; the others are null.
+    A table that lacks a required column is refused, and so are raw files if only unusable ones
+    hold anything. From raw files only the ``needed`` columns are parsed; the others are null.
     """
-    kind = _format_of(spark, path, "csv", "zip")
-    if kind == "parquet":
-        table = spark.read.parquet(path)
-        kind = {"string": "csv", "binary": "zip"}.get(dict(table.dtypes).get("content"))
-        if kind is None:
-            return conform(table, "container_readings")
-    if kind == "zip":
-        readings = archive_readings(read_archives(spark, path), "received_at", columns=needed)
-    else:
-        releases = read_releases(spark, path)
-        releases.require_usable_file()
-        readings = releases.readings("received_at", columns=needed)
-    # Jobs read telemetry several times, and parsing is the costly part.
-    return conform(with_types(materialize(readings), READING), "container_readings")
+    if raw := _formats_at(spark, path, "csv", "zip"):
+        releases = Releases.from_folder(spark, path) if "csv" in raw else None
+        archives = read_archive_folder(spark.read, path) if "zip" in raw else None
+        return _parse_telemetry(releases, archives, needed)
+    table = spark.read.parquet(path)
+    content = dict(table.dtypes).get("content")
+    if content == "string":
+        return _parse_telemetry(Releases.from_table(conform(table, "release_files")), None, needed)
+    if content == "binary":
+        return _parse_telemetry(None, conform(table, "release_archives"), needed)
+    return conform(table, "container_readings")
 
 
 def read_targets(spark: SparkSession, path: str) -> DataFrame:
     """The target list, from a table or from CSV with a ``timestamp_utc`` column."""
-    if _format_of(spark, path, "csv") == "parquet":
+    if not _formats_at(spark, path, "csv"):
         return read_parquet(spark, path, "forecast_targets")
     rows = spark.read.csv(
-        path, header=True, escape='"', enforceSchema=False, recursiveFileLookup=True
+        path, header=True, escape='"', enforceSchema=False, **with_extension("csv")
     )
     if "terminal_id" not in rows.columns:
         rows = rows.withColumn("terminal_id", terminal_of_file())
@@ -79,22 +117,26 @@ def read_submission_rows(spark: SparkSession, path: str) -> DataFrame:
     """The unchecked lines of handed-in forecasts, from a table or ``<submission id>.csv`` files.
 
     Each file is read by its own header. One that lacks a forecast column has nulls there, so it
-    fails validation without stopping the other teams' files.
+    fails validation without stopping the other teams' files. A file with any other name could not
+    be credited to a team, so the folder is refused.
     """
-    if _format_of(spark, path, "csv") == "parquet":
+    if not _formats_at(spark, path, "csv"):
         return read_parquet(spark, path, "submission_rows")
-    texts = spark.read.text(
-        path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV}"
-    ).select(
-        F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint").alias("submission_id"),
-        delimited.split_lines("value").alias("text"),
+    file_name = F.col("_metadata.file_name")
+    submission_id = F.regexp_extract(file_name, r"^(-?\d+)\.\w+$", 1).try_cast("bigint")
+    misnamed = whole_files(spark.read, path, "csv").where(submission_id.isNull())
+    count, example = misnamed.agg(F.count("*"), F.min(file_name)).first()
+    if count:
+        raise UnusableInputError(f"{count} files, such as {example}, are not <submission id>.csv")
+    texts = spark.read.text(path, wholetext=True, **with_extension("csv")).select(
+        submission_id.alias("submission_id"), delimited.split_lines("value").alias("text")
     )
     lines = texts.withColumn("names", delimited.header_names(F.get("text", 0), ",")).select(
         "submission_id", "names", F.posexplode("text").alias("line_no", "line")
     )
     values = {name: F.get("fields", delimited.index_of("names", name)) for name in FORECAST_COLUMNS}
     rows = (
-        lines.where(F.col("submission_id").isNotNull() & (F.col("line_no") > 0))
+        lines.where(F.col("line_no") > 0)
         .withColumn("fields", delimited.split_fields("line", ","))
         .withColumns(values)
     )

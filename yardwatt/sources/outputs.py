@@ -19,11 +19,11 @@ CSV_OPTIONS = {
 }
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+def _replacing(rows: DataFrame, path: str, own_prefix: str = "part-") -> DataFrameWriter:
     """A writer that replaces an earlier result, but neither foreign files nor its own input."""
     earlier = {n for n in files.names_in(rows.sparkSession, path) if not n.startswith(("_", "."))}
     for name in earlier:
-        if not name.startswith("part-"):
+        if not name.startswith(own_prefix):
             raise FileExistsError(f"{path} holds {name}, which is not part of an earlier result")
     # Spark gives every file that it writes a unique name.
     if earlier and earlier & {source.rpartition("/")[2] for source in rows.inputFiles()}:
@@ -37,6 +37,14 @@ def write_csv(rows: DataFrame, folder: str, name: str, order: Sequence[Column |
     _replacing(rows.orderBy(*order) if order else rows, path).options(**CSV_OPTIONS).csv(path)
 
 
+def write_csv_per_terminal(rows: DataFrame, folder: str, name: str) -> None:
+    """Write one CSV file into each ``terminal_id=N`` folder, ordered by ``ts`` but without it."""
+    path = f"{folder}/{name}"
+    ordered = rows.repartition("terminal_id").sortWithinPartitions("terminal_id", "ts").drop("ts")
+    writer = _replacing(ordered, path, own_prefix="terminal_id=").partitionBy("terminal_id")
+    writer.options(partitionOverwriteMode="static", **CSV_OPTIONS).csv(path)
+
+
 def write_table(rows: DataFrame, folder: str, name: str, **options: int | str) -> DataFrame:
     """Write a Parquet table, with any writer options, and return it as stored."""
     path = f"{folder}/{name}"

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from yardwatt.functions import delimited
 from yardwatt.functions.columns import all_computed_once, computed_once
 from yardwatt.functions.numbers import parse_number
 from yardwatt.functions.times import instant_to_utc, parse_time
 from yardwatt.operators.skew import spread_for_parsing
-from yardwatt.schema import READING, REQUIRED_READING_COLUMNS, MissingColumnsError
+from yardwatt.schema import READING, REQUIRED_READING_COLUMNS
 from yardwatt.session import materialize
 
-_LOG = logging.getLogger(__name__)
-
 SEPARATOR = ";"
 
 # The header names of the export format for each column, preferred spelling first. Most exports
@@ -43,10 +42,19 @@ HEADER_NAMES = {
 # Files do not name their terminal. Those outside a ``terminal_id=N`` folder belong to this one.
 DEFAULT_TERMINAL = 0
 
-# A larger file is never held in memory whole.
-LARGE_FILE_BYTES = 16 << 20
+_LAYOUT = ("status", "missing", "width", "places")
+
+
+def with_extension(extension: str) -> dict[str, bool | str]:
+    """Reader options for all files at or below a path that have an extension, in any case."""
+    letters = "".join(f"[{letter}{letter.upper()}]" for letter in extension)
+    return {"recursiveFileLookup": True, "pathGlobFilter": f"*.{letters}"}
+
 
-_LAYOUT = ("status", "width", "places")
+def whole_files(reader: DataFrameReader | DataStreamReader, path: str, extension: str) -> DataFrame:
+    """One row per file with that extension. Its ``content`` is read only if it is used."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.format("binaryFile").schema(schema).load(path, **with_extension(extension))
 
 
 def terminal_of_file() -> Column:
@@ -65,8 +73,8 @@ def file_identity(id_column: str) -> list[Column]:
     ]
 
 
-def _with_layout(files: DataFrame) -> DataFrame:
-    """Work out, once per file, its status, its width and where its header puts each column."""
+def with_layout(files: DataFrame) -> DataFrame:
+    """Work out, once per file, its status, its width and where ``header`` puts each column."""
     places = {
         column: delimited.index_of("names", *spellings)
         for column, spellings in HEADER_NAMES.items()
@@ -98,15 +106,67 @@ def _typed(name: str) -> Column:
     return F.nullif(name, F.lit(""))
 
 
+def _parse(lines: DataFrame, carried: list[str], columns: Collection[str]) -> DataFrame:
+    names = [name for name in HEADER_NAMES if name in columns]
+    texts = {name: F.expr(f"get(fields, places.{name})") for name in names}
+    # As two steps, the generated code of each stays small enough for the JVM to compile it.
+    picked = lines.select(*carried, all_computed_once(texts))
+    return picked.select(*carried, all_computed_once({name: _typed(name) for name in names}))
+
+
+def _place_in_file() -> Column:
+    """A number that grows from line to line: the start of the task's block, then its row count."""
+    block = F.col("_metadata.file_block_start").cast("decimal(18)")
+    return block * (2**63 - 1) + F.monotonically_increasing_id()
+
+
+def _file_ends(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Add each file's ``header_place``, and the ``open_place`` of a final lone carriage return.
+
+    Spark's line reader does not say whether the last line was ended, but the size of the file does,
+    even if the reader has dropped a leading byte-order mark.
+    """
+    text, place = F.col("text"), F.col("place")
+    summary = lines.groupBy("file_id").agg(
+        F.sum(F.octet_length(text) + 1).alias("line_bytes"),
+        F.max(F.when(text.endswith("\r"), place)).alias("last_return"),
+        F.max(place).alias("last_place"),
+        F.min(F.when(~text.isin("", "\r"), place)).alias("first_text"),
+    )
+    surplus = F.col("line_bytes") - F.col("length")
+    is_open = surplus.isin(1, 1 - len(delimited.BYTE_ORDER_MARK.encode()))
+    last = F.col("last_place")
+    open_place = F.when(is_open & (F.col("last_return") == last), last)
+    return listing.join(summary, "file_id", "left").select(
+        *listing.columns,
+        F.coalesce("first_text", open_place).alias("header_place"),
+        open_place.alias("open_place"),
+    )
+
+
+def _without_line_end() -> Column:
+    """A carriage return belongs to the line unless a line feed followed it."""
+    text = F.col("text")
+    is_line_end = text.endswith("\r") & ~F.col("place").eqNullSafe(F.col("open_place"))
+    return F.when(is_line_end, F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+class Loaded(NamedTuple):
+    """What delivered files hold: typed readings, malformed lines, and files that give nothing."""
+
+    readings: DataFrame
+    bad_lines: DataFrame
+    rejected_files: DataFrame
+
+
 @dataclass(frozen=True)
 class Releases:
-    """Delivered CSV files, seen as one row per file and one row per line after the header.
+    """Delivered CSV files, as one row per line after the header and one per file with a null line.
 
     ``identity`` lists the columns that say which file a row is from, the file's id first.
     """
 
     identity: tuple[str, ...]
-    files: DataFrame
     lines: DataFrame
 
     @classmethod
@@ -114,105 +174,51 @@ class Releases:
         """From rows that hold a whole file in ``content``. The other columns are its identity."""
         identity = tuple(name for name in table.columns if name != "content")
         texts = table.select(*identity, delimited.split_lines("content").alias("text"))
-        files = _with_layout(texts.withColumn("header", F.get("text", 0)))
-        body = F.explode(F.slice("text", 2, F.array_size("text"))).alias("line")
-        described = (*identity, *_LAYOUT)
-        lines = spread_for_parsing(files.select(*described, body))
-        return cls(identity, files.select(*described, "missing"), lines)
-
-    @classmethod
-    def from_folder(
-        cls, spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES
-    ) -> Releases:
-        """From CSV files of any size. Small ones are read whole; large ones by many tasks each."""
-        options = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,CSV}"}
-        is_large = F.col("_metadata.file_size") > large_file_bytes
-        texts = spark.read.text(path, wholetext=True, **options).where(~is_large)
-        content = F.col("value").alias("content")
-        small = cls.from_table(texts.select(*file_identity("file_id"), content))
-        large_lines = spark.read.text(path, lineSep="\n", **options).where(is_large)
-        if large_lines.isEmpty():
-            return small
-        large = cls._from_lines(large_lines, small.identity)
-        return cls(small.identity, small.files.union(large.files), small.lines.union(large.lines))
+        files = with_layout(texts.withColumn("header", F.get("text", 0)))
+        body = F.coalesce(F.slice("text", 2, F.array_size("text")), F.array())
+        line = F.explode(F.array_prepend(body, F.lit(None).cast("string"))).alias("line")
+        return cls(identity, spread_for_parsing(files.select(*identity, *_LAYOUT, line)))
 
     @classmethod
-    def _from_lines(cls, text: DataFrame, identity: tuple[str, ...]) -> Releases:
-        """From the unnumbered lines of files that were read in blocks.
-
-        Every line that equals its file's header is left out, and all but one are then put back.
-        """
-        line = F.col("line")
-        raw = text.select(
-            *file_identity("file_id"),
-            F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
-            F.col("_metadata.file_block_start").alias("block"),
-        )
-        has_text = ~line.isin("", delimited.BYTE_ORDER_MARK)
-        first_lines = (
-            raw.where(F.col("block") == 0)
-            .withColumn("order", F.when(has_text, F.monotonically_increasing_id()))
-            .groupBy(*identity)
-            .agg(F.min_by(line, "order").alias("first_line"))
-            .withColumn("header", delimited.without_byte_order_mark("first_line"))
-        )
-        # Stored, the layouts have a known size, so the lines need no shuffle to meet them.
-        files = materialize(_with_layout(first_lines))
-        lines = raw.where(has_text).select("file_id", line).join(files, "file_id")
-        repeated_headers = (
-            lines.where(line == F.col("first_line"))
-            .groupBy(*identity, *_LAYOUT, "first_line")
-            .agg(F.array_repeat("first_line", F.count("*").cast("int") - 1).alias("repeats"))
-            .select(*identity, *_LAYOUT, F.explode("repeats").alias("line"))
+    def from_folder(cls, spark: SparkSession, path: str) -> Releases:
+        """From CSV files of any size, each read by as many tasks as it needs."""
+        file_id, *others = file_identity("file_id")
+        listing = whole_files(spark.read, path, "csv").select(file_id, *others, "length")
+        identity = tuple(listing.columns[:-1])
+        # Stored, the lines keep their places, and the layouts have a known size to be joined by.
+        lines = materialize(
+            spark.read.text(path, lineSep="\n", **with_extension("csv")).select(
+                file_id, _place_in_file().alias("place"), F.col("value").alias("text")
+            )
         )
-        others = lines.where(line != F.col("first_line")).select(repeated_headers.columns)
-        return cls(
-            identity,
-            files.select(*identity, *_LAYOUT, "missing"),
-            others.union(materialize(repeated_headers)),
+        ends = materialize(_file_ends(lines, listing))
+        headers = ends.withColumn("place", F.col("header_place")).join(lines, ["file_id", "place"])
+        headers = headers.select("file_id", _without_line_end().alias("header"))
+        files = materialize(with_layout(ends.join(headers, "file_id", "left")))
+        body = (
+            lines.join(files, "file_id")
+            .where(F.col("place") > F.col("header_place"))
+            .select(*identity, *_LAYOUT, _without_line_end().alias("line"))
+            .where(F.col("line") != "")
         )
+        return cls(identity, body.union(files.select(*identity, *_LAYOUT, F.lit(None))))
 
     def _split_lines(self) -> DataFrame:
         """The lines with their ``fields``, and a ``fault`` where they cannot be trusted."""
         fields = computed_once(delimited.split_fields("line", SEPARATOR))
-        fault = F.when(F.col("fields").isNull(), "unclosed_quote").when(
+        fault = F.when(F.isnotnull("line") & F.isnull("fields"), "unclosed_quote").when(
             F.array_size("fields") > F.col("width"), "too_many_fields"
         )
         return self.lines.withColumn("fields", fields).withColumn("fault", fault)
 
     def report(self) -> DataFrame:
         """Per file, its status and how many of its lines are bad or short."""
-        file_id = self.identity[0]
-        lines_by_file = self._split_lines().groupBy(file_id)
-        counts = lines_by_file.agg(
-            F.count("*").alias("data_lines"),
+        lines_by_file = self._split_lines().groupBy(self.identity[0], "terminal_id", "status")
+        return lines_by_file.agg(
+            F.count("line").alias("data_lines"),
             F.count("fault").alias("bad_lines"),
             F.count_if(F.array_size("fields") < F.col("width")).alias("short_lines"),
         )
-        files = self.files.select(file_id, "terminal_id", "status")
-        return files.join(counts, file_id, "left").fillna(0, counts.columns[1:])
-
-    def rejected_files(self) -> DataFrame:
-        """The files that give no readings, with the required columns that they lack."""
-        rejected = self.files.where(F.col("status") != "ok")
-        return rejected.select(*self.identity, "status", "missing")
-
-    def require_usable_file(self) -> None:
-        """Refuse a delivery in which no file has the required columns; warn if only some have."""
-        is_ok = F.col("status") == "ok"
-        lacking = F.min(F.when(F.col("status") == "missing_columns", F.col("missing")))
-        usable, rejected, missing = self.files.agg(
-            F.count_if(is_ok), F.count_if(~is_ok), F.coalesce(lacking, F.lit("all of them"))
-        ).first()
-        if not usable:
-            raise MissingColumnsError(f"telemetry lacks required columns: {missing}")
-        if rejected:
-            _LOG.warning("Skipping %d files that lack required columns: %s", rejected, missing)
-
-    def bad_lines(self) -> DataFrame:
-        """The malformed lines of accepted files, with what is wrong with each."""
-        bad = self._split_lines().where((F.col("status") == "ok") & F.col("fault").isNotNull())
-        return bad.select(*self.identity, "fault", "line")
 
     def readings(
         self,
@@ -225,11 +231,21 @@ class Releases:
         Short lines are padded with nulls, and a bad value nulls only itself. Only the given
         ``columns`` are parsed.
         """
-        usable = F.col("fields").isNotNull() if ignore_surplus_fields else F.col("fault").isNull()
+        usable = F.isnotnull("fields") & (F.isnull("fault") | F.lit(ignore_surplus_fields))
         lines = self._split_lines().where((F.col("status") == "ok") & usable)
-        names, carried = [name for name in HEADER_NAMES if name in columns], [*keep, "terminal_id"]
-        texts = {name: F.expr(f"get(fields, places.{name})") for name in names}
-        typed = {name: _typed(name) for name in names}
-        # As two steps, the generated code of each stays small enough for the JVM to compile it.
-        picked = lines.select(*carried, all_computed_once(texts))
-        return picked.select(*carried, all_computed_once(typed))
+        return _parse(lines, [*keep, "terminal_id"], columns)
+
+    def load(self, *keep: str, columns: Collection[str] = tuple(HEADER_NAMES)) -> Loaded:
+        """``readings`` and all that they leave out, from one stored pass over the text."""
+        accepted, fault = F.col("status") == "ok", F.col("fault")
+        lines = self._split_lines().withColumns(
+            {"is_file": F.isnull("line"), "line": F.when(fault.isNotNull(), F.col("line"))}
+        )
+        carried = [*self.identity, "status", "missing", "is_file", "fault", "line"]
+        parsed = materialize(_parse(lines.where(accepted | F.col("is_file")), carried, columns))
+        good = parsed.where(~F.col("is_file") & fault.isNull())
+        return Loaded(
+            good.select(*keep, "terminal_id", *parsed.columns[len(carried) :]),
+            parsed.where(fault.isNotNull()).select(*self.identity, "fault", "line"),
+            parsed.where(~accepted).select(*self.identity, "status", "missing"),
+        )
