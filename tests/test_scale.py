@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, series
+from tests.support import assert_same_rows, at, reading, run_sql, series, write_tables
 from yardwatt import session
 from yardwatt.models import load
 from yardwatt.models.boosting import BoostedModels, ModelSpec
+from yardwatt.operators import timeline
+from yardwatt.operators.features import train_and_target_rows
 from yardwatt.operators.skew import join_lookup, rank_within, salted_join
-from yardwatt.queries import baselines, features, forecasting, profiles
+from yardwatt.queries import baselines, features, forecasting, profiles, sql
 from yardwatt.queries import series as hourly
+from yardwatt.sources.tables import read_table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -85,6 +88,33 @@ def largest_task(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+@pytest.mark.parametrize(
+    "query",
+    [features.prepare_training_data, features.day_ahead_features, features.weather_lag_features],
+    ids=lambda query: query.__name__,
+)
+def test_blocks_shorter_than_the_lags_change_no_row(spark, monkeypatch, awkward_dir, query):
+    monkeypatch.setattr(timeline, "BLOCK_HOURS", 100)
+    assert_same_rows(query(spark, awkward_dir), run_sql(sql.statement(query.__name__), awkward_dir))
+
+
+def test_a_target_a_century_away_is_spread_out_and_costs_the_models_nothing(spark, tmp_path):
+    century = 876_600
+    folder = write_tables(
+        tmp_path,
+        container_readings=[reading(hour) for hour in range(200)],
+        forecast_targets=[(1, str(at(century)))],
+    )
+    hours = hourly.filled_timeline(spark, folder)
+    assert hours.count() == century + 1
+    assert largest_task(hours) < century / 4
+    targets = read_table(spark, folder, "forecast_targets")
+    rows = train_and_target_rows(hourly.hourly_rollup(spark, folder), targets).sort("ts").collect()
+    assert [row.split for row in rows] == ["train"] * 32 + ["target"]
+    assert (rows[-1].power_w_lag_24, rows[-1].ambient_c_lag_24) == (None, 10)
+    assert timeline.with_lookback(series(spark, [0, century], x=[1, 2]), 191).count() == 193
+
+
 def test_a_hot_key_is_split_when_joined_to_an_aggregated_lookup(hot_rows):
     assert "skew=true" in final_plan(join_lookup(hot_rows, hot_rows.groupBy("key").count(), "key"))
 

@@ -1,7 +1,8 @@
 """Window expressions over each terminal's hourly series.
 
-Use them only on tables with at most one row per terminal and hour. A window then holds 8,760 rows
-per year of history, however many readings the terminal sent, so a busy terminal is not a hot group.
+Use them only on tables with at most one row per terminal and observed hour. A window then holds
+8,760 rows per year of history, however many readings the terminal sent, so a busy terminal is not a
+hot group. Gap-free timelines have no such bound, and are windowed ``by`` block of time instead.
 
 Frames of clock hours exist only in Spark's SQL syntax, so the helpers that look along a series take
 their ``value`` as a column name or SQL expression.
@@ -10,7 +11,10 @@ their ``value`` as a column name or SQL expression.
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_FORWARD = "PARTITION BY terminal_id ORDER BY ts"
+BY_TERMINAL = "terminal_id"
+BY_BLOCK = "terminal_id, time_block"
+
+_FORWARD = f"PARTITION BY {BY_TERMINAL} ORDER BY ts"
 _PAST = f"({_FORWARD} ROWS UNBOUNDED PRECEDING)"
 # Walking backwards keeps this linear; Spark rescans a frame that reaches to the end for each row.
 _FUTURE = f"({_FORWARD} DESC ROWS UNBOUNDED PRECEDING)"
@@ -26,9 +30,10 @@ def in_time_order() -> WindowSpec:
     return whole_series().orderBy("ts")
 
 
-def _clock_frame(oldest: int | None, newest: int) -> str:
+def _clock_frame(oldest: int | None, newest: int, by: str = BY_TERMINAL) -> str:
     start = "UNBOUNDED" if oldest is None else f"INTERVAL {oldest} HOURS"
-    return f"({_FORWARD} RANGE BETWEEN {start} PRECEDING AND INTERVAL {newest} HOURS PRECEDING)"
+    frame = f"RANGE BETWEEN {start} PRECEDING AND INTERVAL {newest} HOURS PRECEDING"
+    return f"(PARTITION BY {by} ORDER BY ts {frame})"
 
 
 def hours_ago(value: str, hours: int) -> Column:
@@ -41,14 +46,16 @@ def known_hours_ago(value: str, hours: int) -> Column:
     return F.expr(f"last({value}, true) OVER {_clock_frame(None, hours)}")
 
 
-def rows_ago(value: str, rows: int) -> Column:
+def rows_ago(value: str, rows: int, by: str = BY_TERMINAL) -> Column:
     """The value that many rows earlier. Rows are hours only on a gap-free timeline."""
-    return F.expr(f"lag({value}, {rows}) OVER ({_FORWARD})")
+    return F.expr(f"lag({value}, {rows}) OVER (PARTITION BY {by} ORDER BY ts)")
 
 
-def rolling(aggregate: str, value: str, oldest: int, newest: int, min_values: int) -> Column:
+def rolling(
+    aggregate: str, value: str, oldest: int, newest: int, min_values: int, by: str = BY_TERMINAL
+) -> Column:
     """Aggregate a value from ``oldest`` through ``newest`` hours ago, given enough values."""
-    frame = _clock_frame(oldest, newest)
+    frame = _clock_frame(oldest, newest, by)
     enough = f"count({value}) OVER {frame} >= {min_values}"
     return F.expr(f"if({enough}, {aggregate}({value}) OVER {frame}, NULL)")
 

@@ -7,8 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardwatt.functions.numbers import or_zero
-from yardwatt.functions.times import DAY_HOURS, WEEK_HOURS, hour_number, plus_hours
-from yardwatt.functions.windows import hours_ago, in_time_order, rolling, rows_ago
+from yardwatt.functions.times import DAY_HOURS, WEEK_HOURS, hour_number, is_full_hour, plus_hours
+from yardwatt.functions.windows import (
+    BY_BLOCK,
+    BY_TERMINAL,
+    hours_ago,
+    in_time_order,
+    known_hours_ago,
+    rolling,
+    rows_ago,
+)
 from yardwatt.operators import splits, timeline
 from yardwatt.operators.rollup import COUNTS
 from yardwatt.operators.skew import join_lookup
@@ -42,6 +50,7 @@ TRAINING_FEATURES = (
 )
 # power_diff_24 plus the 24-hour lag is the label itself, so no forecast may learn from it.
 DAY_AHEAD_FEATURES = tuple(name for name in TRAINING_FEATURES if name != "power_diff_24")
+_DAY_AHEAD_COLUMNS = (*HOUR_KEY, "power_w", *DAY_AHEAD_FEATURES, "split", "sample_weight")
 BACKTEST_CONDITIONS = ("container_count", "ambient_c", "setpoint_c")
 BACKTEST_FEATURES = (
     *CALENDAR,
@@ -79,29 +88,31 @@ def add_calendar(rows: DataFrame) -> DataFrame:
     )
 
 
-def lags(columns: Sequence[str], hours: Sequence[int] = LAG_HOURS) -> dict[str, Column]:
+def lags(
+    columns: Sequence[str], hours: Sequence[int] = LAG_HOURS, by: str = BY_TERMINAL
+) -> dict[str, Column]:
     """The ``<column>_lag_<hours>`` features of a gap-free timeline."""
-    return {f"{name}_lag_{lag}": rows_ago(name, lag) for name in columns for lag in hours}
+    return {f"{name}_lag_{lag}": rows_ago(name, lag, by) for name in columns for lag in hours}
 
 
-def _over_yesterday(aggregate: str, min_values: int = 0) -> Column:
-    return rolling(aggregate, "power_w", 2 * DAY_HOURS - 1, DAY_HOURS, min_values)
+def _over_yesterday(aggregate: str, min_values: int = 0, by: str = BY_TERMINAL) -> Column:
+    return rolling(aggregate, "power_w", 2 * DAY_HOURS - 1, DAY_HOURS, min_values, by)
 
 
-def add_rolling_power(dense: DataFrame) -> DataFrame:
+def add_rolling_power(dense: DataFrame, by: str = BY_TERMINAL) -> DataFrame:
     """Add the rolling statistics of power to a gap-free timeline.
 
     Spark aggregates a sliding frame anew for every row, so the week adds up its seven days.
     """
 
     def over_week(daily: str) -> Column:
-        return sum(or_zero(rows_ago(daily, hours)) for hours in range(0, WEEK_HOURS, DAY_HOURS))
+        return sum(or_zero(rows_ago(daily, hours, by)) for hours in range(0, WEEK_HOURS, DAY_HOURS))
 
     days = {
-        "power_roll_mean_24": _over_yesterday("avg", MIN_HOURS_PER_DAY),
-        "power_roll_std_24": _over_yesterday("stddev_samp", MIN_HOURS_PER_DAY),
-        "_day_power_w": _over_yesterday("sum"),
-        "_day_hours": _over_yesterday("count"),
+        "power_roll_mean_24": _over_yesterday("avg", MIN_HOURS_PER_DAY, by),
+        "power_roll_std_24": _over_yesterday("stddev_samp", MIN_HOURS_PER_DAY, by),
+        "_day_power_w": _over_yesterday("sum", by=by),
+        "_day_hours": _over_yesterday("count", by=by),
     }
     hours = over_week("_day_hours")
     week = F.when(hours >= MIN_HOURS_PER_WEEK, over_week("_day_power_w") / hours)
@@ -119,15 +130,23 @@ def add_differences(rows: DataFrame) -> DataFrame:
     )
 
 
-def add_all_features(filled: DataFrame) -> DataFrame:
+def add_all_features(filled: DataFrame, by: str = BY_TERMINAL) -> DataFrame:
     """Add every calendar, lag, rolling and difference feature to a filled timeline."""
-    lagged = add_calendar(filled).withColumns(lags(("power_w", *CONDITIONS)))
-    return add_differences(add_rolling_power(lagged))
+    lagged = add_calendar(filled).withColumns(lags(("power_w", *CONDITIONS), by=by))
+    return add_differences(add_rolling_power(lagged, by))
 
 
 def feature_frame(hourly: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """The filled timeline of the hourly rollup with all features."""
-    return add_all_features(timeline.filled_timeline(hourly, targets))
+    blocks = timeline.filled_blocks(hourly, targets, overlap=LOOKBACK_HOURS)
+    return timeline.without_overlap(add_all_features(blocks, BY_BLOCK))
+
+
+def observed_features(hourly: DataFrame) -> DataFrame:
+    """The observed hours of ``feature_frame``: all that have a label to train on."""
+    series = timeline.fill_observed(hourly)
+    padded = timeline.with_lookback(series, LOOKBACK_HOURS, timeline.HELD_MEASURES, TEMPERATURES)
+    return add_all_features(padded).where("observed").drop("observed")
 
 
 def is_trainable() -> Column:
@@ -144,36 +163,83 @@ def training_table(frame: DataFrame) -> DataFrame:
     return frame.where(is_trainable()).select(*HOUR_KEY, "power_w", *TRAINING_FEATURES)
 
 
+def _is_history() -> Column:
+    return F.coalesce(F.col("ts") < F.col("first_target"), F.lit(True))
+
+
+def _with_target_span(hourly: DataFrame, targets: DataFrame) -> DataFrame:
+    series = hourly.select(*HOUR_KEY, "power_w", *CONDITIONS)
+    return series.join(target_span(targets), "terminal_id", "left")
+
+
+def history_bounds(hourly: DataFrame, targets: DataFrame) -> DataFrame:
+    """The temperature bounds behind ``day_ahead_features``, which belong with its models."""
+    return timeline.glitch_bounds(_with_target_span(hourly, targets), learn_from=_is_history())
+
+
+def _with_target_hours(series: DataFrame, times: DataFrame) -> DataFrame:
+    """Mark the times as targets, add those that are missing hours, and fill conditions forward."""
+    wanted = times.where(is_full_hour("ts")).select(*HOUR_KEY, F.lit("target").alias("wanted"))
+    role = F.coalesce("wanted", "split")
+    both = series.join(wanted, HOUR_KEY, "full").withColumn("split", role).drop("wanted")
+    # Observed counts are never null, so this drops just the targets before the first reading.
+    return timeline.forward_fill(both, CONDITIONS).where(F.isnotnull("container_count"))
+
+
+def _day_ahead_series(hourly: DataFrame, targets: DataFrame) -> DataFrame:
+    """The observed and the target hours, clipped and filled, with their roles and weights."""
+    series = timeline.winsorize(_with_target_span(hourly, targets), learn_from=_is_history())
+    cooling = known_hours_ago("ambient_c", DAY_HOURS) - known_hours_ago("setpoint_c", DAY_HOURS)
+    trainable = F.isnotnull(F.col("power_w") + hours_ago("power_w", WEEK_HOURS) + cooling)
+    series = series.withColumn("split", F.when(_is_history() & trainable, "train"))
+    series = splits.peak_weights(series).drop("first_target")
+    return timeline.forward_fill(_with_target_hours(series, target_times(targets)), ["last_target"])
+
+
+def _rows_with_a_role(series: DataFrame) -> DataFrame:
+    padded = timeline.with_lookback(series, LOOKBACK_HOURS, carry=CONDITIONS)
+    return add_all_features(padded).where(F.isnotnull("split"))
+
+
 def day_ahead_features(hourly: DataFrame, targets: DataFrame) -> DataFrame:
-    """The main model's rows, built without looking ahead.
+    """The main model's features for every hour, built without looking ahead.
 
     Temperature bounds and train rows come only from the hours before a terminal's first target,
     and gaps are filled only forward. ``split`` is 'train', 'target' or 'unused'.
     """
-    is_history = F.coalesce(F.col("ts") < F.col("first_target"), F.lit(True))
-    series = hourly.select(*HOUR_KEY, "power_w", *CONDITIONS)
-    series = series.join(target_span(targets), "terminal_id", "left")
-    series = timeline.winsorize(series, learn_from=is_history)
-    series = timeline.densify(series, until="last_target", carry=["first_target"])
-    frame = add_all_features(timeline.forward_fill(series, CONDITIONS))
-    frame = frame.withColumn("split", F.when(is_history & is_trainable(), "train"))
-    wanted = target_times(targets).withColumn("wanted", F.lit("target"))
-    return (
-        splits.peak_weights(frame)
-        .join(wanted, HOUR_KEY, "left")
-        .withColumn("split", F.coalesce("wanted", "split", F.lit("unused")))
-        .select(*HOUR_KEY, "power_w", *DAY_AHEAD_FEATURES, "split", "sample_weight")
-    )
+    series = _day_ahead_series(hourly, targets)
+    blocks = timeline.dense_blocks(series, LOOKBACK_HOURS, "last_target", carry=CONDITIONS)
+    frame = timeline.without_overlap(add_all_features(blocks, BY_BLOCK))
+    return frame.select(*_DAY_AHEAD_COLUMNS).fillna({"split": "unused"})
 
 
-def backtest_features(compact_hourly: DataFrame, days: int = splits.HOLDOUT_DAYS) -> DataFrame:
-    """The backtest's twelve features, with each terminal's last days held out and peak weights."""
-    filled = timeline.forward_fill(timeline.densify(compact_hourly), BACKTEST_CONDITIONS)
+def train_and_target_rows(hourly: DataFrame, targets: DataFrame) -> DataFrame:
+    """``day_ahead_features`` without building its unused rows, however far off a target is."""
+    return _rows_with_a_role(_day_ahead_series(hourly, targets)).select(*_DAY_AHEAD_COLUMNS)
+
+
+def target_rows(hourly: DataFrame, times: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The day-ahead features of the given hours, clipped to ``history_bounds`` learnt earlier."""
+    series = hourly.select(*HOUR_KEY, "power_w", *CONDITIONS, F.lit(None).alias("split"))
+    clipped = timeline.clip_to_bounds(series.join(bounds, "terminal_id", "left"))
+    rows = _rows_with_a_role(_with_target_hours(clipped, times))
+    return rows.select(*HOUR_KEY, "power_w", *DAY_AHEAD_FEATURES)
+
+
+def backtest_hours(compact_hourly: DataFrame) -> DataFrame:
+    """The backtest's twelve features of every observed hour, null where history is lacking."""
+    filled = timeline.forward_fill(compact_hourly, BACKTEST_CONDITIONS)
+    padded = timeline.with_lookback(filled, WEEK_HOURS, carry=BACKTEST_CONDITIONS)
     full_day = _over_yesterday("avg", min_values=DAY_HOURS)
     history = lags(["power_w"]) | lags(BACKTEST_CONDITIONS, [DAY_HOURS])
-    frame = add_calendar(filled).withColumns(history | {"power_roll_mean_24": full_day})
+    frame = add_calendar(padded).withColumns(history | {"power_roll_mean_24": full_day})
     rows = add_differences(frame).select(*HOUR_KEY, "power_w", *BACKTEST_FEATURES)
-    usable = rows.dropna(subset=["power_w", "power_w_lag_168"])
+    return rows.where(F.isnotnull("power_w"))
+
+
+def backtest_features(compact_hourly: DataFrame, days: int = splits.HOLDOUT_DAYS) -> DataFrame:
+    """The hours with a week of history, weighted, and with each terminal's last days held out."""
+    usable = backtest_hours(compact_hourly).where(F.isnotnull("power_w_lag_168"))
     return splits.peak_weights(splits.time_split(usable, days))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardwatt.functions.times import plus_hours
+from yardwatt.functions.windows import BY_BLOCK
 from yardwatt.operators import features, timeline
 from yardwatt.operators.features import LOOKBACK_HOURS
 from yardwatt.schema import HOUR_KEY
@@ -45,9 +46,10 @@ def recompute(stored: DataFrame, hours: DataFrame, reach: DataFrame) -> DataFram
         .select(*hours.columns, "start")
     )
     return (
-        timeline.densify(series, carry=["start"])
-        .withColumns(features.lags(["power_w"]))
-        .transform(features.add_rolling_power)
+        timeline.dense_blocks(series, LOOKBACK_HOURS, carry=["start"])
+        .withColumns(features.lags(["power_w"], by=BY_BLOCK))
+        .transform(features.add_rolling_power, BY_BLOCK)
+        .transform(timeline.without_overlap)
         .where(F.col("ts") >= F.col("start"))
         .select(*HOUR_KEY, *POWER_FEATURES)
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from yardwatt.session import checkpoint, count_input_files
 
 _MIN_PARTITIONS = 4
-_ROWS_PER_PARTITION = 500_000
 
 
 def join_lookup(
@@ -46,8 +45,8 @@ def spread_for_parsing(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 0 < count_input_files(rows) < cores else rows
 
 
-def spread_groups(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 6) -> GroupedData:
-    """Group rows for work that is heavy on the processor but light in bytes.
+def spread(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 6) -> DataFrame:
+    """Deal rows out by their keys, for work that is heavy on the processor but light in bytes.
 
     Adaptive execution sizes tasks by bytes and would pack many such groups into one. Several tasks
     per core also even out the luck of hashing.
@@ -55,15 +54,21 @@ def spread_groups(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 6)
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(configured, tasks_per_core * spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys).groupBy(*keys)
+    return rows.repartition(tasks, *keys)
+
+
+def spread_groups(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 6) -> GroupedData:
+    """Group rows that are dealt out by ``spread``."""
+    return spread(rows, keys, tasks_per_core).groupBy(*keys)
 
 
-def fixed_layout(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def fixed_layout(rows: DataFrame, key: Sequence[str], partition_rows: int = 500_000) -> DataFrame:
     """Partition and order rows by their unique key, in a way that depends on nothing but the data.
 
     MLlib draws its seeded samples per partition, so only this gives the same model on any cluster.
+    Changing ``partition_rows`` acts like changing the seed; every row is used either way.
     """
-    partitions = max(_MIN_PARTITIONS, rows.count() // _ROWS_PER_PARTITION)
+    partitions = max(_MIN_PARTITIONS, rows.count() // partition_rows)
     return rows.repartition(partitions, *key).sortWithinPartitions(*key)
 
 

@@ -1,4 +1,9 @@
-"""Turning hourly series with outages into gap-free timelines."""
+"""Turning hourly series with outages into gap-free timelines.
+
+One stray date can open a gap of centuries. So everything that looks along a whole series, such as
+clipping and filling, is done on its observed hours. Gaps are expanded afterwards, in blocks of time
+that are spread over the cluster, or only as far as lags reach.
+"""
 
 from collections.abc import Sequence
 
@@ -15,14 +20,41 @@ from yardwatt.functions.windows import (
     whole_series,
 )
 from yardwatt.operators.rollup import COUNTS
+from yardwatt.operators.skew import spread
 from yardwatt.operators.targets import target_span
 from yardwatt.schema import HOUR_KEY, TEMPERATURES
 
 # Temperatures beyond these quantiles are taken for sensor glitches.
 GLITCH_QUANTILES = (0.001, 0.999)
 
-# Gaps are expanded this many hours at a time, so a stray date cannot build one huge array.
-_EXPANSION_HOURS = 8192
+# The measures that keep their last value through an outage.
+HELD_MEASURES = (*COUNTS, "power_per_container")
+
+# The length of a block of time. It decides only how the work is spread.
+BLOCK_HOURS = 8192
+
+
+def _glitch_bounds(
+    columns: Sequence[str], quantiles: tuple[float, float], learn_from: Column | None
+) -> dict[str, Column]:
+    evidence = F.lit(True) if learn_from is None else learn_from
+    return {
+        f"{name}_bounds": F.percentile(F.when(evidence, F.col(name)), list(quantiles))
+        for name in columns
+    }
+
+
+def glitch_bounds(hourly: DataFrame, learn_from: Column | None = None) -> DataFrame:
+    """Per terminal, the ``<temperature>_bounds`` that ``winsorize`` clips to, to keep for later."""
+    bounds = _glitch_bounds(TEMPERATURES, GLITCH_QUANTILES, learn_from)
+    return hourly.groupBy("terminal_id").agg(*(pair.alias(name) for name, pair in bounds.items()))
+
+
+def clip_to_bounds(bounded: DataFrame, columns: Sequence[str] = TEMPERATURES) -> DataFrame:
+    """Clip each column to the ``<column>_bounds`` beside it, and drop those."""
+    pairs = {name: F.col(f"{name}_bounds") for name in columns}
+    clipped = {name: clip(name, pair[0], pair[1]) for name, pair in pairs.items()}
+    return bounded.withColumns(clipped).drop(*pairs.values())
 
 
 def winsorize(
@@ -35,50 +67,94 @@ def winsorize(
 
     ``learn_from`` restricts the rows that set the bounds; all rows are clipped either way.
     """
-    bounds = {}
-    for name in columns:
-        evidence = F.col(name) if learn_from is None else F.when(learn_from, F.col(name))
-        bounds[f"_{name}_bounds"] = F.percentile(evidence, list(quantiles)).over(whole_series())
-    clipped = {
-        name: clip(name, F.col(pair)[0], F.col(pair)[1]) for name, pair in zip(columns, bounds)
-    }
-    return hourly.withColumns(bounds).withColumns(clipped).drop(*bounds)
+    bounds = _glitch_bounds(columns, quantiles, learn_from)
+    bounded = hourly.withColumns({name: pair.over(whole_series()) for name, pair in bounds.items()})
+    return clip_to_bounds(bounded, columns)
 
 
-def densify(hourly: DataFrame, until: str | None = None, carry: Sequence[str] = ()) -> DataFrame:
-    """Add a row of nulls for every missing hour, and an ``observed`` flag.
-
-    ``until`` names a time column that may move a terminal's end later. The ``carry`` columns are
-    repeated in added rows. Each observed hour expands the gap that follows it, so no second pass
-    over the input and no join with a calendar is needed.
-    """
+def _with_gap(hourly: DataFrame, until: str | None = None) -> DataFrame:
+    """Add ``_gap``, the number of missing hours after each row."""
     end = F.col("ts") if until is None else F.greatest("ts", until)
     following = F.coalesce(F.lead("ts").over(in_time_order()), plus_hours(end, 1))
-    gap, block, step = F.col("_gap"), F.col("_block"), F.col("_step")
-    expanded = (
+    return (
         hourly.withColumn("_following", following)
         .withColumn("_gap", hour_number("_following") - hour_number("ts") - 1)
-        .withColumn("_block", F.explode(F.sequence(F.lit(0), gap, F.lit(_EXPANSION_HOURS))))
-        .withColumn(
-            "_step", F.explode(F.sequence(block, F.least(gap, block + _EXPANSION_HOURS - 1)))
-        )
+        .drop("_following", *([until] if until else []))
     )
-    measures = [name for name in hourly.columns if name not in (*HOUR_KEY, until, *carry)]
-    return expanded.select(
+
+
+def _with_rises(hourly: DataFrame, linear: Sequence[str]) -> DataFrame:
+    rises = {name: F.lead(name).over(in_time_order()) - F.col(name) for name in linear}
+    return hourly.withColumns({f"_{name}_rise": rise for name, rise in rises.items()})
+
+
+def _expand(
+    gapped: DataFrame, steps: Column, carry: Sequence[str], linear: Sequence[str]
+) -> DataFrame:
+    """Replace each row by the hours that many ``steps`` after it. Step 0 is the row itself."""
+    step, gap = F.col("_step"), F.col("_gap")
+
+    def value(name: str) -> Column:
+        if name in linear:
+            return F.coalesce(F.col(name) + F.col(f"_{name}_rise") * step / (gap + 1), name)
+        return F.col(name) if name in carry else F.when(step == 0, F.col(name))
+
+    measures = [name for name in gapped.columns if name not in HOUR_KEY and name[0] != "_"]
+    return gapped.withColumn("_step", F.explode(steps)).select(
         "terminal_id",
         plus_hours("ts", step).alias("ts"),
-        *(F.when(step == 0, F.col(name)).alias(name) for name in measures),
-        *carry,
+        *(value(name).alias(name) for name in measures),
         (step == 0).alias("observed"),
     )
 
 
-def extend_to_targets(hourly: DataFrame, targets: DataFrame | None) -> DataFrame:
-    """Densify, and continue each series up to its terminal's last target."""
-    if targets is None:
-        return densify(hourly)
-    horizon = target_span(targets).select("terminal_id", "last_target")
-    return densify(hourly.join(horizon, "terminal_id", "left"), until="last_target")
+def dense_blocks(
+    hourly: DataFrame,
+    overlap: int,
+    until: str | None = None,
+    carry: Sequence[str] = (),
+    linear: Sequence[str] = (),
+) -> DataFrame:
+    """Every hour of each series with its ``time_block``, and whether it was ``observed``.
+
+    A block starts with copies of the ``overlap`` hours before it, for windows ``BY_BLOCK`` to look
+    back on; ``without_overlap`` drops them again. ``until`` names a time column that may move a
+    terminal's end later. Added hours repeat the ``carry`` columns, interpolate the ``linear`` ones
+    and have nulls in all others.
+    """
+    first, gap, block = hour_number("ts"), F.col("_gap"), F.col("time_block")
+    last_block = F.floor((first + gap + overlap) / BLOCK_HOURS)
+    reached = F.explode(F.sequence(F.floor(first / BLOCK_HOURS), last_block))
+    runs = _with_gap(_with_rises(hourly, linear), until).withColumn("time_block", reached)
+    start = block * BLOCK_HOURS - first
+    steps = F.sequence(F.greatest(start - overlap, F.lit(0)), F.least(start + BLOCK_HOURS - 1, gap))
+    dealt = spread(runs, ["terminal_id", "time_block"], tasks_per_core=1)
+    return _expand(dealt, steps, [*carry, "time_block"], linear)
+
+
+def without_overlap(blocks: DataFrame) -> DataFrame:
+    """Each hour of ``dense_blocks`` once."""
+    is_own = hour_number("ts") >= F.col("time_block") * BLOCK_HOURS
+    return blocks.where(is_own).drop("time_block")
+
+
+def densify(hourly: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Add a row for every missing hour, null but for the ``carry`` columns, and ``observed``."""
+    return dense_blocks(hourly, overlap=0, carry=carry).drop("time_block")
+
+
+def with_lookback(
+    hourly: DataFrame, hours: int, carry: Sequence[str] = (), linear: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``dense_blocks``, but add only the missing hours that many before an observed one.
+
+    Lags of up to ``hours`` rows are then right for the observed rows, and a long gap costs no more
+    than a short one.
+    """
+    gap = F.col("_gap")
+    nearest = F.sequence(F.greatest(gap - hours + 1, F.lit(0)), gap)
+    steps = F.when(gap < hours, nearest).otherwise(F.array_prepend(nearest, F.lit(0).cast("long")))
+    return _expand(_with_gap(_with_rises(hourly, linear)), steps, carry, linear)
 
 
 def forward_fill(timeline: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -106,10 +182,23 @@ def fill_both_ways(
     return timeline.withColumns(neighbours).withColumns(filled).drop(*neighbours)
 
 
+def fill_observed(hourly: DataFrame) -> DataFrame:
+    """The hourly rollup without glitches and nulls. Power is the label, so it is never made up."""
+    return fill_both_ways(winsorize(hourly), linear=TEMPERATURES, stepwise=HELD_MEASURES)
+
+
+def filled_blocks(hourly: DataFrame, targets: DataFrame | None, overlap: int) -> DataFrame:
+    """The ``dense_blocks`` of the filled rollup, continued up to each terminal's last target."""
+    series, until = fill_observed(hourly), None
+    if targets is not None:
+        until = "last_target"
+        series = series.join(target_span(targets).drop("first_target"), "terminal_id", "left")
+    return dense_blocks(series, overlap, until, HELD_MEASURES, TEMPERATURES).drop("observed")
+
+
 def filled_timeline(hourly: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-    """The gap-free form of the hourly rollup. Power is the label, so it is never made up."""
-    timeline = extend_to_targets(winsorize(hourly), targets).drop("observed")
-    return fill_both_ways(timeline, linear=TEMPERATURES, stepwise=(*COUNTS, "power_per_container"))
+    """The gap-free form of the hourly rollup."""
+    return filled_blocks(hourly, targets, overlap=0).drop("time_block")
 
 
 def occupancy(hourly: DataFrame) -> DataFrame:

@@ -4,9 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardwatt.functions.numbers import finite
-from yardwatt.functions.windows import known_hours_ago
+from yardwatt.functions.times import floor_hour, plus_hours
+from yardwatt.functions.windows import (
+    BY_BLOCK,
+    known_hours_ago,
+    previous_known,
+    rows_ago,
+    whole_series,
+)
+from yardwatt.operators import timeline
 from yardwatt.operators.features import LAG_HOURS
 from yardwatt.operators.rollup import by_hour
+from yardwatt.operators.targets import target_span
 from yardwatt.schema import HOUR_KEY
 
 WEATHER_MEASURES = ("air_temp_c", "wind_ms")
@@ -39,6 +48,38 @@ def add_weather(hourly: DataFrame, weather: DataFrame) -> DataFrame:
     return both.withColumns(lagged).where("_wanted").drop("_wanted")
 
 
+def weather_timeline(readings: DataFrame, targets: DataFrame, weather: DataFrame) -> DataFrame:
+    """``add_weather`` for every hour from the first reading to the last reading or target."""
+    longest = max(LAG_HOURS)
+    ends = F.array(plus_hours("first", -longest), F.greatest("last", "last_target"))
+    anchors = (
+        readings.where(F.isnotnull("ts"))
+        .groupBy("terminal_id")
+        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        .join(target_span(targets), "terminal_id", "left")
+        .select("terminal_id", F.explode(F.transform(ends, floor_hour)).alias("anchor"))
+        .withColumn("ts", F.col("anchor"))
+    )
+    carried = {f"known_{name}": previous_known(name) for name in WEATHER_MEASURES}
+    carried["since"] = F.min("anchor").over(whole_series())
+    series = (
+        anchors.join(weather, HOUR_KEY, "full")
+        .withColumns(carried | {"end": F.max("anchor").over(whole_series())})
+        .where(F.col("ts").between(F.col("since"), F.col("end")))
+    )
+    lagged = {
+        lag: rows_ago(f"known_{name}", hours, BY_BLOCK)
+        for lag, (name, hours) in WEATHER_LAGS.items()
+    }
+    return (
+        timeline.dense_blocks(series, longest, carry=list(carried))
+        .withColumns(lagged)
+        .transform(timeline.without_overlap)
+        .where(F.col("ts") >= plus_hours("since", longest))
+        .select(*HOUR_KEY, *WEATHER_MEASURES, *lagged)
+    )
+
+
 def ambient_sensor_bias(cleaned: DataFrame, weather: DataFrame) -> DataFrame:
     """How far container sensors read above the station, by stack tier and hour of day.
 

@@ -9,11 +9,6 @@ from yardwatt.sources.inputs import read_targets, read_telemetry
 from yardwatt.sources.outputs import write_csv, write_table
 
 
-def _feature_frame(spark: SparkSession, telemetry: str, targets: str | None) -> DataFrame:
-    hourly = rollup.hourly_rollup(read_telemetry(spark, telemetry))
-    return features.feature_frame(hourly, None if targets is None else read_targets(spark, targets))
-
-
 def prepare_training_data(
     spark: SparkSession,
     telemetry: str,
@@ -25,7 +20,9 @@ def prepare_training_data(
 
     Given targets, the frame reaches to each terminal's last one, so it can also feed predictions.
     """
-    frame = checkpoint(_feature_frame(spark, telemetry, targets))
+    hourly = rollup.hourly_rollup(read_telemetry(spark, telemetry))
+    wanted = None if targets is None else read_targets(spark, targets)
+    frame = checkpoint(features.feature_frame(hourly, wanted))
     table = features.training_table(frame)
     run_together(
         spark,
@@ -42,8 +39,14 @@ def export_training_split(
     targets: str | None = None,
     validation_days: int = splits.HOLDOUT_DAYS,
 ) -> DataFrame:
-    """Split trainable rows by time into ``train`` and ``validation``, with ``split_metadata``."""
-    trainable = _feature_frame(spark, telemetry, targets).where(features.is_trainable())
+    """Split trainable rows by time into ``train`` and ``validation``, with ``split_metadata``.
+
+    A target list is only checked for its columns: the hours that it could add have no label.
+    """
+    if targets is not None:
+        read_targets(spark, targets)
+    hourly = rollup.hourly_rollup(read_telemetry(spark, telemetry))
+    trainable = features.observed_features(hourly).where(features.is_trainable())
     rows = checkpoint(splits.time_split(trainable, validation_days))
     train = rows.where(splits.is_train()).drop("split")
     validation = rows.where(splits.is_validation()).drop("split")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardwatt.operators import cleaning, features, hardware, splits, timeline, weather
+from yardwatt.operators import cleaning, features, hardware, splits, weather
 from yardwatt.plans import incremental, training_data
 from yardwatt.queries.series import hourly_rollup, hourly_rollup_compact
 from yardwatt.schema import HOUR_KEY
@@ -27,8 +27,7 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``power_diff_24`` is computed from the label, so a forecasting model must leave it out.
     """
-    targets = read_table(spark, data_dir, "forecast_targets")
-    return features.training_table(features.feature_frame(hourly_rollup(spark, data_dir), targets))
+    return features.training_table(features.observed_features(hourly_rollup(spark, data_dir)))
 
 
 def export_training_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +86,11 @@ def row_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station weather on the hourly timeline, and as known one, two and seven days before."""
-    # Cleaning never removes an hour, so the cheaper uncleaned rollup spans the same timeline.
-    observed = hourly_rollup_compact(spark, data_dir).select(HOUR_KEY)
-    hours = timeline.extend_to_targets(observed, read_table(spark, data_dir, "forecast_targets"))
-    station = weather.hourly_weather(read_table(spark, data_dir, "weather_observations"))
-    return weather.add_weather(hours.select(HOUR_KEY), station)
+    return weather.weather_timeline(
+        read_table(spark, data_dir, "container_readings"),
+        read_table(spark, data_dir, "forecast_targets"),
+        weather.hourly_weather(read_table(spark, data_dir, "weather_observations")),
+    )
 
 
 def hardware_mix_features(spark: SparkSession, data_dir: str) -> DataFrame:
