@@ -23,7 +23,7 @@ from yardwatt.plans.requests import train_request_model
 from yardwatt.schema import HOUR_COLUMNS, HOUR_KEY
 from yardwatt.sources import files
 from yardwatt.sources.releases import Releases
-from yardwatt.sources.stored import StoredTable, days_of
+from yardwatt.sources.stored import BUCKETS_SETTING, StoredTable, footprint
 from yardwatt.sources.tables import table_path
 from yardwatt.streaming import follow, forecasts, telemetry
 from yardwatt.streaming.job import add_up
@@ -60,25 +60,26 @@ def table(spark, tmp_path):
 
 
 def test_only_touched_periods_are_rewritten(spark, table, tmp_path):
-    before, change = set(tmp_path.glob("period=*/part-*")), series(spark, [1, 2], total=[5, 5])
-    table.upsert("second", change, HOUR_KEY, days_of(change))
+    before = set(tmp_path.glob("period=*/bucket=*/part-*"))
+    change = series(spark, [1, 2], total=[5, 5])
+    table.upsert("second", change, HOUR_KEY, footprint(change))
     assert column(table.read(), "total") == [1, 5, 5, 1, 1]
-    assert len(before & set(tmp_path.glob("period=*/part-*"))) == 2
+    assert len(before & set(tmp_path.glob("period=*/bucket=*/part-*"))) == 2
     assert not list(tmp_path.glob("_staged/*/*"))
 
 
 def test_compacting_merges_files_and_keeps_rows(spark, table, tmp_path):
     for hour in (2, 3):
         table.insert_new(series(spark, [1, hour], total=[7, 7]), HOUR_KEY)
-    assert len(list(tmp_path.glob("period=*/part-*"))) == 5
+    assert len(list(tmp_path.glob("period=*/bucket=*/part-*"))) == 5
     table.compact("tidy")
-    assert len(list(tmp_path.glob("period=*/part-*"))) == 3
+    assert len(list(tmp_path.glob("period=*/bucket=*/part-*"))) == 3
     assert column(table.read(), "total") == [1, 1, 7, 7, 1, 1]
 
 
 def test_a_revision_may_empty_a_period(spark, table):
-    days = days_of(series(spark, [0, 24], total=[0, 0]))
-    table.revise("second", lambda stored: stored.where("day(ts) = 2"), days)
+    touched = footprint(series(spark, [0, 24], total=[0, 0]))
+    table.revise("second", lambda stored: stored.where("day(ts) = 2"), touched)
     assert column(table.read(), "ts") == [at(24), at(48)]
 
 
@@ -86,7 +87,7 @@ def test_a_revision_may_empty_a_period(spark, table):
 def test_a_stopped_revision_is_applied_exactly_once(spark, table, monkeypatch, marker):
     def add_ten():
         change = series(spark, [1, 24], total=[10, 10])
-        table.revise("second", lambda stored: add_up(stored, change, HOUR_KEY), days_of(change))
+        table.revise("second", lambda stored: add_up(stored, change, HOUR_KEY), footprint(change))
 
     stop_before_marker(monkeypatch, marker)
     with pytest.raises(Stopped):
@@ -100,9 +101,9 @@ def test_a_period_lost_while_being_replaced_comes_back(spark, table, monkeypatch
     change = series(spark, [1], total=[5])
     stop_before_marker(monkeypatch, "/_applied/")
     with pytest.raises(Stopped):
-        table.upsert("second", change, HOUR_KEY, days_of(change))
-    min(tmp_path.glob("period=*/part-*")).unlink()
-    table.upsert("second", change, HOUR_KEY, days_of(change))
+        table.upsert("second", change, HOUR_KEY, footprint(change))
+    min(tmp_path.glob("period=*/bucket=*/part-*")).unlink()
+    table.upsert("second", change, HOUR_KEY, footprint(change))
     assert column(table.read(), "total") == [1, 5, 1, 1]
 
 
@@ -136,6 +137,49 @@ def test_upserting_resumes_with_the_first_unfinished_delivery(spark, monkeypatch
     assert column(stored, "visit_count") == [2, 1, 1]
 
 
+@pytest.mark.parametrize(
+    "kind",
+    [telemetry.HourlyRollupStream, telemetry.LatestStateStream, forecasts.NaiveForecastStream],
+)
+def test_a_delivery_of_one_terminal_leaves_other_buckets_alone(spark, tmp_path, kind):
+    def files_after(batch, rows):
+        kind(spark, str(tmp_path)).apply(batch, spark_table(spark, "container_readings", rows))
+        return set(tmp_path.rglob("part-*"))
+
+    before = files_after("fleet", [reading(0, terminal_id=number) for number in range(30)])
+    spark.conf.set(BUCKETS_SETTING, "7")
+    try:
+        replaced = before - files_after("one", [reading(1, terminal_id=9)])
+    finally:
+        spark.conf.unset(BUCKETS_SETTING)
+    assert len({path.parent.name for path in before}) == 4
+    assert len({path.parent.name for path in replaced}) == 1
+    result = kind(spark, str(tmp_path)).result().toPandas()
+    assert result.terminal_id.nunique() == 30
+    assert not result.duplicated(HOUR_KEY).any()
+
+
+def test_a_delivery_is_compared_only_with_its_own_hours(spark, tmp_path):
+    rows = [reading(hour, terminal_id=number) for number in range(30) for hour in range(48)]
+    store = incremental.ReadingStore(spark, str(tmp_path))
+    for part in (rows[::2], rows[1::2]):
+        store.add(spark_table(spark, "container_readings", part))
+    incremental.compact_readings(spark, str(tmp_path), "today")
+    assert len(list(tmp_path.rglob("part-*"))) == 2
+    late = spark_table(spark, "container_readings", [reading(5.5, terminal_id=9)])
+    compared = store.table.in_hours_of(late, footprint(late))
+    assert [(row.terminal_id, row.ts) for row in compared.collect()] == [(9, at(5))]
+    assert len(compared.inputFiles()) == 1
+
+
+def test_a_backlog_is_followed_in_batches_of_the_given_size(spark, tmp_path):
+    for hour in range(3):
+        source = deliver(tmp_path / "in", [reading(hour)])
+    loads = follow.follow_readings(spark, source, "hourly_load", str(tmp_path), files_per_batch=2)
+    assert loads.count() == 3
+    assert len(list(tmp_path.glob("hourly_load/_applied/batch-*"))) == 2
+
+
 def test_a_late_reading_revises_the_191_hours_after_it_once(spark, tmp_path):
     def delivery(name, rows, **flags):
         return Delivery(name, spark_table(spark, "container_readings", rows), **flags)

@@ -1,30 +1,50 @@
-"""Parquet tables that are kept current batch by batch, where any batch may be run again."""
+"""Parquet tables that are kept current batch by batch, where any batch may be run again.
+
+A batch should cost what it touches, not what is stored. Terminals are hashed to ``SLOTS`` slots. A
+table has a folder for each period of time and bucket of slots, and a revision rewrites only the
+folders that its batch touches. Files are sorted by slot, so a lookup also skips most of each file.
+"""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardwatt.functions.times import day_number
-from yardwatt.schema import ddl
+from yardwatt.functions.times import day_number, hour_number
+from yardwatt.operators.skew import join_lookup
+from yardwatt.schema import UnusableInputError, ddl
 from yardwatt.sources import files
 
-Days = Collection[int] | None
+SLOTS = 256
+
+# The number of buckets, up to SLOTS, that a new table gets. Raise it for a large fleet.
+BUCKETS_SETTING = "spark.yardwatt.terminalBuckets"
+DEFAULT_BUCKETS = 4
+
+# The slots that a batch touches on each day. None stands for everything.
+Footprint = Mapping[int, Collection[int]] | None
+
+_PARTITIONING = ("period", "bucket")
 
 
-def days_of(rows: DataFrame, time_column: str = "ts") -> set[int]:
-    """The day numbers that rows fall on. The calendar bounds their number, not the data."""
-    days = rows.select(day_number(time_column).alias("day")).dropna().distinct()
-    return {row.day for row in days.collect()}
+def _slot() -> Column:
+    return F.pmod(F.hash("terminal_id"), F.lit(SLOTS))
+
+
+def footprint(rows: DataFrame, day: Column | None = None) -> dict[int, set[int]]:
+    """What rows touch, by default on the day of ``ts``. Days and slots bound its size."""
+    days = rows.groupBy((day_number("ts") if day is None else day).alias("day"))
+    return {day: set(slots) for day, slots in days.agg(F.collect_set(_slot())).dropna().collect()}
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A plain Parquet table with one writer, partitioned into periods of ``period_days`` days.
+    """A plain Parquet table with one writer, in periods of ``period_days`` days.
 
-    Methods take the ``days`` that a batch touches and read or rewrite only those periods; ``None``
-    means all. A table without a time column is a single period.
+    A table without a time column is a single period. One that is only appended to needs only one
+    of the ``buckets``.
     """
 
     spark: SparkSession
@@ -32,30 +52,55 @@ class StoredTable:
     columns: Mapping[str, str]
     time_column: str | None = "ts"
     period_days: int = 7
+    buckets: int | None = None
+
+    def read(self, touched: Footprint = None) -> DataFrame:
+        """The stored rows, or all those in the folders that a footprint touches."""
+        return self._read_folders(self._folders(touched)).drop("slot")
+
+    def in_hours_of(self, rows: DataFrame, touched: Footprint = None) -> DataFrame:
+        """The stored rows of the terminals and hours of ``rows``, which have that footprint."""
+        stored = self._read_folders(self._folders(touched))
+        if touched:
+            slots = sorted(set().union(*touched.values()))
+            stored = stored.where(f"slot IN ({', '.join(map(str, slots))})")
+        hour = hour_number(self.time_column).alias("_hour")
+        hours = rows.select("terminal_id", hour).distinct()
+        return join_lookup(stored.select("*", hour), hours, hours.columns, "left_semi").select(
+            *self.columns
+        )
+
+    def missing(
+        self, rows: DataFrame, identity: Sequence[str], touched: Footprint = None
+    ) -> DataFrame:
+        """The rows whose ``identity`` is not yet stored for their terminal and hour."""
+        same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in identity))
+        stored = self.in_hours_of(rows, touched)
+        return rows.alias("new").join(stored.alias("old"), same, "left_anti")
 
-    def read(self, days: Days = None) -> DataFrame:
-        """The stored rows, or those of the periods that hold the given days."""
-        return self._read_periods(self._periods(self.path, days))
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without looking at what is stored."""
+        self._arranged(rows).write.mode("append").partitionBy(*_PARTITIONING).parquet(self.path)
 
-    def insert_new(self, rows: DataFrame, identity: Sequence[str], days: Days = None) -> None:
-        """Append the rows whose ``identity`` is not stored yet; it must be distinct in ``rows``.
+    def insert_new(
+        self, rows: DataFrame, identity: Sequence[str], touched: Footprint = None
+    ) -> None:
+        """Append the ``missing`` rows, whose identity must be distinct.
 
         A rerun, even after a write that stopped halfway, adds exactly what is still missing.
         """
-        same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in identity))
-        missing = rows.alias("new").join(self.read(days).alias("old"), same, "left_anti")
-        self._by_period(missing).write.mode("append").partitionBy("period").parquet(self.path)
+        self.append(self.missing(rows, identity, touched))
 
     def is_applied(self, batch: str) -> bool:
         """Whether ``revise`` has finished the batch of that name."""
         return files.exists(self.spark, f"{self.path}/_applied/{batch}")
 
     def revise(
-        self, batch: str, revision: Callable[[DataFrame], DataFrame], days: Days = None
+        self, batch: str, revision: Callable[[DataFrame], DataFrame], touched: Footprint = None
     ) -> None:
-        """Replace the rows of the touched periods by ``revision(rows)``, once per batch name.
+        """Replace the rows of the touched folders by ``revision(rows)``, once per batch name.
 
-        The revised rows are staged before any period is replaced. A run that stops while replacing
+        The revised rows are staged before any folder is replaced. A run that stops while replacing
         them is finished from that copy, so no row is lost and no revision is applied twice.
         """
         if self.is_applied(batch):
@@ -65,17 +110,18 @@ class StoredTable:
             if files.exists(self.spark, f"{staging}/{name}/complete"):
                 self._publish(batch, f"{staging}/{name}")
                 return
-        attempt, touched = files.OwnFolder(self.spark, staging), self._periods(self.path, days)
-        revised = self._by_period(revision(self._read_periods(touched)))
-        revised.write.partitionBy("period").parquet(f"{attempt.path}/rows")
-        emptied = touched - self._periods(f"{attempt.path}/rows")
-        for period in emptied:
-            files.write_text(self.spark, f"{attempt.path}/emptied/{period}")
+        attempt, folders = files.OwnFolder(self.spark, staging), self._folders(touched)
+        revised = self._arranged(revision(self._read_folders(folders).drop("slot")))
+        revised.write.partitionBy(*_PARTITIONING).parquet(f"{attempt.path}/rows")
+        for emptied in folders - self._folders_in(f"{attempt.path}/rows"):
+            files.write_text(self.spark, f"{attempt.path}/emptied/{emptied}")
         files.write_text(self.spark, f"{attempt.path}/complete")
         self._publish(batch, attempt.path)
         attempt.remove()
 
-    def upsert(self, batch: str, rows: DataFrame, keys: list[str], days: Days = None) -> None:
+    def upsert(
+        self, batch: str, rows: DataFrame, keys: list[str], touched: Footprint = None
+    ) -> None:
         """Store ``rows`` in place of the stored rows with the same keys."""
 
         def merged(stored: DataFrame) -> DataFrame:
@@ -83,37 +129,65 @@ class StoredTable:
             both = new.join(stored.selectExpr(*keys, "struct(*) AS old"), keys, "full")
             return both.selectExpr("coalesce(new, old) AS newest").select("newest.*")
 
-        self.revise(batch, merged, days)
-
-    def compact(self, batch: str, days: Days = None) -> None:
-        """Rewrite periods into few files, after many small inserts."""
-        self.revise(batch, lambda stored: stored, days)
-
-    def _periods(self, folder: str, days: Days = None) -> set[str]:
-        if days is None:
-            return {n for n in files.names_in(self.spark, folder) if n.startswith("period=")}
-        wanted = {f"period={day // self.period_days}" for day in days}
-        return files.existing(self.spark, folder, wanted)
-
-    def _read_periods(self, periods: Collection[str]) -> DataFrame:
-        if not periods:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()]
+        self.revise(batch, merged, touched)
+
+    def compact(self, batch: str, touched: Footprint = None) -> None:
+        """Rewrite folders into few files, after many small inserts."""
+        self.revise(batch, lambda stored: stored, touched)
+
+    @cached_property
+    def _bucket_count(self) -> int:
+        """The number is fixed when the table is first written, whatever is configured later."""
+        for recorded in files.names_in(self.spark, f"{self.path}/_buckets"):
+            return int(recorded)
+        if files.matching(self.spark, self.path, "period=*"):
+            raise UnusableInputError(f"{self.path} has no terminal buckets; build it anew")
+        count = self.buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        files.write_text(self.spark, f"{self.path}/_buckets/{count}")
+        return count
+
+    def _folders_in(self, root: str, periods: str = "period=*") -> set[str]:
+        return files.matching(self.spark, root, f"{periods}/bucket=*")
+
+    def _folders(self, touched: Footprint) -> set[str]:
+        if touched is None:
+            return self._folders_in(self.path)
+        wanted = {
+            f"period={day // self.period_days if self.time_column else 0}/bucket={bucket}"
+            for day, slots in touched.items()
+            for bucket in {slot % self._bucket_count for slot in slots}
+        }
+        periods = files.matching(self.spark, self.path, "period=*")
+        periods &= {folder.partition("/")[0] for folder in wanted}
+        return periods and wanted & self._folders_in(self.path, f"{{{','.join(periods)}}}")
+
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        columns = {**self.columns, "slot": "int"}
+        if not folders:
+            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
             return self.spark.range(1).selectExpr(nulls).limit(0)
-        folders = (f"{self.path}/{name}" for name in sorted(periods))
-        return self.spark.read.schema(ddl(self.columns)).parquet(*folders)
+        paths = (f"{self.path}/{name}" for name in sorted(folders))
+        return self.spark.read.schema(ddl(columns)).parquet(*paths)
 
-    def _by_period(self, rows: DataFrame) -> DataFrame:
-        """Group rows for writing. Rebalancing splits a large period over many tasks."""
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Group and order rows for writing. Rebalancing splits a large folder over many tasks."""
         day = F.lit(0) if self.time_column is None else day_number(self.time_column)
-        period = F.floor(day / self.period_days)
-        stored = rows.selectExpr(*self.columns).withColumn("period", period)
-        return stored.hint("rebalance", "period")
+        places = {
+            "slot": _slot(),
+            "period": F.floor(day / self.period_days),
+            "bucket": _slot() % self._bucket_count,
+        }
+        placed = rows.selectExpr(*self.columns).withColumns(places)
+        return placed.hint("rebalance", *_PARTITIONING).sortWithinPartitions(
+            *_PARTITIONING, "slot", "terminal_id"
+        )
 
     def _publish(self, batch: str, staged: str) -> None:
-        schema = ddl({**self.columns, "period": "bigint"})
+        schema = ddl({**self.columns, "slot": "int", "period": "bigint", "bucket": "int"})
         rows = self.spark.read.schema(schema).parquet(f"{staged}/rows")
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("period").parquet(self.path)
-        for period in self._periods(f"{staged}/emptied"):
-            self._read_periods(()).write.mode("overwrite").parquet(f"{self.path}/{period}")
+        writer = rows.sortWithinPartitions(*_PARTITIONING, "slot", "terminal_id").write
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*_PARTITIONING).parquet(self.path)
+        for emptied in self._folders_in(f"{staged}/emptied"):
+            self._read_folders(()).write.mode("overwrite").parquet(f"{self.path}/{emptied}")
         files.write_text(self.spark, f"{self.path}/_applied/{batch}")

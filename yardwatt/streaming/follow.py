@@ -1,14 +1,16 @@
 """Entry points that run a streaming job on a folder in which files keep arriving.
 
 Without an ``interval``, such as '5 minutes', a job stops once it has caught up, which suits a
-scheduler. Either way the next run resumes where the last one ended.
+scheduler. Either way the next run resumes where the last one ended. A backlog is worked off
+``files_per_batch`` files at a time. A ``max_file_age`` such as '30d' bounds the file names that a
+job remembers, and skips files that arrive older than that.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yardwatt.sources.inputs import read_targets
 from yardwatt.streaming import forecasts, telemetry
-from yardwatt.streaming.job import StreamJob
+from yardwatt.streaming.job import FILES_PER_BATCH, MAX_FILE_AGE, StreamJob
 
 READING_STREAMS = {
     stream.name: stream
@@ -22,13 +24,19 @@ READING_STREAMS = {
 }
 
 
-def _follow(job: StreamJob, source: str, interval: str | None) -> DataFrame:
-    job.start(source, interval=interval).awaitTermination()
+def _follow(job: StreamJob, source: str, *pace: int | str | None) -> DataFrame:
+    job.start(source, *pace).awaitTermination()
     return job.result()
 
 
 def follow_readings(
-    spark: SparkSession, source: str, table: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    table: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
     """Keep a table current from arriving Parquet files of readings.
 
@@ -36,26 +44,46 @@ def follow_readings(
     """
     if table not in READING_STREAMS:
         raise ValueError(f"table must be one of {', '.join(READING_STREAMS)}, not {table}")
-    return _follow(READING_STREAMS[table](spark, output), source, interval)
+    job = READING_STREAMS[table](spark, output)
+    return _follow(job, source, files_per_batch, interval, max_file_age)
 
 
 def follow_archives(
-    spark: SparkSession, source: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
     """Keep the hourly load current from arriving ZIP archives."""
-    return _follow(telemetry.ArchiveLoadStream(spark, output, zip_files=True), source, interval)
+    job = telemetry.ArchiveLoadStream(spark, output, zip_files=True)
+    return _follow(job, source, files_per_batch, interval, max_file_age)
 
 
 def follow_alerts(
-    spark: SparkSession, source: str, targets: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    targets: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
     """Keep the standing alerts current from arriving Parquet files of readings."""
     job = forecasts.BandAlertStream(spark, output, read_targets(spark, targets))
-    return _follow(job, source, interval)
+    return _follow(job, source, files_per_batch, interval, max_file_age)
 
 
 def follow_requests(
-    spark: SparkSession, source: str, model: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    model: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
     """Answer arriving Parquet files of prediction requests with a saved model."""
-    return _follow(forecasts.RequestStream(spark, output, model), source, interval)
+    job = forecasts.RequestStream(spark, output, model)
+    return _follow(job, source, files_per_batch, interval, max_file_age)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardwatt.functions.numbers import kilowatts
-from yardwatt.functions.times import DAY_HOURS, WEEK_HOURS, plus_hours
+from yardwatt.functions.times import DAY_HOURS, WEEK_HOURS, day_number, plus_hours
 from yardwatt.functions.windows import whole_series
 from yardwatt.models.boosting import BoostedModels
 from yardwatt.operators import insights, naive, rollup
@@ -12,8 +12,8 @@ from yardwatt.operators.requests import validate_requests
 from yardwatt.operators.targets import target_times
 from yardwatt.plans.requests import ANSWER, answer, invalid_requests
 from yardwatt.schema import HOUR_COLUMNS, HOUR_KEY
-from yardwatt.session import cached, checkpoint
-from yardwatt.sources.stored import StoredTable, days_of
+from yardwatt.session import cached, checkpoint, materialize
+from yardwatt.sources.stored import StoredTable, footprint
 from yardwatt.streaming.job import StreamJob, add_up
 
 
@@ -48,15 +48,16 @@ class NaiveForecastStream(StreamJob):
                 .where(F.col("ts") > plus_hours("latest", -WEEK_HOURS))
             )
 
-        self.recent.revise(batch_name, keep_last_week)
-        load = self.recent.read().select(*HOUR_KEY, kilowatts("power_w").alias("load_kw"))
+        touched = footprint(batch)
+        self.recent.revise(batch_name, keep_last_week, touched)
+        load = self.recent.read(touched).select(*HOUR_KEY, kilowatts("power_w").alias("load_kw"))
         ahead = (
             load.groupBy("terminal_id")
             .agg(F.max("ts").alias("latest"))
             .withColumn("lead_hours", F.explode(F.sequence(F.lit(1), F.lit(DAY_HOURS))))
             .withColumn("ts", plus_hours("latest", F.col("lead_hours")))
         )
-        self.forecast.revise(batch_name, lambda _: naive.seasonal_naive(load, ahead))
+        self.forecast.revise(batch_name, lambda _: naive.seasonal_naive(load, ahead), touched)
 
     def result(self) -> DataFrame:
         return self.forecast.read()
@@ -87,12 +88,12 @@ class BandAlertStream(StreamJob):
         sums = (naive.of_age("power_w", age).alias(name) for name, age in self._SUMS.items())
         increments = naive.look_back(self.targets, rollup.hourly_power(batch), "inner").agg(*sums)
         with cached(increments):
-            days = days_of(increments)
-            self.watched.revise(batch_name, lambda old: add_up(old, increments, HOUR_KEY), days)
+            touched = footprint(increments)
+            self.watched.revise(batch_name, lambda old: add_up(old, increments, HOUR_KEY), touched)
         loads = dict(zip(naive.LOAD_AGES, map(kilowatts, self._SUMS)))
-        forecast = naive.add_forecast(self.watched.read(days).withColumns(loads))
+        forecast = naive.add_forecast(self.watched.read(touched).withColumns(loads))
         standing = insights.add_tolerance_band(forecast).where("status IN ('above', 'below')")
-        self.alerts.revise(batch_name, lambda _: standing, days)
+        self.alerts.revise(batch_name, lambda _: standing, touched)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -101,7 +102,7 @@ class BandAlertStream(StreamJob):
 class RequestStream(StreamJob):
     """Answers each prediction request once, with a model that is loaded at the start.
 
-    A repeat carries its original's ``requested_at``, so only that day's answers are searched.
+    A repeat carries its original's ``requested_at``, so only that hour's answers are searched.
     """
 
     name = "answers"
@@ -113,13 +114,14 @@ class RequestStream(StreamJob):
         self.model = BoostedModels.load(spark, model).checkpoint()
         columns = {**ANSWER, "requested_at": "timestamp_ntz", "error": "string"}
         self.answers = StoredTable(
-            spark, f"{folder}/answers", columns, time_column="requested_at", period_days=1
+            spark, f"{folder}/answers", columns, "requested_at", period_days=1, buckets=1
         )
 
     def apply(self, batch_name: str, batch: DataFrame) -> None:
         with cached(validate_requests(batch, "requested_at")) as checked:
-            days = days_of(checked, "requested_at")
-            self.answers.insert_new(answer(checked, self.model), ["request_id"], days)
+            touched = footprint(checked, day_number("requested_at"))
+            unanswered = materialize(self.answers.missing(checked, ["request_id"], touched))
+        self.answers.append(answer(unanswered, self.model))
 
     def result(self) -> DataFrame:
         return self.answers.read().select(*ANSWER)

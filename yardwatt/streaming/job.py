@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from yardwatt.schema import TABLES, ddl
-from yardwatt.session import count_input_files
+from yardwatt.session import count_input_files, temporary_scratch
 from yardwatt.sources import files
 from yardwatt.sources.outputs import write_table
 
-# Spark would otherwise skip files that are a week older than the newest one it has seen.
-_MAX_FILE_AGE = "36500d"
+FILES_PER_BATCH = 1000
+
+# Spark remembers the names of files up to this much older than the newest, and skips older files.
+# By default nothing is skipped, at the price of one remembered name per file.
+MAX_FILE_AGE = "36500d"
 
 
 def add_up(stored: DataFrame, increments: DataFrame, keys: list[str]) -> DataFrame:
@@ -54,17 +57,25 @@ class StreamJob(ABC):
         needed = {name: declared[name] for name in self.source_columns or declared}
         return reader.schema(ddl(needed)).parquet(source)
 
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        with temporary_scratch(self.spark):
+            self.apply(f"batch-{number}", batch)
+
     def start(
-        self, source: str, files_per_batch: int | None = None, interval: str | None = None
+        self,
+        source: str,
+        files_per_batch: int = FILES_PER_BATCH,
+        interval: str | None = None,
+        max_file_age: str = MAX_FILE_AGE,
     ) -> StreamingQuery:
         """Follow a folder of files: every ``interval``, or else until it is caught up."""
-        reader = self.spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.options(
+            maxFileAge=max_file_age, maxFilesPerTrigger=files_per_batch
+        )
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         return (
             self.read(reader, source)
-            .writeStream.foreachBatch(lambda batch, number: self.apply(f"batch-{number}", batch))
+            .writeStream.foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoints/{self.name}")
             .trigger(**trigger)
             .start()

@@ -11,9 +11,9 @@ from yardwatt.operators.skew import join_lookup
 from yardwatt.plans.incremental import Delivery, HourlyStore
 from yardwatt.schema import HOUR_COLUMNS, HOUR_KEY, READING
 from yardwatt.session import cached, run_together
-from yardwatt.sources.archives import archive_readings, read_archive_folder, unusable_archives
+from yardwatt.sources.archives import Unpacked, read_archive_folder, unpack
 from yardwatt.sources.outputs import write_table
-from yardwatt.sources.stored import StoredTable, days_of
+from yardwatt.sources.stored import StoredTable, footprint
 from yardwatt.streaming.job import StreamJob, add_up
 
 _LOAD_SUMS = {"power_w": "double", "reading_count": "bigint"}
@@ -28,14 +28,15 @@ class CleanReadingsStream(StreamJob):
         super().__init__(spark, folder)
         # Repeats are judged on the power as reported, so it is stored beside the clipped power.
         columns = {**READING, "reported_power_w": "double"}
-        self.table = StoredTable(spark, f"{folder}/clean_readings", columns, period_days=1)
+        path = f"{folder}/clean_readings"
+        self.table = StoredTable(spark, path, columns, period_days=1, buckets=1)
 
     def apply(self, batch_name: str, batch: DataFrame) -> None:
         distinct, timeless = cleaning.distinct_readings(batch), batch.where(F.isnull("ts"))
         cleaned = cleaning.clip_power(distinct.withColumn("reported_power_w", F.col("power_w")))
         run_together(
             self.spark,
-            lambda: self.table.insert_new(cleaned, list(self.table.columns), days_of(batch)),
+            lambda: self.table.insert_new(cleaned, list(self.table.columns), footprint(batch)),
             lambda: write_table(timeless, f"{self.folder}/quarantine", f"batch={batch_name}"),
         )
 
@@ -77,7 +78,7 @@ class HourlyLoadStream(StreamJob):
             return add_up(stored, hours, HOUR_KEY).withColumn("load_kw", kilowatts("power_w"))
 
         with cached(hours):
-            self.loads.revise(batch_name, revision, days_of(hours))
+            self.loads.revise(batch_name, revision, footprint(hours))
 
     def result(self) -> DataFrame:
         return self.loads.read().drop("power_w")
@@ -97,7 +98,7 @@ class ArchiveLoadStream(StreamJob):
         super().__init__(spark, folder)
         self.zip_files = zip_files
         share = {**HOUR_COLUMNS, "archive_id": "bigint", **_LOAD_SUMS}
-        self.shares = StoredTable(spark, f"{folder}/archive_hours", share)
+        self.shares = StoredTable(spark, f"{folder}/archive_hours", share, buckets=1)
         totals = {"load_kw": "double", "reading_count": "bigint", "archive_count": "bigint"}
         self.loads = StoredTable(spark, f"{folder}/archive_load", {**HOUR_COLUMNS, **totals})
 
@@ -107,26 +108,26 @@ class ArchiveLoadStream(StreamJob):
         return super().read(reader, source)
 
     def apply(self, batch_name: str, batch: DataFrame) -> None:
-        archives = batch.dropDuplicates(["archive_id"])
+        archives = unpack(batch.dropDuplicates(["archive_id"]))
         listing = f"{self.folder}/unusable_archives"
         run_together(
             self.spark,
             lambda: self._add_archives(batch_name, archives),
-            lambda: write_table(unusable_archives(archives), listing, f"batch={batch_name}"),
+            lambda: write_table(archives.unusable, listing, f"batch={batch_name}"),
         )
 
-    def _add_archives(self, batch_name: str, archives: DataFrame) -> None:
-        readings = archive_readings(archives, "archive_id", columns=rollup.LOAD_INPUTS)
+    def _add_archives(self, batch_name: str, archives: Unpacked) -> None:
+        readings = archives.readings("archive_id", columns=rollup.LOAD_INPUTS)
         with cached(rollup.hourly_power(readings, "archive_id")) as shares:
-            days = days_of(shares)
-            self.shares.insert_new(shares, ["archive_id", "ts"], days)
-            touched = self.shares.read(days).join(shares, HOUR_KEY, "left_semi")
-            hours = touched.groupBy(HOUR_KEY).agg(
+            touched = footprint(shares)
+            self.shares.insert_new(shares, ["archive_id", "ts"], touched)
+            affected = self.shares.in_hours_of(shares, touched)
+            hours = affected.groupBy(HOUR_KEY).agg(
                 kilowatts(F.sum("power_w")).alias("load_kw"),
                 F.sum("reading_count").alias("reading_count"),
                 F.count("*").alias("archive_count"),
             )
-            self.loads.upsert(batch_name, hours, HOUR_KEY, days)
+            self.loads.upsert(batch_name, hours, HOUR_KEY, touched)
 
     def result(self) -> DataFrame:
         return self.loads.read()
@@ -162,9 +163,10 @@ class LatestStateStream(StreamJob):
             visits = add_up(stored, arrived, [*HOUR_KEY, "visit_id"])
             return join_lookup(visits, latest, HOUR_KEY, "left_semi")
 
-        self.visits.revise(batch_name, keep_latest_hour)
+        touched = footprint(batch)
+        self.visits.revise(batch_name, keep_latest_hour, touched)
         state = (
-            self.visits.read()
+            self.visits.read(touched)
             .groupBy(HOUR_KEY)
             .agg(
                 or_zero(F.sum("power_w")).alias("power_w"),
@@ -172,7 +174,7 @@ class LatestStateStream(StreamJob):
                 F.try_divide(F.sum("ambient_total"), F.sum("ambient_count")).alias("ambient_c"),
             )
         )
-        self.state.revise(batch_name, lambda _: state)
+        self.state.revise(batch_name, lambda _: state, touched)
 
     def result(self) -> DataFrame:
         return self.state.read()
