@@ -113,14 +113,30 @@ def test_the_models_beat_the_naive_forecast_on_the_same_hours(frame_of, sample_d
     rivals = frame_of(forecasting.model_versus_naive, sample_dir).set_index("terminal_id")
     alone = frame_of(forecasting.holdout_backtest, sample_dir).set_index("terminal_id")
     assert rivals.model_score.to_dict() == approx(alone.combined_score.to_dict())
+    loads = stated("hourly_load_kw", sample_dir).set_index(HOUR_KEY).load_kw
     for terminal, hours in held_out_rows("backtest_features", sample_dir).groupby("terminal_id"):
-        week = hours.power_w_lag_168
-        point = (0.7 * hours.power_w_lag_24 + 0.3 * week).fillna(week) / 1000
+        day, week = ((hours.ts - pd.Timedelta(days=n)).map(loads[terminal]) for n in (1, 7))
+        point = (0.7 * day + 0.3 * week).fillna(day).fillna(week).fillna(0)
         *_, combined = scores_of(hours.power_w / 1000, point, 1.1 * point)
         assert rivals.naive_score[terminal] == approx(combined)
     assert rivals.skill_pct.mean() > 0
 
 
+def test_an_hour_without_power_does_not_mislead_the_naive_rival(spark, tmp_path):
+    # Hour 200 is before the holdout, and a week before one of its hours.
+    rows = [reading(hour, power_w=None if hour == 200 else 1000.0) for hour in range(1000)]
+    rivals = forecasting.model_versus_naive(spark, write_tables(tmp_path, container_readings=rows))
+    assert rivals.first().naive_score == approx(0.2 * 0.1 * 0.1)
+
+
+def test_a_terminal_of_four_days_is_scored_from_its_second_day(spark, tmp_path):
+    rows = [reading(hour) for hour in range(1000)]
+    rows += [reading(hour, terminal_id=2, power_w=5000.0) for hour in range(904, 1000)]
+    scores = forecasting.fleet_backtest(spark, write_tables(tmp_path, container_readings=rows))
+    young = scores.where("terminal_id = 2").first()
+    assert (young.hours, young.mae_all) == (72, approx(0))
+
+
 def test_calibration_learns_its_margin_before_the_hours_it_is_tested_on(frame_of, sample_dir):
     report = frame_of(forecasting.upper_estimate_calibration, sample_dir).set_index("terminal_id")
     predicted = frame_of(forecasting.backtest_predictions, sample_dir)

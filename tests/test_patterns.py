@@ -116,13 +116,15 @@ def test_load_regimes_and_their_estimated_silhouette(result_of, data_dir):
         assert (row["row_count"], row["silhouette"]) == (len(own), approx(own.mean(), abs=0.002))
 
 
-def test_the_estimate_survives_a_coarse_grid_on_overlapping_heavy_tailed_clusters(spark):
+@pytest.mark.parametrize("max_error", [0.02, 0.5])
+def test_the_estimate_on_overlapping_heavy_tailed_clusters(spark, monkeypatch, max_error):
+    monkeypatch.setattr(silhouette, "CELLS_PER_BLOCK", 900)
     random = np.random.default_rng(1)
     labels = random.choice(3, 4000, p=[0.8, 0.15, 0.05])
     points = random.standard_t(3, (4000, 3)) + 2 * labels[:, None]
     rows = spark.createDataFrame(pd.DataFrame(points, columns=REGIME).assign(cluster_id=labels))
     exact = silhouettes(points, labels)
-    for label, _, estimate in silhouette.approx_silhouette(rows, REGIME, max_cells=2000).collect():
+    for label, _, estimate in silhouette.approx_silhouette(rows, REGIME, max_error).collect():
         own = exact if label is None else exact[labels == label]
         assert estimate == approx(own.mean(), abs=0.02)
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from yardwatt.models import load
 from yardwatt.models.trees import Boosting, boost, predict
 
 SETTINGS = Boosting(trees=80, learning_rate=0.1, max_leaves=7, max_depth=4)
@@ -80,6 +81,19 @@ def test_trees_respect_their_limits(random, inputs):
         assert leaf_sizes.min() >= SETTINGS.min_leaf_weight
 
 
+def test_only_the_leaf_count_limits_the_shape_of_the_main_trees(random, inputs):
+    settings = replace(load.MAIN, trees=9)
+    trees, _ = boost(inputs, random.normal(size=ROWS), EVERYONE, NOBODY, settings)
+    assert {(tree.left == 0).sum() for tree in trees[1:]} == {load.MAIN.max_leaves}
+
+
+def test_the_upper_model_of_a_short_series_follows_its_load(inputs):
+    _, upper = load.point_and_upper_models([], load.MAIN)
+    few, label = inputs[:150], 1000.0 * inputs[:150, 0]
+    trees, _ = boost(few, label.astype(float), EVERYONE[:150], NOBODY[:150], upper.settings)
+    assert np.corrcoef(predict(trees, few), label)[0, 1] > 0.9
+
+
 def test_validation_rows_stop_the_fit_but_shape_no_tree(random, inputs):
     label = inputs[:, 0] + random.normal(0, 0.5, ROWS)
     held_out = np.arange(ROWS) >= 1500

@@ -4,6 +4,7 @@ Features are not scaled. Clusters are numbered from 0 by ascending centre, compa
 in the order given, so that labels mean the same from run to run.
 """
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,17 +20,18 @@ from yardwatt.operators.splits import SEED
 from yardwatt.schema import HOUR_KEY
 from yardwatt.session import checkpoint
 
+_LOG = logging.getLogger(__name__)
+
 CLUSTERS = 3
 
 _STARTS = 5
-_MAX_STEPS = 300
 
 # Centres have settled once they move by less than this share of the spread of the points.
 _SETTLED = 1e-5
 
 
 def _k_means(points: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """Cost and labels of one run of Lloyd's algorithm from a k-means++ start."""
+    """Cost and labels of one run of Lloyd's algorithm from a k-means++ start, to its end."""
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
         return sum((axis - at[:, None]) ** 2 for axis, at in zip(points.T, centres.T))
@@ -38,14 +40,15 @@ def _k_means(points: np.ndarray, k: int, random: np.random.Generator) -> tuple[f
     while len(centres) < k and (cost := squared_distances(centres).min(axis=0)).any():
         centres = np.vstack([centres, random.choice(points, p=cost / cost.sum())])
     labels = squared_distances(centres).argmin(axis=0)
-    for _ in range(_MAX_STEPS):
+    cost_before = np.inf
+    while True:
         sums = np.column_stack([np.bincount(labels, axis) for axis in points.T])
         centres = sums / np.bincount(labels)[:, None]
+        cost = ((points - centres[labels]) ** 2).sum()
         nearest = squared_distances(centres).argmin(axis=0)
-        if (nearest == labels).all() or not np.bincount(nearest, minlength=len(centres)).all():
-            break
-        labels = nearest
-    return ((points - centres[labels]) ** 2).sum(), labels
+        if not cost < cost_before or not np.bincount(nearest, minlength=len(centres)).all():
+            return cost, labels
+        cost_before, labels = cost, nearest
 
 
 def cluster_each_terminal(
@@ -69,22 +72,34 @@ def cluster_each_terminal(
     return labelled.withColumns(centres).withColumn("cluster_id", number)
 
 
-def _label_with_mllib(rows: DataFrame, features: Sequence[str], k: int, seed: int) -> DataFrame:
+def _label_with_mllib(
+    rows: DataFrame, features: Sequence[str], k: int, seed: int, max_steps: int
+) -> DataFrame:
     spread = F.sqrt(sum(F.var_pop(name) for name in features))
     (tolerance,) = rows.agg(_SETTLED * spread).first()
     if tolerance is None:
         return rows.withColumn("label", F.lit(0))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-    estimator = KMeans(k=k, seed=seed, maxIter=_MAX_STEPS, tol=tolerance, predictionCol="label")
-    return estimator.fit(fixed_layout(vectors, HOUR_KEY)).transform(vectors).drop("features")
+    estimator = KMeans(k=k, seed=seed, maxIter=max_steps, tol=tolerance, predictionCol="label")
+    model = estimator.fit(fixed_layout(vectors, HOUR_KEY))
+    if model.summary.numIter >= max_steps:
+        _LOG.warning("The clusters have not settled after %d steps.", max_steps)
+    return model.transform(vectors).drop("features")
 
 
 def cluster_all_terminals(
-    hourly: DataFrame, features: Sequence[str], k: int = CLUSTERS, seed: int = SEED
+    hourly: DataFrame,
+    features: Sequence[str],
+    k: int = CLUSTERS,
+    seed: int = SEED,
+    max_steps: int = 300,
 ) -> DataFrame:
-    """Like ``cluster_each_terminal``, with one set of clusters fitted by MLlib to all hours."""
+    """Like ``cluster_each_terminal``, with one set of clusters fitted by MLlib to all hours.
+
+    A warning is logged if the centres still move after ``max_steps``.
+    """
     rows = checkpoint(hourly.select(*HOUR_KEY, *features).dropna())
-    labelled = _label_with_mllib(rows, features, k, seed)
+    labelled = _label_with_mllib(rows, features, k, seed, max_steps)
     centres = [f"centre_{name}" for name in features]
     clusters = (
         labelled.groupBy("label")

@@ -11,13 +11,13 @@ from yardwatt.models.trees import Boosting
 from yardwatt.operators.scoring import UPPER_QUANTILE, apply_floors
 from yardwatt.schema import with_types
 
-MAIN = Boosting(trees=400, learning_rate=0.05, max_leaves=63, max_depth=6)
-BACKTEST = Boosting(trees=300, learning_rate=0.05, max_leaves=31, max_depth=5)
+MAIN = Boosting(trees=400, learning_rate=0.05, max_leaves=63)
+BACKTEST = Boosting(trees=300, learning_rate=0.05, max_leaves=31)
 COMPACT = Boosting(
     trees=1000, learning_rate=0.03, max_leaves=128, max_depth=7, row_fraction=0.8, patience=50
 )
 
-# A leaf of the upper model needs this many hours, so that ten of them lie above its value.
+# Given enough hours, a leaf of the upper model has this many, so that ten lie above its value.
 UPPER_LEAF_HOURS = 100.0
 
 

@@ -20,19 +20,19 @@ _RECENT_LOADS = (*POWER_LAGS, "power_roll_mean_24")
 _CONDITIONS = ("container_count_lag_24", "ambient_c_lag_24", "temp_delta_lag_24")
 
 # Inputs are capped at this many standard deviations, so that a freak value cannot sway the fit.
-_MAX_DEVIATIONS = 6.0
+MAX_DEVIATIONS = 6.0
 
 
 def _over_train(aggregate: Callable[[Column], Column], name: str, *keys: str) -> Column:
     return aggregate(F.when(is_train(), F.col(name))).over(Window.partitionBy("terminal_id", *keys))
 
 
-def _signals() -> dict[str, Column]:
+def _signals(max_deviations: float) -> dict[str, Column]:
     """How far recent and typical loads are from the peak level, and how unusual conditions are."""
 
     def deviations(value: Column, centre: Column, name: str) -> Column:
         distance = or_zero(F.try_divide(value - centre, _over_train(F.stddev_pop, name)))
-        return F.greatest(F.least(distance, F.lit(_MAX_DEVIATIONS)), F.lit(-_MAX_DEVIATIONS))
+        return F.greatest(F.least(distance, F.lit(max_deviations)), F.lit(-max_deviations))
 
     loads = {name: F.coalesce(name, *POWER_LAGS, "_weekday_w") for name in _RECENT_LOADS}
     loads |= {"weekday": F.col("_weekday_w"), "hour": F.col("_hour_w")}
@@ -53,17 +53,20 @@ def _fit_log_odds(train: DataFrame, signals: list[str]) -> Column:
     return intercept + sum(slope * F.col(name) for slope, name in zip(slopes, signals))
 
 
-def add_peak_probability(rows: DataFrame, peak_quantile: float = PEAK_QUANTILE) -> DataFrame:
+def add_peak_probability(
+    rows: DataFrame, peak_quantile: float = PEAK_QUANTILE, max_deviations: float = MAX_DEVIATIONS
+) -> DataFrame:
     """Add ``is_peak`` and ``peak_probability`` to feature rows, learning from the train rows only.
 
-    Terminals without train rows have no peak level and are left out.
+    Terminals without train rows have no peak level and are left out. An input that is further than
+    ``max_deviations`` standard deviations from the usual counts as that far.
     """
     levels = {
         "_peak_w": train_quantile(peak_quantile),
         "_weekday_w": _over_train(F.avg, "power_w", "day_of_week"),
         "_hour_w": _over_train(F.avg, "power_w", "hour"),
     }
-    signals = _signals()
+    signals = _signals(max_deviations)
     labelled = checkpoint(
         rows.withColumns(levels)
         .where(F.col("_peak_w").isNotNull())

@@ -3,62 +3,63 @@
 MLlib's evaluator offers only squared distance, which gives a different and more flattering figure.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardwatt.functions.numbers import or_zero
 from yardwatt.operators.skew import spread_groups
 from yardwatt.session import checkpoint
 
-MAX_CELLS = 10_000
+MAX_ERROR = 0.02
 
-_CELLS_PER_RADIUS = 128
+# These bound the memory of a task, and change no result.
+CELLS_PER_BLOCK = 4096
 _DISTANCES_AT_ONCE = 1 << 18
 
 
-def _silhouettes(points: np.ndarray, labels: np.ndarray, copies: np.ndarray) -> np.ndarray:
-    """Each point's silhouette, where a point stands for ``copies`` equal rows."""
-    clusters, own = np.unique(labels, return_inverse=True)
+def _matrix(table: pa.Table, features: Sequence[str]) -> np.ndarray:
+    return np.column_stack([table[name].to_numpy().astype(float) for name in features])
+
+
+def _distance_sums(points: np.ndarray, others: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each point and column of ``weights``, its weighted distances to the others, summed."""
+    sums = []
+    for block in np.array_split(points, 1 + len(points) * len(others) // _DISTANCES_AT_ONCE):
+        squared = sum((axis - at[:, None]) ** 2 for axis, at in zip(others.T, block.T))
+        sums.append(np.sqrt(squared) @ weights)
+    return np.concatenate(sums)
+
+
+def _silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    clusters, own, sizes = np.unique(labels, return_inverse=True, return_counts=True)
     if len(clusters) < 2:
         return np.zeros(len(points))
     is_own = own[:, None] == np.arange(len(clusters))
-    members = is_own * copies[:, None].astype(float)
-    sizes, totals = members.sum(axis=0), []
-    for block in np.array_split(points, 1 + len(points) ** 2 // _DISTANCES_AT_ONCE):
-        squared = sum((axis - at[:, None]) ** 2 for axis, at in zip(points.T, block.T))
-        totals.append(np.sqrt(squared) @ members)
-    distance = np.concatenate(totals)
+    distance = _distance_sums(points, points, is_own.astype(float))
     within = distance[is_own] / np.maximum(sizes[own] - 1, 1)
     between = np.where(is_own, np.inf, distance / sizes).min(axis=1)
     larger = np.maximum(within, between)
     return np.where(sizes[own] > 1, (between - within) / np.where(larger > 0, larger, 1), 0.0)
 
 
-def _score_points(points: DataFrame, groups: GroupedData, features: Sequence[str]) -> DataFrame:
-    def score(group: pa.Table) -> pa.Table:
-        matrix = np.column_stack([group[name].to_numpy().astype(float) for name in features])
-        values = _silhouettes(matrix, group["cluster_id"].to_numpy(), group["rows"].to_numpy())
-        return group.append_column("silhouette", pa.array(values))
-
-    return groups.applyInArrow(score, points.withColumn("silhouette", F.lit(0.0)).schema)
-
-
-def _row_mean(name: str) -> Column:
-    return (F.sum(F.col(name) * F.col("rows")) / F.sum("rows")).alias(name)
-
-
 def silhouette_per_terminal(clustered: DataFrame, features: Sequence[str]) -> DataFrame:
     """The exact mean silhouette of each terminal's clustered hours; null where it is undefined.
 
     Distances are summed block by block inside the task, so pairs of hours never become rows.
     """
-    points = clustered.select("terminal_id", "cluster_id", *features, F.lit(1).alias("rows"))
+
+    def score(hours: pa.Table) -> pa.Table:
+        values = _silhouettes(_matrix(hours, features), hours["cluster_id"].to_numpy())
+        return hours.append_column("silhouette", pa.array(values))
+
+    points = clustered.select("terminal_id", "cluster_id", *features)
     terminals = spread_groups(points, ["terminal_id"], tasks_per_core=1)
-    scored = _score_points(points, terminals, features)
+    scored = terminals.applyInArrow(score, points.withColumn("silhouette", F.lit(0.0)).schema)
     rows, clusters = F.count("*"), F.count_distinct("cluster_id")
     return scored.groupBy("terminal_id").agg(
         rows.alias("row_count"),
@@ -67,47 +68,105 @@ def silhouette_per_terminal(clustered: DataFrame, features: Sequence[str]) -> Da
     )
 
 
-def _condense(points: DataFrame, features: Sequence[str], max_cells: int) -> DataFrame:
-    """Merge each cluster's points into at most ``max_cells`` grid cells, with centroid and size.
-
-    Cells are a small fraction of their cluster's mean radius wide, and widen far from its centre.
-    The grid is coarsened until it is small enough.
-    """
+def _with_grid_places(points: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``place``: the offsets from the cluster's centre in mean radii, compressed far out."""
     # Both lookups have one row per cluster.
     centres = points.groupBy("cluster_id").agg(*(F.avg(n).alias(f"_mid_{n}") for n in features))
     centred = points.join(F.broadcast(centres), "cluster_id")
-    offsets = {f"_cell_{name}": F.col(name) - F.col(f"_mid_{name}") for name in features}
-    radius = F.avg(F.sqrt(sum(offset**2 for offset in offsets.values()))).alias("_radius")
-    cells = centred.join(F.broadcast(centred.groupBy("cluster_id").agg(radius)), "cluster_id")
-    grid = {
-        axis: _CELLS_PER_RADIUS * F.asinh(or_zero(F.try_divide(offset, "_radius")))
-        for axis, offset in offsets.items()
-    }
-    while True:
-        places = (place.cast("bigint").alias(axis) for axis, place in grid.items())
-        merged = cells.groupBy("cluster_id", *places).agg(
-            *(_row_mean(name) for name in features), F.sum("rows").alias("rows")
+    offsets = [F.col(name) - F.col(f"_mid_{name}") for name in features]
+    radius = F.avg(F.sqrt(sum(offset**2 for offset in offsets))).alias("_radius")
+    measured = centred.join(F.broadcast(centred.groupBy("cluster_id").agg(radius)), "cluster_id")
+    place = F.array(*(F.asinh(or_zero(F.try_divide(offset, "_radius"))) for offset in offsets))
+    return measured.select(*points.columns, place.alias("place"))
+
+
+def _condense(placed: DataFrame, features: Sequence[str], width: float) -> DataFrame:
+    """The centroid of each grid cell, its ``rows``, and their root-mean-square ``shift`` to it."""
+    cell = (F.floor(F.col("place")[axis] / width) for axis in range(len(features)))
+    return (
+        placed.groupBy("cluster_id", *cell)
+        .agg(
+            *(F.avg(name).alias(name) for name in features),
+            F.count("*").alias("rows"),
+            F.sqrt(sum(F.var_pop(name) for name in features)).alias("shift"),
         )
-        cells = checkpoint(merged)
-        if cells.count() <= max_cells:
-            return cells
-        grid = {axis: F.col(axis) / 2 for axis in grid}
+        .select("cluster_id", *features, "rows", "shift")
+        .withColumn("cell_id", F.monotonically_increasing_id())
+    )
 
 
-def approx_silhouette(
-    clustered: DataFrame, features: Sequence[str], max_cells: int = MAX_CELLS
-) -> DataFrame:
-    """Estimate the mean silhouette per cluster, and overall under a null cluster, at any size.
+def _distances_to_clusters(cells: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each cell's summed ``distance`` to the rows of every ``other`` cluster, tile by tile."""
 
-    Every row counts and nothing is sampled: rows move to the centroid of their grid cell, and the
-    silhouette of those few weighted points is then exact.
+    def measure(own: pa.Table, others: pa.Table) -> pa.Table:
+        clusters, cluster = np.unique(others["cluster_id"].to_numpy(), return_inverse=True)
+        weights = np.eye(len(clusters))[cluster] * others["rows"].to_numpy()[:, None]
+        sums = _distance_sums(_matrix(own, features), _matrix(others, features), weights)
+        cell_ids = own["cell_id"].to_numpy().repeat(len(clusters))
+        other = np.tile(clusters, len(own)).astype(np.int64)
+        return pa.table({"cell_id": cell_ids, "other": other, "distance": sums.ravel()})
+
+    blocks = max(1, math.ceil(cells.count() / CELLS_PER_BLOCK))
+    own, every = F.pmod(F.hash("cell_id"), F.lit(blocks)), F.sequence(F.lit(0), F.lit(blocks - 1))
+    tile = ["row", "column"]
+    rows, columns = (
+        spread_groups(cells.withColumn(mine, own).withColumn(theirs, F.explode(every)), tile, 1)
+        for mine, theirs in (tile, tile[::-1])
+    )
+    sums = rows.cogroup(columns).applyInArrow(measure, "cell_id long, other long, distance double")
+    return sums.groupBy("cell_id", "other").agg(F.sum("distance").alias("distance"))
+
+
+def _row_mean(name: str) -> Column:
+    return (F.sum(F.col(name) * F.col("rows")) / F.sum("rows")).alias(name)
+
+
+def _estimate(cells: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The mean ``silhouette`` of the cells' rows, and a bound on its ``error``.
+
+    A mean distance from a row to a cluster is off by no more than the row's shift plus the mean
+    shift in the cluster. If a and b are off by that much, (b - a) / max(a, b) is off by at most
+    twice the sum of both over max(a, b).
     """
-    points = checkpoint(clustered.select("cluster_id", *features, F.lit(1).alias("rows")))
-    cells = _condense(points, features, max_cells)
-    is_defined = cells.select(F.count_distinct("cluster_id").between(2, F.sum("rows") - 1))
+    clusters = cells.groupBy("cluster_id").agg(F.sum("rows"), _row_mean("shift"))
+    clusters = clusters.toDF("other", "size", "other_shift")
+    is_own = F.col("other") == F.col("cluster_id")
+    peers = F.col("size") - is_own.cast("int")
+    mean = F.try_divide("distance", peers)
+    slack = F.try_divide(F.col("other_shift") * F.col("size"), peers)
+    within, between = F.max(F.when(is_own, mean)), F.min(F.when(~is_own, mean))
+    doubt = F.max(F.when(is_own, slack)) + between - F.min(F.when(~is_own, mean - slack))
+    larger = F.greatest(within, between)
     return (
-        _score_points(cells, cells.groupBy(), features)
+        _distances_to_clusters(cells, features)
+        .join(cells, "cell_id")
+        .join(F.broadcast(clusters), "other")
+        .groupBy("cell_id", "cluster_id", "rows", "shift")
+        .agg(
+            or_zero(F.try_divide(between - within, larger)).alias("silhouette"),
+            or_zero(F.try_divide(2 * (2 * F.col("shift") + doubt), larger)).alias("error"),
+        )
         .rollup("cluster_id")
-        .agg(F.sum("rows").alias("row_count"), _row_mean("silhouette"))
-        .withColumn("silhouette", F.when(is_defined.scalar(), F.col("silhouette")))
+        .agg(F.sum("rows").alias("row_count"), _row_mean("silhouette"), _row_mean("error"))
     )
+
+
+def approx_silhouette(
+    clustered: DataFrame, features: Sequence[str], max_error: float = MAX_ERROR
+) -> DataFrame:
+    """The mean silhouette per cluster, and overall under a null cluster, within ``max_error``.
+
+    Every row counts and nothing is sampled: rows move to the centroid of their grid cell, and the
+    silhouette of those weighted points is exact. How far the rows moved bounds the error, and the
+    grid is refined until that bound is met.
+    """
+    points = checkpoint(clustered.select("cluster_id", *features))
+    placed, width = _with_grid_places(points, features), max_error / 4
+    while True:
+        estimate = checkpoint(_estimate(checkpoint(_condense(placed, features, width)), features))
+        totals = F.count("cluster_id"), or_zero(F.max("row_count")), or_zero(F.max("error"))
+        clusters, rows, error = estimate.agg(*totals).first()
+        if not error > max_error:
+            defined = F.when(F.lit(2 <= clusters < rows), F.col("silhouette"))
+            return estimate.select("cluster_id", "row_count", defined.alias("silhouette"))
+        width *= 0.8 * max_error / error

@@ -5,8 +5,9 @@ gradient, so it barely moves on loads in watts. This follows Friedman, "Greedy F
 Approximation" (2001): grow a tree on the gradient, then give each leaf its loss-minimising value.
 """
 
+import itertools
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -17,14 +18,20 @@ _MIN_GAIN = 1e-9
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to boost: for a ``quantile`` (0.5 gives least absolute error), else least squares."""
+    """How to boost: for a ``quantile`` (0.5 gives least absolute error), else least squares.
+
+    Without a ``max_depth``, only ``max_leaves`` limits the shape of a tree. A leaf must weigh
+    ``min_leaf_weight`` or, in a short series, ``min_leaf_share`` of all rows. Splits are sought at
+    ``bins`` quantiles of each feature.
+    """
 
     trees: int
     learning_rate: float
     max_leaves: int
-    max_depth: int
+    max_depth: int | None = None
     quantile: float | None = None
     min_leaf_weight: float = 20.0
+    min_leaf_share: float = 0.125
     row_fraction: float = 1.0
     patience: int | None = None
     bins: int = 32
@@ -133,7 +140,7 @@ def _grow(
     # With the weight as the imaginary part, one histogram sums both gradient and weight.
     pull = weight * (gradient + 1j)
     sums = _left_sums(row_bins, node, nodes, pull, settings.bins)
-    for depth in range(1, settings.max_depth + 1):
+    for depth in itertools.count(1):
         splittable = (sums[:, -1].imag >= 2 * settings.min_leaf_weight).nonzero()[0]
         best, gains = _best_splits(sums[splittable], settings.min_leaf_weight)
         count = min((max_nodes - nodes) // 2, (gains > _MIN_GAIN).sum())
@@ -148,10 +155,11 @@ def _grow(
         goes_right = row_bins.take(row_start + (split // settings.bins)[node]) > split[node]
         child = left[node]
         node = np.where(child > 0, child + goes_right, node)
-        if depth < settings.max_depth:
-            sums = sums[splittable[chosen]]
-            left_weight = sums[np.arange(count), best[chosen]].imag
-            sums = _children_sums(sums, left_weight, node - first_child, row_bins, pull)
+        if depth == settings.max_depth or nodes == max_nodes:
+            break
+        sums = sums[splittable[chosen]]
+        left_weight = sums[np.arange(count), best[chosen]].imag
+        sums = _children_sums(sums, left_weight, node - first_child, row_bins, pull)
     used = split[:nodes]
     tests = candidates.feature[used], candidates.threshold[used], candidates.missing_left[used]
     return Tree(*tests, left[:nodes], gain[:nodes], value=np.zeros(nodes)), node
@@ -190,6 +198,8 @@ def boost(
     With ``patience``, also return the validation RMSE after each tree, and stop once that many
     trees have not lowered it.
     """
+    short_series_leaf = settings.min_leaf_share * weight.sum()
+    settings = replace(settings, min_leaf_weight=min(settings.min_leaf_weight, short_series_leaf))
     candidates = _candidates(features, weight > 0, settings.bins)
     random = np.random.default_rng(settings.seed)
     start = _leaf_values(np.zeros(len(label), int), 1, label, weight, settings.quantile)
