@@ -14,10 +14,22 @@ from tests.support import assert_same_rows, at, column, series, stated
 from yardwatt import cli
 from yardwatt.models import load
 from yardwatt.models.boosting import BoostedModels, ModelNotFoundError, ModelSpec
-from yardwatt.operators.features import DAY_AHEAD_FEATURES
-from yardwatt.plans import compact, explore, forecasts, ingest, leaderboard, requests, training_data
+from yardwatt.operators.features import DAY_AHEAD_FEATURES, day_ahead_features
+from yardwatt.operators.rollup import hourly_rollup
+from yardwatt.plans import (
+    compact,
+    explore,
+    forecasts,
+    ingest,
+    leaderboard,
+    regression,
+    requests,
+    training_data,
+)
 from yardwatt.queries import baselines, ingestion
 from yardwatt.schema import HOUR_KEY, TABLES, MissingColumnsError
+from yardwatt.session import checkpoint, materialize, run_together, temporary_scratch
+from yardwatt.sources import files
 from yardwatt.sources.outputs import write_csv
 from yardwatt.sources.tables import read_table, table_path
 
@@ -140,7 +152,7 @@ def test_one_csv_export_and_a_target_list_are_enough_for_a_forecast(spark, tmp_p
 
 def test_loaded_models_predict_as_before_and_insist_on_their_features(spark, awkward_dir, tmp_path):
     tables = (read_table(spark, awkward_dir, n) for n in ("container_readings", "forecast_targets"))
-    rows = forecasts.day_ahead_rows(*tables)
+    rows = checkpoint(day_ahead_features(hourly_rollup(next(tables)), next(tables)))
     fitted = BoostedModels.fit(rows, load.point_and_upper_models(DAY_AHEAD_FEATURES, FEW_TREES))
     fitted.save(str(tmp_path))
     loaded = BoostedModels.load(spark, str(tmp_path))
@@ -187,6 +199,53 @@ def test_the_leaderboard_names_the_rules_that_rejected_files_break(spark, paths,
     ]
 
 
+def test_final_forecasts_are_written_in_time_order(spark, paths, tmp_path):
+    inputs = (paths[name] for name in ("submissions", "submission_rows", "forecast_targets"))
+    final = leaderboard.finalize_forecasts(spark, *inputs, str(tmp_path))
+    expected = final.sort("submission_id", "ts").drop("ts").toPandas()
+    pd.testing.assert_frame_equal(read_csv(tmp_path / "final_forecasts"), expected)
+
+
+def test_the_compact_forecast_reports_its_best_round(spark, paths, tmp_path):
+    inputs = paths["container_readings"], paths["forecast_targets"]
+    forecast = compact.compact_forecast(spark, *inputs, str(tmp_path))
+    best = read_csv(tmp_path / "best_iteration").squeeze()
+    assert best.tree_no > 0 and best.validation_rmse_w > 0
+    assert read_csv(tmp_path / "forecast").total_power_w.count() == forecast.dropna().count()
+
+
+def test_the_linear_holdout_reports_its_test_error(spark, paths, tmp_path):
+    hours = regression.linear_holdout(spark, paths["container_readings"], str(tmp_path)).toPandas()
+    mape = (100 * (hours.residual_w / hours.power_w).abs()).groupby(hours.terminal_id).mean()
+    reported = read_csv(tmp_path / "test_error").set_index("terminal_id").mape_pct
+    assert reported.to_dict() == approx(mape.to_dict(), nan_ok=True)
+
+
+def test_invalid_requests_are_reported_with_their_fault(spark, paths, tmp_path):
+    model = str(tmp_path / "model")
+    requests.train_request_model(spark, paths["container_readings"], model, FEW_TREES)
+    answers = requests.score_requests(spark, paths["scoring_requests"], model, str(tmp_path))
+    reported = pq.read_table(tmp_path / "invalid_requests").sort_by("request_id")
+    refused = column(answers.where("status = 'invalid'"), "request_id", "request_id")
+    assert refused and reported["request_id"].to_pylist() == refused
+    assert reported["error"].null_count == 0
+
+
+def test_rolling_up_releases_lists_what_it_left_out(spark, paths, tmp_path):
+    ingest.roll_up_releases(spark, paths["release_files"], str(tmp_path))
+    sizes = [len(pq.read_table(tmp_path / n)) for n in ("rejected_files", "quarantined_lines")]
+    assert sizes == [5, 4]
+
+
+def test_only_the_intermediate_tables_of_a_block_are_removed_with_it(spark):
+    lasting = materialize(spark.range(1))
+    with temporary_scratch(spark):
+        (passing,) = run_together(spark, lambda: materialize(lasting))
+        assert passing.count() == 1
+    assert not files.exists(spark, passing.inputFiles()[0])
+    assert lasting.count() == 1
+
+
 def test_the_command_line_runs_a_job(spark, paths, tmp_path, capsys):
     options = ["--telemetry", paths["container_readings"], "--output", str(tmp_path)]
     cli.main(["export-occupancy", *options])

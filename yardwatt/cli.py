@@ -8,8 +8,11 @@ from yardwatt.models.boosting import ModelNotFoundError
 from yardwatt.plans import (
     backtests,
     compact,
+    containers,
+    daily,
     explore,
     forecasts,
+    hand_in,
     incremental,
     ingest,
     leaderboard,
@@ -17,8 +20,8 @@ from yardwatt.plans import (
     requests,
     training_data,
 )
-from yardwatt.schema import MissingColumnsError
-from yardwatt.session import build_session
+from yardwatt.schema import UnusableInputError
+from yardwatt.session import build_session, temporary_scratch
 from yardwatt.streaming import follow
 
 JOBS = (
@@ -27,7 +30,9 @@ JOBS = (
     ingest.clean_telemetry,
     ingest.roll_up_releases,
     ingest.clip_temperatures,
+    incremental.store_readings,
     incremental.merge_releases,
+    incremental.compact_readings,
     incremental.upsert_hourly,
     incremental.refresh_power_features,
     explore.explore_telemetry,
@@ -38,6 +43,9 @@ JOBS = (
     forecasts.naive_forecast,
     forecasts.model_forecast,
     forecasts.saved_model_forecast,
+    hand_in.hand_in_forecast,
+    daily.next_day_forecast,
+    containers.container_power_model,
     compact.compact_forecast,
     compact.validate_compact,
     backtests.holdout_backtest,
@@ -88,8 +96,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, spark = options.pop("job"), build_session(options.pop("master"))
     try:
-        result = job(spark, **options)
-    except (MissingColumnsError, ModelNotFoundError, FileExistsError) as error:
+        with temporary_scratch(spark):
+            if (result := job(spark, **options)) is not None:
+                result.show(truncate=False)
+    except (UnusableInputError, ModelNotFoundError, FileExistsError) as error:
         raise SystemExit(f"yardwatt: {error}") from error
-    if result is not None:
-        result.show(truncate=False)

@@ -72,6 +72,11 @@ def iso_utc(ts: Column | str) -> Column:
     return F.concat(F.replace(to_the_second, F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
+def exact_iso_utc(ts: Column | str) -> Column:
+    """Like ``iso_utc``, but with the fraction of a second if there is one."""
+    return F.concat(F.replace(as_column(ts).cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
 def instant_to_utc(instant: Column | str) -> Column:
     """The UTC wall-clock time of a zoned timestamp, such as a file's modification time."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

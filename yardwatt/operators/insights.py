@@ -117,6 +117,33 @@ def history_with_forecast(
     return history.unionByName(series(forecast, "forecast", "pred_power_kw"))
 
 
+def early_warning(
+    hourly: DataFrame,
+    forecast: DataFrame,
+    history_rows: int = WEEK_HOURS,
+    normal_range: tuple[float, float] = NORMAL_RANGE,
+) -> DataFrame:
+    """The latest hours and a forecast of ``total_power_w``, marking hours outside its range."""
+    loads = hourly.select(*HOUR_KEY, F.col("power_w").alias("actual_w"))
+    actual, point = F.col("actual_w"), F.col("total_power_w")
+    lower, upper = (factor * point for factor in normal_range)
+    status = (
+        F.when(actual.isNull(), "unknown")
+        .when(actual > upper, "above")
+        .when(actual < lower, "below")
+        .otherwise("inside")
+    )
+
+    def series(rows: DataFrame, kind: str, **more: Column) -> DataFrame:
+        named = (value.alias(name) for name, value in more.items())
+        return rows.select("terminal_id", F.lit(kind).alias("kind"), "ts", actual, *named)
+
+    band = {"pred_power_w": point, "lower_w": lower, "upper_w": upper, "status": status}
+    ahead = series(forecast.join(loads, HOUR_KEY, "left"), "forecast", **band)
+    history = series(latest_rows(loads, history_rows), "history")
+    return ahead.unionByName(history, allowMissingColumns=True)
+
+
 def weekly_profile(load: DataFrame, peak_quantile: float = PEAK_QUANTILE) -> DataFrame:
     """Typical and high load for each hour of the week, and how often that hour was a peak."""
     is_peak = F.col("load_kw") >= series_quantile("load_kw", peak_quantile)

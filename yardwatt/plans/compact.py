@@ -74,6 +74,15 @@ def compact_outlook(
     return scoring.add_scale_ratio(means, hourly.withColumn("load_kw", kilowatts("power_w")))
 
 
+def compact_early_warning(
+    readings: DataFrame, targets: DataFrame, settings: Boosting = load.COMPACT
+) -> DataFrame:
+    """Each terminal's last week beside the compact model's forecast and its normal range."""
+    hourly = checkpoint(rollup.compact_rollup(readings))
+    model, _ = fit_compact(hourly, settings)
+    return insights.early_warning(hourly, predict_targets(model, hourly, targets))
+
+
 def validate_compact(
     spark: SparkSession, telemetry: str, output: str, settings: Boosting = load.COMPACT
 ) -> DataFrame:

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yardwatt.models.peaks import add_peak_probability
+from yardwatt.operators.features import day_ahead_features
 from yardwatt.operators.splits import is_validation
-from yardwatt.plans import backtests, compact, forecasts, requests
+from yardwatt.plans import backtests, compact, containers, daily, forecasts, hand_in, requests
+from yardwatt.plans.incremental import store_readings
 from yardwatt.queries.features import backtest_features
+from yardwatt.queries.series import hourly_rollup
 from yardwatt.schema import HOUR_KEY, PREDICTIONS
-from yardwatt.session import scratch_folder
+from yardwatt.session import checkpoint, run_together, scratch_folder
 from yardwatt.sources.tables import read_table, table_path
 
 
@@ -29,13 +32,57 @@ def model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hand_in_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A checked forecast of every valid target, with an upper estimate calibrated on unseen hours.
+
+    ``source`` says whether the terminal's own models, the fleet's or the naive forecast answered.
+    """
+    return hand_in.hand_in_forecast(
+        spark,
+        table_path(data_dir, "container_readings"),
+        table_path(data_dir, "forecast_targets"),
+        scratch_folder(spark, "hand-in"),
+    )
+
+
+def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24 hours after each terminal's latest reading, once the release files are merged in.
+
+    The models and the store are prepared first, from the telemetry alone.
+    """
+    folder = scratch_folder(spark, "daily-run")
+    store, models = f"{folder}/store", f"{folder}/models"
+    hourly = checkpoint(hourly_rollup(spark, data_dir))
+    targets = read_table(spark, data_dir, "forecast_targets")
+    run_together(
+        spark,
+        lambda: forecasts.train_main_models(hourly, targets, models),
+        lambda: store_readings(spark, table_path(data_dir, "container_readings"), store),
+    )
+    releases = table_path(data_dir, "release_files")
+    return daily.next_day_forecast(spark, store, releases, models, f"{folder}/output")
+
+
+def container_power_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted power of every reading in each terminal's last 30 days.
+
+    One model learns it from all earlier readings' temperatures, controller model, size and tier.
+    """
+    telemetry = table_path(data_dir, "container_readings")
+    return containers.container_power_model(spark, telemetry, scratch_folder(spark, "containers"))
+
+
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day-ahead feature row, scored by main models that were saved and loaded again."""
     targets = read_table(spark, data_dir, "forecast_targets")
-    rows = forecasts.day_ahead_rows(_readings(spark, data_dir), targets)
-    models = scratch_folder(spark, "main-models")
-    forecasts.train_main_models(rows, models)
-    scored = forecasts.score_with_saved_models(rows.withColumnRenamed("split", "row_role"), models)
+    hourly, models = checkpoint(hourly_rollup(spark, data_dir)), scratch_folder(spark, "models")
+    rows, _ = run_together(
+        spark,
+        lambda: checkpoint(day_ahead_features(hourly, targets)),
+        lambda: forecasts.train_main_models(hourly, targets, models),
+    )
+    saved = forecasts.MainModels.load(spark, models)
+    scored = saved.forecast(rows.withColumnRenamed("split", "row_role"))
     return scored.select(*HOUR_KEY, "row_role", "actual_kw", *PREDICTIONS)
 
 
@@ -110,6 +157,12 @@ def compact_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact.compact_outlook(_readings(spark, data_dir), targets)
 
 
+def compact_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 168 observed hours beside the compact model's forecast and its 15% normal range."""
+    targets = read_table(spark, data_dir, "forecast_targets")
+    return compact.compact_early_warning(_readings(spark, data_dir), targets)
+
+
 def compact_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact model's residuals over its 7-day holdout."""
     telemetry = table_path(data_dir, "container_readings")

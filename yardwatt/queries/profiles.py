@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardwatt.operators import cleaning, hardware, insights, profiling, sketches, weather
+from yardwatt.operators import cleaning, hardware, insights, profiling, sketches, visits, weather
 from yardwatt.plans import explore, ingest
 from yardwatt.queries.series import hourly_load_kw, hourly_rollup
 from yardwatt.session import scratch_folder
@@ -100,3 +100,19 @@ def customer_energy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     Customers are summed over all terminals, and readings without a customer form their own group.
     """
     return insights.customer_energy_cost(cleaning.clean(_readings(spark, data_dir)))
+
+
+def load_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's change in load since yesterday, by containers that arrived, left and stayed.
+
+    Readings without a visit are accounted for apart, so that the parts add up to the change.
+    """
+    return visits.load_changes(cleaning.clean(_readings(spark, data_dir)))
+
+
+def visit_energy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit's energy by its hourly reports and by its running meter, and the difference.
+
+    The meter also counts hours that were never reported. When it falls back, it has restarted.
+    """
+    return visits.energy_audit(cleaning.clean(_readings(spark, data_dir)))
