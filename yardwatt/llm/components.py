@@ -37,30 +37,29 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """``doc_id`` and ``component_id``, the smallest id reachable, of every id linked to another.
+    """``doc_id`` and ``component_id`` of every id that can reach a smaller one: the smallest.
 
     Each round contracts the links of every task to stars and then moves each link on to the
     smallest neighbour of its target. The number of links never grows, and chains halve in length.
-    Links are dealt by their larger end, so the rays of a huge star are spread over all tasks.
+    The first round takes the links as they are stored, since those found together mostly belong
+    together. Later ones deal them by their larger end, which spreads the rays of a huge star.
     """
-    links = materialize(
-        links.select(
-            F.greatest("doc_id", "other_id").alias("doc_id"),
-            F.least("doc_id", "other_id").alias("other_id"),
-        ).distinct()
-    )
+    links = materialize(links)
     tasks = max(1, math.ceil(links.count() / links_per_task))
+    links = links.coalesce(tasks)
     while True:
-        stars = materialize(links.repartition(tasks, "doc_id").mapInArrow(_contract, LINKS))
-        centres = materialize(
-            stars.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"), "other_id")
-            .groupBy("doc_id")
-            .agg(F.min("other_id").alias("component_id"), F.max("other_id").alias("rival_id"))
+        stars = materialize(links.mapInArrow(_contract, LINKS))
+        moves = materialize(
+            stars.select(F.explode(F.array("doc_id", "other_id")).alias("end"), "other_id")
+            .groupBy("end")
+            .agg(F.min("other_id").alias("nearest"), F.max("other_id").alias("rival"))
+            .where("nearest < rival")
+            .select(F.col("end").alias("other_id"), "nearest")
         )
-        unsettled = centres.where("component_id < rival_id")
-        if not unsettled.count():
-            return centres.drop("rival_id")
-        moves = unsettled.select(F.col("doc_id").alias("other_id"), "component_id")
-        links = join_narrow(stars, moves, "other_id", "left").select(
-            "doc_id", F.coalesce("component_id", "other_id").alias("other_id")
+        if not moves.count():
+            return stars.withColumnRenamed("other_id", "component_id")
+        links = (
+            join_narrow(stars, moves, "other_id", "left")
+            .select("doc_id", F.coalesce("nearest", "other_id").alias("other_id"))
+            .repartition(tasks, "doc_id")
         )

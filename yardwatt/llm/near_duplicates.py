@@ -193,11 +193,17 @@ def _family_members(sets: DataFrame, hashing: MinMaxHash) -> DataFrame:
         functools.partial(_sketches_agree, hashing.least_agreement()),
     )
     share = F.least(F.max("n_shingles") / SHINGLES_PER_BLOCK, F.lit(0.5))
-    weights = candidates.groupBy("doc_id").agg(
-        F.greatest(share, F.lit(1 / TEXTS_PER_BLOCK)).alias("weight"),
-        F.max("centrality").alias("centrality"),
+    ends = F.explode(F.array("doc_id", "component_id")).alias("doc_id")
+    return materialize(
+        candidates.unionByName(families.select(ends, "component_id"), allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(
+            F.max("component_id").alias("group"),
+            F.greatest(share, F.lit(1 / TEXTS_PER_BLOCK)).alias("weight"),
+            F.max("centrality").alias("centrality"),
+        )
+        .where("group IS NOT NULL")
     )
-    return materialize(weights.join(families.toDF("doc_id", "group"), "doc_id"))
 
 
 def find_near_duplicates(documents: DataFrame, hashing: MinMaxHash = MinMaxHash()) -> DataFrame:
