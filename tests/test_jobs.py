@@ -216,7 +216,8 @@ def test_the_compact_forecast_reports_its_best_round(spark, paths, tmp_path):
 
 def test_the_linear_holdout_reports_its_test_error(spark, paths, tmp_path):
     hours = regression.linear_holdout(spark, paths["container_readings"], str(tmp_path)).toPandas()
-    mape = (100 * (hours.residual_w / hours.power_w).abs()).groupby(hours.terminal_id).mean()
+    shares = hours.residual_w.abs() / hours.power_w.abs().clip(2**-52)
+    mape = 100 * shares.groupby(hours.terminal_id).mean()
     reported = read_csv(tmp_path / "test_error").set_index("terminal_id").mape_pct
     assert reported.to_dict() == approx(mape.to_dict(), nan_ok=True)
 

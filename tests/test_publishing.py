@@ -22,16 +22,18 @@ def input_paths(folder):
     return [table_path(folder, name) for name in ("container_readings", "forecast_targets")]
 
 
-def test_every_target_is_answered_once_and_unseen_hours_are_covered(result_of, sample_dir):
-    forecast = result_of(forecasting.hand_in_forecast, sample_dir).to_pandas()
-    naive = stated("seasonal_naive_forecast", sample_dir)
+def test_every_target_is_answered_once_and_unseen_hours_are_covered(result_of, data_root):
+    # Errors come in runs, so it takes dozens of terminals to measure coverage this closely.
+    folder = f"{data_root}/sf0.1"
+    forecast = result_of(forecasting.hand_in_forecast, folder).to_pandas()
+    naive = stated("seasonal_naive_forecast", folder)
     rows = forecast.merge(naive, on=HOUR_KEY, validate="1:1", suffixes=("", "_naive"))
     assert len(rows) == len(forecast) == len(naive)
     assert (rows.pred_p90_kw >= rows.pred_power_kw).all()
     blended = rows[rows.source == "naive"]
     assert list(blended.pred_p90_kw) == approx(list(1.1 * blended.pred_power_kw_naive.clip(0)))
 
-    scored = result_of(forecasting.saved_model_scoring, sample_dir).to_pandas()
+    scored = result_of(forecasting.saved_model_scoring, folder).to_pandas()
     own = forecast.merge(scored, on=HOUR_KEY, suffixes=("", "_raw"))
     assert list(own.source) == ["model"] * (forecast.source == "model").sum()
     assert (own.pred_power_kw == own.pred_power_kw_raw).all()
