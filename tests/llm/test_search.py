@@ -2,11 +2,13 @@
 
 import math
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm import plain
+from tests.support import assert_same_rows
 from yardwatt.llm import queries, vectors
 from yardwatt.llm.block_search import Shard, build_block_index, quantize, top_k
 from yardwatt.llm.tree_search import TreeIndex
@@ -45,6 +47,13 @@ def test_the_sample_embeddings(result_of, sample_dir, sample_table):
     assert recall(found, plain.neighbours(ids, points, ids[ids % 20 == 0], 20)) >= 0.95
 
 
+def test_exact_neighbours_match_their_statement(result_of, sample_dir):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW embeddings AS FROM '{sample_dir}/embeddings.parquet'")
+        expected = pa.table(connection.sql(queries.EXACT_NEIGHBOURS_SQL))
+    assert_same_rows(result_of(queries.exact_neighbours, sample_dir), expected)
+
+
 @pytest.mark.parametrize("largest", [2, 10**5, 10**9])
 def test_exact_search_with_ties_negative_weights_and_large_scores(vectors_of, many_tiles, largest):
     random = np.random.default_rng(0)

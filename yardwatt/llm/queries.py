@@ -31,6 +31,26 @@ URL_RULES = (
     urls.Rule(urls.ALLOW, "org", "/fr/"),
 )
 
+# What ``exact_neighbours`` returns, in DuckDB SQL that scores every pair. Only tests run it.
+EXACT_NEIGHBOURS_SQL = """
+WITH whole AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS steps
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.steps, c.steps)::BIGINT AS score
+    FROM whole AS q JOIN whole AS c ON q.vec_id % 50 = 0 AND q.vec_id != c.vec_id
+)
+SELECT
+    query_id,
+    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+    vec_id,
+    score
+FROM scored
+QUALIFY rank <= 5
+"""
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``labels``, ``embeddings`` and ``pages``."""
