@@ -142,20 +142,19 @@ class StoredTable:
             return int(recorded)
         if files.matching(self.spark, self.path, "period=*"):
             raise UnusableInputError(f"{self.path} has no terminal buckets; build it anew")
-        count = self.buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        files.write_text(self.spark, f"{self.path}/_buckets/{count}")
-        return count
+        return self.buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
 
     def _folders_in(self, root: str, periods: str = "period=*") -> set[str]:
         return files.matching(self.spark, root, f"{periods}/bucket=*")
 
     def _folders(self, touched: Footprint) -> set[str]:
+        buckets = self._bucket_count
         if touched is None:
             return self._folders_in(self.path)
         wanted = {
             f"period={day // self.period_days if self.time_column else 0}/bucket={bucket}"
             for day, slots in touched.items()
-            for bucket in {slot % self._bucket_count for slot in slots}
+            for bucket in {slot % buckets for slot in slots}
         }
         periods = files.matching(self.spark, self.path, "period=*")
         periods &= {folder.partition("/")[0] for folder in wanted}
@@ -171,6 +170,8 @@ class StoredTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Group and order rows for writing. Rebalancing splits a large folder over many tasks."""
+        if not files.exists(self.spark, record := f"{self.path}/_buckets/{self._bucket_count}"):
+            files.write_text(self.spark, record)
         day = F.lit(0) if self.time_column is None else day_number(self.time_column)
         places = {
             "slot": _slot(),
