@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardwatt.llm.batches import readable, texts_of
-from yardwatt.llm.spans import let, matches_of, redact
+from yardwatt.llm.spans import let, located, proposals, redact
 
 
 class KnownForm(NamedTuple):
@@ -117,29 +117,19 @@ def peak_entropy(value: Column, characters: CharacterClass) -> Column:
     return F.round(math.log2(window) - let(numbered, slide) * (_UNIT / window), 6)
 
 
-def _found(kind: str, span: Column, entropy: Column) -> Column:
-    return F.struct(
-        F.lit(kind).alias("kind"),
-        span["start"].alias("start"),
-        span["end"].alias("end"),
-        entropy.cast("double").alias("entropy"),
-    )
-
-
 def _by_form(text: Column, form: KnownForm) -> Column:
-    spans = F.filter(matches_of(text, form.pattern), lambda one: one["value"].rlike(form.required))
-    return F.transform(spans, lambda span: _found(form.kind, span, F.lit(None)))
+    kind, pattern, required = form
+    return proposals(text, kind, pattern, lambda value: F.when(value.rlike(required), 0.0))
 
 
 def _by_entropy(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
-    runs = matches_of(text, characters.pattern)
-    if allow_list:
-        allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
-        runs = F.filter(runs, lambda run: ~run["value"].rlike(allowed))
-    measured = F.transform(
-        runs, lambda run: _found(characters.kind, run, peak_entropy(run["value"], characters))
-    )
-    return F.filter(measured, lambda run: run["entropy"] >= characters.min_bits)
+    allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
+
+    def rate(run: Column) -> Column:
+        measured = F.when(~run.rlike(allowed), peak_entropy(run, characters))
+        return let(measured, lambda bits: F.when(bits >= characters.min_bits, bits))
+
+    return proposals(text, characters.kind, characters.pattern, rate)
 
 
 def secret_spans(
@@ -149,15 +139,14 @@ def secret_spans(
 ) -> Column:
     """An array of ``kind``, ``start``, ``end`` and ``entropy``, by start, then by kind as listed.
 
-    The span of an assignment includes its name. Spans of known forms have no entropy, and spans of
-    different kinds may overlap. A null or empty text has none.
+    The span of an assignment includes its name. Known forms are not measured and have an entropy of
+    0. Spans of different kinds may overlap. A null or empty text has none.
     """
 
     def search(bound: Column) -> Column:
-        return F.concat(
-            *(_by_form(bound, form) for form in KNOWN_FORMS),
-            *(_by_entropy(bound, characters, allow_list) for characters in classes),
-        )
+        known = [_by_form(bound, form) for form in KNOWN_FORMS]
+        random = [_by_entropy(bound, characters, allow_list) for characters in classes]
+        return located(known + random, "entropy")
 
     # The sort is stable.
     return F.array_sort(let(readable(text), search), lambda a, b: a["start"] - b["start"])

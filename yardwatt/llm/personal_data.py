@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from yardwatt.llm.batches import readable, texts_of
 from yardwatt.llm.checksums import digits_of, passes_luhn, passes_mod_97, passes_routing_check
-from yardwatt.llm.spans import between, let, matches_of, pages_of, redact
+from yardwatt.llm.spans import between, let, located, pages_of, proposals, redact
 
 MIN_SCORE = 0.4
 CONTEXT_BEFORE = 48
@@ -142,34 +142,26 @@ RECOGNIZERS = (
 )
 
 
-def _mentions(context: Column, words: str) -> Column:
-    any_word = words.replace(" ", "|")
-    return context.rlike(rf"(?iu)(?<!\p{{L}})(?:{any_word})(?!\p{{L}})").cast("int")
+def _confirmed(text: Column, recognizer: Recognizer) -> Column:
+    kind, pattern, confirm, score, *_ = recognizer
+    return proposals(text, kind, pattern, lambda value: F.when(confirm(value), score))
 
 
-def _recognize(text: Column, recognizer: Recognizer) -> Column:
-    def score_in(context: Column) -> Column:
-        raised = recognizer.score + SUPPORT * _mentions(context, recognizer.support)
-        score = raised - DOUBT * _mentions(context, recognizer.doubt)
-        return F.round(F.least(score, F.lit(1.0)), 2)
+def _in_context(text: Column, spans: Column, recognizers: Sequence[Recognizer]) -> Column:
+    """The spans, with their scores moved by the words around them."""
+    cues = F.str_to_map(F.lit(",".join(f"{r.kind}:{r.support};{r.doubt}" for r in recognizers)))
 
-    def scored(pages: Column, span: Column) -> Column:
+    def rescore(pages: Column, span: Column) -> Column:
         start, end = span["start"], span["end"]
         before = between(pages, F.greatest(start - CONTEXT_BEFORE, F.lit(0)), start)
         context = F.concat_ws(" ", before, between(pages, end, end + CONTEXT_AFTER))
-        return F.struct(
-            F.lit(recognizer.kind).alias("kind"),
-            start.alias("start"),
-            end.alias("end"),
-            let(context, score_in).alias("score"),
-        )
+        words, own_cues = F.split(F.lower(context), r"\P{L}+"), F.split(cues[span["kind"]], ";")
+        support, doubt = (F.arrays_overlap(words, F.split(own_cues[n], " ")) for n in (0, 1))
+        score = span["score"] + SUPPORT * support.cast("int") - DOUBT * doubt.cast("int")
+        return span.withField("score", F.round(F.least(score, F.lit(1.0)), 2))
 
-    def score_all(spans: Column) -> Column:
-        pages = F.when(F.size(spans) > 0, pages_of(text))
-        return let(pages, lambda paged: F.transform(spans, lambda span: scored(paged, span)))
-
-    proposed = matches_of(text, recognizer.pattern)
-    return let(F.filter(proposed, lambda span: recognizer.confirm(span["value"])), score_all)
+    pages = F.when(F.size(spans) > 0, pages_of(text))
+    return let(pages, lambda paged: F.transform(spans, lambda span: rescore(paged, span)))
 
 
 def personal_spans(
@@ -185,7 +177,8 @@ def personal_spans(
     """
 
     def search(bound: Column) -> Column:
-        found = F.concat(*(_recognize(bound, recognizer) for recognizer in recognizers))
+        confirmed = located((_confirmed(bound, one) for one in recognizers), "score")
+        found = let(confirmed, lambda spans: _in_context(bound, spans, recognizers))
         likely = F.filter(found, lambda span: span["score"] >= min_score)
         return F.when(bound.rlike("[0-9@]"), likely).otherwise(F.array())
 

@@ -4,7 +4,7 @@ A span is a struct with ``start`` and ``end``, counted in code points from 0, th
 Everything stays within the row, and no step takes time in proportion to spans times text length.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,23 +33,41 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     return let(numbers, all_passes)
 
 
-def matches_of(text: Column, pattern: str) -> Column:
-    """The leftmost, non-overlapping matches of a pattern, as spans that also have their ``value``.
+def proposals(text: Column, kind: str, pattern: str, rate: Callable[[Column], Column]) -> Column:
+    """The leftmost, non-overlapping matches of a pattern, for ``located`` to turn into spans.
 
-    The pattern must not match the empty text.
+    ``rate`` gives a matched text a number, or null to drop it. No match may be empty.
     """
 
-    def span(value: Column, end: Column) -> Column:
-        start = end - F.length(value)
-        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
+    def rated(values: Column) -> Column:
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            values.alias("values"),
+            F.transform(values, lambda value: rate(value).cast("double")).alias("ratings"),
+            F.when(F.size(values) > 0, F.split(text, pattern)).alias("gaps"),
+        )
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), rated)
+
+
+def located(proposed: Iterable[Column], rating: str) -> Column:
+    """``kind``, ``start``, ``end`` and the named rating of all kept proposals, in their order."""
+
+    def locate(found: Column) -> Column:
+        def span(end: Column, at: Column) -> Column:
+            return F.struct(
+                found["kind"].alias("kind"),
+                (end - F.length(values[at])).alias("start"),
+                end.alias("end"),
+                found["ratings"][at].alias(rating),
+            )
 
-    def locate(values: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        strides = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
-        spans = F.zip_with(values, running(strides, lambda a, b: a + b), span)
-        return F.when(F.size(values) > 0, spans).otherwise(F.array())
+        values, gaps = found["values"], found["gaps"]
+        strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
+        return F.transform(running(strides, lambda a, b: a + b), span)
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
+    matched = F.filter(F.array(*proposed), lambda found: found["gaps"].isNotNull())
+    return F.filter(F.flatten(F.transform(matched, locate)), lambda span: span[rating].isNotNull())
 
 
 def pages_of(text: Column) -> Column:
