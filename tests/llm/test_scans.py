@@ -114,6 +114,12 @@ def test_redaction_replaces_exactly_the_spans(documents_of, spans_in, texts):
         assert row.text == (text and "".join(parts) + text[reached:])
 
 
+def test_broken_utf8_does_not_shift_what_is_redacted(spark):
+    # A deliberately cut-off character, made up for this test.
+    broken = spark.sql("SELECT 1 AS doc_id, concat(string(X'F0'), ' a@b.org end') AS text")
+    assert redact_personal_data(broken).first().text == "\N{REPLACEMENT CHARACTER} [EMAIL] end"
+
+
 @pytest.mark.parametrize("characters", credentials.CHARACTER_CLASSES, ids=lambda one: one.kind)
 def test_incremental_entropy_equals_counting_every_window(documents_of, characters):
     draw = random.Random(1)

@@ -95,7 +95,7 @@ def redact(text: Column, spans: Column) -> Column:
             apart = span["start"] >= kept_from
             return F.when(apart, F.concat(between(pages, kept_from, span["start"]), marker))
 
-        tail = F.substr(text, F.element_at(reached, -1) + 1)
+        tail = between(pages, F.element_at(reached, -1), F.size(pages) * _PAGE)
         return F.concat(F.array_join(F.transform(ordered, up_to_marker), ""), tail)
 
     def replace(ordered: Column) -> Column:
