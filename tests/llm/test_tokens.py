@@ -80,7 +80,7 @@ def test_a_chunk_is_segmented_once_until_the_table_is_full():
 
 
 def test_byte_pair_pieces_add_up_to_the_ids_of_the_whole_text(documents_of, texts):
-    tokenizer = Tokenizer.from_file(str(BYTE_TOKENIZER))
+    tokenizer, texts = Tokenizer.from_file(str(BYTE_TOKENIZER)), [*texts, "\n" * 100_001]
     pieces = token_pieces(documents_of(enumerate(texts)), BYTE_TOKENIZER, end_id=2, capacity=8)
     joined = [[] for _ in texts]
     for row in pieces.sort("doc_id", "piece").collect():

@@ -38,3 +38,5 @@ def portions(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Itera
         cuts = np.unique([*np.searchsorted(ends, marks), batch.num_rows])
         for start, end in itertools.pairwise(cuts):
             yield batch.slice(start, end - start)
+        # Workers are reused, and would otherwise keep the most that any earlier task needed.
+        pa.default_memory_pool().release_unused()

@@ -1,71 +1,69 @@
 """Tokenising documents with a byte-level BPE, and cutting them into pieces that fit a sequence."""
 
-import itertools
 import json
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from yardwatt.llm.batches import offsets_of, portions, texts_of
-from yardwatt.llm.chunks import SPACE, ChunkTable, bytes_of, join_chunks, split_chunks, strings_of
-
-_PORTION_BYTES = 2**23
-_CHUNKS_PER_CALL = 256
-_PIECES = "doc_id long, piece int, start long, length long, token_bytes binary"
+from yardwatt.llm.chunks import TOKEN_IDS, framed
 
+# How byte-level tokenizers split text into words.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The bytes that their vocabularies write as themselves. The others follow from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-def _cuts_in(data: np.ndarray) -> np.ndarray:
-    """Spaces after what is surely no white space: visible ASCII, or U+00C0 to U+07FF."""
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:] = (data > SPACE) & (data < 0x7F)
-    cuts[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    cuts[:-1] &= data == SPACE
-    return cuts
+# tiktoken gives up on runs of white space some times longer than this.
+_HUGE_SPACE = 100_000
+_PORTION_BYTES = 2**20
+_PIECES = "doc_id long, piece int, start long, length long, token_bytes binary"
 
 
-def _token_sizes(definition: str) -> np.ndarray:
-    """The bytes of text behind each id. Refuses tokenizers whose tokens might cross a cut."""
+def _merge_ranks(definition: str) -> dict[bytes, int]:
+    """The id of each token's bytes. Refuses a tokenizer that these alone do not describe."""
     parts = json.loads(definition)
-    splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
+    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
+    merged = ["".join(pair).replace(" ", "") for pair in model.get("merges", ())]
     if (
         splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(parts[step] for step in ("normalizer", "truncation", "padding"))
-        or any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        or merged != sorted(merged, key=model["vocab"].get)
     ):
-        raise ValueError("Only a plain byte-level tokenizer can be applied word by word.")
-    sizes = {number: len(token) for token, number in parts["model"]["vocab"].items()}
-    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
-    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
+        raise ValueError("Only a plain byte-level tokenizer with ids in merge order can be used.")
+    hidden = sorted(set(range(256)).difference(_VISIBLE))
+    byte_of = dict(zip(_VISIBLE, _VISIBLE)) | dict(enumerate(hidden, 0x100))
+    tokens = [*map(chr, byte_of), *merged]
+    return {token.translate(byte_of).encode("latin-1"): model["vocab"][token] for token in tokens}
 
 
-def _chunk_table(definition: str, token_sizes: np.ndarray) -> ChunkTable:
+def _encoder(definition: str, ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
+    """tiktoken applies the same merges several times faster, to all texts that need no more."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
+    library = Tokenizer.from_str(definition)
+    added = [token.content for token in library.get_added_tokens_decoder().values()]
+    merges = tiktoken.Encoding("merges", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
 
-    def segment(chunks: pa.Array) -> pa.ListArray:
-        # A call costs more than a word, so chunks go in together wherever their seam is a cut.
-        data, offsets = bytes_of(chunks)
-        apart = ~_cuts_in(data)[offsets]
-        apart[::_CHUNKS_PER_CALL] = apart[-1] = True
-        runs = strings_of(data, offsets[apart]).to_pylist()
-        encoded = (tokenizer.encode_batch_fast([run], add_special_tokens=False)[0] for run in runs)
-        ids = np.fromiter(itertools.chain.from_iterable(run.ids for run in encoded), np.int32)
-        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(token_sizes[ids]), offsets), ids)
+    def encode(text: str) -> np.ndarray:
+        is_huge = len(text) >= _HUGE_SPACE and re.search(rf"(?<!\s)\s{{{_HUGE_SPACE}}}", text)
+        if is_huge or any(token in text for token in added):
+            return np.array(library.encode(text, add_special_tokens=False).ids, np.int32)
+        return merges.encode_to_numpy(text, disallowed_special=()).view(np.int32)
 
-    return ChunkTable(segment)
+    return encode
 
 
-def _cut(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, capacity: int) -> pa.RecordBatch:
-    offsets = encoded.offsets.to_numpy()
-    ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id).astype("<u4")
-    totals = np.diff(offsets).astype(np.int64) + 1
+def _cut(doc_ids: pa.Array, encoded: pa.ListArray, capacity: int) -> pa.RecordBatch:
+    ids = np.asarray(encoded.values, "<i4")
+    totals = encoded.value_lengths().to_numpy().astype(np.int64)
     counts = -(-totals // capacity)
     document = np.repeat(np.arange(len(totals)), counts)
     piece = np.arange(len(document)) - offsets_of(counts)[document]
@@ -99,14 +97,13 @@ def token_pieces(
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    shipped = documents.sparkSession.sparkContext.broadcast((definition, _token_sizes(definition)))
+    shipped = documents.sparkSession.sparkContext.broadcast((definition, _merge_ranks(definition)))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = None
+        encoder = None
         for batch in portions(batches, "text", _PORTION_BYTES):
-            table = table or _chunk_table(*shipped.value)
-            chunks, offsets = split_chunks(batch["text"], _cuts_in)
-            ids = join_chunks(table.ids_of(chunks), offsets)
-            yield _cut(batch["doc_id"], ids, end_id, capacity)
+            encoder = encoder or _encoder(*shipped.value)
+            ids = pa.array([encoder(text) for text in batch["text"].to_pylist()], TOKEN_IDS)
+            yield _cut(batch["doc_id"], framed(ids, None, end_id), capacity)
 
     return texts_of(documents).mapInArrow(encode, _PIECES)
