@@ -36,6 +36,17 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_stars(links["doc_id"].to_numpy(), links["other_id"].to_numpy())
 
 
+def _moves(stars: DataFrame) -> DataFrame:
+    """The ids on whose centre different tasks disagree, each with the ``nearest`` of them."""
+    return materialize(
+        stars.select(F.explode(F.array("doc_id", "other_id")).alias("end"), "other_id")
+        .groupBy("end")
+        .agg(F.min("other_id").alias("nearest"), F.max("other_id").alias("rival"))
+        .where("nearest < rival")
+        .select(F.col("end").alias("other_id"), "nearest")
+    )
+
+
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``doc_id`` and ``component_id`` of every id that can reach a smaller one: the smallest.
 
@@ -49,14 +60,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     links = links.coalesce(tasks)
     while True:
         stars = materialize(links.mapInArrow(_contract, LINKS))
-        moves = materialize(
-            stars.select(F.explode(F.array("doc_id", "other_id")).alias("end"), "other_id")
-            .groupBy("end")
-            .agg(F.min("other_id").alias("nearest"), F.max("other_id").alias("rival"))
-            .where("nearest < rival")
-            .select(F.col("end").alias("other_id"), "nearest")
-        )
-        if not moves.count():
+        if tasks == 1 or not (moves := _moves(stars)).count():
             return stars.withColumnRenamed("other_id", "component_id")
         links = (
             join_narrow(stars, moves, "other_id", "left")

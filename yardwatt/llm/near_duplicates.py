@@ -18,7 +18,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardwatt.llm.batches import portions, texts_of
@@ -179,16 +179,14 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
         .agg(F.min("group").alias("group"))
         .select("group", "size")
     )
-    # An original collides with more of its copies than any copy does.
-    centrality = F.sum("size").over(Window.partitionBy("doc_id"))
-    return materialize(join_narrow(banded, buckets, "group").withColumn("centrality", centrality))
+    return materialize(join_narrow(banded, buckets, "group"))
 
 
 def _family_members(sets: DataFrame, hashing: MinMaxHash) -> DataFrame:
     """Documents that may have a near duplicate, grouped with all those they may be linked to."""
     candidates = _bucket_members(sets)
     families = link_within_groups(
-        candidates.withColumn("weight", F.lit(1 / SKETCHES_PER_BLOCK)),
+        candidates.withColumns({"weight": F.lit(1 / SKETCHES_PER_BLOCK), "centrality": F.lit(0)}),
         sets.select("doc_id", F.col("sketch").alias("payload")),
         functools.partial(_sketches_agree, hashing.least_agreement()),
     )
@@ -200,7 +198,8 @@ def _family_members(sets: DataFrame, hashing: MinMaxHash) -> DataFrame:
         .agg(
             F.max("component_id").alias("group"),
             F.greatest(share, F.lit(1 / TEXTS_PER_BLOCK)).alias("weight"),
-            F.max("centrality").alias("centrality"),
+            # An original collides with more of its copies than any copy does.
+            F.sum("size").alias("centrality"),
         )
         .where("group IS NOT NULL")
     )
