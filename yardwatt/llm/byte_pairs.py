@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from yardwatt.llm.batches import offsets_of, portions, texts_of
-from yardwatt.llm.chunks import TOKEN_IDS, framed
+from yardwatt.llm.chunks import (
+    SPACE,
+    ChunkTable,
+    bytes_of,
+    framed,
+    join_chunks,
+    split_chunks,
+    strings_of,
+)
 
 # How byte-level tokenizers split text into words.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -22,20 +30,23 @@ _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # tiktoken gives up on runs of white space some times longer than this.
 _HUGE_SPACE = 100_000
-_PORTION_BYTES = 2**20
+_PORTION_BYTES = 2**21
+_CHUNKS_PER_CALL = 256
+_REMEMBERED_CHUNKS = 250_000
 _PIECES = "doc_id long, piece int, start long, length long, token_bytes binary"
 
 
 def _merge_ranks(definition: str) -> dict[bytes, int]:
     """The id of each token's bytes. Refuses a tokenizer that these alone do not describe."""
     parts = json.loads(definition)
-    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
+    splitter, model, added = parts["pre_tokenizer"] or {}, parts["model"], parts["added_tokens"]
     merged = ["".join(pair).replace(" ", "") for pair in model.get("merges", ())]
     if (
         splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(parts[step] for step in ("normalizer", "truncation", "padding"))
+        or any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
         or merged != sorted(merged, key=model["vocab"].get)
     ):
         raise ValueError("Only a plain byte-level tokenizer with ids in merge order can be used.")
@@ -45,6 +56,14 @@ def _merge_ranks(definition: str) -> dict[bytes, int]:
     return {token.translate(byte_of).encode("latin-1"): model["vocab"][token] for token in tokens}
 
 
+def _token_sizes(definition: str) -> np.ndarray:
+    """The bytes of text behind each id."""
+    parts = json.loads(definition)
+    sizes = {number: len(token) for token, number in parts["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in parts["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
+
+
 def _encoder(definition: str, ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
     """tiktoken applies the same merges several times faster, to all texts that need no more."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -61,6 +80,27 @@ def _encoder(definition: str, ranks: dict[bytes, int]) -> Callable[[str], np.nda
     return encode
 
 
+def _cuts_in(data: np.ndarray) -> np.ndarray:
+    """Spaces after what is surely no white space: visible ASCII, or U+00C0 to U+07FF."""
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:] = (data > SPACE) & (data < 0x7F)
+    cuts[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    cuts[:-1] &= data == SPACE
+    return cuts
+
+
+def _chunk_table(encode: Callable[[str], np.ndarray], token_sizes: np.ndarray) -> ChunkTable:
+    def segment(chunks: pa.Array) -> pa.ListArray:
+        # A call costs more than a word, so chunks go in together wherever their seam is a cut.
+        data, offsets = bytes_of(chunks)
+        apart = ~_cuts_in(data)[offsets]
+        apart[::_CHUNKS_PER_CALL] = apart[-1] = True
+        ids = np.concatenate([encode(run) for run in strings_of(data, offsets[apart]).to_pylist()])
+        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(token_sizes[ids]), offsets), ids)
+
+    return ChunkTable(segment, _REMEMBERED_CHUNKS)
+
+
 def _cut(doc_ids: pa.Array, encoded: pa.ListArray, capacity: int) -> pa.RecordBatch:
     ids = np.asarray(encoded.values, "<i4")
     totals = encoded.value_lengths().to_numpy().astype(np.int64)
@@ -97,13 +137,16 @@ def token_pieces(
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    shipped = documents.sparkSession.sparkContext.broadcast((definition, _merge_ranks(definition)))
+    context = documents.sparkSession.sparkContext
+    tokenizer = context.broadcast((definition, _merge_ranks(definition)))
+    token_sizes = context.broadcast(_token_sizes(definition))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        table = None
         for batch in portions(batches, "text", _PORTION_BYTES):
-            encoder = encoder or _encoder(*shipped.value)
-            ids = pa.array([encoder(text) for text in batch["text"].to_pylist()], TOKEN_IDS)
+            table = table or _chunk_table(_encoder(*tokenizer.value), token_sizes.value)
+            chunks, offsets = split_chunks(batch["text"], _cuts_in)
+            ids = join_chunks(table.ids_of(chunks), offsets)
             yield _cut(batch["doc_id"], framed(ids, None, end_id), capacity)
 
     return texts_of(documents).mapInArrow(encode, _PIECES)
