@@ -5,11 +5,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm import plain
+from tests.support import column
 from tests.test_scale import final_plan
 from yardwatt.llm import queries, sentence_pieces
 from yardwatt.llm.byte_pairs import token_pieces
@@ -65,6 +67,16 @@ def test_only_distinct_chunks_and_their_ids_are_shuffled(documents_of):
     assert "Bucketed: true" in plan
 
 
+def test_the_round_trip_decodes_where_it_lays_out(spark, texts, library, tmp_path):
+    documents = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(documents, tmp_path / "documents.parquet")
+    digests = queries.piece_round_trip(spark, str(tmp_path))
+    # One step looks chunks up and one lays them out. A third would hold all ids a second time.
+    assert final_plan(digests).count("MapInArrow") == 2
+    expected = [plain.sha256(library.decode(library.encode(t or "", add_eos=True))) for t in texts]
+    assert column(digests, "decoded_sha256", order="doc_id") == expected
+
+
 def test_a_chunk_is_segmented_once_until_the_table_is_full():
     seen = []
 

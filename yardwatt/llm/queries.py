@@ -88,9 +88,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of them and of their decoding."""
-    model = tokenizer_file(PIECE_MODEL)
-    encoded = sentence_pieces.encode(read(spark, data_dir, "documents"), model, add_end=True)
-    return sentence_pieces.decode(encoded, model).select(
+    documents, model = read(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL)
+    return sentence_pieces.encode(documents, model, add_end=True, decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
