@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from yardwatt.functions.numbers import or_zero, parse_number, plain_decimal
-from yardwatt.functions.statistics import pearson
 from yardwatt.functions.times import floor_hour
 from yardwatt.operators.cleaning import normalize
+from yardwatt.operators.correlation import correlations
 from yardwatt.operators.skew import rank_within, running_total
 from yardwatt.operators.splits import SEED
 from yardwatt.schema import HOUR_KEY, MEASUREMENTS
@@ -116,27 +116,9 @@ def value_counts(readings: DataFrame) -> DataFrame:
 def correlation_matrix(readings: DataFrame) -> DataFrame:
     """Pearson's coefficient for every ordered pair of numeric columns, from a single scan.
 
-    Missing values are dropped pair by pair, so a null in a third column costs no row. Each task
-    keeps one set of running moments per cell of the upper triangle, which is then mirrored.
+    Missing values are dropped pair by pair, so a null in a third column costs no row.
     """
-    size = len(NUMERIC_COLUMNS)
-    matrix = [
-        (name_a, name_b, min(a, b) * size + max(a, b))
-        for a, name_a in enumerate(NUMERIC_COLUMNS)
-        for b, name_b in enumerate(NUMERIC_COLUMNS)
-    ]
-    triangle = (
-        numeric_view(readings)
-        .select(F.array(*NUMERIC_COLUMNS).alias("numbers"))
-        .withColumn("cell", F.explode(F.lit(sorted({cell for _, _, cell in matrix}))))
-        .selectExpr("cell", f"numbers[cell div {size}] AS x", f"numbers[cell % {size}] AS y")
-        .groupBy("cell")
-        .agg(F.regr_count("x", "y").alias("pair_count"), pearson("x", "y").alias("correlation"))
-    )
-    labels = readings.sparkSession.sql(
-        f"VALUES {', '.join(map(repr, matrix))} AS labels(column_a, column_b, cell)"
-    )
-    return labels.join(triangle, "cell", "left").drop("cell").fillna({"pair_count": 0})
+    return correlations(numeric_view(readings), NUMERIC_COLUMNS)
 
 
 def terminal_summary(readings: DataFrame) -> DataFrame:
