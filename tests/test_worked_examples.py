@@ -2,7 +2,8 @@
 
 from pytest import approx
 
-from tests.support import at, column, reading, write_tables
+from tests.support import at, column, reading, series, spark_table, write_tables
+from yardwatt.operators.features import compact_target_features
 from yardwatt.queries import baselines, features, profiles
 
 
@@ -59,3 +60,11 @@ def test_a_change_in_load_is_split_by_who_came_left_and_stayed(spark, tmp_path):
     folder = write_tables(tmp_path, container_readings=readings)
     changes = profiles.load_change_attribution(spark, folder)
     assert changes.collect() == [(1, at(24), 5, 2, 1, 1, 5, 3, 4, -1)]
+
+
+def test_a_missing_lag_takes_the_mean_of_the_typical_hours_if_there_are_any(spark):
+    hours = series(spark, power_w=[1, 3, 8], ambient_c=[5] * 3, visit_count=[1] * 3)
+    targets = spark_table(spark, "forecast_targets", [(1, str(at(26)))])
+    for typical, mean in ((None, 4), (hours.where("power_w < 8"), 2), (hours.limit(0), 4)):
+        row = compact_target_features(hours, targets, typical).first()
+        assert (row.power_w_lag_24, row.power_w_lag_168) == (8, mean)

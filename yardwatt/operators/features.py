@@ -256,18 +256,25 @@ def compact_features(compact_hourly: DataFrame, days: int = COMPACT_HOLDOUT_DAYS
     return splits.time_split(complete, days)
 
 
-def compact_target_features(compact_hourly: DataFrame, targets: DataFrame) -> DataFrame:
+def compact_target_features(
+    compact_hourly: DataFrame, targets: DataFrame, typical_hours: DataFrame | None = None
+) -> DataFrame:
     """The compact model's inputs for target times.
 
     Future conditions are unknown, so every target takes its terminal's latest ones. A lag that
-    was not observed takes the terminal's mean power. The hourly rows are read three times, so pass
-    them in checkpointed.
+    was not observed takes the terminal's mean power: over its ``typical_hours``, such as the train
+    rows, if it has any, and else over its whole history. The hourly rows are read three times, so
+    pass them in checkpointed.
     """
     latest = compact_hourly.groupBy("terminal_id").agg(
         F.max_by("ambient_c", "ts").alias("ambient_c"),
         F.max_by("visit_count", "ts").alias("visit_count"),
         F.avg("power_w").alias("mean_power_w"),
     )
+    if typical_hours is not None:
+        typical = typical_hours.groupBy("terminal_id").agg(F.avg("power_w").alias("typical_w"))
+        latest = latest.join(typical, "terminal_id", "left")
+        latest = latest.withColumn("mean_power_w", F.coalesce("typical_w", "mean_power_w"))
     rows = join_lookup(target_times(targets), latest, "terminal_id", "inner")
     for lag in (DAY_HOURS, WEEK_HOURS):
         name = f"power_w_lag_{lag}"
