@@ -69,6 +69,30 @@ def test_templates_generalise_merge_and_carry_over_to_unlabelled_pages(judged):
     assert rows[0].purity == approx((29 + 4 * 31 / 94) / 34)
 
 
+@pytest.mark.parametrize("variants", [["feed"], ["feed", "print", "share"]])
+def test_pages_that_differ_only_in_their_seventh_segment_are_told_apart(judged, variants):
+    articles = [f"http://a.com/en/blog/2024/01/02/{slug(n)}" for n in range(30)]
+    extras = [f"{article}/{variant}" for article in articles for variant in variants]
+    rows = judged([(url, False) for url in articles] + [(url, True) for url in extras])
+    assert [row.verdict for row in rows] == ["allow"] * len(articles) + ["block"] * len(extras)
+
+
+def test_very_deep_paths_keep_all_their_segments(judged):
+    depth, cases = 500, []
+    for n in range(30):
+        fixed, varying = "/b" * depth, f"/{slug(n)}" * depth
+        for end, name, verdict in (("text", "{alike}", "allow"), ("feed", "feed", "block")):
+            bad = end == "feed"
+            cases += [
+                (f"http://a.com{fixed}/{slug(n)}/{end}", bad, verdict, f"{fixed}/*/{name}"),
+                (f"http://b.com{varying}/{end}/x", bad, verdict, "/*" * depth + f"/{name}/x"),
+            ]
+        template = "/b" * min(n + 1, 26) + "/*" * (n - 25)
+        cases.append(("http://c.com" + "/b" * (n + 1), None, "allow", template))
+    rows = judged([case[:2] for case in cases])
+    assert [(row.verdict, row.template) for row in rows] == [case[2:] for case in cases]
+
+
 def test_pages_without_prose_are_labelled_bad(spark):
     prose = "Some words to read. " * 30
     pages = [f"<p>{prose}</p>", f"<script>{prose}</script>hi", prose + "#" * 400, "<" * 9999, None]

@@ -9,9 +9,11 @@ host from labelled pages:
    into ``{alike}``, and their subtrees with them.
 3. A template is rejected if its share of bad pages, smoothed towards its host's, is high.
 
+The tree is as deep as the paths are. It takes a pass for each fork on the way, not for each level.
 Pages meet only partial aggregation and joins whose hot keys Spark splits, never a window per host.
 """
 
+import functools
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -50,14 +52,13 @@ class TreeSettings:
     A segment is established with ``min_pages`` pages, and comparable with as many labels. Branches
     are alike within ``max_deviations`` standard deviations. A template's labels are mixed with
     ``smoothing`` imagined ones at its host's rate, and it is rejected from a purity of
-    ``min_purity``. The last of the tree's ``levels`` holds all the rest of a deeper path.
+    ``min_purity``.
     """
 
     min_pages: int = 5
     max_deviations: float = 2.5
     smoothing: float = 4.0
     min_purity: float = 0.7
-    levels: int = 6
 
 
 def host_of(url: Column | str) -> Column:
@@ -99,10 +100,10 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("array<string>"))
 
 
-def _shape(path: Column, levels: int) -> Column:
+def _shape(path: Column) -> Column:
     identifier = r"(?i)(?<![a-z0-9-])(?=[0-9-]*+[a-f])(?=[a-f-]*+[0-9])[0-9a-f-]{12,}+(?![a-z])"
     general = F.regexp_replace(F.regexp_replace(path, identifier, "{id}"), "[0-9]++", "{n}")
-    return F.split(F.btrim(general, F.lit("/")), "/+", levels)
+    return F.split(F.btrim(general, F.lit("/")), "/+")
 
 
 def _totals(rows: DataFrame, *keys: str) -> DataFrame:
@@ -110,14 +111,15 @@ def _totals(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _branch_names(branches: DataFrame, settings: TreeSettings) -> DataFrame:
-    """What each ``segment`` below a ``host`` and ``template`` becomes in the longer template."""
+    """What each ``segment`` at a ``level`` below a ``host`` and ``template`` becomes."""
+    parent = ["host", "template", "level"]
     labelled, typical = F.col("labelled"), F.col("typical")
     comparable = labelled >= settings.min_pages
     # Rates in whole percent keep the median exact in bounded memory.
     median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY round(bad / labelled, 2))")
     parents = (
         branches.where(comparable)
-        .groupBy("host", "template")
+        .groupBy(parent)
         .agg(F.when(F.count("*") > 1, median).alias("typical"))
     )
     deviation = F.sqrt(labelled * typical * (1 - typical))
@@ -128,19 +130,40 @@ def _branch_names(branches: DataFrame, settings: TreeSettings) -> DataFrame:
         .when(comparable & alike, "{alike}")
         .otherwise(F.col("segment"))
     )
-    return join_lookup(branches, parents, ["host", "template"]).select(
-        "host", "template", "segment", name.alias("name")
+    return join_lookup(branches, parents, parent).select(*parent, "segment", name.alias("name"))
+
+
+def _trunks(names: DataFrame) -> DataFrame:
+    """The first ``level`` below a template with differing names, if any, and each level's name."""
+    only_name = F.when(F.min("name") == F.max("name"), F.min("name"))
+    return (
+        names.groupBy("host", "template", "level")
+        .agg(only_name.alias("name"))
+        .groupBy("host", "template")
+        .agg(
+            F.min(F.when(F.isnull("name"), F.col("level"))).alias("level"),
+            F.sort_array(F.collect_list(F.struct("level", "name")))["name"].alias("trunk"),
+        )
     )
 
 
-def _grow_level(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend the ``template`` of each shape that has a segment at this level."""
-    branch = ["host", "template", "segment"]
-    shapes = shapes.withColumn("segment", F.get("shape", level))
-    deeper, ended = shapes.where("segment IS NOT NULL"), shapes.where("segment IS NULL")
-    named = join_lookup(deeper, _branch_names(_totals(deeper, *branch), settings), branch)
-    grown = named.withColumn("template", F.concat_ws("/", "template", "name")).drop("name")
-    return materialize(grown.unionByName(ended).drop("segment"))
+def _grow_past_fork(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move segments from each shape's ``rest`` to its ``template``, through the next fork if any.
+
+    Shapes of one template stay siblings until their names differ, so all the levels down to that
+    one can be named at once.
+    """
+    node, branch = ["host", "template"], ["host", "template", "level", "segment"]
+    segments = shapes.select(*node, *_COUNTS, F.posexplode("rest").alias("level", "segment"))
+    names = materialize(_branch_names(_totals(segments, *branch), settings))
+    at_fork = join_lookup(shapes, _trunks(names), node)
+    named = join_lookup(at_fork.withColumn("segment", F.get("rest", "level")), names, branch)
+    shared = F.least("level", F.size("rest"))
+    grown = {
+        "template": F.concat_ws("/", "template", F.slice("trunk", 1, shared), "name"),
+        "rest": F.slice("rest", shared + 2, F.size("rest")),
+    }
+    return materialize(named.withColumns(grown).select(shapes.columns))
 
 
 def _learn_templates(pages: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -152,10 +175,12 @@ def _learn_templates(pages: DataFrame, settings: TreeSettings) -> DataFrame:
             F.count("bad").alias("labelled"),
             F.count_if("bad").alias("bad"),
         )
-        .withColumn("template", F.lit(""))
+        .withColumns({"template": F.lit(""), "rest": F.col("shape")})
     )
-    for level in range(shapes.agg(F.max(F.size("shape"))).first()[0] or 0):
-        shapes = _grow_level(shapes, level, settings)
+    passes = [shapes]
+    while not (growing := passes[-1].where("size(rest) > 0")).isEmpty():
+        passes.append(_grow_past_fork(growing, settings))
+    shapes = functools.reduce(DataFrame.unionByName, passes).where("size(rest) = 0").drop("rest")
     weight = F.col("labelled") + settings.smoothing
     hosts = _totals(shapes, "host").select("host", F.try_divide("bad", weight).alias("host_rate"))
     purity = F.try_divide(F.col("bad") + settings.smoothing * F.col("host_rate"), weight)
@@ -184,7 +209,7 @@ def judge_urls(
             host_of("url").alias("host"),
             path_of("url").alias("path"),
             as_column(is_bad).cast("boolean").alias("bad"),
-        ).withColumn("shape", _shape(F.col("path"), settings.levels))
+        ).withColumn("shape", _shape(F.col("path")))
     )
     rule = _longest_rule(rules)
     learnt = F.when(F.col("purity") >= settings.min_purity, BLOCK).otherwise(ALLOW)
