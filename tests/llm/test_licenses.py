@@ -1,6 +1,7 @@
 """Licences are told by their sentences, in the right order, however these are laid out."""
 
 from yardwatt.llm import queries
+from yardwatt.llm.license_rules import NAMED_LICENSES
 from yardwatt.llm.licenses import scan_licenses
 
 # Shortened clauses of well-known licence texts.
@@ -42,6 +43,28 @@ def test_notices(documents_of, odd_texts):
     assert [row.licenses for row in rows] == list(cases.values())
 
 
+def test_a_bare_grant_of_every_named_licence_is_found(documents_of):
+    cases = {f"Released under {name}.": [name] for name in NAMED_LICENSES} | {
+        "subject to mit": ["MIT"],
+        "Governed by our own terms\nor MIT.": ["MIT"],
+        "Covered by _MIT_.": ["MIT"],
+        "Available under MPL_2.0.": ["MPL-2.0"],
+        "Published under CC\n * BY 4.0.": ["CC-BY-4.0"],
+    }
+    rows = scan_licenses(documents_of(enumerate(cases))).sort("doc_id").collect()
+    assert dict(zip(cases, (row.licenses for row in rows))) == cases
+
+
+def test_short_names_count_as_unknown_but_everyday_words_do_not(documents_of):
+    cases = {
+        "Distributed under EPL-9.0.": 1,
+        "Hundert Leute kommen mit dem Zug.": 0,
+        "Under the limit, we discuss a reply.": 0,
+    }
+    rows = scan_licenses(documents_of(enumerate(cases))).sort("doc_id").collect()
+    assert [row.n_unknown for row in rows] == list(cases.values())
+
+
 def test_the_evidence_and_the_strictest_category_of_every_row(documents_of):
     text = f"{MIT} Images are licensed under CC BY-NC 4.0. Ask us about other licences."
     rows = scan_licenses(documents_of([(None, text)] * 2)).collect()

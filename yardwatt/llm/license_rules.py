@@ -9,10 +9,16 @@ from typing import NamedTuple
 # From the least to the most restrictive.
 CATEGORIES = "public_domain permissive copyleft no_derivatives non_commercial reserved".split()
 
-# Every known sentence contains one of these, whatever its case.
+# The edges of a word in a sentence that is not normalised yet.
+_START, _END = r"(?<![\p{L}0-9])", r"(?![\p{L}0-9])"
+
+# Every known sentence contains one of these, whatever its case. "mit" is also everyday German, so
+# it counts only after a word of a grant.
 KEYWORDS = (
     "licen[sc]|lizenz|copyright|©|rights|rechte|droits|derechos|warrant|redistribut|permission|"
-    r"liable|advertising|domain|commons|gpl|bsd|apache|mpl\W|cc0|cc\W{1,3}by|misrepresent"
+    r"liable|advertising|domain|commons|gpl|bsd|apache|mpl[\W_]|cc0|cc[\W_]++by|misrepresent|"
+    f"{_START}(?:isc|epl|bsl|zlib){_END}|"
+    f"(?s:^(?>.*?{_START}(?:under|subject|governed|covered){_END}).*?{_START}mit{_END})"
 )
 
 # The words that make a name a grant. Merely mentioning a licence grants nothing.
