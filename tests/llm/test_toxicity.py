@@ -66,6 +66,15 @@ def test_whole_texts_are_judged_and_other_rows_pass_unchanged(documents_of, odd_
     assert [row.doc_id for row in documents.exceptAll(kept).collect()] == [99]
 
 
+def test_a_rare_insult_is_learnt_beside_thousands_of_commoner_ones(documents_of, labels_of):
+    # Made-up words stand in for insults.
+    common = " ".join(f"x{number}" for number in range(5000))
+    texts = [common] * 8 + ["vilez"] * 5 + ["fine"] * 100
+    labels = ((number, int(text != "fine")) for number, text in enumerate(texts))
+    fitted = fit_toxicity(documents_of(enumerate(texts)), labels_of(labels))
+    assert fitted.probability("fine") < 0.5 < min(map(fitted.probability, ("vilez", common)))
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (0, None), (None, 1), (77, 1)]])
 def test_without_toxic_examples_nothing_is_rejected(documents_of, labels_of, labels):
     fitted = fit_toxicity(documents_of([(0, None), (0, "a"), (None, "b")]), labels_of(labels))

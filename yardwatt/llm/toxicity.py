@@ -44,6 +44,9 @@ _WORD = re.compile(r"\w+")
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 _STEM_LETTERS = (5, 7)
 _PORTION_BYTES = 2**23
+# Standard deviations for a one-sided test at the 5% level.
+_SIGNIFICANT = 1.645
+_BLOCK_ROWS = 256
 _STEPS = 600
 _OBSERVATION = pa.schema(
     {"toxic": pa.bool_(), "present": pa.list_(pa.int32()), "absent": pa.list_(pa.int32())}
@@ -145,17 +148,20 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": [*texts], "texts": [*texts.values()], "toxic": toxic})
 
 
-def _vocabulary(examples: DataFrame, size: int) -> list[str]:
-    """The terms that lean most significantly towards toxic texts, and their counterfactuals."""
+def _vocabulary(examples: DataFrame) -> list[str]:
+    """All telling terms, however many, and their counterfactuals.
+
+    A telling term recurs in toxic texts, and leans significantly towards them or is in no other.
+    Terms that lean by chance would be fitted to noise, and get clean texts flagged.
+    """
     base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    excess = (F.sum("toxic") - base_rate * F.sum("texts")) / F.sqrt(F.sum("texts"))
+    texts, toxic = F.col("texts"), F.col("toxic")
+    by_chance = base_rate * texts + _SIGNIFICANT * F.sqrt(base_rate * (1 - base_rate) * texts)
     leaning = (
         examples.mapInArrow(_count_terms, "term string, texts long, toxic long")
         .groupBy("term")
-        .agg(excess.alias("excess"), F.sum("toxic").alias("toxic"))
-        .where("excess > 0 AND toxic > 1")
-        .orderBy(F.desc("excess"), "term")
-        .limit(size)
+        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+        .where((toxic > 1) & ((toxic > by_chance) | (toxic == texts)))
     )
     terms = {row.term for row in leaning.collect()}
     swapped = {" ".join(words) for term in terms for words in counterfactuals(term.split())}
@@ -186,36 +192,48 @@ def _observe(
 
 
 class _SparseRows(NamedTuple):
-    """Distinct rows of ones (present) and minus ones (absent), with how often each was seen."""
+    """Distinct rows of ones (present) and minus ones (absent), with how often each was seen.
+
+    A block has a sign, the number, start and length of each row with entries, and their columns.
+    The columns stay in Arrow's buffers, and only one block at a time is widened to doubles.
+    """
 
-    row: np.ndarray
-    column: np.ndarray
-    sign: np.ndarray
+    blocks: list[tuple]
     seen: np.ndarray
 
     @classmethod
     def of(cls, observed: pa.Table) -> "_SparseRows":
-        sides = [observed[side].combine_chunks() for side in ("present", "absent")]
-        columns = [side.flatten().to_numpy() for side in sides]
-        return cls(
-            np.concatenate([side.value_parent_indices() for side in sides]),
-            np.concatenate(columns).astype(np.int64),
-            np.repeat([1.0, -1.0], [len(side) for side in columns]),
-            observed["count"].to_numpy(),
-        )
+        blocks = []
+        for side, sign in (("present", 1.0), ("absent", -1.0)):
+            for first in range(0, len(observed), _BLOCK_ROWS):
+                lists = observed[side].slice(first, _BLOCK_ROWS)
+                lengths = pc.list_value_length(lists).to_numpy()
+                if len(rows := lengths.nonzero()[0]):
+                    starts, columns = lengths.cumsum() - lengths, pc.list_flatten(lists).to_numpy()
+                    blocks.append((sign, first + rows, starts[rows], lengths[rows], columns))
+        return cls(blocks, observed["count"].to_numpy())
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, self.sign * weights[self.column], len(self.seen))
+        total = np.zeros(len(self.seen))
+        for sign, rows, starts, _, columns in self.blocks:
+            total[rows] += sign * np.add.reduceat(weights.take(columns), starts)
+        return total
 
     def gradient(self, slopes: np.ndarray, size: int) -> np.ndarray:
-        return np.bincount(self.column, self.sign * (self.seen * slopes)[self.row], size)
+        total, pull = np.zeros(size), self.seen * slopes
+        for sign, rows, _, lengths, columns in self.blocks:
+            np.add.at(total, columns, np.repeat(sign * pull[rows], lengths))
+        return total
 
 
 def _minimise(observed: pa.Table, size: int, sparsity: float, fairness: float) -> np.ndarray:
-    """The weights and, last, the intercept with the least penalised loss, by projected Adam."""
-    labelled = observed.filter(pc.is_valid(observed["toxic"]))
+    """The weights and, last, the intercept with the least penalised loss, by projected Adam.
+
+    The labelled rows of ``observed`` come first, so that it is divided without a copy.
+    """
+    labelled = observed.slice(0, len(observed) - observed["toxic"].null_count)
     texts, toxic = _SparseRows.of(labelled), labelled["toxic"].to_numpy()
-    swaps = _SparseRows.of(observed.filter(pc.is_null(observed["toxic"])))
+    swaps = _SparseRows.of(observed.slice(len(labelled)))
     weights, mean, square = np.zeros((3, size + 1))
     # One imagined clean text without terms keeps the model lenient when labels are lacking.
     weights[-1] = math.log((texts.seen @ toxic + 0.5) / (texts.seen @ ~toxic + 1.5))
@@ -235,30 +253,28 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    vocabulary_size: int = 4096,
     sparsity: float = 0.05,
     fairness: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
     At most ``max_examples`` labelled ids are used, chosen by hash. Their terms are counted on the
-    executors, and only distinct combinations of the ``vocabulary_size`` most telling terms are
-    collected. ``sparsity`` is the price of a unit of weight, and ``fairness`` that of half a
-    squared unit of log-odds that a sentence gains or loses in a swap; 0 turns the pairing off.
+    executors, and only distinct combinations of the telling terms, however many, are collected.
+    ``sparsity`` is the price of a unit of weight, and ``fairness`` that of half a squared unit of
+    log-odds that a sentence gains or loses in a swap; 0 turns the pairing off.
 
     Null ids and null labels are ignored. An id counts once, as toxic if any of its labels says so.
     Without any toxic example, every text scores below one half.
     """
     examples = _examples(documents, labels, max_examples)
-    vocabulary = _vocabulary(examples, vocabulary_size)
+    vocabulary = _vocabulary(examples)
     observe = functools.partial(_observe, {term: number for number, term in enumerate(vocabulary)})
     observed = (
         examples.mapInArrow(observe, "toxic boolean, present array<int>, absent array<int>")
         .groupBy(_OBSERVATION.names)
         .count()
-        .withColumn("order", F.xxhash64(*_OBSERVATION.names, F.size("present")))
+        .sort(F.isnull("toxic"), F.xxhash64(*_OBSERVATION.names, F.size("present")))
         .toArrow()
-        .sort_by("order")
     )
     *weights, intercept = _minimise(observed, len(vocabulary), sparsity, fairness).tolist()
     return ToxicityModel({t: w for t, w in zip(vocabulary, weights) if w > 0}, intercept)
