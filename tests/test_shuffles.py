@@ -85,3 +85,9 @@ def test_readings_are_stored_with_one_shuffle_each_time(spark, shuffles, tmp_pat
     assert column(store.table.read(), "ts") == [at(0), at(1), at(30)]
     assert_only_bundles(shuffles)
     assert sum("visit_id:" in schema for schema in shuffles) == 2
+
+
+def test_upserted_deliveries_travel_in_bundles(spark, shuffles, few_readings):
+    stored = hourly.upsert_hourly_rollup(spark, few_readings)
+    assert column(stored, "change_kind") == ["unchanged", "inserted"]
+    assert_only_bundles(shuffles)
