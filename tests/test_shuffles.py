@@ -91,3 +91,15 @@ def test_upserted_deliveries_travel_in_bundles(spark, shuffles, few_readings):
     stored = hourly.upsert_hourly_rollup(spark, few_readings)
     assert column(stored, "change_kind") == ["unchanged", "inserted"]
     assert_only_bundles(shuffles)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_hourly_rollup,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_no_reading_is_shuffled_on_its_own(spark, shuffles, few_readings, query):
+    result = query(spark, few_readings)
+    assert_only_bundles(shuffles + shuffles_of(result))
