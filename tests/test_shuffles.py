@@ -103,3 +103,11 @@ def test_upserted_deliveries_travel_in_bundles(spark, shuffles, few_readings):
 def test_no_reading_is_shuffled_on_its_own(spark, shuffles, few_readings, query):
     result = query(spark, few_readings)
     assert_only_bundles(shuffles + shuffles_of(result))
+
+
+def test_scoring_shuffles_the_trees_once_and_without_their_gains(spark, shuffles):
+    hours = series(spark, x=list(range(100)), power_w=list(range(100)))
+    spec = ModelSpec("predicted_w", ["x"], replace(load.BACKTEST, trees=2))
+    model = BoostedModels.fit(hours.withColumn("split", F.lit("train")), [spec]).checkpoint()
+    (trees,) = (schema for schema in shuffles_of(model.predict(hours)) if "threshold:" in schema)
+    assert "gain:" not in trees

@@ -21,10 +21,10 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from yardwatt.functions.numbers import or_zero
 from yardwatt.models import trees
-from yardwatt.models.trees import Boosting, Tree
-from yardwatt.operators.skew import join_lookup, spread_groups
+from yardwatt.models.trees import SCORING_FIELDS, Boosting, Tree
+from yardwatt.operators.skew import broadcast_if_small, join_lookup, spread_groups
 from yardwatt.schema import HOUR_KEY, require_columns
-from yardwatt.session import checkpoint
+from yardwatt.session import checkpoint, materialize
 from yardwatt.sources import files
 from yardwatt.sources.outputs import write_table
 
@@ -106,10 +106,11 @@ def _fit_to_table(series: pa.Table, spec: ModelSpec) -> pa.Table:
 
 
 def _trees_from_table(table: pa.Table) -> list[Tree]:
+    """The trees as far as scoring needs them, which is without their gains."""
     table = table.sort_by("tree_no")
     ends = pc.list_value_length(table["left"]).to_numpy().cumsum()[:-1]
-    parts = (np.split(pc.list_flatten(table[name]).to_numpy(), ends) for name in Tree._fields)
-    return [Tree(*tree) for tree in zip(*parts)]
+    parts = (np.split(pc.list_flatten(table[name]).to_numpy(), ends) for name in SCORING_FIELDS)
+    return [Tree(*tests, gain=None, value=value) for *tests, value in zip(*parts)]
 
 
 def _with_doubles(schema: StructType, names: Iterable[str]) -> StructType:
@@ -206,7 +207,8 @@ class BoostedModels:
         features = dict(self.features)
         for names in features.values():
             require_columns(rows, names, "the feature table")
-        sizes = rows.groupBy("terminal_id").agg(F.count("*").alias("_rows"))
+        counted = materialize(rows.groupBy("terminal_id").agg(F.count("*").alias("_rows")))
+        sizes = broadcast_if_small(counted)
         shards = F.ceil(F.col("_rows") / rows_per_task)
 
         def sharded(table: DataFrame, shard: Column) -> GroupedData:
@@ -225,7 +227,9 @@ class BoostedModels:
 
         row_shards = sharded(rows, F.pmod(F.xxhash64(row_id), shards))
         every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
-        pairs = row_shards.cogroup(sharded(self.trees.where("in_model"), every_shard))
+        needed = ("terminal_id", "model", "tree_no", *SCORING_FIELDS)
+        kept = self.trees.where("in_model").select(*needed)
+        pairs = row_shards.cogroup(sharded(kept, every_shard))
         return pairs.applyInArrow(score, _with_doubles(rows.schema, features))
 
     def validation_curve(self) -> DataFrame:

@@ -49,6 +49,9 @@ class Tree(NamedTuple):
     value: np.ndarray
 
 
+SCORING_FIELDS = tuple(name for name in Tree._fields if name != "gain")
+
+
 class _Candidates(NamedTuple):
     """The splits worth trying, in groups of ``bins`` rising thresholds on one feature.
 
