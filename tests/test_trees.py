@@ -113,3 +113,27 @@ def test_a_single_row_without_features_gives_its_label(quantile):
     settings = replace(SETTINGS, quantile=quantile, row_fraction=0.5)
     trees, _ = boost(unknown, np.array([7.0]), EVERYONE[:1], NOBODY[:1], settings)
     assert predict(trees, np.ones((1, 2), np.float32)) == [7.0]
+
+
+@pytest.mark.parametrize("rows", [0, 1, 30, ROWS])
+def test_trees_are_scored_together_and_exactly_as_one_by_one(random, inputs, rows):
+    class Watched(np.ndarray):
+        lookups = 0
+
+        def __getitem__(self, index):
+            Watched.lookups += 1
+            return np.asarray(self)[index]
+
+    def leaf_value(tree, row):
+        node = 0
+        while tree.left[node]:
+            value = row[tree.feature[node]]
+            right = not tree.missing_left[node] if np.isnan(value) else value > tree.threshold[node]
+            node = tree.left[node] + right
+        return tree.value[node]
+
+    inputs[::7, 0] = np.nan
+    trees, _ = boost(inputs, random.normal(size=ROWS), EVERYONE, NOBODY, SETTINGS)
+    expected = [np.cumsum([leaf_value(tree, row) for tree in trees])[-1] for row in inputs[:rows]]
+    assert predict(trees, inputs[:rows].view(Watched)).tolist() == expected
+    assert Watched.lookups < len(trees)
