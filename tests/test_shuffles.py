@@ -97,6 +97,7 @@ def test_upserted_deliveries_travel_in_bundles(spark, shuffles, few_readings):
     "query",
     [
         streams.stream_hourly_rollup,
+        streams.stream_clean_readings,
     ],
     ids=lambda query: query.__name__,
 )

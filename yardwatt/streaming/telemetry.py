@@ -32,11 +32,13 @@ class CleanReadingsStream(StreamJob):
         self.table = StoredTable(spark, path, columns, period_days=1, buckets=1)
 
     def apply(self, batch_name: str, batch: DataFrame) -> None:
-        distinct, timeless = cleaning.distinct_readings(batch), batch.where(F.isnull("ts"))
-        cleaned = cleaning.clip_power(distinct.withColumn("reported_power_w", F.col("power_w")))
+        stored = self.table.in_hours_of(cleaning.timed_readings(batch), footprint(batch))
+        known = stored.withColumn("power_w", F.col("reported_power_w"))
+        new, timeless = cleaning.new_readings(batch, known), batch.where(F.isnull("ts"))
+        cleaned = cleaning.clip_power(new.withColumn("reported_power_w", F.col("power_w")))
         run_together(
             self.spark,
-            lambda: self.table.insert_new(cleaned, list(self.table.columns), footprint(batch)),
+            lambda: self.table.append(cleaned, by_date=True),
             lambda: write_table(timeless, f"{self.folder}/quarantine", f"batch={batch_name}"),
         )
 
