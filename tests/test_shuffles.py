@@ -112,3 +112,9 @@ def test_scoring_shuffles_the_trees_once_and_without_their_gains(spark, shuffles
     model = BoostedModels.fit(hours.withColumn("split", F.lit("train")), [spec]).checkpoint()
     (trees,) = (schema for schema in shuffles_of(model.predict(hours)) if "threshold:" in schema)
     assert "gain:" not in trees
+
+
+def test_the_feature_frame_is_sorted_once_for_both_files(spark, shuffles, few_readings):
+    features.prepare_training_data(spark, few_readings)
+    assert_only_bundles(shuffles)
+    assert sum("power_w_lag_168:" in schema for schema in shuffles) == 1

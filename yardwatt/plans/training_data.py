@@ -22,12 +22,13 @@ def prepare_training_data(
     """
     hourly = rollup.hourly_rollup(read_telemetry(spark, telemetry))
     wanted = None if targets is None else read_targets(spark, targets)
-    frame = checkpoint(features.feature_frame(hourly, wanted))
+    # Both files are written in the order of the stored frame, so it is sorted only once.
+    frame = checkpoint(features.feature_frame(hourly, wanted).orderBy(HOUR_KEY))
     table = features.training_table(frame)
     run_together(
         spark,
-        lambda: write_csv(frame, frame_output, "feature_frame", order=HOUR_KEY),
-        lambda: write_csv(table, training_output, "training_table", order=HOUR_KEY),
+        lambda: write_csv(frame, frame_output, "feature_frame"),
+        lambda: write_csv(table, training_output, "training_table"),
     )
     return frame
 
