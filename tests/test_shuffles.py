@@ -119,3 +119,13 @@ def test_the_feature_frame_is_sorted_once_for_both_files(spark, shuffles, few_re
     features.prepare_training_data(spark, few_readings)
     assert_only_bundles(shuffles)
     assert sum("power_w_lag_168:" in schema for schema in shuffles) == 1
+
+
+def test_stored_readings_are_looked_up_where_they_lie(spark, shuffles, tmp_path):
+    hours = [*range(-500_000, -499_930), *range(70)]
+    store = ReadingStore(spark, str(tmp_path))
+    store.add(spark_table(spark, "container_readings", map(reading, hours)))
+    wanted = spark_table(spark, "container_readings", [reading(hour + 0.5) for hour in hours[::3]])
+    found = store.table.in_hours_of(wanted.union(wanted))
+    assert not [schema for schema in shuffles_of(found) if "visit_id:" in schema]
+    assert column(found, "ts") == [at(hour) for hour in hours[::3]]
