@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from yardwatt.functions.numbers import clip
 from yardwatt.operators.profiling import NUMERIC_COLUMNS, QUARTILES, numeric_view, row_per_column
-from yardwatt.operators.skew import salted_join
+from yardwatt.operators.skew import broadcast_if_small, salted_join
 from yardwatt.operators.timeline import GLITCH_QUANTILES
 from yardwatt.schema import READING, TEMPERATURES
 
 ID_COUNTS = {"containers": "container_id", "visits": "visit_id", "customers": "customer_id"}
 
+# The bounds of up to this many terminals are sent to the readings; beyond that, both are shuffled.
+BROADCAST_TERMINALS = 50_000
+
 
 def approx_quartiles(readings: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Quartiles of each numeric column per terminal, and overall under a null terminal.
@@ -78,7 +81,8 @@ def _bounds_of(name: str) -> tuple[Column, Column]:
 
 def with_bounds(cleaned: DataFrame, bounds: DataFrame) -> DataFrame:
     """Put each reading beside its terminal's ``spike_bounds``."""
-    return salted_join(cleaned, bounds, "terminal_id", salt_by=["ts", *TEMPERATURES])
+    lookup = broadcast_if_small(bounds, BROADCAST_TERMINALS)
+    return salted_join(cleaned, lookup, "terminal_id", salt_by=["ts", *TEMPERATURES])
 
 
 def clip_spikes(bounded: DataFrame) -> DataFrame:
