@@ -130,3 +130,8 @@ def test_stored_readings_are_looked_up_where_they_lie(spark, shuffles, tmp_path)
     found = store.table.in_hours_of(wanted.union(wanted))
     assert not [schema for schema in shuffles_of(found) if "visit_id:" in schema]
     assert column(found, "ts") == [at(hour) for hour in hours[::3]]
+
+
+def test_clean_readings_leave_their_bundles_only_to_be_sorted(spark, shuffles, few_readings):
+    assert ingestion.clean_readings(spark, few_readings).count() == 2
+    assert ["ts:array" in schema for schema in shuffles] == [False, True]
