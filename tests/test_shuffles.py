@@ -97,6 +97,7 @@ def test_upserted_deliveries_travel_in_bundles(spark, shuffles, few_readings):
     "query",
     [
         streams.stream_hourly_rollup,
+        forecasting.model_forecast,
         streams.stream_clean_readings,
         features.refresh_power_features,
         profiles.approx_clip_temperatures,
