@@ -100,6 +100,7 @@ def test_upserted_deliveries_travel_in_bundles(spark, shuffles, few_readings):
         forecasting.model_forecast,
         streams.stream_clean_readings,
         features.refresh_power_features,
+        forecasting.peak_specialist_forecast,
         profiles.approx_clip_temperatures,
         hourly.hourly_rollup,
     ],
