@@ -101,6 +101,7 @@ def test_upserted_deliveries_travel_in_bundles(spark, shuffles, few_readings):
         streams.stream_clean_readings,
         features.refresh_power_features,
         forecasting.peak_specialist_forecast,
+        features.export_training_split,
         profiles.approx_clip_temperatures,
         hourly.hourly_rollup,
     ],
