@@ -103,6 +103,7 @@ def test_upserted_deliveries_travel_in_bundles(spark, shuffles, few_readings):
         forecasting.peak_specialist_forecast,
         features.export_training_split,
         profiles.approx_clip_temperatures,
+        hourly.filled_timeline,
         hourly.hourly_rollup,
     ],
     ids=lambda query: query.__name__,
