@@ -104,6 +104,7 @@ def test_upserted_deliveries_travel_in_bundles(spark, shuffles, few_readings):
         features.export_training_split,
         profiles.approx_clip_temperatures,
         hourly.filled_timeline,
+        features.day_ahead_features,
         hourly.hourly_rollup,
     ],
     ids=lambda query: query.__name__,
