@@ -106,6 +106,7 @@ def test_upserted_deliveries_travel_in_bundles(spark, shuffles, few_readings):
         hourly.filled_timeline,
         features.day_ahead_features,
         hourly.hourly_rollup,
+        profiles.customer_energy_cost,
     ],
     ids=lambda query: query.__name__,
 )
