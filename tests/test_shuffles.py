@@ -107,6 +107,7 @@ def test_upserted_deliveries_travel_in_bundles(spark, shuffles, few_readings):
         features.day_ahead_features,
         hourly.hourly_rollup,
         profiles.customer_energy_cost,
+        profiles.load_factors,
     ],
     ids=lambda query: query.__name__,
 )
