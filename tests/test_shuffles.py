@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from tests.support import assert_same_rows, at, column, reading, series, spark_t
 from yardwatt.models import load
 from yardwatt.models.boosting import BoostedModels, ModelSpec
 from yardwatt.operators import cleaning, gathering, rollup
-from yardwatt.plans.incremental import ReadingStore
+from yardwatt.plans.incremental import Delivery, HourlyStore, ReadingStore
 from yardwatt.queries import features, forecasting, ingestion, profiles, streams
 from yardwatt.queries import series as hourly
+from yardwatt.streaming.job import StreamJob
 
 
 def shuffles_of(rows):
@@ -143,3 +146,66 @@ def test_stored_readings_are_looked_up_where_they_lie(spark, shuffles, tmp_path)
 def test_clean_readings_leave_their_bundles_only_to_be_sorted(spark, shuffles, few_readings):
     assert ingestion.clean_readings(spark, few_readings).count() == 2
     assert ["ts:array" in schema for schema in shuffles] == [False, True]
+
+
+@pytest.mark.parametrize("pool_bytes, bundles_per_visit", [(2**20, 1), (1, 24)])
+def test_a_visit_is_bundled_across_chunks(spark, monkeypatch, pool_bytes, bundles_per_visit):
+    visits = ["a", "b", None]
+    day = [reading(h, visit_id=v, power_w=h + n) for h in range(24) for n, v in enumerate(visits)]
+    rows = cleaning.timed_readings(spark_table(spark, "container_readings", day))
+
+    def hour_by_hour(self, work, schema):
+        batches = self.toArrow().combine_chunks().to_batches(len(visits))
+        return pa.Table.from_batches(work(batches)).to_pylist()
+
+    monkeypatch.setattr(type(rows), "mapInArrow", hour_by_hour)
+    monkeypatch.setattr(gathering, "CHUNK_BYTES", 1)
+    monkeypatch.setattr(gathering, "POOL_BYTES", pool_bytes, raising=False)
+    bundles = gathering._bundles(rows, thin_copies=True)
+    assert len(bundles) == bundles_per_visit * len(visits)
+    for n, visit in enumerate(visits):
+        own = [b for b in bundles if b["visit_id"] == visit]
+        pairs = [pair for b in own for pair in zip(b["ts"], b["power_w"])]
+        assert pairs == [(at(h), h + n) for h in range(24)]
+
+
+def test_upserted_hours_are_shuffled_only_to_be_written(spark, shuffles, tmp_path):
+    first = [reading(0), reading(1), reading(70), reading(1, terminal_id=2)]
+    second = [reading(1), reading(1.5), reading(2), reading(None)]
+    store = HourlyStore(spark, str(tmp_path))
+    for name, rows in {"first": first, "second": second}.items():
+        shuffles.clear()
+        store.apply(Delivery(name, spark_table(spark, "container_readings", rows)))
+        assert sum("ambient_c_std:" in schema for schema in shuffles) == 1
+    whole = rollup.hourly_rollup(spark_table(spark, "container_readings", first + second))
+    assert_same_rows(store.table.read().drop("change_kind"), whole)
+
+
+@pytest.fixture
+def large_fleet(spark):
+    """Three hours of 30,000 made-up visits, in order of arrival."""
+    visit = F.md5((F.col("id") % 30_000).cast("string")).alias("visit_id")
+    arrival = F.lit(str(at(0))).cast("timestamp_ntz").alias("received_at")
+    return spark.range(90_000, numPartitions=1).select(visit, arrival)
+
+
+def assert_ids_are_stored_once(path):
+    ids = pq.read_metadata(path).row_group(0).column(0)
+    assert ids.num_values == 90_000
+    assert ids.total_uncompressed_size < 1.5 * 30_000 * 36
+
+
+def test_a_replayed_file_holds_each_id_once(spark, large_fleet, monkeypatch, tmp_path):
+    class Idle(StreamJob):
+        name = "idle"
+
+        def apply(self, batch_name, batch):
+            pass
+
+        def result(self):
+            return None
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    Idle(spark, str(tmp_path)).replay(large_fleet, batches=1)
+    (landed,) = tmp_path.glob("replayed/idle/*.parquet")
+    assert_ids_are_stored_once(landed)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from yardwatt.schema import TABLES, ddl
 from yardwatt.session import count_input_files, temporary_scratch
 from yardwatt.sources import files
-from yardwatt.sources.outputs import write_table
+from yardwatt.sources.outputs import DENSE_ARRIVALS, write_table
 
 FILES_PER_BATCH = 1000
 
@@ -86,9 +86,9 @@ class StreamJob(ABC):
         landing = f"{self.folder}/replayed/{self.name}"
         if not files.exists(self.spark, f"{landing}/_SUCCESS"):
             file_count = batches * self.spark.sparkContext.defaultParallelism
-            rows_per_file = math.ceil(table.count() / file_count)
+            options = DENSE_ARRIVALS | {"maxRecordsPerFile": math.ceil(table.count() / file_count)}
             rows = table.select(*(self.source_columns or table.columns))
-            write_table(rows, f"{self.folder}/replayed", self.name, maxRecordsPerFile=rows_per_file)
+            write_table(rows, f"{self.folder}/replayed", self.name, **options)
         written = count_input_files(self.spark.read.schema(table.schema).parquet(landing))
         self.start(landing, files_per_batch=math.ceil(written / batches)).awaitTermination()
         return self.result()
