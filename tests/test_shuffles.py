@@ -209,3 +209,14 @@ def test_a_replayed_file_holds_each_id_once(spark, large_fleet, monkeypatch, tmp
     Idle(spark, str(tmp_path)).replay(large_fleet, batches=1)
     (landed,) = tmp_path.glob("replayed/idle/*.parquet")
     assert_ids_are_stored_once(landed)
+
+
+def test_a_fit_shuffles_single_precision_and_saves_dense_trees(spark, shuffles, tmp_path):
+    thirds = [hour / 3 for hour in range(100)]
+    hours = series(spark, x=thirds, power_w=thirds).withColumn("split", F.lit("train"))
+    spec = ModelSpec("predicted_w", ["x"], replace(load.BACKTEST, trees=2))
+    BoostedModels.fit(hours, [spec]).save(str(tmp_path))
+    (inputs,) = shuffles
+    assert "x:float" in inputs and "double" not in inputs
+    saved = (pq.read_metadata(path) for path in tmp_path.glob("trees/*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in saved if file.num_rows} == {"ZSTD"}
