@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, at, column, reading, series, spark_t
 from yardwatt.models import load
 from yardwatt.models.boosting import BoostedModels, ModelSpec
 from yardwatt.operators import cleaning, gathering, rollup
-from yardwatt.plans.incremental import Delivery, HourlyStore, ReadingStore
+from yardwatt.plans.incremental import Delivery, HourlyStore, ReadingStore, split_into_deliveries
 from yardwatt.queries import features, forecasting, ingestion, profiles, streams
 from yardwatt.queries import series as hourly
 from yardwatt.streaming.job import StreamJob
@@ -220,3 +220,9 @@ def test_a_fit_shuffles_single_precision_and_saves_dense_trees(spark, shuffles,
     assert "x:float" in inputs and "double" not in inputs
     saved = (pq.read_metadata(path) for path in tmp_path.glob("trees/*.parquet"))
     assert {file.row_group(0).column(0).compression for file in saved if file.num_rows} == {"ZSTD"}
+
+
+def test_recent_arrivals_are_set_aside_with_each_id_once(large_fleet):
+    _, recent = split_into_deliveries(large_fleet, recent_days=7, daily=False)
+    (kept,) = recent.readings.inputFiles()
+    assert_ids_are_stored_once(kept)
