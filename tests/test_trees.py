@@ -1,13 +1,14 @@
 """The tree arithmetic recovers planted signals and respects its settings."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
 from pytest import approx
 
 from yardwatt.models import load
-from yardwatt.models.trees import Boosting, boost, predict
+from yardwatt.models.trees import Boosting, _left_sums, boost, predict
 
 SETTINGS = Boosting(trees=80, learning_rate=0.1, max_leaves=7, max_depth=4)
 ONE_STUMP = Boosting(trees=1, learning_rate=1.0, max_leaves=2, max_depth=1)
@@ -137,3 +138,11 @@ def test_trees_are_scored_together_and_exactly_as_one_by_one(random, inputs, row
     expected = [np.cumsum([leaf_value(tree, row) for tree in trees])[-1] for row in inputs[:rows]]
     assert predict(trees, inputs[:rows].view(Watched)).tolist() == expected
     assert Watched.lookups < len(trees)
+
+
+def test_leaves_too_light_to_split_get_no_histogram(inputs):
+    settings = replace(SETTINGS, trees=1, min_leaf_weight=0.35 * ROWS, min_leaf_share=1.0)
+    with mock.patch("yardwatt.models.trees._left_sums", wraps=_left_sums) as histogram:
+        trees, _ = boost(inputs, inputs[:, 0].astype(float), EVERYONE, NOBODY, settings)
+    assert trees[1].left.tolist() == [1, 0, 0]
+    assert histogram.call_count == 1

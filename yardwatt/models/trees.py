@@ -8,6 +8,7 @@ Approximation" (2001): grow a tree on the gradient, then give each leaf its loss
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -93,46 +94,55 @@ def _candidates(features: np.ndarray, train: np.ndarray, bins: int) -> _Candidat
     )
 
 
-def _left_sums(
-    row_bins: np.ndarray, node: np.ndarray, nodes: int, pull: np.ndarray, bins: int
-) -> np.ndarray:
-    """For each node and candidate split, the total ``pull`` of the rows that it sends left."""
-    groups = row_bins.shape[1]
+def _left_sums(cells: np.ndarray, nodes: int, pull: np.ndarray, bins: int) -> np.ndarray:
+    """For each node and candidate split, the total ``pull`` of the rows that it sends left.
+
+    ``cells`` are the rows' bins, numbered on from one node to the next.
+    """
+    groups = cells.shape[1]
     histogram = np.zeros(nodes * groups * bins, complex)
-    np.add.at(histogram, (row_bins + (node * groups * bins)[:, None]).ravel(), pull.repeat(groups))
-    return histogram.reshape(nodes, groups, bins).cumsum(axis=2).reshape(nodes, -1)
+    np.add.at(histogram, cells.ravel(), pull.repeat(groups))
+    return histogram.reshape(-1, bins).cumsum(axis=1).reshape(nodes, -1)
+
 
+def _best_splits(sums: np.ndarray, min_weight: float) -> list[tuple[float, int, int]]:
+    """The gain, node and candidate of each node's best split, if it has any; the best come first.
 
-def _best_splits(sums: np.ndarray, min_weight: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's best candidate, and by how much it lowers the squared error of the gradient."""
-    gradient, weight = sums.real.copy(), sums.imag.copy()
+    The gain is by how much the split lowers the squared error of the gradient.
+    """
+    gradient, weight = sums.real, sums.imag.copy()
     total_gradient, total_weight = gradient[:, -1:], weight[:, -1:]
-    balance = weight * (total_weight - weight)
+    balance = total_weight - weight
+    balance *= weight
     # The product of both sides' weights is this low exactly when one side is too light.
-    balance[balance < min_weight * np.maximum(total_weight - min_weight, min_weight)] = np.inf
-    gain = (gradient - weight * (total_gradient / total_weight)) ** 2 / balance
-    best = gain.argmax(axis=1)
-    return best, gain[np.arange(len(best)), best] * total_weight[:, 0]
+    too_light = balance < min_weight * np.maximum(total_weight - min_weight, min_weight)
+    np.putmask(balance, too_light, np.inf)
+    gain = weight * (total_gradient / total_weight)
+    gain -= gradient
+    gain *= gain
+    gain /= balance
+    best = enumerate(gain.argmax(axis=1).tolist())
+    found = [(gain.item(node, at) * weight.item(node, -1), node, at) for node, at in best]
+    return sorted([s for s in found if s[0] > _MIN_GAIN], key=itemgetter(0), reverse=True)
 
 
 def _children_sums(
     parent_sums: np.ndarray,
-    left_weight: np.ndarray,
-    child_of_row: np.ndarray,
+    lighter: Sequence[int],
+    node: np.ndarray,
     row_bins: np.ndarray,
     pull: np.ndarray,
 ) -> np.ndarray:
-    """The ``_left_sums`` of the next level, whose nodes ``child_of_row`` numbers from 0.
-
-    Only the lighter child of each parent is summed; its sibling has the rest.
-    """
-    parents, bins = len(parent_sums), parent_sums.shape[1] // row_bins.shape[1]
-    lighter = 2 * np.arange(parents) + (2 * left_weight > parent_sums[:, -1].imag)
-    rows = (lighter.take(child_of_row >> 1, mode="clip") == child_of_row).nonzero()[0]
-    summed = _left_sums(row_bins[rows], child_of_row[rows] >> 1, parents, pull[rows], bins)
-    sums = (parent_sums - summed).repeat(2, axis=0)
-    sums[lighter] = summed
-    return sums
+    """The ``_left_sums`` of each parent's ``lighter`` child, then of the siblings with the rest."""
+    parents, width = parent_sums.shape
+    first_cell = np.full(lighter[-1] + 2, -1)
+    first_cell[lighter] = np.arange(0, parents * width, width)
+    offset = first_cell.take(node, mode="clip")
+    rows = (offset >= 0).nonzero()[0]
+    cells = row_bins.take(rows, axis=0)
+    cells += offset.take(rows)[:, None]
+    summed = _left_sums(cells, parents, pull.take(rows), width // row_bins.shape[1])
+    return np.concatenate([summed, parent_sums - summed])
 
 
 def _grow(
@@ -140,32 +150,39 @@ def _grow(
 ) -> tuple[Tree, np.ndarray]:
     """Grow a tree level by level; also return each row's leaf. Weightless rows have no say."""
     row_bins, max_nodes = candidates.row_bins, 2 * settings.max_leaves - 1
-    split, left, gain = np.zeros(max_nodes, int), np.zeros(max_nodes, int), np.zeros(max_nodes)
+    (split, left, group), gain = np.zeros((3, max_nodes), int), np.zeros(max_nodes)
+    # Until a node is split, it sends all its rows left, which leads back to itself.
+    step, limit = np.arange(max_nodes), np.full(max_nodes, len(candidates.feature))
     row_start = np.arange(0, row_bins.size, row_bins.shape[1])
-    node, nodes = np.zeros(len(weight), int), 1
+    node, nodes, enough = np.zeros(len(weight), int), 1, 2 * settings.min_leaf_weight
     # With the weight as the imaginary part, one histogram sums both gradient and weight.
     pull = weight * (gradient + 1j)
-    sums = _left_sums(row_bins, node, nodes, pull, settings.bins)
-    for depth in itertools.count(1):
-        splittable = (sums[:, -1].imag >= 2 * settings.min_leaf_weight).nonzero()[0]
-        best, gains = _best_splits(sums[splittable], settings.min_leaf_weight)
-        count = min((max_nodes - nodes) // 2, (gains > _MIN_GAIN).sum())
-        if count == 0:
-            break
-        chosen = (-gains).argsort(kind="stable")[:count]
-        parents, first_child = nodes - len(sums) + splittable[chosen], nodes
-        nodes += 2 * count
-        split[parents], gain[parents] = best[chosen], gains[chosen]
-        left[parents] = np.arange(first_child, nodes, 2)
-
-        goes_right = row_bins.take(row_start + (split // settings.bins)[node]) > split[node]
-        child = left[node]
-        node = np.where(child > 0, child + goes_right, node)
-        if depth == settings.max_depth or nodes == max_nodes:
+    sums, growing = _left_sums(row_bins, nodes, pull, settings.bins), [0]
+    levels = itertools.count(1) if sums.item(-1).imag >= enough else ()
+    for depth in levels:
+        chosen = _best_splits(sums, settings.min_leaf_weight)[: (max_nodes - nodes) // 2]
+        parents, lighter, splittable = [], [], {}
+        for gained, at, best in chosen:
+            parent = growing[at]
+            split[parent] = limit[parent] = best
+            left[parent] = step[parent] = nodes
+            gain[parent], group[parent] = gained, best // settings.bins
+            left_weight = sums.item(at, best).imag
+            weights = left_weight, sums.item(at, -1).imag - left_weight
+            light = weights[0] > weights[1]
+            if weights[not light] >= enough:
+                for side in (0, 1):
+                    if weights[side] >= enough:
+                        splittable[nodes + side] = len(parents), side != light
+                parents.append(at)
+                lighter.append(nodes + light)
+            nodes += 2
+        node = step.take(node) + (row_bins.take(row_start + group.take(node)) > limit.take(node))
+        if depth == settings.max_depth or nodes == max_nodes or not splittable:
             break
-        sums = sums[splittable[chosen]]
-        left_weight = sums[np.arange(count), best[chosen]].imag
-        sums = _children_sums(sums, left_weight, node - first_child, row_bins, pull)
+        sums = _children_sums(sums.take(parents, axis=0), lighter, node, row_bins, pull)
+        sums = sums.take([at + heavy * len(parents) for at, heavy in splittable.values()], axis=0)
+        growing = list(splittable)
     used = split[:nodes]
     tests = candidates.feature[used], candidates.threshold[used], candidates.missing_left[used]
     return Tree(*tests, left[:nodes], gain[:nodes], value=np.zeros(nodes)), node
