@@ -226,3 +226,10 @@ def test_recent_arrivals_are_set_aside_with_each_id_once(large_fleet):
     _, recent = split_into_deliveries(large_fleet, recent_days=7, daily=False)
     (kept,) = recent.readings.inputFiles()
     assert_ids_are_stored_once(kept)
+
+
+def test_merged_releases_travel_in_bundles(spark, shuffles, awkward_dir):
+    merged = ingestion.merge_release_readings(spark, awkward_dir)
+    assert not merged.where("file_id IS NOT NULL").isEmpty()
+    assert_only_bundles(shuffles)
+    assert sum("visit_id:string" in schema for schema in shuffles) == 2
