@@ -14,6 +14,7 @@ from yardwatt.models import load
 from yardwatt.models.boosting import BoostedModels, ModelSpec
 from yardwatt.operators import cleaning, gathering, rollup
 from yardwatt.plans.incremental import Delivery, HourlyStore, ReadingStore, split_into_deliveries
+from yardwatt.plans.training_data import export_training_split
 from yardwatt.queries import features, forecasting, ingestion, profiles, streams
 from yardwatt.queries import series as hourly
 from yardwatt.streaming.job import StreamJob
@@ -233,3 +234,16 @@ def test_merged_releases_travel_in_bundles(spark, shuffles, awkward_dir):
     assert not merged.where("file_id IS NOT NULL").isEmpty()
     assert_only_bundles(shuffles)
     assert sum("visit_id:string" in schema for schema in shuffles) == 2
+
+
+def test_the_split_is_in_order_without_shuffling_features(spark, shuffles, configured, tmp_path):
+    rows = [reading(hour, terminal_id=terminal) for hour in range(200) for terminal in range(9)]
+    telemetry = f"{write_tables(tmp_path, container_readings=rows)}/container_readings.parquet"
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        export_training_split(spark, telemetry, str(tmp_path), validation_days=1)
+    assert not [schema for schema in shuffles if "power_w_lag_168:" in schema]
+    for name, hours in {"train": range(168, 175), "validation": range(175, 200)}.items():
+        parts = sorted((tmp_path / name).glob("part-*"))
+        keys = [line.split(",")[:2] for part in parts for line in part.read_text().splitlines()[1:]]
+        assert len(parts) > 1
+        assert keys == [[str(terminal), str(at(hour))] for terminal in range(9) for hour in hours]

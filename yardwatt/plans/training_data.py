@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardwatt.operators import cleaning, features, hardware, rollup, splits
 from yardwatt.schema import HOUR_KEY
-from yardwatt.session import checkpoint, run_together
+from yardwatt.session import checkpoint, materialize, run_together
 from yardwatt.sources.inputs import read_targets, read_telemetry
-from yardwatt.sources.outputs import write_csv, write_table
+from yardwatt.sources.outputs import DENSE, write_csv, write_table
 
 
 def prepare_training_data(
@@ -46,16 +46,18 @@ def export_training_split(
     """
     if targets is not None:
         read_targets(spark, targets)
-    hourly = rollup.hourly_rollup(read_telemetry(spark, telemetry))
-    trainable = features.observed_features(hourly).where(features.is_trainable())
-    rows = checkpoint(splits.time_split(trainable, validation_days))
+    hourly = materialize(rollup.hourly_rollup(read_telemetry(spark, telemetry)), **DENSE)
+    # Terminals are put in order while their rows are narrow, so the features are never shuffled.
+    frame = features.observed_features(hourly.repartitionByRange("terminal_id"))
+    trainable = frame.where(features.is_trainable())
+    rows = checkpoint(splits.time_split(trainable, validation_days).sortWithinPartitions(HOUR_KEY))
     train = rows.where(splits.is_train()).drop("split")
     validation = rows.where(splits.is_validation()).drop("split")
     metadata = splits.split_summary(rows, validation_days)
     run_together(
         spark,
-        lambda: write_csv(train, output, "train", order=HOUR_KEY),
-        lambda: write_csv(validation, output, "validation", order=HOUR_KEY),
+        lambda: write_csv(train, output, "train"),
+        lambda: write_csv(validation, output, "validation"),
         lambda: write_csv(metadata, output, "split_metadata"),
     )
     return metadata
