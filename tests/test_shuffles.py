@@ -14,6 +14,7 @@ from yardwatt.models import load
 from yardwatt.models.boosting import BoostedModels, ModelSpec
 from yardwatt.operators import cleaning, gathering, rollup
 from yardwatt.plans.incremental import Delivery, HourlyStore, ReadingStore, split_into_deliveries
+from yardwatt.plans.ingest import clean_telemetry
 from yardwatt.plans.training_data import export_training_split
 from yardwatt.queries import features, forecasting, ingestion, profiles, streams
 from yardwatt.queries import series as hourly
@@ -247,3 +248,13 @@ def test_the_split_is_in_order_without_shuffling_features(spark, shuffles, confi
         keys = [line.split(",")[:2] for part in parts for line in part.read_text().splitlines()[1:]]
         assert len(parts) > 1
         assert keys == [[str(terminal), str(at(hour))] for terminal in range(9) for hour in hours]
+
+
+@pytest.mark.parametrize("hours", [300, 1200])
+def test_more_readings_are_sorted_in_more_ranges(spark, monkeypatch, tmp_path, hours):
+    monkeypatch.setattr(cleaning, "SORTED_READINGS", 100, raising=False)
+    folder = write_tables(tmp_path, container_readings=map(reading, reversed(range(hours))))
+    stored = clean_telemetry(spark, f"{folder}/container_readings.parquet", folder)
+    ranges = [pq.read_table(path)["ts"].to_pylist() for path in sorted(stored.inputFiles())]
+    assert [ts for times in ranges for ts in times] == [at(hour) for hour in range(hours)]
+    assert max(map(len, ranges)) < 150
