@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.support import assert_same_rows, at, column, reading, series, spark_table, write_tables
 from yardwatt.models import load
-from yardwatt.models.boosting import BoostedModels, ModelSpec
+from yardwatt.models.boosting import BoostedModels, ModelSpec, predict_holdout
 from yardwatt.operators import cleaning, gathering, rollup
 from yardwatt.plans.incremental import Delivery, HourlyStore, ReadingStore, split_into_deliveries
 from yardwatt.plans.ingest import clean_telemetry
@@ -258,3 +258,10 @@ def test_more_readings_are_sorted_in_more_ranges(spark, monkeypatch, tmp_path, h
     ranges = [pq.read_table(path)["ts"].to_pylist() for path in sorted(stored.inputFiles())]
     assert [ts for times in ranges for ts in times] == [at(hour) for hour in range(hours)]
     assert max(map(len, ranges)) < 150
+
+
+def test_a_series_with_nothing_to_predict_is_not_fitted(spark):
+    hours = series(spark, x=list(range(100)), power_w=list(range(100)))
+    # A fit would fail for want of its weights.
+    spec = ModelSpec("predicted_w", ["x"], load.BACKTEST, weight="absent")
+    assert predict_holdout(hours.withColumn("split", F.lit("train")), [spec]).collect() == []
