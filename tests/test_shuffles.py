@@ -12,7 +12,7 @@ from tests import awkward
 from tests.support import assert_same_rows, at, column, reading, series, spark_table, write_tables
 from yardwatt.models import load
 from yardwatt.models.boosting import BoostedModels, ModelSpec, predict_holdout
-from yardwatt.operators import cleaning, gathering, rollup
+from yardwatt.operators import cleaning, gathering, insights, rollup
 from yardwatt.plans.incremental import Delivery, HourlyStore, ReadingStore, split_into_deliveries
 from yardwatt.plans.ingest import clean_telemetry
 from yardwatt.plans.training_data import export_training_split
@@ -265,3 +265,17 @@ def test_a_series_with_nothing_to_predict_is_not_fitted(spark):
     # A fit would fail for want of its weights.
     spec = ModelSpec("predicted_w", ["x"], load.BACKTEST, weight="absent")
     assert predict_holdout(hours.withColumn("split", F.lit("train")), [spec]).collect() == []
+
+
+def test_the_sums_of_a_terminal_and_factor_are_sent_once(spark, configured):
+    rising = list(range(48))
+    hours = series(spark, **dict.fromkeys(rollup.HOURLY_MEASURES, rising)).repartition(4)
+    weather = series(spark, range(24, 72), air_temp_c=rising, wind_ms=rising[::-1])
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        factors = insights.load_factors(hours, weather)
+        found = {row.factor: (row.hours, round(row.correlation or 0)) for row in factors.collect()}
+    assert (found["ambient_c"], found["wind_ms"]) == ((48, 1), (24, -1))
+    node = factors._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    assert node.metrics().apply("shuffleRecordsWritten").value() == len(found) == 10

@@ -160,10 +160,22 @@ def weekly_profile(load: DataFrame, peak_quantile: float = PEAK_QUANTILE) -> Dat
     )
 
 
+def _beside_weather(hourly: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add each hour's weather, leaving the rows partitioned by terminal.
+
+    A join would scatter a terminal's hours, and every task would then send on sums for all of them.
+    """
+    own = hourly.withColumn("_wanted", F.lit(True))
+    both = own.unionByName(weather.dropna(subset=HOUR_KEY), allowMissingColumns=True)
+    values = (F.max(name).alias(name) for name in both.columns if name not in HOUR_KEY)
+    hours = both.repartition("terminal_id").groupBy(HOUR_KEY).agg(*values)
+    return hours.where("_wanted").drop("_wanted")
+
+
 def load_factors(hourly: DataFrame, weather: DataFrame) -> DataFrame:
     """Correlate each terminal's hourly power with occupancy, temperatures and weather."""
     factors = (
-        hourly.join(weather, HOUR_KEY, "left")
+        _beside_weather(hourly, weather)
         .withColumn("temp_delta_c", F.col("ambient_c") - F.col("setpoint_c"))
         .unpivot(["terminal_id", "power_w"], list(LOAD_FACTORS), "factor", "value")
     )
