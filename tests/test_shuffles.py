@@ -18,6 +18,7 @@ from yardwatt.plans.ingest import clean_telemetry
 from yardwatt.plans.training_data import export_training_split
 from yardwatt.queries import features, forecasting, ingestion, profiles, streams
 from yardwatt.queries import series as hourly
+from yardwatt.session import checkpoint
 from yardwatt.streaming.job import StreamJob
 
 
@@ -279,3 +280,54 @@ def test_the_sums_of_a_terminal_and_factor_are_sent_once(spark, configured):
     while node.nodeName() != "Exchange":
         node = node.children().head()
     assert node.metrics().apply("shuffleRecordsWritten").value() == len(found) == 10
+
+
+def shuffled_rows(rows, name):
+    """How many rows with the named column were shuffled by a finished plan that is not adaptive."""
+    sent, nodes = 0, [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange" and name in node.schema().fieldNames():
+            sent += node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        nodes.extend(children.apply(index) for index in range(children.size()))
+    return sent
+
+
+def test_the_specialist_forecast_sends_each_train_hour_once_and_no_tree(
+    spark, configured, tmp_path
+):
+    rows = [reading(hour, power_w=1000.0 + hour % 24) for hour in range(200)]
+    folder = write_tables(tmp_path, container_readings=rows, forecast_targets=[(1, str(at(200)))])
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        forecast = forecasting.peak_specialist_forecast(spark, folder)
+        (target,) = forecast.collect()
+    assert target.specialist_power_kw > target.main_power_kw
+    assert shuffled_rows(forecast, "threshold") == 0
+    assert shuffled_rows(forecast, "peak_weight") == len(range(168, 201))
+
+
+@pytest.mark.parametrize("rows_per_task, trees_sent", [(100, 0), (50, 2 * 2 * 4)])
+def test_a_planned_fit_sends_only_the_trees_of_busy_terminals(
+    spark, configured, rows_per_task, trees_sent
+):
+    def terminal(terminal_id, hours, split, weight):
+        thirds = [hour / 3 for hour in range(hours)]
+        own = series(spark, x=thirds, power_w=thirds[::-1], weight=[weight] * hours)
+        owner = F.lit(terminal_id).cast("bigint")
+        return own.withColumns({"terminal_id": owner, "split": F.lit(split)})
+
+    busy, weightless = terminal(1, 100, "train", 2.0), terminal(2, 50, "train", None)
+    untrained, unasked = terminal(3, 5, "target", 1.0), terminal(4, 30, "train", 1.0)
+    nameless = terminal(None, 30, "train", 1.0)
+    stops_early = terminal(5, 40, "train", 1.0).union(terminal(5, 10, "validation", 1.0))
+    fleet = busy.union(weightless).union(untrained).union(unasked).union(nameless)
+    hours = checkpoint(fleet.union(stops_early).coalesce(2))
+    wanted = hours.where("terminal_id IS DISTINCT FROM 4").union(untrained)
+    plain = ModelSpec("plain_w", ["x"], replace(load.BACKTEST, trees=3, patience=2))
+    models = BoostedModels.fit(hours, [plain, replace(plain, name="weighted_w", weight="weight")])
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        scored = models.predict(wanted, rows_per_task=rows_per_task)
+        assert len(scored.collect()) == 210
+    assert shuffled_rows(scored, "threshold") == trees_sent
+    assert_same_rows(scored, models.checkpoint().predict(wanted), tolerance=0)

@@ -117,6 +117,14 @@ def _with_doubles(schema: StructType, names: Iterable[str]) -> StructType:
     return StructType([*schema, *(StructField(name, DoubleType()) for name in names)])
 
 
+def _is_fit_input() -> Column:
+    return F.col("split").isin("train", "validation")
+
+
+def _of_terminals(rows: DataFrame, terminals: DataFrame) -> DataFrame:
+    return join_lookup(rows, terminals, "terminal_id", "left_semi")
+
+
 def _for_each_fit(
     rows: DataFrame,
     specs: Sequence[ModelSpec],
@@ -126,9 +134,7 @@ def _for_each_fit(
 ) -> DataFrame:
     """Do ``work`` for every series and model. A series is the hourly rows that share ``keys``."""
     by_name = {spec.name: spec for spec in specs}
-    copies = rows.where(F.col("split").isin("train", "validation")).withColumn(
-        "model", F.explode(F.lit(list(by_name)))
-    )
+    copies = rows.where(_is_fit_input()).withColumn("model", F.explode(F.lit(list(by_name))))
 
     def run(series: pa.Table) -> pa.Table:
         return work(series.drop_columns("model"), by_name[series["model"][0].as_py()])
@@ -162,12 +168,48 @@ def predict_holdout(
     return by_model.repartition(*keys).groupBy(hour).agg(*values)
 
 
+@dataclass(frozen=True)
+class _PlannedFit:
+    """The hourly rows and the models of a fit that has not run yet."""
+
+    series: DataFrame
+    specs: Sequence[ModelSpec]
+
+    def grow(self, terminals: DataFrame | None = None) -> DataFrame:
+        """The table of trees, of all terminals or of the given ones."""
+        series = self.series if terminals is None else _of_terminals(self.series, terminals)
+        schema = from_arrow_schema(_TREE_TABLE)
+        return _for_each_fit(series, self.specs, ["terminal_id"], _fit_to_table, schema)
+
+    def grow_and_score(self, rows: DataFrame, terminals: DataFrame) -> DataFrame:
+        """Fit all models of each given terminal in one task, and score its rows there."""
+        specs = self.specs
+
+        def score(table: pa.Table, series: pa.Table) -> pa.Table:
+            for spec in specs:
+                grown, _, kept = _fit(series, spec)
+                watts = pa.nulls(len(table), pa.float64())
+                if grown:
+                    watts = pa.array(trees.predict(grown[:kept], _matrix(table, spec.features)))
+                table = table.append_column(spec.name, watts)
+            return table
+
+        def grouped(table: DataFrame) -> GroupedData:
+            own = _of_terminals(table, terminals)
+            # Both sides may come from one table. With columns named anew, Spark tells them apart.
+            return spread_groups(own.toDF(*own.columns), ["terminal_id"])
+
+        pairs = grouped(rows).cogroup(grouped(self.series.where(_is_fit_input())))
+        return pairs.applyInArrow(score, _with_doubles(rows.schema, (spec.name for spec in specs)))
+
+
 @dataclass(frozen=True)
 class BoostedModels:
     """Fitted models: one table row per terminal, model and tree, and each model's features."""
 
     trees: DataFrame
     features: Mapping[str, Sequence[str]]
+    _planned: _PlannedFit | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame, specs: Sequence[ModelSpec]) -> BoostedModels:
@@ -175,10 +217,8 @@ class BoostedModels:
         inputs = {name for spec in specs for name in (*spec.features, spec.weight) if name}
         # A fit reads its numbers in single precision, so the other digits need not be shuffled.
         numbers = (F.col(name).cast("float") for name in ("power_w", *sorted(inputs)))
-        series = rows.select(*HOUR_KEY, "split", *numbers)
-        schema = from_arrow_schema(_TREE_TABLE)
-        grown = _for_each_fit(series, specs, ["terminal_id"], _fit_to_table, schema)
-        return cls(grown, {spec.name: tuple(spec.features) for spec in specs})
+        planned = _PlannedFit(rows.select(*HOUR_KEY, "split", *numbers), tuple(specs))
+        return cls(planned.grow(), {spec.name: tuple(spec.features) for spec in specs}, planned)
 
     def checkpoint(self) -> BoostedModels:
         """Run the fit now, so that later uses share it."""
@@ -206,13 +246,28 @@ class BoostedModels:
         """Add each model's prediction to the rows; null where the terminal has no such model.
 
         A terminal's rows, told apart by ``row_id``, are dealt out to as many shards as they need,
-        and its trees are copied to each. ``rows`` are read twice.
+        and its trees are copied to each. Trees outweigh the hours they were grown on, so if the fit
+        has yet to run, a terminal with one shard is scored by the task that fits it. ``rows`` are
+        read more than once.
         """
-        features = dict(self.features)
-        for names in features.values():
+        for names in self.features.values():
             require_columns(rows, names, "the feature table")
         counted = materialize(rows.groupBy("terminal_id").agg(F.count("*").alias("_rows")))
-        sizes = broadcast_if_small(counted)
+        if self._planned is None:
+            return self._score_in_shards(rows, counted, row_id, rows_per_task)
+        is_busy = F.col("_rows") > rows_per_task
+        quiet, busy = counted.where(~is_busy), counted.where(is_busy)
+        scored = self._planned.grow_and_score(rows, broadcast_if_small(quiet))
+        if busy.isEmpty():
+            return scored
+        rest = BoostedModels(self._planned.grow(broadcast_if_small(busy)), self.features)
+        return scored.unionByName(rest._score_in_shards(rows, busy, row_id, rows_per_task))
+
+    def _score_in_shards(
+        self, rows: DataFrame, counted: DataFrame, row_id: str, rows_per_task: int
+    ) -> DataFrame:
+        """Score the rows of the ``counted`` terminals with the table of trees."""
+        features, sizes = dict(self.features), broadcast_if_small(counted)
         shards = F.ceil(F.col("_rows") / rows_per_task)
 
         def sharded(table: DataFrame, shard: Column) -> GroupedData:
